@@ -12,7 +12,7 @@ from spinbook.operators import awards
 from spinbook.sources import files
 from spinbook.sources.csv_records import parse_spin_export
 from spinbook.sources.keyed_table import KeyedTable
-from spinbook.workspace import materialize, scratch_scope
+from spinbook.workspace import materialize, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +36,13 @@ def pay_export(
     with scratch_scope(spark):
         lines = materialize(derive(parsed, raw_line="if(error IS NULL, NULL, raw_line)"), "spin-export")
         bad = lines.where("error IS NOT NULL").select("line_no.file", "raw_line", "error")
-        if bad_lines := bad.count():
-            log.warning("Left out %d unreadable lines of %s", bad_lines, input_path)
-        if quarantine:
-            bad.write.parquet(quarantine, mode="overwrite")
         rule = awards.best_runs_in_file if in_file_order else awards.best_runs
-        write_awards(awards.pay(rule(lines.where("error IS NULL")), payout), output_path)
+        actions = [bad.count, lambda: write_awards(awards.pay(rule(lines.where("error IS NULL")), payout), output_path)]
+        if quarantine:
+            actions.append(lambda: bad.write.parquet(quarantine, mode="overwrite"))
+        bad_lines, *_ = run_together(spark, *actions)
+    if bad_lines:
+        log.warning("Left out %d unreadable lines of %s", bad_lines, input_path)
     return bad_lines
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spinbook.frames import derive, over, project, summarize
 from spinbook.functions.money import STANDARD_PAYOUT, Payout
 from spinbook.operators.chunked import Ordering, best_segment, collapse_runs, in_balanced_chunks, outline_segments
-from spinbook.operators.sessions import STEP_ORDER, WINNING_FREE_SPIN, spans_to_next_paid, spin_steps
+from spinbook.operators.sessions import STEP_ORDER, WINNING_FREE_SPIN, best_span_to_next_paid, spin_steps
 
 
 def best_runs(exported_spins: DataFrame) -> DataFrame:
@@ -63,11 +63,14 @@ def best_sessions(spins: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     return best_segment(session_outlines(spin_steps(spins.where("play_bet IS NOT NULL"), keys), keys), keys)
 
 
-def session_outlines(steps: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """What :func:`best_sessions` needs of each chunk of steps. A chunk's outline depends on no other chunk."""
+def session_outlines(steps: DataFrame, keys: Sequence[str] = ("id",), empty_session: str = "0") -> DataFrame:
+    """What :func:`best_sessions` needs of each chunk of steps. A chunk's outline depends on no other chunk.
+
+    Every step that is not free opens a session, and ``empty_session`` is the worth of one without free spins.
+    """
     # Several paid spins in one step enclose an empty session, which taking the step twice reproduces.
     repeated = steps.selectExpr("*", "explode(if(kind != 0 AND spins > 1, array(1, 2), array(1))) AS turn")
-    marked = project(repeated, *keys, "chunk", "event_time", "kind", opens="kind != 0", amount="if(kind = 0, win, 0)")
+    marked = derive(repeated, opens="NOT kind <=> 0", amount=f"coalesce(free_win, {empty_session})")
     return outline_segments(marked, Ordering(tuple(keys), STEP_ORDER))
 
 
@@ -76,9 +79,8 @@ def best_closed_sessions(spins: DataFrame) -> DataFrame:
 
     Winning free spins without a player are followed by nothing, and show up as a single row of nulls.
     """
-    ownerless = project(spins.where(f"id IS NULL AND {WINNING_FREE_SPIN}"), "id", total_win="NULL")
-    totals = spans_to_next_paid(spins).select("id", "total_win").unionByName(ownerless)
-    return summarize(totals, ["id"], best="max(total_win)")
+    ownerless = project(spins.where(f"id IS NULL AND {WINNING_FREE_SPIN}"), "id", best="NULL")
+    return best_span_to_next_paid(spins).unionByName(ownerless.distinct())
 
 
 def pay(best: DataFrame, payout: Payout = STANDARD_PAYOUT) -> DataFrame:
@@ -95,13 +97,15 @@ def pay_in_cents(best: DataFrame, payout: Payout = STANDARD_PAYOUT) -> DataFrame
 
 def rule_disagreements(spins: DataFrame, payout: Payout = STANDARD_PAYOUT) -> DataFrame:
     """The players whose best session depends on the rule, with the chips that hang on the choice."""
-    runs = derive(spin_steps(spins), opens="NOT kind <=> 0", amount="if(kind = 0, win, NULL)")
-    by_runs = best_segment(outline_segments(runs, Ordering(("id",), STEP_ORDER)), ["id"])
-    compared = (
-        project(by_runs, "id", best_run="coalesce(best, 0)")
-        .join(project(best_sessions(spins), "id", best_skip_nulls="best"), "id", "left")
-        .join(project(best_closed_sessions(spins), "id", best_closed="best"), "id", "left")
-    )
+    steps = spin_steps(spins).repartition("id", "chunk")
+    per_rule = steps.selectExpr("*", "explode(if(kind IS NULL, array(false), array(false, true))) AS skips_nulls")
+    keys = ["id", "skips_nulls"]
+    compared = summarize(
+        best_segment(session_outlines(per_rule, keys, empty_session="if(skips_nulls, 0, NULL)"), keys),
+        ["id"],
+        best_run="coalesce(max(best) FILTER (WHERE NOT skips_nulls), 0)",
+        best_skip_nulls="max(best) FILTER (WHERE skips_nulls)",
+    ).join(project(best_span_to_next_paid(spins), "id", best_closed="best"), "id", "left")
     values = "best_run, coalesce(best_skip_nulls, 0), coalesce(best_closed, 0)"
     spread = F.expr(f"greatest({values}) - least({values})")
     return derive(compared, chips_at_stake=payout.chips(spread)).where(spread > 0)

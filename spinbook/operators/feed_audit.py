@@ -18,7 +18,7 @@ from spinbook.operators.sequencing import (
     sequence,
     with_released_by,
 )
-from spinbook.workspace import materialize
+from spinbook.workspace import materialize, run_together
 
 _NUMBER = ["book_id", "seq_num"]
 
@@ -29,30 +29,39 @@ def numbering_faults(feed: DataFrame, books: DataFrame) -> DataFrame:
     A book that is not listed starts at its smallest number. ``n`` is a gap's length, and otherwise a row count.
     """
     starts = books.select("book_id", "start_seq")
-    early = summarize(
+    early = project(
         feed.join(starts, "book_id").where("seq_num < start_seq"),
-        ["book_id"],
+        "book_id",
         kind="'before_start'",
-        first_seq="min(seq_num)",
-        last_seq="max(seq_num)",
-        n="count(*)",
+        first_seq="seq_num",
+        last_seq="seq_num",
+        n="1",
         conflicting="false",
     )
     repeats = project(
         repeated_numbers(feed), "book_id", "n", "conflicting", kind="'repeat'", first_seq="seq_num", last_seq="seq_num"
     )
     gaps = derive(_gaps(feed, starts), kind="'gap'", n="try_subtract(last_seq + 1, first_seq)", conflicting="false")
-    return early.unionByName(repeats).unionByName(gaps)
+    faults = derive(early.unionByName(repeats).unionByName(gaps), fault="if(kind = 'before_start', NULL, first_seq)")
+    return summarize(
+        faults,
+        ["book_id", "kind", "fault"],
+        first_seq="min(first_seq)",
+        last_seq="max(last_seq)",
+        n="sum(n)",
+        conflicting="bool_or(conflicting)",
+    ).drop("fault")
 
 
 def repeated_numbers(feed: DataFrame) -> DataFrame:
     """The numbers that arrived ``n`` > 1 times, and whether their copies are ``conflicting`` in any column.
 
-    Only the numbers are shuffled to find the repeats; whole rows are compared for those alone.
+    Only the numbers are shuffled to find the repeats; whole rows are compared for those alone. The rows are packed
+    into one column so that the comparison does not lean on the join's partitioning, which can then be split.
     """
     repeated = materialize(summarize(feed, _NUMBER, n="count(*)").where("n > 1"), "repeated-numbers")
-    versions = feed.drop("arrival_no").join(repeated, _NUMBER).distinct()
-    return summarize(versions, [*_NUMBER, "n"], conflicting="count(*) > 1")
+    versions = feed.drop("arrival_no").join(repeated, _NUMBER).selectExpr("struct(*) AS version").distinct()
+    return summarize(versions.select("version.*"), [*_NUMBER, "n"], conflicting="count(*) > 1")
 
 
 def retransmission_effects(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
@@ -60,12 +69,13 @@ def retransmission_effects(feed: DataFrame, books: DataFrame, chunk_events: int
 
     Only books with conflicting copies can differ, so only they are rebuilt.
     """
-    contested = repeated_numbers(feed).where("conflicting").select("book_id")
-    books = materialize(books.join(contested, "book_id", "left_semi"), "contested-books")
-    feed = feed.join(books, "book_id", "left_semi")
-    events, frontiers = normalize(feed), find_frontiers(feed, books, chunk_events)
-    first, last = (as_published(best_quotes(apply_events(events, frontiers, keep_last=k))) for k in (False, True))
-    return differing_rows(first, last, _NUMBER)
+    contested = repeated_numbers(feed).where("conflicting").select("book_id").distinct()
+    events, frontiers = normalize(feed), find_frontiers(feed, books.join(contested, "book_id"), chunk_events)
+
+    def quotes(keep_last: bool) -> DataFrame:
+        return as_published(best_quotes(apply_events(events, frontiers, keep_last=keep_last, listed_only=True)))
+
+    return differing_rows(*run_together(feed.sparkSession, lambda: quotes(False), lambda: quotes(True)), _NUMBER)
 
 
 def disorder(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:

@@ -53,7 +53,7 @@ def lifecycles(ledger: Ledger) -> DataFrame:
         **{name: f"sum({name})" for name in ("amendments", "trades", "traded_qty")},
         **{name: f"max({name})" for name in ("begins", "last_seq", "last_live_seq", "last_filled_seq")},
     }
-    lives = collapse_runs(events, ledger.frontiers.ordering("side", "order_id"), lambda _: "begins", measures)
+    lives = collapse_runs(events, ledger.frontiers.ordering("order_id", "side"), lambda _: "begins", measures)
     return project(
         lives,
         "book_id",
@@ -147,10 +147,10 @@ def crossed_episodes(quotes: DataFrame, chunk_events: int = CHUNK_EVENTS) -> Dat
     return episodes.select("book_id", *measures)
 
 
-def single_trade_bars(events: DataFrame) -> DataFrame:
-    """Each valid trade of a positive quantity as a bar of its own in :data:`TRADE_BAR_SCHEMA`."""
-    return project(
-        events.where("valid AND op = 'TRADE' AND qty > 0"),
+def trade_bars(trades: DataFrame) -> DataFrame:
+    """One-minute bars of trades in :data:`TRADE_BAR_SCHEMA`, a form in which they can be merged with others."""
+    one_bar_each = project(
+        trades,
         "book_id",
         bar_start=start_of_minute(F.col("event_time")),
         trades="1L",
@@ -160,6 +160,7 @@ def single_trade_bars(events: DataFrame) -> DataFrame:
         first_seq="seq_num",
         last_seq="seq_num",
     )
+    return merge_trade_bars(one_bar_each)
 
 
 def merge_trade_bars(bars: DataFrame) -> DataFrame:

@@ -13,12 +13,22 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from spinbook.frames import BEFORE, derive, over, project, summarize
-from spinbook.operators.sequencing import CHUNK_EVENTS, Frontiers, find_frontiers, normalize, sequence
+from spinbook.operators.sequencing import (
+    CHUNK_EVENTS,
+    Frontiers,
+    assign_chunks,
+    find_frontiers,
+    gather_chunks,
+    normalize,
+)
 from spinbook.workspace import materialize
 
 ORDER_KEY = ["book_id", "side", "order_id"]
 ORDER_SCHEMA = "book_id bigint, side string, order_id string, price double, qty bigint, last_seq bigint"
 
+# Spark sorts by a prefix of the first key before it compares whole rows, so windows name the most varied key first.
+_BY_ORDER = ["order_id", "side", "book_id"]
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -52,20 +62,34 @@ def build_ledger(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EV
 
 
 def apply_events(
-    events: DataFrame, frontiers: Frontiers, known_orders: DataFrame | None = None, keep_last: bool = False
+    events: DataFrame,
+    frontiers: Frontiers,
+    known_orders: DataFrame | None = None,
+    keep_last: bool = False,
+    listed_only: bool = False,
 ) -> Ledger:
-    """Release normalized events up to the frontiers and apply them, on top of ``known_orders`` if there are any."""
-    sequenced = derive(sequence(events, frontiers, keep_last), reason="coalesce(reason, if(valid, NULL, 'invalid'))")
-    known = None
-    if known_orders is not None:
-        known = project(known_orders, *ORDER_KEY, chunk="0L", opening_price="price", opening_qty="qty")
-    openings = _chunk_openings(sequenced, frontiers, known) if frontiers.split else known
+    """Release normalized events up to the frontiers and apply them, on top of ``known_orders`` if there are any.
 
+    ``keep_last`` lets the last copy of a repeated number count. ``listed_only`` leaves unlisted books out
+    altogether instead of reporting their events.
+    """
+    assigned = assign_chunks(events, frontiers, keep_last)
+    if listed_only:
+        assigned = assigned.where("start_seq IS NOT NULL")
+
+    openings = None if known_orders is None else project(known_orders, *ORDER_KEY, "price", "qty", chunk="0L")
+    if frontiers.split:
+        long_books = gather_chunks(assigned.where(frontiers.in_long_book), keep_last)
+        later = _later_openings(long_books.where("reason IS NULL AND valid"), openings)
+        openings = later if openings is None else later.unionByName(openings)
+
+    sequenced = gather_chunks(_with_openings(assigned, openings), keep_last)
+    checked = derive(sequenced, reason="coalesce(reason, if(NOT valid, 'invalid', NULL))")
     # Rejected events ride along in window partitions of their own, where they affect nothing.
-    states = _with_states(sequenced, openings, [*ORDER_KEY, "chunk"], apart=["reason"])
+    states = _with_states(checked, [*_BY_ORDER, "chunk", "reason"])
     unknown = "op IN ('DELETE', 'TRADE') AND prev_qty IS NULL"
     rows = derive(states, reason=f"coalesce(reason, if({unknown}, 'unknown_order', NULL))")
-    return Ledger(rows.drop("traded", "was_reset"), frontiers)
+    return Ledger(rows.where("seq_num IS NOT NULL").drop("traded", "was_reset"), frontiers)
 
 
 def latest_states(ledger: Ledger) -> DataFrame:
@@ -79,60 +103,55 @@ def latest_states(ledger: Ledger) -> DataFrame:
     )
 
 
-def _with_states(
-    events: DataFrame, openings: DataFrame | None, keys: list[str], apart: Sequence[str] = ()
-) -> DataFrame:
-    """Fold the events that share ``keys``, starting from their row in ``openings``.
+def _with_openings(events: DataFrame, openings: DataFrame | None) -> DataFrame:
+    """An order's opening state joins its events as an ADD without a number, which sorts before them all."""
+    if openings is None:
+        return events
+    return events.unionByName(derive(openings, op="'ADD'"), allowMissingColumns=True)
+
+
+def _with_states(events: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Fold the events of each window ``partition``, which must lie within one order.
 
     The size before an event is the size that was last set, less what was traded since. With the running total of
     traded quantity added to a size when it is set, that takes two plain windows and no recursion.
     """
-    if openings is None:
-        opened = derive(events, opening_price="double(NULL)", opening_qty="bigint(NULL)")
-    else:
-        opened = events.join(openings, keys, "left")
-    partition = [*keys, *apart]
     earlier = over(partition, "seq_num", BEFORE)
     scanned = derive(
-        opened,
+        events,
         traded=f"coalesce(sum(if(op = 'TRADE', qty, 0)) {earlier}, 0)",
-        was_set=f"last(if(op = 'TRADE', NULL, op != 'DELETE'), true) {earlier}",
-        last_price=f"coalesce(last(price) {earlier}, opening_price)",
+        known=f"last(if(op = 'TRADE', NULL, op != 'DELETE'), true) {earlier}",
+        last_price=f"last(price) {earlier}",
+    )
+    before = derive(
+        scanned,
+        prev_price="if(known, last_price, NULL)",
+        prev_qty=f"if(known, last(if(op = 'TRADE', NULL, qty + traded), true) {earlier} - traded, NULL)",
     )
-    known = "coalesce(was_set, opening_qty IS NOT NULL)"
-    last_set = f"coalesce(last(if(op = 'TRADE', NULL, qty + traded), true) {earlier}, opening_qty)"
-    before = derive(scanned, prev_price=f"if({known}, last_price, NULL)", prev_qty=f"if({known}, {last_set} - traded, NULL)")
-    return project(
+    return derive(
         before,
-        *events.columns,
-        "prev_price",
-        "prev_qty",
         new_price="if(op = 'DELETE' OR op = 'TRADE' AND prev_qty IS NULL, NULL, price)",
         new_qty="CASE op WHEN 'DELETE' THEN NULL WHEN 'TRADE' THEN prev_qty - qty ELSE qty END",
         traded="traded + if(op = 'TRADE', qty, 0)",
-        was_reset="op != 'TRADE' OR was_set IS NOT NULL",
-    )
+        was_reset="op != 'TRADE' OR known IS NOT NULL",
+    ).drop("known", "last_price")
 
 
-def _chunk_openings(sequenced: DataFrame, frontiers: Frontiers, known: DataFrame | None) -> DataFrame:
-    """The state in which each chunk finds the orders that it touches.
+def _later_openings(events: DataFrame, first_openings: DataFrame | None) -> DataFrame:
+    """The state in which each chunk after the first finds the orders that it touches.
 
     All that a chunk does to an order equals one event: a single TRADE if it only trades, and otherwise the ADD or
     DELETE that gives the same outcome. Folding these net events yields the state before each chunk.
     """
-    in_long_books = sequenced.where(f"reason IS NULL AND next_seq - from_seq > {frontiers.chunk_events}")
-    keys = [*ORDER_KEY, "chunk"]
-    local = _with_states(in_long_books.select(*keys, "seq_num", "op", "price", "qty"), None, keys)
+    keys = [*_BY_ORDER, "chunk"]
+    flagged = project(events, *keys, "seq_num", "op", "price", "qty", last=f"lead(op) {over(keys, 'seq_num')} IS NULL")
     net_events = project(
-        derive(local, is_last=f"lead(seq_num) {over(keys, 'seq_num')} IS NULL").where("is_last"),
+        _with_states(flagged, keys).where("last"),
         *keys,
         "seq_num",
         "price",
         op="CASE WHEN NOT was_reset THEN 'TRADE' WHEN new_qty IS NULL THEN 'DELETE' ELSE 'ADD' END",
         qty="if(was_reset, new_qty, traded)",
     )
-    across = _with_states(net_events, None if known is None else known.drop("chunk"), ORDER_KEY)
-    later = project(
-        across.where("chunk > 0 AND prev_qty IS NOT NULL"), *keys, opening_price="prev_price", opening_qty="prev_qty"
-    )
-    return materialize(later if known is None else later.unionByName(known), "order-openings")
+    across = _with_states(_with_openings(net_events, first_openings), _BY_ORDER)
+    return project(across.where("chunk > 0 AND prev_qty IS NOT NULL"), *keys, price="prev_price", qty="prev_qty")

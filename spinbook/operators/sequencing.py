@@ -31,7 +31,7 @@ class Frontiers:
     """How far each book can be released, and what the size of the books asks of the plan.
 
     ``rows`` has the ``book_id``, its ``start_seq``, and the numbers to release: from ``from_seq`` up to the first
-    missing one, ``next_seq``. ``split`` says that some book has more numbers than one chunk holds, and ``flooded``
+    missing one, ``next_seq``. ``split`` says that some book has more events than one chunk holds, and ``flooded``
     that repeats of a few numbers would overfill a chunk.
     """
 
@@ -40,9 +40,14 @@ class Frontiers:
     split: bool
     flooded: bool
 
+    @property
+    def in_long_book(self) -> str:
+        """The condition that a row's book has more than one chunk to release."""
+        return f"next_seq - from_seq > {self.chunk_events}"
+
     def ordering(self, *keys: str) -> Ordering:
         """Released events in sequence, within a book and the further ``keys``."""
-        return Ordering(("book_id", *keys), "seq_num", self.split)
+        return Ordering((*keys, "book_id"), "seq_num", self.split)
 
 
 def normalize(feed: DataFrame) -> DataFrame:
@@ -91,28 +96,38 @@ def find_frontiers(
     """
     if "from_seq" not in books.columns:
         books = derive(books, from_seq="start_seq")
-    words = books.select("book_id", "start_seq", "from_seq").join(arrival_bitmaps(feed), "book_id", "left")
-    words = derive(words, missing="~bits & if(word = from_seq >> 6, -1L << int(from_seq & 63), -1L)")
+    books = books.select("book_id", "start_seq", "from_seq")
+    words = derive(
+        arrival_bitmaps(feed).join(books, "book_id").unionByName(books, allowMissingColumns=True),
+        missing="~bits & if(word = from_seq >> 6, -1L << int(from_seq & 63), -1L)",
+    )
     lowest_missing = "(word << 6) + instr(reverse(bin(missing)), '1') - 1"
     frontiers = summarize(
         words,
-        ["book_id", "start_seq", "from_seq"],
+        books.columns,
         next_seq=f"""if(bool_or(word = from_seq >> 6),
                         min({lowest_missing}) FILTER (WHERE missing != 0 AND word >= from_seq >> 6), from_seq)""",
-        split=f"sum(bit_count(bits)) > {chunk_events}",
+        split=f"sum(arrivals) > {chunk_events}",
         flooded=f"max(arrivals - bit_count(bits)) > {chunk_events}",
     )
     stored = store(frontiers, "frontiers")
-    split, flooded = (not stored.where(flag).isEmpty() for flag in ("split", "flooded"))
+    split = not stored.where("split").isEmpty()
+    flooded = split and not stored.where("flooded").isEmpty()
     return Frontiers(stored.drop("split", "flooded"), chunk_events, split, flooded)
 
 
-def sequence(events: DataFrame, frontiers: Frontiers, keep_last: bool = False) -> DataFrame:
+def sequence(events: DataFrame, frontiers: Frontiers) -> DataFrame:
     """Add the frontier's columns, ``chunk`` and the ``reason`` for which an event is not released, if any.
 
-    The reasons, in order of precedence, are ``unlisted_book``, ``before_start``, ``repeat`` and ``behind_gap``. Of
-    a repeated number the first arrival counts, or with ``keep_last`` the last. The result is partitioned by book
-    and chunk, so that later steps within a chunk need no shuffle of their own.
+    The reasons, in order of precedence, are ``unlisted_book``, ``before_start``, ``repeat`` and ``behind_gap``.
+    """
+    return gather_chunks(assign_chunks(events, frontiers))
+
+
+def assign_chunks(events: DataFrame, frontiers: Frontiers, keep_last: bool = False) -> DataFrame:
+    """The first half of :func:`sequence`: all that can be said of an event before it meets the rest of its chunk.
+
+    Of a repeated number the first arrival counts, or with ``keep_last`` the last.
     """
     ruled_out = derive(
         events.join(frontiers.rows, "book_id", "left"),
@@ -124,12 +139,16 @@ def sequence(events: DataFrame, frontiers: Frontiers, keep_last: bool = False) -
 
     # Events that are ruled out already need not meet anything, and are scattered.
     in_sequence = f"coalesce(try_subtract(seq_num, from_seq), seq_num) div {frontiers.chunk_events}"
-    chunked = derive(ruled_out, chunk=f"coalesce(if(reason IS NULL, {in_sequence}, NULL), xxhash64(arrival_no))")
-    copies = over(["book_id", "chunk", "seq_num"], "reason, arrival_no" + (" DESC" if keep_last else ""))
+    return derive(ruled_out, chunk=f"coalesce(if(reason IS NULL, {in_sequence}, NULL), xxhash64(arrival_no))")
+
+
+def gather_chunks(assigned: DataFrame, keep_last: bool = False) -> DataFrame:
+    """The second half of :func:`sequence`. Its shuffle by book and chunk also serves later steps within a chunk."""
+    copies = over(["seq_num", "book_id", "chunk"], "reason, arrival_no" + (" DESC" if keep_last else ""))
     return derive(
-        chunked.repartition("book_id", "chunk"),
-        reason=f"""CASE WHEN reason IS NOT NULL THEN reason WHEN row_number() {copies} > 1 THEN 'repeat'
-                        WHEN seq_num >= next_seq THEN 'behind_gap' END""",
+        assigned.repartition("book_id", "chunk"),
+        reason=f"""CASE WHEN reason IS NOT NULL OR seq_num IS NULL THEN reason
+                        WHEN row_number() {copies} > 1 THEN 'repeat' WHEN seq_num >= next_seq THEN 'behind_gap' END""",
     )
 
 

@@ -35,7 +35,7 @@ def spin_steps(spins: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
         derive(spins.where("id IS NOT NULL"), kind="int(sign(play_bet))"),
         [*keys, "event_time", "kind"],
         spins="count(*)",
-        win="coalesce(sum(play_win), 0)",
+        free_win="sum(if(kind = 0, coalesce(play_win, 0), NULL))",
         last_bet="min(play_bet)",
     )
     return _in_time_chunks(steps)
@@ -129,60 +129,75 @@ def running_free_wins(spins: DataFrame, max_chunk_rows: int = MAX_CHUNK_ROWS) ->
     )
 
 
-def spans_to_next_paid(spins: DataFrame) -> DataFrame:
-    """One row per player and second with a winning free spin, on what followed until the next paid spin.
+def with_next_paid(spins: DataFrame) -> DataFrame:
+    """Every winning free spin with what followed it until the player's next paid spin.
 
     ``next_paid_time`` is the first later second with a bet above 0. ``spins`` and ``total_win`` cover every spin
-    from this second up to, but without, that one. All three are null if no paid spin follows.
+    from the free spin's second up to, but without, that one. All three are null if no paid spin follows.
+    """
+    seconds = _spans_within_chunks(spins)
+    chunks = _spans_past_chunk_ends(seconds, wanted="bool_or(wanted)").where("wanted").select("id", "chunk", "beyond")
+    spans = project(
+        seconds.where("wanted").join(chunks, ["id", "chunk"]),
+        "id",
+        "event_time",
+        next_paid_time="coalesce(paid_here, beyond.end_time)",
+        spins="span_spins + if(paid_here IS NULL, beyond.spins, 0)",
+        total_win="span_win + if(paid_here IS NULL, beyond.win, 0)",
+    )
+    winners = spins.where(WINNING_FREE_SPIN).select("id", "event_time", "play_win")
+    return winners.join(spans, ["id", "event_time"], "left")
+
+
+def best_span_to_next_paid(spins: DataFrame) -> DataFrame:
+    """Each player's greatest ``total_win`` in :func:`with_next_paid` as ``best``, without going back to the spins."""
+    chunks = _spans_past_chunk_ends(
+        _spans_within_chunks(spins),
+        best_closed="max(span_win) FILTER (WHERE wanted AND paid_here IS NOT NULL)",
+        best_open="max(span_win) FILTER (WHERE wanted AND paid_here IS NULL)",
+    )
+    wanted = chunks.where("best_closed IS NOT NULL OR best_open IS NOT NULL")
+    return summarize(wanted, ["id"], best="max(greatest(best_closed, best_open + beyond.win))")
+
+
+def _spans_within_chunks(spins: DataFrame) -> DataFrame:
+    """One row per player and second, with the totals up to ``paid_here``, the chunk's next paid second, or its end.
+
+    The windows run backwards in time, because a frame that reaches forward is summed anew for every row.
     """
     seconds = summarize(
         spins.where("id IS NOT NULL"),
         ["id", "event_time"],
         spins="count(*)",
-        win="coalesce(sum(play_win), 0)",
+        win="sum(nullif(play_win, 0))",
         paid="bool_or(play_bet > 0)",
         wanted=f"bool_or({WINNING_FREE_SPIN})",
     )
-    # Windows run backwards in time, because a frame that reaches forward is summed anew for every row.
-    backwards = Ordering(("id",), "event_time DESC")
-    local = derive(
-        _in_time_chunks(seconds), paid_here=f"min(if(paid, event_time, NULL)) {backwards.in_chunk(BEFORE)}"
+    backwards, paid_time = Ordering(("id",), "event_time DESC"), "if(paid, event_time, NULL)"
+    ended = derive(
+        _in_time_chunks(seconds),
+        paid_here=f"min({paid_time}) {backwards.in_chunk(BEFORE)}",
+        first_paid=f"min({paid_time}) {backwards.in_chunk(WHOLE)}",
     )
-    local = derive(local, first_paid=f"min(if(paid, event_time, NULL)) {backwards.in_chunk(WHOLE)}")
     to_same_end = over([*backwards.chunk_keys, "paid_here"], backwards.order, SO_FAR)
-    spans = derive(local, spins=f"sum(spins) {to_same_end}", win=f"sum(win) {to_same_end}").where("wanted")
-    return project(
-        spans.join(_spans_past_chunk_ends(local), backwards.chunk_keys),
-        "id",
-        "event_time",
-        next_paid_time="coalesce(paid_here, beyond.end_time)",
-        spins="spins + if(paid_here IS NULL, beyond.spins, 0)",
-        total_win="win + if(paid_here IS NULL, beyond.win, 0)",
-    )
-
-
-def with_next_paid(spins: DataFrame) -> DataFrame:
-    """Every winning free spin with the columns of :func:`spans_to_next_paid`."""
-    winners = spins.where(WINNING_FREE_SPIN).select("id", "event_time", "play_win")
-    return winners.join(spans_to_next_paid(spins), ["id", "event_time"], "left")
+    return derive(ended, span_spins=f"sum(spins) {to_same_end}", span_win=f"sum(win) {to_same_end}")
 
 
-def _spans_past_chunk_ends(seconds: DataFrame) -> DataFrame:
-    """Per chunk, what lies ``beyond`` its end up to the player's next paid spin; null if there is none."""
+def _spans_past_chunk_ends(seconds: DataFrame, **aggregates: str) -> DataFrame:
+    """Per chunk, the ``aggregates`` and what lies ``beyond`` its end up to the next paid spin, if there is one."""
     before_first_paid = "FILTER (WHERE first_paid IS NULL OR event_time < first_paid)"
     heads = summarize(
         seconds,
         ["id", "chunk", "first_paid"],
         spins=f"coalesce(sum(spins) {before_first_paid}, 0)",
         win=f"coalesce(sum(win) {before_first_paid}, 0)",
-        wanted="bool_or(wanted)",
+        **aggregates,
     )
     heads = derive(heads, end_time=f"min(first_paid) {over(['id'], 'chunk DESC', SO_FAR)}")
     to_same_end = over(["id", "end_time"], "chunk DESC", SO_FAR)
     heads = derive(heads, spins=f"sum(spins) {to_same_end}", win=f"sum(win) {to_same_end}")
     span = "if(end_time IS NULL, NULL, struct(end_time, spins, win))"
-    shifted = derive(heads, beyond=f"lag({span}) {over(['id'], 'chunk DESC')}")
-    return shifted.where("wanted").select("id", "chunk", "beyond")
+    return derive(heads, beyond=f"lag({span}) {over(['id'], 'chunk DESC')}")
 
 
 def _free_sessions_by_chunk(spins: DataFrame) -> DataFrame:
@@ -194,7 +209,7 @@ def _free_sessions_by_chunk(spins: DataFrame) -> DataFrame:
         start_time="if(kind = 0, event_time, NULL)",
         end_time="if(kind = 0, event_time, NULL)",
         spins="if(kind = 0, spins, 0)",
-        total_win="if(kind = 0, win, 0)",
+        total_win="free_win",
         trigger_bet="nullif(last_bet, 0)",
     )
     measures = {

@@ -25,6 +25,10 @@ class Field:
     required: bool = False
     if_absent: str | None = None
 
+    @property
+    def keys(self) -> list[str]:
+        return self.path.split(".")
+
 
 @dataclass(frozen=True)
 class Dataset:

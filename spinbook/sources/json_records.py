@@ -28,13 +28,12 @@ def flatten(lines: DataFrame, dataset: Dataset) -> DataFrame:
     dataset's columns null.
     """
     fields = dataset.fields
-    paths = [field.path.split(".") for field in fields]
-    schema = f"record {_declared_type(paths)}, complete boolean, misfit string"
+    schema = f"record {_declared_type(fields)}, complete boolean, misfit string"
     parsed = derive(_enveloped(lines), parsed=F.from_json("envelope", schema, _STRICT_JSON))
     texts = project(
         parsed,
         *lines.columns,
-        _structure_error=_structure_error(paths),
+        _structure_error=_structure_error(fields),
         **{f"_text_{field.column}": _leaf_text(field) for field in fields},
     )
     typed = derive(texts, **{field.column: _convert(field, F.col(f"_text_{field.column}")) for field in fields})
@@ -72,29 +71,29 @@ def _holds_object(envelope: str) -> str:
     return rf"line RLIKE r'^\s*\{{' AND try_variant_get({envelope}, '$.complete', 'boolean')"
 
 
-def _declared_type(paths: Sequence[Sequence[str]]) -> str:
-    """Nested structs along the paths. Leaves are variants, which keep every digit and tell null from absent."""
-    if not any(paths):
-        return "variant"
-    keys = dict.fromkeys(path[0] for path in paths)
-    members = (f"`{key}`: {_declared_type([path[1:] for path in paths if path[0] == key])}" for key in keys)
-    return f"struct<{', '.join(members)}>"
+def _declared_type(fields: Sequence[Field], depth: int = 0) -> str:
+    """Nested structs along the paths. A leaf is a variant if every digit matters, or null differs from absent."""
+    first = fields[0]
+    if depth == len(first.keys):
+        return "variant" if _is_number(first) or first.if_absent is not None else "string"
+    by_key = {key: [f for f in fields if f.keys[depth] == key] for key in (field.keys[depth] for field in fields)}
+    return "struct<" + ", ".join(f"`{key}`: {_declared_type(group, depth + 1)}" for key, group in by_key.items()) + ">"
 
 
 def _member(path: Sequence[str]) -> str:
     return "parsed.record" + "".join(f".`{key}`" for key in path)
 
 
-def _structure_error(paths: Sequence[Sequence[str]]) -> str:
+def _structure_error(fields: Sequence[Field]) -> str:
     """Only the rare line that does not fit the declared type is parsed again, to see if it is JSON at all."""
-    parents = dict.fromkeys(_member(path[:-1]) for path in paths)
+    parents = dict.fromkeys(_member(field.keys[:-1]) for field in fields)
     fits = " AND ".join(["parsed.complete", "parsed.misfit IS NULL", *(f"{parent} IS NOT NULL" for parent in parents)])
     is_object = _holds_object("try_parse_json(envelope)")
     return f"CASE WHEN {fits} THEN NULL WHEN {is_object} THEN 'no_parent' ELSE 'not_json' END"
 
 
 def _leaf_text(field: Field) -> str | Column:
-    leaf = _member(field.path.split("."))
+    leaf = _member(field.keys)
     text = f"CAST({leaf} AS STRING)"
     if _is_number(field):
         is_boolean = f"{text} IN ('true', 'false') AND schema_of_variant({leaf}) = 'BOOLEAN'"

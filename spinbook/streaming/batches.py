@@ -41,7 +41,8 @@ def start(
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle_in_scope).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_in_scope)
+    writer = writer.option("checkpointLocation", checkpoint)
     if flush_interval is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{round(flush_interval * 1000)} milliseconds").start()

@@ -156,6 +156,7 @@ def _report_progress(events: DataFrame, output: str, batch: FeedBatch) -> None:
     progress = summarize(
         events,
         [],
+        arrived="count_if(is_new)",
         released="count_if(reason IS NULL OR reason IN ('invalid', 'unknown_order'))",
         rejected="count_if(reason IN ('unlisted_book', 'before_start', 'repeat'))",
         waiting="count_if(reason = 'behind_gap')",
@@ -165,5 +166,5 @@ def _report_progress(events: DataFrame, output: str, batch: FeedBatch) -> None:
         log.info("Batch %d released %d events; %d are waiting", batch.batch_id, progress.released, progress.waiting)
     else:
         log.warning("Batch %d processed nothing new; %d events are waiting", batch.batch_id, progress.waiting)
-    row = small_frame(events.sparkSession, [{"arrived": batch.arrivals.count(), **progress.asDict()}], _PROGRESS_SCHEMA)
+    row = small_frame(events.sparkSession, [progress.asDict()], _PROGRESS_SCHEMA)
     append_batch(row, f"{output}/progress", batch.batch_id)

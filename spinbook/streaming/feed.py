@@ -91,10 +91,9 @@ class Carryover:
 
 @dataclass(frozen=True)
 class FeedBatch:
-    """One batch: its new ``arrivals``, these and all waiting ones as normalized ``events``, and how far they reach."""
+    """One batch: its new and all waiting ``events``, normalized and flagged ``is_new``, and how far they reach."""
 
     batch_id: int
-    arrivals: DataFrame
     events: DataFrame
     frontiers: Frontiers
     carryover: Carryover
@@ -119,19 +118,19 @@ def follow(
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         arrivals = feed.decode(rows, batch_id) if feed.decode else rows
-        events = normalize(arrivals)
+        events = derive(normalize(arrivals), is_new="true")
         listed = summarize(arrivals, ["book_id"], start_seq="min(seq_num)") if feed.books is None else feed.books
         books = project(listed, "book_id", "start_seq", from_seq="start_seq")
         if batch_id:
             waiting = carryover.load("events", batch_id - 1).where("reason = 'behind_gap'")
-            events = waiting.select(*EVENT_COLUMNS).unionByName(events)
+            events = project(waiting, *EVENT_COLUMNS, is_new="false").unionByName(events)
             begun = project(carryover.load("frontiers", batch_id - 1), "book_id", "start_seq", from_seq="next_seq")
             books = begun.unionByName(books.join(begun, "book_id", "left_anti"))
 
         frontiers = find_frontiers(
             events, books, feed.chunk_events, store=lambda table, name: carryover.save(table, name, batch_id)
         )
-        handle(FeedBatch(batch_id, arrivals, events, frontiers, carryover))
+        handle(FeedBatch(batch_id, events, frontiers, carryover))
         carryover.discard_before(batch_id - 1)
 
     return batches.start(feed.stream, handle_batch, checkpoint, flush_interval)

@@ -2,28 +2,16 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spinbook.frames import derive
+from spinbook.frames import derive, summarize
 from spinbook.operators import market
 from spinbook.operators.sequencing import normalize
 from spinbook.sources.keyed_table import KeyedTable
 from spinbook.streaming import batches
 from spinbook.workspace import materialize
 
-# Tasks receive this module's functions with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BLOCK_BITS = 12
-
 
 def bar_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/bars", market.TRADE_BAR_SCHEMA, market.TRADE_BAR_KEY)
@@ -36,34 +24,26 @@ def start_trade_bars(
     table = bar_table(feed.sparkSession, output)
 
     def handle(trades: DataFrame, batch_id: int) -> None:
-        new = materialize(market.merge_trade_bars(trades), "bars")
+        new = materialize(market.trade_bars(trades), "bars")
         stored = table.read(before=batch_id, matching=new.select(*table.keys))
         table.upsert(market.merge_trade_bars(stored.unionByName(new)), batch_id)
 
-    trades = market.single_trade_bars(first_arrivals(normalize(feed).drop("order_id", "side")))
-    return batches.start(trades, handle, f"{output}/checkpoint", flush_interval)
+    return batches.start(new_trades(normalize(feed)), handle, f"{output}/checkpoint", flush_interval)
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Of the streamed events that share a book and number, keep the first to arrive.
+def new_trades(events: DataFrame) -> DataFrame:
+    """The valid trades of a positive quantity that were the first event to arrive under their number, each once.
 
-    State is one bit per number, in blocks of 4,096 numbers. That bounds each value and spreads a busy book.
+    ``dropDuplicates`` would keep any one of the copies within a batch, so this is an aggregate. Its state is one
+    small row per number, which spreads evenly; on a large feed, keep it in the RocksDB state store. A later copy
+    makes Spark emit the row again, and the time of the batch that first saw it tells the two cases apart.
     """
-    blocks = derive(events, block=f"seq_num >> {BLOCK_BITS}")
-    firsts = blocks.groupBy("book_id", "block").applyInPandasWithState(
-        _unseen, blocks.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    firsts = summarize(
+        derive(events, batch_time="current_timestamp()"),
+        ["book_id", "seq_num"],
+        price="min_by(price, arrival_no)",
+        qty="min_by(if(valid AND op = 'TRADE', qty, 0), arrival_no)",
+        event_time="min_by(event_time, arrival_no)",
+        first_seen="min(batch_time)",
     )
-    return firsts.drop("block")
-
-
-def _unseen(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(2**BLOCK_BITS, np.uint8)
-    firsts = None
-    for part in parts:
-        pooled = part if firsts is None else pd.concat([firsts, part])
-        by_arrival = np.argsort(pooled["arrival_no"].to_numpy())
-        bits, first = np.unique(pooled["seq_num"].to_numpy()[by_arrival] % len(seen), return_index=True)
-        firsts = pooled.take(by_arrival[first[seen[bits] == 0]])
-    seen[bits] = 1
-    state.update((np.packbits(seen).tobytes(),))
-    yield firsts
+    return firsts.where("qty > 0 AND first_seen = current_timestamp()").drop("first_seen")
