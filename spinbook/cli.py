@@ -19,8 +19,7 @@ from spinbook.operators import cohorts, experiments
 from spinbook.session import get_session
 from spinbook.sources.experiment_csv import read_experiment
 from spinbook.streaming.batches import FLUSH_INTERVAL, watch
-from spinbook.streaming.books import start_quotes
-from spinbook.streaming.feed import LiveFeed
+from spinbook.streaming.books import start_quote_files
 
 log = logging.getLogger(__name__)
 
@@ -62,14 +61,14 @@ def _experiment(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn finished feed CSV files into CSV files of best bids and offers."""
-    quote_files(spark, options.input, f"{options.output}/quotes", f"{options.output}/quarantine", _books(spark, options))
+    quarantine, books = f"{options.output}/quarantine", _books(spark, options)
+    quote_files(spark, options.input, f"{options.output}/quotes", quarantine, books)
 
 
 def _stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch a folder of feed CSV files and append best bids and offers, resuming where the last run stopped."""
-    quarantine, books = f"{options.output}/quarantine", _books(spark, options)
-    feed = LiveFeed.from_csv(spark, options.input, quarantine, books, options.batch_files)
-    query = start_quotes(feed, options.output, None if options.once else options.flush_interval)
+    flush_interval, books = None if options.once else options.flush_interval, _books(spark, options)
+    query = start_quote_files(spark, options.input, options.output, options.batch_files, flush_interval, books)
     for poll in watch(query, options.flush_interval or FLUSH_INTERVAL):
         if poll.is_idle:
             log.info("No new feed files; the quotes in %s are up to date", options.output)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 
 from spinbook.frames import BEFORE, SO_FAR, WHOLE, derive, over, project, summarize
 
+BALANCED_CHUNK_ROWS = 16_384
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -40,12 +42,13 @@ class Ordering:
 
 
 def in_balanced_chunks(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Cut rows into chunks of about equal size along ``order``, whatever the spread of its values.
+    """Cut rows into chunks of a bounded size along ``order``, which has no ties, whatever the spread of its values.
 
     The cuts come from a sample and differ between evaluations, so materialize the result before using it twice,
     as :func:`with_running` does.
     """
-    return derive(rows.repartitionByRange(*order), chunk="spark_partition_id()")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return derive(in_order, chunk=f"monotonically_increasing_id() div {BALANCED_CHUNK_ROWS}")
 
 
 def with_running(

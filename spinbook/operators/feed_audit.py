@@ -90,11 +90,11 @@ def disorder(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS
     timeline = with_released_by(firsts, frontiers).selectExpr(
         "book_id",
         "seq_num",
-        """inline(CASE WHEN reason IS NOT NULL THEN array((arrival_no + 0, 1))
-                       WHEN released_by = arrival_no THEN array((arrival_no + 0, 0))
-                       ELSE array((arrival_no + 0, 1), (released_by + 0, -1)) END) AS (moment, step)""",
         "0 AS chunk",
+        """stack(2, arrival_no, int(reason IS NOT NULL OR released_by != arrival_no),
+                    if(reason IS NULL AND released_by != arrival_no, released_by, NULL), -1) AS (moment, step)""",
     )
+    timeline = timeline.where("moment IS NOT NULL")
     if frontiers.split:
         timeline = materialize(in_balanced_chunks(timeline, "book_id", "moment", "seq_num"), "arrivals")
     by_arrival = Ordering(("book_id",), "moment, seq_num", frontiers.split)

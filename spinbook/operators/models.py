@@ -25,6 +25,8 @@ from spinbook.workspace import materialize
 
 # A mid price has moved if it differs by more than this, which is above the rounding error of adding two prices.
 MIN_MID_MOVE = 0.000001
+# The first-week revenue, in dollars, at which a forecast is taken to be twice as uncertain as for a non-payer.
+TYPICAL_SPEND = 20
 
 
 def day3_return(logins: DataFrame, test_from: date) -> DataFrame:
@@ -45,21 +47,27 @@ def day3_return(logins: DataFrame, test_from: date) -> DataFrame:
 def day30_revenue(logins: DataFrame, test_from: date) -> DataFrame:
     """Each player's ``predicted_d30``, their revenue through day 30, judged by their days 0 to 7.
 
-    The first week's revenue is known, so only the rest is modelled. ``revenue_d30`` is what happened, or null if the
-    data ends before day 30.
+    The first week's revenue is known, so only the rest is modelled, from how much the player spent and how often
+    they still came late in that week. Errors grow with spending, so big spenders weigh less and no single account can
+    steer the fit. ``revenue_d30`` is what happened, or null if the data ends before day 30.
     """
 
     def revenue_through(age: int) -> str:
         return f"coalesce(sum(revenue) FILTER (WHERE age BETWEEN 0 AND {age}), 0)"
 
-    spent = f"double(greatest({revenue_through(7)}, 0))"
     late_days = "count_if(age BETWEEN 4 AND 7 AND logins > 0)"
-    features = {"late_days": late_days, "root_spent": f"sqrt({spent})", "staying_spent": f"sqrt({spent}) * {late_days}"}
+    features = {"late_days": late_days, "lasting_spend": f"double(greatest({revenue_through(7)}, 0)) * {late_days}"}
     players = _installed_players(logins, test_from, 30, revenue_through(30), revenue_d7=revenue_through(7), **features)
-    training = project(_training_rows(players), features=_vector(list(features)), label="double(label - revenue_d7)")
+    training = project(
+        _training_rows(players),
+        features=_vector(list(features)),
+        label="double(label - revenue_d7)",
+        weight=f"pow(1 + abs(revenue_d7) / {TYPICAL_SPEND}, -2)",
+    )
     rest = F.lit(0.0)
     if not training.where("label != 0").isEmpty():
-        rest = _linear_score(LinearRegression(regParam=0.01, solver="normal").fit(training), list(features))
+        model = LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(training)
+        rest = _linear_score(model, list(features))
     predicted = F.col("revenue_d7").cast("double") + rest
     return project(players, "id", "install_day", "split", "revenue_d7", revenue_d30="label", predicted_d30=predicted)
 

@@ -15,7 +15,7 @@ def exact_quantiles(values: DataFrame, key: str, fractions: Mapping[str, float])
     """Per ``key``, the named quantiles of the non-null ``value``, interpolated linearly between neighbours.
 
     The distinct values are cut into ranges. The ranges' counts show which of them hold a wanted rank, and only
-    those few are sorted.
+    the values of those few are ranked.
     """
     ordering = Ordering((key,), "value")
     distinct = summarize(values, [key, "value"], copies="count(*)")

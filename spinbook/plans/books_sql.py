@@ -2,6 +2,8 @@
 
 from spinbook.sources.tables import FEED_COLUMNS
 
+_NEVER = 2**63 - 1
+
 
 def events_of(feed: str) -> str:
     return rf"""
@@ -23,7 +25,8 @@ def book_steps_of(feed: str, copy_order: str = "ASC") -> str:
     """The common table expressions that lead from a feed to ``states``, ``levels`` and ``quotes``."""
     return f"""
     copies AS (
-        SELECT e.*, start_seq, row_number() OVER (PARTITION BY book_id, seq_num ORDER BY arrival_no {copy_order}) AS copy
+        SELECT e.*, start_seq,
+               row_number() OVER (PARTITION BY book_id, seq_num ORDER BY arrival_no {copy_order}) AS copy
         FROM ({events_of(feed)}) e LEFT JOIN books USING (book_id)
     ),
     firsts AS (
@@ -31,7 +34,8 @@ def book_steps_of(feed: str, copy_order: str = "ASC") -> str:
         FROM copies WHERE copy = 1 AND seq_num >= start_seq
     ),
     anchored AS (
-        SELECT *, max(seq_num) FILTER (op <> 'TRADE') OVER (PARTITION BY book_id, side, order_id ORDER BY seq_num) AS set_at
+        SELECT *, max(seq_num) FILTER (op <> 'TRADE') OVER (
+            PARTITION BY book_id, side, order_id ORDER BY seq_num) AS set_at
         FROM firsts WHERE is_released AND valid
     ),
     applied AS (
@@ -48,7 +52,8 @@ def book_steps_of(feed: str, copy_order: str = "ASC") -> str:
     ),
     deltas AS (
         SELECT book_id, side, price, seq_num, sum(change)::BIGINT AS delta
-        FROM (SELECT book_id, side, price, seq_num, if(op = 'TRADE', -qty, qty) AS change FROM states WHERE op <> 'DELETE'
+        FROM (SELECT book_id, side, price, seq_num, if(op = 'TRADE', -qty, qty) AS change
+              FROM states WHERE op <> 'DELETE'
               UNION ALL SELECT book_id, side, prev_price, seq_num, -prev_qty FROM states WHERE op <> 'TRADE')
         GROUP BY ALL HAVING delta <> 0
     ),
@@ -56,7 +61,7 @@ def book_steps_of(feed: str, copy_order: str = "ASC") -> str:
         SELECT *, (sum(delta) OVER w)::BIGINT AS size, lead(seq_num) OVER w AS next_seq
         FROM deltas WINDOW w AS (PARTITION BY book_id, side, price ORDER BY seq_num)
     ),
-    live AS (SELECT *, coalesce(next_seq, 9223372036854775807) AS end_seq FROM levels WHERE size <> 0),
+    live AS (SELECT *, coalesce(next_seq, {_NEVER}) AS end_seq FROM levels WHERE size <> 0),
     tops AS (
         SELECT e.book_id, e.seq_num, e.event_time,
                max(l.price) FILTER (l.side = 'BUY') AS bid_price, min(l.price) FILTER (l.side = 'SELL') AS ask_price,
@@ -125,7 +130,8 @@ SELECT arrival_no, book_id, seq_num,
        CASE WHEN start_seq IS NULL THEN 'unlisted_book' WHEN seq_num < start_seq THEN 'before_start'
             WHEN copy > 1 THEN 'repeat' WHEN NOT is_released THEN 'behind_gap'
             WHEN NOT valid THEN 'invalid' ELSE 'unknown_order' END AS reason
-FROM copies LEFT JOIN (SELECT arrival_no, is_released FROM firsts) USING (arrival_no) ANTI JOIN applied USING (arrival_no)
+FROM copies LEFT JOIN (SELECT arrival_no, is_released FROM firsts) USING (arrival_no)
+ANTI JOIN applied USING (arrival_no)
 """
 
 NUMBERING_FAULTS = f"""
@@ -133,7 +139,8 @@ WITH feed AS (
     SELECT f.*, coalesce(start_seq, min(seq_num) OVER (PARTITION BY book_id)) AS start
     FROM l3_feed f LEFT JOIN books USING (book_id)
 )
-SELECT book_id, 'gap' AS kind, coalesce(lag(seq_num) OVER (PARTITION BY book_id ORDER BY seq_num) + 1, start) AS first_seq,
+SELECT book_id, 'gap' AS kind,
+       coalesce(lag(seq_num) OVER (PARTITION BY book_id ORDER BY seq_num) + 1, start) AS first_seq,
        seq_num - 1 AS last_seq, last_seq - first_seq + 1 AS n, false AS conflicting
 FROM feed WHERE seq_num >= start QUALIFY n > 0
 UNION ALL
@@ -148,12 +155,13 @@ FEED_DISORDER = f"""
 WITH {BOOK_STEPS},
 timed AS (
     SELECT *, max(seq_num) OVER (PARTITION BY book_id ORDER BY arrival_no) - seq_num AS lateness,
-           if(is_released, max(arrival_no) OVER (PARTITION BY book_id ORDER BY seq_num), 9223372036854775807) AS freed_at
+           if(is_released, max(arrival_no) OVER (PARTITION BY book_id ORDER BY seq_num), {_NEVER}) AS freed_at
     FROM firsts
 ),
 queues AS (
     SELECT e.book_id, e.seq_num, e.lateness, count(w.seq_num) AS waiting
-    FROM timed e LEFT JOIN timed w ON w.book_id = e.book_id AND w.arrival_no <= e.arrival_no AND e.arrival_no < w.freed_at
+    FROM timed e
+    LEFT JOIN timed w ON w.book_id = e.book_id AND w.arrival_no <= e.arrival_no AND e.arrival_no < w.freed_at
     GROUP BY ALL
 )
 SELECT book_id, count(*) AS events, count(*) FILTER (lateness > 0) AS late_events, max(lateness) AS max_lateness,
@@ -166,7 +174,8 @@ _DIFFERING = ", ".join(
 )
 
 RETRANSMISSION_EFFECTS = f"""
-SELECT book_id, seq_num, CASE WHEN a.time IS NULL THEN 'missing' WHEN e.time IS NULL THEN 'extra' ELSE 'changed' END AS kind,
+SELECT book_id, seq_num,
+       CASE WHEN a.time IS NULL THEN 'missing' WHEN e.time IS NULL THEN 'extra' ELSE 'changed' END AS kind,
        nullif(concat_ws(',', {_DIFFERING}), '') AS differing
 FROM ({QUOTES}) e FULL JOIN ({quotes_of("l3_feed", "DESC")}) a USING (book_id, seq_num)
 WHERE kind <> 'changed' OR differing IS NOT NULL

@@ -90,7 +90,8 @@ FROM numbered GROUP BY id, streak
 
 EXACT_ACTIVE_PLAYERS = """
 WITH seen AS (
-    SELECT * FROM (SELECT id, login_date::DATE AS day FROM player_logins UNION SELECT id, event_time::DATE FROM spin_events)
+    SELECT * FROM (SELECT id, login_date::DATE AS day FROM player_logins
+                   UNION SELECT id, event_time::DATE FROM spin_events)
     WHERE id IS NOT NULL AND day IS NOT NULL
 )
 SELECT activity_day, count(DISTINCT id) FILTER (day = activity_day) AS active_1d,

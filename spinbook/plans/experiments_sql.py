@@ -13,18 +13,22 @@ _VALUES = """
     finite AS (SELECT * FROM all_values WHERE isfinite(x))"""
 
 EXPORT_COLUMN_PROFILE = """
-WITH fields AS (
+WITH headings AS (
     SELECT unnest(['PlayerId', 'Group', 'PreferredGame', 'Spins', 'MeanWager', 'Spend']) AS column_name,
-           unnest([1, 2, 3, 4, 5, 6]) AS position,
+           unnest([1, 2, 3, 4, 5, 6]) AS position
+),
+fields AS (
+    SELECT unnest([1, 2, 3, 4, 5, 6]) AS place,
            nullif(unnest([player_id::VARCHAR, ab_group, preferred_game, spins::VARCHAR, mean_wager::VARCHAR,
                           spend::VARCHAR]), '') AS field
     FROM ab_players
 )
 SELECT column_name, position,
        CASE WHEN bool_and(regexp_full_match(field, '-?[0-9]+')) THEN 'integer'
-            WHEN count(field) > 0 AND count(try_cast(field AS DOUBLE)) = count(field) THEN 'float' ELSE 'text' END AS kind,
-       count(*) AS row_count, count(*) - count(field) AS empty_count
-FROM fields GROUP BY 1, 2
+            WHEN count(field) > 0 AND count(try_cast(field AS DOUBLE)) = count(field) THEN 'float'
+            ELSE 'text' END AS kind,
+       count(place) AS row_count, count(place) - count(field) AS empty_count
+FROM headings LEFT JOIN fields ON place = position GROUP BY 1, 2
 """
 
 PREVIEW = """
@@ -59,6 +63,7 @@ WITH crossing AS (
 scoped AS (
     SELECT 'group' AS scope, ab_group, player_id, count(*) AS n FROM ab_players GROUP BY ALL
     UNION ALL SELECT 'all', NULL, player_id, count(*) FROM ab_players GROUP BY ALL
+    UNION ALL SELECT 'all', NULL, NULL, 0
 )
 SELECT scope, ab_group, sum(n)::BIGINT AS row_count, sum(if(player_id IS NULL, n, 0))::BIGINT AS null_ids,
        count(player_id) AS players, count(player_id) FILTER (n > 1) AS repeated_players,
@@ -88,7 +93,8 @@ arms AS (
     FROM all_values WHERE ab_group IN ('A', 'B')
 ),
 scoped AS (
-    SELECT 'game' AS scope, * FROM arms WHERE preferred_game IS NOT NULL UNION ALL SELECT 'all', NULL, metric, a, b FROM arms
+    SELECT 'game' AS scope, * FROM arms WHERE preferred_game IS NOT NULL
+    UNION ALL SELECT 'all', NULL, metric, a, b FROM metrics LEFT JOIN arms USING (metric)
 )
 SELECT scope, preferred_game, metric, count(a) AS n_a, count(b) AS n_b, avg(a) AS mean_a, avg(b) AS mean_b,
        mean_b - mean_a AS difference, sqrt(var_samp(a) / n_a + var_samp(b) / n_b) AS std_error,

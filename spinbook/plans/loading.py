@@ -7,7 +7,8 @@ restore the files and a copy of the stored tables to scratch space, so the data
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -59,8 +60,8 @@ def daily_load_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_configured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all configured tables for 1 to 13 March 2024, and report how each day went."""
-    tables = restore_tables(spark, data_dir, DATASETS)
-    return daily_load.load_tables(spark, tables, None, FIRST_DAY, LAST_DAY, scratch_path(spark, "quarantine"))
+    with restored_tables(spark, data_dir, DATASETS) as tables:
+        return daily_load.load_tables(spark, tables, None, FIRST_DAY, LAST_DAY, scratch_path(spark, "quarantine"))
 
 
 def load_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +74,18 @@ def load_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
             daily_load.load_days(spark, store, day_keys(FIRST_DAY, LAST_DAY))
 
     run_together(spark, *(partial(load_twice, store) for store in stores))
-    return _day_totals(stores)
+    return _day_totals({store.dataset.name: store.read() for store in stores})
 
 
 def reload_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the new and changed files of both tables, and report what was done with each day."""
-    tables, listing = restore_tables(spark, data_dir, DATASETS), read_table(spark, data_dir, "landing_files")
-    reports = run_together(spark, *(partial(daily_load.catch_up, spark, table, listing) for table in tables))
+    listing = read_table(spark, data_dir, "landing_files")
+    with restored_tables(spark, data_dir, DATASETS) as tables:
+        reports = run_together(spark, *(partial(daily_load.catch_up, spark, table, listing) for table in tables))
     outcomes = small_frame(spark, (asdict(day) for report in reports for day in report), daily_load.OUTCOME_SCHEMA)
+    totals = _day_totals({table.dataset.name: table.read_files() for table in tables})
     return project(
-        outcomes.join(_day_totals(tables), ["table_name", "datafile_date"], "left"),
+        outcomes.join(totals, ["table_name", "datafile_date"], "left"),
         "table_name",
         "datafile_date",
         action="status",
@@ -148,7 +151,10 @@ def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days rows trail into their files, which tells when a day's figures are complete."""
-    lags = {name: load_audit.arrival_lags(read_table(spark, data_dir, name), time) for name, time in TIME_COLUMNS.items()}
+    lags = {
+        name: load_audit.arrival_lags(read_table(spark, data_dir, name), time_column)
+        for name, time_column in TIME_COLUMNS.items()
+    }
     return stack_labelled("table_name", lags)
 
 
@@ -157,15 +163,20 @@ def login_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.login_faults(read_table(spark, data_dir, LOGINS.name))
 
 
-def restore_tables(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> list[DayTable]:
-    """Scratch copies of the stored tables, each with its landing folder restored and ready to be loaded."""
+@contextmanager
+def restored_tables(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> Iterator[list[DayTable]]:
+    """Scratch copies of the stored tables and their landing folders. They leave the catalog when the block ends."""
     tables = open_stores(spark, _scratch_config(spark, datasets))
-    run_together(
-        spark,
-        *(partial(table.append, read_table(spark, data_dir, table.dataset.name)) for table in tables),
-        *(partial(_restore_files, spark, data_dir, table.dataset) for table in tables),
-    )
-    return tables
+    try:
+        run_together(
+            spark,
+            *(partial(table.append, read_table(spark, data_dir, table.dataset.name)) for table in tables),
+            *(partial(_restore_files, spark, data_dir, table.dataset) for table in tables),
+        )
+        yield tables
+    finally:
+        for table in tables:
+            spark.sql(f"DROP TABLE {table.name}")
 
 
 def _scratch_config(spark: SparkSession, datasets: Sequence[Dataset]) -> dict:
@@ -182,9 +193,9 @@ def _restore_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> None
 
 
 def _loaded(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    (table,) = restore_tables(spark, data_dir, [dataset])
-    daily_load.load_days(spark, table, day_keys(FIRST_DAY, LAST_DAY), scratch_path(spark, "quarantine"))
-    return table.read()
+    with restored_tables(spark, data_dir, [dataset]) as (table,):
+        daily_load.load_days(spark, table, day_keys(FIRST_DAY, LAST_DAY), scratch_path(spark, "quarantine"))
+    return table.read_files()
 
 
 def _flattened(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -192,10 +203,9 @@ def _flattened(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFram
     return flatten_with_day(lines, dataset).drop("file_name", "raw_line")
 
 
-def _day_totals(stores: Sequence[DayStore]) -> DataFrame:
-    def totals(store: DayStore) -> DataFrame:
-        amount = f"CAST(coalesce(sum({AMOUNT_COLUMNS[store.dataset.name]}), 0) AS DECIMAL(38,6))"
-        rows = store.read()
+def _day_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        amount = f"CAST(coalesce(sum({AMOUNT_COLUMNS[name]}), 0) AS DECIMAL(38,6))"
         return summarize(rows, ["datafile_date"], row_count="count(*)", players="count(DISTINCT id)", amount=amount)
 
-    return stack_labelled("table_name", {store.dataset.name: totals(store) for store in stores})
+    return stack_labelled("table_name", {name: totals(name, rows) for name, rows in tables.items()})

@@ -40,7 +40,9 @@ def records_of(dataset: Dataset) -> str:
     parents = sorted({f"$.{field.path}".rpartition(".")[0] for field in dataset.fields})
     no_parent = " OR ".join(f"json_type(j, '{parent}') IS DISTINCT FROM 'OBJECT'" for parent in parents)
     return f"""
-    WITH lines AS (SELECT line_no, {_day_of(dataset)} AS datafile_date, {_LINE} AS line FROM {LINE_TABLES[dataset.name]}),
+    WITH lines AS (
+        SELECT line_no, {_day_of(dataset)} AS datafile_date, {_LINE} AS line FROM {LINE_TABLES[dataset.name]}
+    ),
     objects AS (SELECT *, {_OBJECT} AS j FROM lines WHERE trim(line, ' ') <> ''),
     typed AS (SELECT *, {", ".join(f"{_value_of(f)} AS {f.column}" for f in dataset.fields)} FROM objects),
     checked AS (
@@ -170,10 +172,12 @@ LEFT JOIN ({ROW_WEIGHTED_REPORT}) b ON a.install_date IS NOT DISTINCT FROM b.ins
 
 MERGED_LOGIN_DAYS = f"""
 SELECT id, login_date::DATE AS login_day, install_date, revenue, datafile_date, source
-FROM (SELECT *, 'stored' AS source FROM player_logins UNION ALL BY NAME SELECT *, 'file' AS source FROM ({LOGIN_RECORDS}))
+FROM (SELECT *, 'stored' AS source FROM player_logins
+      UNION ALL BY NAME SELECT *, 'file' AS source FROM ({LOGIN_RECORDS}))
 WHERE id IS NOT NULL AND login_date IS NOT NULL AND datafile_date IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY id, login_day ORDER BY datafile_date DESC, source, revenue DESC NULLS LAST, install_date DESC NULLS LAST
+    PARTITION BY id, login_day
+    ORDER BY datafile_date DESC, source, revenue DESC NULLS LAST, install_date DESC NULLS LAST
 ) = 1
 """
 
@@ -204,7 +208,8 @@ WITH marked AS (
 )
 SELECT datafile_date, count(*) AS row_count,
        count(*) FILTER (id IS NULL OR day IS NULL OR install_day IS NULL) AS incomplete,
-       count(*) FILTER (revenue IS NULL OR revenue < 0) AS bad_revenue, count(*) FILTER (day < install_day) AS before_install,
+       count(*) FILTER (revenue IS NULL OR revenue < 0) AS bad_revenue,
+       count(*) FILTER (day < install_day) AS before_install,
        count(id) FILTER (install_day > first_install) AS later_install,
        count(id) FILTER (day IS NOT NULL AND copy > 1) AS repeats
 FROM marked GROUP BY ALL

@@ -58,7 +58,8 @@ FROM runs GROUP BY id
 
 AWARDS_IN_FILE_ORDER = f"""
 WITH numbered AS (
-    SELECT *, row_number() OVER (ORDER BY line_no) - row_number() OVER (PARTITION BY id, play_bet ORDER BY line_no) AS run
+    SELECT *, row_number() OVER (ORDER BY line_no)
+              - row_number() OVER (PARTITION BY id, play_bet ORDER BY line_no) AS run
     FROM ({SPIN_EXPORT}) WHERE error IS NULL
 ),
 runs AS (
@@ -112,7 +113,8 @@ SELECT * EXCLUDE worths, 3 * (list_max(worths) - list_min(worths)) AS chips_at_s
 
 MERGED_BEST_WINS = f"""
 SELECT id, max(best) AS play_win, max(best) FILTER (datafile_date < '20240201') AS previous_win,
-       CASE WHEN previous_win IS NULL THEN 'inserted' WHEN play_win > previous_win THEN 'raised' ELSE 'kept' END AS action
+       CASE WHEN previous_win IS NULL THEN 'inserted' WHEN play_win > previous_win THEN 'raised'
+            ELSE 'kept' END AS action
 FROM ({best_sessions_of("spin_events", "id, datafile_date")}) GROUP BY id
 """
 
@@ -130,7 +132,8 @@ PLAYERS_WITHOUT_FREE_SPINS = """
 SELECT id, (SELECT count(*) FROM spin_events s WHERE s.id = p.id) AS spins,
        (SELECT max(event_time) FROM spin_events s WHERE s.id = p.id) AS last_spin_time,
        (SELECT count(*) FROM player_logins l WHERE l.id = p.id) AS login_rows
-FROM (SELECT id FROM player_logins UNION SELECT id FROM spin_events EXCEPT SELECT id FROM spin_events WHERE play_bet = 0) p
+FROM (SELECT id FROM player_logins UNION SELECT id FROM spin_events
+      EXCEPT SELECT id FROM spin_events WHERE play_bet = 0) p
 WHERE id IS NOT NULL
 """
 

@@ -44,7 +44,7 @@ FROM copies WHERE copy = 1 AND valid AND op = 'TRADE' AND qty > 0 GROUP BY ALL
 """
 
 INGESTED_SPIN_DAYS = f"""
-SELECT datafile_date, count(*) - count(error) AS loaded_rows, count(error) AS quarantined, count(DISTINCT id) AS players,
-       coalesce(sum(play_win), 0) AS total_win, max(event_time) AS last_event_time
+SELECT datafile_date, count(*) - count(error) AS loaded_rows, count(error) AS quarantined,
+       count(DISTINCT id) AS players, coalesce(sum(play_win), 0) AS total_win, max(event_time) AS last_event_time
 FROM ({SPIN_RECORDS}) WHERE datafile_date IS NOT NULL GROUP BY ALL
 """

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Feed and quote files have a folder per book, and by default each folder is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 

@@ -11,6 +11,12 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location. The catalog would take a relative one to lie within its own warehouse."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries. A folder that does not exist has none."""
     file_system, path = resolve(spark, folder)

@@ -61,7 +61,8 @@ class KeyedTable:
             changes = changes.where("NOT _deleted")
         elif version == self._snapshot_of(version):
             changes = self._newest(self._log(version).unionByName(changes))
-        changes.write.parquet(self._folder(version), mode="overwrite")
+        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(version), mode="overwrite")
         self._written.append(version)
         self._remove_superseded(version)
 

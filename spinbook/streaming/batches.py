@@ -23,8 +23,11 @@ class Poll:
 
 
 def file_reader(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
-    """A reader of the files that appear anywhere under a folder, oldest first, ``batch_files`` to a batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """A reader of the files that appear anywhere under a folder, oldest first, ``batch_files`` to a batch.
+
+    By default Spark passes over a file that is dated a week before the newest one, as a copied backfill may be.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
 
 

@@ -52,7 +52,9 @@ def start_status(feed: LiveFeed, output: str, flush_interval: float | None = FLU
     def handle(batch: FeedBatch) -> None:
         events = batch.settle(sequencing.sequence(batch.events, batch.frontiers))
         changed = _changed_statuses(batch, events, table.read(before=batch.batch_id))
-        run_together(spark, lambda: table.upsert(changed, batch.batch_id), lambda: _report_rejects(events, output, batch))
+        run_together(
+            spark, lambda: table.upsert(changed, batch.batch_id), lambda: _report_rejects(events, output, batch)
+        )
 
     return follow(feed, handle, f"{output}/checkpoint", flush_interval)
 
@@ -99,6 +101,19 @@ def start_quotes(feed: LiveFeed, output: str, flush_interval: float | None = FLU
     return follow(feed, handle, f"{output}/checkpoint", flush_interval)
 
 
+def start_quote_files(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    batch_files: int | None = None,
+    flush_interval: float | None = FLUSH_INTERVAL,
+    books: DataFrame | None = None,
+) -> StreamingQuery:
+    """:func:`start_quotes` over a folder of feed CSV files, taking at most ``batch_files`` of them in a batch."""
+    feed = LiveFeed.from_csv(spark, input_path, f"{output}/quarantine", books, batch_files)
+    return start_quotes(feed, output, flush_interval)
+
+
 def read_progress(spark: SparkSession, output: str) -> DataFrame:
     """One row per ``batch_id`` of :func:`start_quotes`, with what it took in, let out and left waiting."""
     return spark.read.schema(f"{_PROGRESS_SCHEMA}, batch_id bigint").parquet(f"{output}/progress")

@@ -47,7 +47,12 @@ class LiveFeed:
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, path: str, quarantine: str, books: DataFrame | None = None, batch_files: int | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        quarantine: str,
+        books: DataFrame | None = None,
+        batch_files: int | None = None,
     ) -> LiveFeed:
         """Feed files as in :mod:`spinbook.sources.feed_files`. Lines that cannot be read go to ``quarantine``."""
 

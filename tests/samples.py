@@ -182,7 +182,7 @@ def random_tables(seed: int) -> dict[str, list[dict]]:
     ]
     export_columns = ("id", "event_time", "play_bet", "play_win")
     by_player = sorted(spins, key=lambda row: (row["id"] or 0) + rng.choice([0] * 9 + [1]))
-    export = [",".join("" if row[column] is None else str(row[column]) for column in export_columns) for row in by_player]
+    export = [",".join("" if row[name] is None else str(row[name]) for name in export_columns) for row in by_player]
     feed_files = [(book_id, "a header") for book_id in range(1, 6)] + [(row["book_id"], feed_line(row)) for row in feed]
     days = ("20240301", "20240302", "20240303", "20240306", "20240307", "20240230")
     return {

@@ -109,7 +109,8 @@ def test_every_cell_gets_its_best_interval(spark, max_tier):
 
 def test_exact_quantiles_interpolate_across_chunks(spark, many_partitions):
     rng = random.Random(5)
-    groups = {"one": [4.0], "two": [1.0, 3.0], "ties": [0.0] * 70 + [1.0] * 24, "many": [rng.random() for _ in range(22)]}
+    scattered = [rng.random() for _ in range(22)]
+    groups = {"one": [4.0], "two": [1.0, 3.0], "ties": [0.0] * 70 + [1.0] * 24, "many": scattered}
     rows = ({"name": name, "value": value} for name, values in groups.items() for value in values)
     fractions = {f"q{percent}": percent / 100 for percent in (0, 25, 50, 75, 100)}
     result = exact_quantiles(small_frame(spark, rows, "name string, value double"), "name", fractions)

@@ -31,7 +31,7 @@ def test_later_rows_of_held_out_players_change_no_probability(spark, data_root):
     held_out = scored.where("split = 'test'").selectExpr("id", "date_add(install_day, 3) AS day")
     extra = held_out.selectExpr("id", "CAST(day AS TIMESTAMP_NTZ) AS login_date", "99 AS revenue")
     rescored = models.day3_return(logins.unionByName(extra, allowMissingColumns=True), test_from)
-    assert sorted(rescored.select("id", "probability").collect()) == sorted(scored.select("id", "probability").collect())
+    assert dict(rescored.select("id", "probability").collect()) == dict(scored.select("id", "probability").collect())
 
 
 def test_revenue_is_predicted_better_than_by_the_mean(spark, data_root):

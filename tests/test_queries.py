@@ -63,6 +63,7 @@ SQL_BY_QUERY = {
     experiments.read_experiment_csv: experiments_sql.EXPORT_COLUMN_PROFILE,
     experiments.ab_preview: experiments_sql.PREVIEW,
     experiments.ab_summary: experiments_sql.SUMMARY,
+    experiments.ab_summary_csv: experiments_sql.SUMMARY,
     experiments.ab_describe: experiments_sql.DESCRIPTION,
     experiments.ab_assignment_check: experiments_sql.ASSIGNMENT_CHECK,
     experiments.ab_metric_quality: experiments_sql.METRIC_QUALITY,

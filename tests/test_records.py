@@ -44,7 +44,8 @@ def test_numbers_keep_their_digits_and_round_half_up(spark):
     bad = ['"true"', '""', '"4,99"', "[1]", "{}", "9223372036854775808", "1e30"]
     expected = {
         **{f'{{"id":{text},"Revenue":1}}': (None, None, "bad_number") for text in bad},
-        '{"id":9223372036854775807,"Revenue":12345678901234.1234565}': (2**63 - 1, Decimal("12345678901234.123457"), None),
+        '{"id":9223372036854775807}': (2**63 - 1, None, None),
+        '{"Revenue":12345678901234.1234565}': (None, Decimal("12345678901234.123457"), None),
         '{"id":"2.5","Revenue":"-0.0000005"}': (3, Decimal("-0.000001"), None),
         '{"id":true,"Revenue":false}': (1, 0, None),
         '{"id":1e3,"Revenue":null}': (1000, None, None),
@@ -55,7 +56,8 @@ def test_numbers_keep_their_digits_and_round_half_up(spark):
 
 def test_fractions_and_offsets_are_cut_off(spark):
     same_reading = ["2024-03-10 02:30:45.9250000", "2024-03-10T02:30:45+09:00", "2024-03-10T02:30:45.9Z"]
-    bad = ['"2024-02-30"', '"2024-3-1"', '"2024-03-10 24:00:00"', '"2024-03-10 02:30"', '" 2024-03-10"', "20240310", "null"]
+    bad = ['"2024-02-30"', '"2024-3-1"', '"2024-03-10 24:00:00"', '"2024-03-10 02:30"', '" 2024-03-10"']
+    bad += ["20240310", "null"]
     expected = {
         **{spin(f'"{text}"'): (datetime(2024, 3, 10, 2, 30, 45), None) for text in same_reading},
         **{spin(text): (None, "bad_time") for text in bad},

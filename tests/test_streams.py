@@ -66,8 +66,7 @@ def test_csv_files_are_taken_by_batch_size_and_a_stalled_batch_is_reported(spark
         (inbox / f"{n}.csv").write_text("\n".join(lines))
         os.utime(inbox / f"{n}.csv", (1_700_000_000 + n, 1_700_000_000 + n))
 
-    live = LiveFeed.from_csv(spark, str(inbox), f"{output}/quarantine", batch_files=1)
-    books.start_quotes(live, str(output), None).awaitTermination()
+    books.start_quote_files(spark, str(inbox), str(output), batch_files=1, flush_interval=None).awaitTermination()
 
     assert_same_rows(read_quote_files(spark, f"{output}/quotes").select("seq_num", *TOP_OF_BOOK), WORKED_QUOTES)
     progress = books.read_progress(spark, str(output)).select("batch_id", "arrived", "released", "rejected", "waiting")
@@ -97,7 +96,8 @@ def test_a_late_paid_spin_lowers_an_award(spark, tmp_path):
         return {"id": 1, "event_time": START + timedelta(minutes=minute), "play_bet": bet, "play_win": win}
 
     deliveries = [[spin(0, 0, 10), spin(40, 0, 30)], [spin(41, 0, 5)], [spin(20, 100, 0)]]
-    output = run_with_crashes(tmp_path, "spin_events", deliveries, over_table(spark, "spin_events", players.start_awards))
+    start = over_table(spark, "spin_events", players.start_awards)
+    output = run_with_crashes(tmp_path, "spin_events", deliveries, start)
     table = players.award_table(spark, output)
     assert [table.read(before=version).first().ChipsAwarded for version in (1, 2, 3)] == [120, 135, 105]
 
@@ -118,6 +118,7 @@ def test_a_late_trade_revises_its_bar_and_repeats_do_not(spark, tmp_path):
         [trade(2, 5, 77.0), trade(1, 5, 10.0), feed_row(6, "ADD", "b", "BUY", 1.0, 1, arrival_no=3)],
         [trade(4, 5, 88.0), trade(5, 6, 99.0), trade(6, 2, 12.0)],
     ]
-    output = run_with_crashes(tmp_path, "l3_feed", deliveries, over_table(spark, "l3_feed", trade_bars.start_trade_bars))
+    start = over_table(spark, "l3_feed", trade_bars.start_trade_bars)
+    output = run_with_crashes(tmp_path, "l3_feed", deliveries, start)
     bars = with_vwap(trade_bars.bar_table(spark, output).read())
     assert_same_rows(bars, [(1, START + timedelta(hours=1), 2, 2, 12.0, 12.0, 10.0, 10.0, 11.0)])
