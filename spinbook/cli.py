@@ -18,6 +18,7 @@ from spinbook.jobs.quotes import quote_files
 from spinbook.operators import cohorts, experiments
 from spinbook.session import get_session
 from spinbook.sources.experiment_csv import read_experiment
+from spinbook.sources.files import replace_output
 from spinbook.streaming.batches import FLUSH_INTERVAL, watch
 from spinbook.streaming.books import start_quote_files
 
@@ -45,7 +46,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 def _cohorts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write retention and revenue per install from a Parquet login table as CSV."""
     report = cohorts.install_weighted_report if options.per_install else cohorts.row_weighted_report
-    report(spark.read.parquet(options.input)).orderBy(1).write.csv(options.output, mode="overwrite", header=True)
+    replace_output(report(spark.read.parquet(options.input)).orderBy(1), options.output, "csv", header=True)
 
 
 def _awards(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -56,7 +57,7 @@ def _awards(spark: SparkSession, options: argparse.Namespace) -> None:
 def _experiment(spark: SparkSession, options: argparse.Namespace) -> None:
     """Summarize an experiment's CSV by group and by group and game."""
     summary = experiments.summary(read_experiment(spark, options.input))
-    summary.orderBy("level", "ab_group", "preferred_game").write.csv(options.output, mode="overwrite", header=True)
+    replace_output(summary.orderBy("level", "ab_group", "preferred_game"), options.output, "csv", header=True)
 
 
 def _quotes(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -6,13 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinbook.frames import derive, project, summarize
+from spinbook.frames import project, summarize
 from spinbook.functions.money import STANDARD_PAYOUT, Payout
 from spinbook.operators import awards
 from spinbook.sources import files
 from spinbook.sources.csv_records import parse_spin_export
 from spinbook.sources.keyed_table import KeyedTable
-from spinbook.workspace import materialize, run_together, scratch_scope
+from spinbook.sources.sifting import sift
+from spinbook.workspace import run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +33,12 @@ def pay_export(
     Spins are taken in time order, or as they stand with ``in_file_order``. Lines that cannot be read are left out
     and written to ``quarantine``; their number is returned.
     """
-    parsed = parse_spin_export(files.read_lines(spark, input_path))
+    rule = awards.best_runs_in_file if in_file_order else awards.best_runs
     with scratch_scope(spark):
-        lines = materialize(derive(parsed, raw_line="if(error IS NULL, NULL, raw_line)"), "spin-export")
-        bad = lines.where("error IS NOT NULL").select("line_no.file", "raw_line", "error")
-        rule = awards.best_runs_in_file if in_file_order else awards.best_runs
-        actions = [bad.count, lambda: write_awards(awards.pay(rule(lines.where("error IS NULL")), payout), output_path)]
+        spins, bad = sift(parse_spin_export(files.read_lines(spark, input_path)), "line_no.file")
+        actions = [bad.count, lambda: write_awards(awards.pay(rule(spins), payout), output_path)]
         if quarantine:
-            actions.append(lambda: bad.write.parquet(quarantine, mode="overwrite"))
+            actions.append(lambda: files.replace_output(bad, quarantine))
         bad_lines, *_ = run_together(spark, *actions)
     if bad_lines:
         log.warning("Left out %d unreadable lines of %s", bad_lines, input_path)
@@ -48,7 +47,7 @@ def pay_export(
 
 def write_awards(awarded: DataFrame, path: str) -> None:
     """Replace ``path`` with CSV parts that each have a header and, in the order of their names, ascend by player."""
-    awarded.orderBy("PlayerId").write.csv(path, mode="overwrite", header=True)
+    files.replace_output(awarded.orderBy("PlayerId"), path, "csv", header=True)
 
 
 def publish_best_sessions(spins: DataFrame, view: str = "best_sessions") -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinbook.frames import derive, over, summarize
+from spinbook.frames import derive, over, project, summarize
 from spinbook.operators import cohorts
 from spinbook.sources.keyed_table import KeyedTable
+from spinbook.workspace import materialize
 
 
 def login_day_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -21,15 +22,21 @@ def merge_logins(table: KeyedTable, logins: DataFrame, from_files: bool) -> None
     Within a file date, rows read ``from_files`` beat those that were stored before; then the higher revenue wins,
     then the later install. This order is total, so merges can be repeated and reordered.
     """
-    offers = derive(
+    candidates = project(
         logins.where("id IS NOT NULL AND login_date IS NOT NULL"),
+        "id",
+        "install_date",
+        "revenue",
+        "datafile_date",
         login_day="CAST(login_date AS DATE)",
         source="'file'" if from_files else "'stored'",
         is_new="true",
     )
-    current = derive(table.read(), is_new="false")
+    if table.next_version() > 0:
+        offers = materialize(candidates, "login-offers")
+        rivals = table.read(matching=offers.select(*table.keys).distinct())
+        candidates = offers.unionByName(derive(rivals, is_new="false"))
     precedence = "datafile_date DESC, source = 'file' DESC, revenue DESC, install_date DESC, is_new"
-    candidates = current.unionByName(offers.select(current.columns))
     table.upsert(derive(candidates, rank=f"row_number() {over(table.keys, precedence)}").where("rank = 1 AND is_new"))
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinbook.frames import derive, summarize
+from spinbook.frames import summarize
 from spinbook.operators.orders import Ledger, build_ledger
 from spinbook.operators.quotes import as_published, best_quotes
 from spinbook.sources import feed_files, files
 from spinbook.sources.csv_records import parse_feed
+from spinbook.sources.sifting import sift
 from spinbook.workspace import materialize, run_together, scratch_scope
 
 
@@ -19,7 +20,7 @@ def quote_table(feed: DataFrame, books: DataFrame, output_path: str, quarantine:
         ledger = build_ledger(feed, books).stored()
         run_together(
             spark,
-            lambda: as_published(best_quotes(ledger)).write.parquet(output_path, mode="overwrite"),
+            lambda: files.replace_output(as_published(best_quotes(ledger)), output_path),
             lambda: quarantine_rejects(ledger, quarantine),
         )
 
@@ -34,15 +35,14 @@ def quote_files(
     """
     parsed = parse_feed(files.number_lines(feed_files.scan_feed_lines(spark.read, input_path)))
     with scratch_scope(spark):
-        lines = materialize(derive(parsed, raw_line="if(error IS NULL, NULL, raw_line)"), "feed-lines")
-        bad = lines.where("error IS NOT NULL").select("book_id", "line_no.file", "raw_line", "error")
-        feed = lines.where("error IS NULL").withColumnRenamed("line_no", "arrival_no")
+        records, bad = sift(parsed, "book_id", "line_no.file")
+        feed = records.withColumnRenamed("line_no", "arrival_no")
         books = summarize(feed, ["book_id"], start_seq="min(seq_num)") if books is None else books
         ledger = build_ledger(feed, books).stored()
         quotes, *_ = run_together(
             spark,
             lambda: materialize(best_quotes(ledger), "quotes"),
-            lambda: bad.write.parquet(f"{quarantine}/lines", mode="overwrite"),
+            lambda: files.replace_output(bad, f"{quarantine}/lines"),
             lambda: quarantine_rejects(ledger, f"{quarantine}/events"),
         )
         feed_files.write_quote_files(as_published(quotes), output_path)
@@ -50,4 +50,4 @@ def quote_files(
 
 def quarantine_rejects(ledger: Ledger, path: str) -> None:
     """Replace ``path`` with the events that were not applied and the reason for each."""
-    ledger.rejected.write.parquet(path, mode="overwrite")
+    files.replace_output(ledger.rejected, path)

@@ -41,7 +41,7 @@ def best_runs(exported_spins: DataFrame) -> DataFrame:
         amount="if(play_bet = 0, coalesce(play_win, 0), NULL)",
     )
     chunked = in_balanced_chunks(spins, "id", F.asc_nulls_last("event_time"), "line_no")
-    outlines = outline_segments(chunked, Ordering(("id",), "event_time NULLS LAST, line_no"))
+    outlines = outline_segments(chunked, Ordering(("id",), "place"))
     return derive(best_segment(outlines, ["id"]), best="coalesce(best, 0)")
 
 
@@ -50,7 +50,7 @@ def best_runs_in_file(exported_spins: DataFrame) -> DataFrame:
     lines = project(exported_spins, "line_no", owner="if(play_bet = 0, id, NULL)", win="coalesce(play_win, 0)")
     runs = collapse_runs(
         in_balanced_chunks(lines, "line_no"),
-        Ordering((), "line_no"),
+        Ordering((), "place"),
         starts=lambda window: f"NOT owner <=> lag(owner) {window}",
         measures={"owner": "max(owner)", "win": "sum(win)"},
         keep="owner IS NOT NULL",

@@ -44,11 +44,11 @@ class Ordering:
 def in_balanced_chunks(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Cut rows into chunks of a bounded size along ``order``, which has no ties, whatever the spread of its values.
 
-    The cuts come from a sample and differ between evaluations, so materialize the result before using it twice,
-    as :func:`with_running` does.
+    Rows also get a number ``place`` that sorts as ``order`` does and is cheaper to carry. The cuts come from a sample
+    and differ between evaluations, so materialize the result before using it twice, as :func:`with_running` does.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return derive(in_order, chunk=f"monotonically_increasing_id() div {BALANCED_CHUNK_ROWS}")
+    return derive(derive(in_order, place="monotonically_increasing_id()"), chunk=f"place div {BALANCED_CHUNK_ROWS}")
 
 
 def with_running(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spinbook.frames import derive, project, summarize
+from spinbook.functions.bitmaps import bits_from, highest_number, lowest_number, stretch_starts
 from spinbook.operators.chunked import Ordering, in_balanced_chunks, with_neighbours, with_running
 from spinbook.operators.compare import differing_rows
 from spinbook.operators.levels import LEVEL_KEY
@@ -137,22 +138,16 @@ def integrity(ledger: Ledger) -> DataFrame:
 
 def _gaps(feed: DataFrame, starts: DataFrame) -> DataFrame:
     """A gap ends just before a stretch of arrived numbers, and begins after the previous one or at the start."""
-
-    def highest_number(bits: str) -> str:
-        return f"(word << 6) + length(bin(nullif({bits}, 0))) - 1"
-
     words = with_neighbours(
         in_balanced_chunks(arrival_bitmaps(feed).where("bits != 0"), "book_id", "word"),
-        Ordering(("book_id",), "word"),
-        previous={"before_word": highest_number("bits")},
+        Ordering(("book_id",), "place"),
+        previous={"before_word": highest_number("word", "bits")},
     )
-    broken = words.where("bits != -1 OR NOT before_word <=> (word << 6) - 1")
-    stretch_starts = "filter(sequence(0, 63), bit -> getbit(bits & ~(bits << 1), bit) = 1)"
-    stretches = project(
-        broken.selectExpr("*", f"explode({stretch_starts}) AS bit"),
-        "book_id",
-        begins="(word << 6) + bit",
-        previous=f"coalesce({highest_number('bits & ~(-1L << bit)')}, before_word)",
+    broken = words.where(f"bits != -1 OR NOT before_word + 1 <=> {lowest_number('word', 'bits')}")
+    earlier_in_word = highest_number("word", f"bits & ~{bits_from('begins')}")
+    stretches = derive(
+        broken.selectExpr("*", f"explode({stretch_starts('word', 'bits')}) AS begins"),
+        previous=f"coalesce({earlier_in_word}, before_word)",
     )
     gaps = project(
         stretches.join(starts, "book_id", "left"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinbook.frames import derive, over, project, summarize
+from spinbook.functions.bitmaps import bit_of, bits_from, lowest_number, word_of
 from spinbook.functions.numbers import is_finite
 from spinbook.functions.times import parse_feed_time
 from spinbook.operators.chunked import Ordering, with_running
@@ -70,7 +71,7 @@ def normalize(feed: DataFrame) -> DataFrame:
 
 
 def arrival_bitmaps(feed: DataFrame) -> DataFrame:
-    """Which numbers have arrived, 64 to a row: bit ``i`` of ``bits`` stands for number ``64 * word + i``.
+    """Which numbers have arrived, as a ``word`` and its ``bits`` (see :mod:`spinbook.functions.bitmaps`).
 
     Tasks build the words before the shuffle, which is therefore a small fraction of the feed. A word whose last
     bit is set is always followed by a row for the next word, even if that one is empty.
@@ -78,8 +79,8 @@ def arrival_bitmaps(feed: DataFrame) -> DataFrame:
     marks = project(
         feed.selectExpr("book_id", "seq_num", "explode(if(seq_num & 63 = 63, array(0, 1), array(0))) AS ahead"),
         "book_id",
-        word="(seq_num >> 6) + ahead",
-        bit="if(ahead = 0, 1L << int(seq_num & 63), 0)",
+        word=f"{word_of('seq_num')} + ahead",
+        bit=f"if(ahead = 0, {bit_of('seq_num')}, 0)",
     )
     return summarize(marks, ["book_id", "word"], bits="bit_or(bit)", arrivals="count_if(bit != 0)")
 
@@ -97,16 +98,15 @@ def find_frontiers(
     if "from_seq" not in books.columns:
         books = derive(books, from_seq="start_seq")
     books = books.select("book_id", "start_seq", "from_seq")
-    words = derive(
-        arrival_bitmaps(feed).join(books, "book_id").unionByName(books, allowMissingColumns=True),
-        missing="~bits & if(word = from_seq >> 6, -1L << int(from_seq & 63), -1L)",
-    )
-    lowest_missing = "(word << 6) + instr(reverse(bin(missing)), '1') - 1"
+    # Silent books come in by a union. With an outer join, the aggregate below would lean on the join's partitioning
+    # and keep Spark from splitting a busy book.
+    words = arrival_bitmaps(feed).join(books, "book_id").unionByName(books, allowMissingColumns=True)
+    first_word = word_of("from_seq")
+    awaited = f"CASE WHEN word = {first_word} THEN {bits_from('from_seq')} WHEN word > {first_word} THEN -1 END"
     frontiers = summarize(
         words,
         books.columns,
-        next_seq=f"""if(bool_or(word = from_seq >> 6),
-                        min({lowest_missing}) FILTER (WHERE missing != 0 AND word >= from_seq >> 6), from_seq)""",
+        next_seq=f"if(bool_or(word = {first_word}), min({lowest_number('word', f'{awaited} & ~bits')}), from_seq)",
         split=f"sum(arrivals) > {chunk_events}",
         flooded=f"max(arrivals - bit_count(bits)) > {chunk_events}",
     )

@@ -240,4 +240,4 @@ def _in_bounded_chunks(spins: DataFrame, max_chunk_rows: int) -> DataFrame:
     # Identical spins are told apart so that a cut can fall between them.
     told_apart = materialize(derive(spins, copy="monotonically_increasing_id()"), "spins")
     order = ("id", "event_time", F.desc_nulls_last("play_bet"), F.asc_nulls_last("play_win"), "copy")
-    return materialize(in_balanced_chunks(told_apart, *order).drop("copy"), "spin-chunks")
+    return materialize(in_balanced_chunks(told_apart, *order).drop("copy", "place"), "spin-chunks")

@@ -27,7 +27,7 @@ from spinbook.sources.database import session_database
 from spinbook.sources.datasets import LOGINS, SPINS, Dataset
 from spinbook.sources.day_table import DayStore, DayTable
 from spinbook.sources.json_records import flatten_with_day
-from spinbook.sources.tables import read_line_table, read_table
+from spinbook.sources.tables import read_spread, read_table
 from spinbook.workspace import materialize, run_together, scratch_path
 
 FIRST_DAY, LAST_DAY = date(2024, 3, 1), date(2024, 3, 13)
@@ -137,7 +137,7 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = read_table(spark, data_dir, "landing_files")
 
     def report(dataset: Dataset) -> DataFrame:
-        lines = read_line_table(spark, data_dir, LINE_TABLES[dataset.name])
+        lines = read_spread(spark, data_dir, LINE_TABLES[dataset.name])
         return load_audit.reconcile(listing, lines, read_table(spark, data_dir, dataset.name), dataset)
 
     return stack_labelled("table_name", {dataset.name: report(dataset) for dataset in DATASETS})
@@ -145,7 +145,7 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON paths and value types in the raw files, to notice fields that appear, vanish or change type."""
-    lines = {name: read_line_table(spark, data_dir, name) for name in LINE_TABLES.values()}
+    lines = {name: read_spread(spark, data_dir, name) for name in LINE_TABLES.values()}
     return load_audit.path_profile(stack_labelled("source", lines))
 
 
@@ -170,8 +170,8 @@ def restored_tables(spark: SparkSession, data_dir: str, datasets: Sequence[Datas
     try:
         run_together(
             spark,
-            *(partial(table.append, read_table(spark, data_dir, table.dataset.name)) for table in tables),
-            *(partial(_restore_files, spark, data_dir, table.dataset) for table in tables),
+            *(partial(t.append, read_spread(spark, data_dir, t.dataset.name, by="datafile_date")) for t in tables),
+            *(partial(_restore_files, spark, data_dir, t.dataset) for t in tables),
         )
         yield tables
     finally:
@@ -199,7 +199,7 @@ def _loaded(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
 
 
 def _flattened(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    lines = read_line_table(spark, data_dir, LINE_TABLES[dataset.name])
+    lines = read_spread(spark, data_dir, LINE_TABLES[dataset.name])
     return flatten_with_day(lines, dataset).drop("file_name", "raw_line")
 
 

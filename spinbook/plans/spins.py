@@ -8,7 +8,7 @@ from spinbook.frames import derive, project
 from spinbook.jobs import awards as award_jobs
 from spinbook.operators import activity, awards, identity, sessions
 from spinbook.sources.csv_records import parse_spin_export
-from spinbook.sources.tables import read_line_table, read_table
+from spinbook.sources.tables import read_spread, read_table
 from spinbook.workspace import scratch_path
 
 FIRST_MERGED_DAY = "20240201"
@@ -16,7 +16,7 @@ FIRST_MERGED_DAY = "20240201"
 
 def read_spins_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the spin export as typed columns, or the reason why they cannot be read."""
-    return parse_spin_export(read_line_table(spark, data_dir, "spin_csv")).drop("raw_line")
+    return parse_spin_export(read_spread(spark, data_dir, "spin_csv")).drop("raw_line")
 
 
 def awards_runs(spark: SparkSession, data_dir: str) -> DataFrame:

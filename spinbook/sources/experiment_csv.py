@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from spinbook.frames import project
+from spinbook.sources import files
 
 # The export's column headings, with the name and type that each has in the experiment table.
 HEADINGS = {
@@ -23,16 +24,21 @@ _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 
 def write_experiment(players: DataFrame, path: str) -> None:
     exported = project(players, **{heading: name for heading, (name, _) in HEADINGS.items()})
-    exported.write.csv(path, mode="overwrite", **_FORMAT)
+    files.replace_output(exported, path, "csv", **_FORMAT)
 
 
 def read_experiment(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read an export as the experiment table. Columns are found by their headings, in any order.
 
-    ``multi_line`` allows line breaks inside quoted labels, at the price of reading each file in one task.
+    An empty field is null, except that a quoted one is an empty label. ``multi_line`` allows line breaks inside
+    quoted labels, at the price of reading each file in one task.
     """
-    texts = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_FORMAT)
-    return project(texts, **{name: f"CAST(`{heading}` AS {kind})" for heading, (name, kind) in HEADINGS.items()})
+    texts = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, nullValue="\\N", **_FORMAT)
+    columns = {
+        name: f"`{heading}`" if kind == "string" else f"CAST(nullif(`{heading}`, '') AS {kind})"
+        for heading, (name, kind) in HEADINGS.items()
+    }
+    return project(texts, **columns)
 
 
 def read_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d|_SUCCESS|_temporary|spark-staging-|\w+=)")
+
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path objects of a location."""
@@ -51,6 +55,16 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
+def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
+    """Write ``rows`` in place of what an earlier run wrote to ``path``.
+
+    A path that holds anything else is refused, so that a mistyped one, such as the input's folder, is not emptied.
+    """
+    if foreign := [name for name in list_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.match(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not the output of an earlier run")
+    rows.write.save(path, file_format, "overwrite", partitionOverwriteMode="static", **options)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or folder as ``raw_line`` and ``line_no``, plus any partition columns of the folder."""
     return number_lines(with_file_position(spark.read.text(path)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinbook.sources import files
 
@@ -53,16 +54,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_location(data_dir, name))
 
 
-def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw lines that are about to be parsed.
+def read_spread(spark: SparkSession, data_dir: str, name: str, by: str = "line_no") -> DataFrame:
+    """Read a table for work that costs far more than the reading, such as parsing lines or opening many files.
 
-    Parsing costs far more than reading, and a Parquet row group is read by one task. A table small enough to be a
-    single row group is therefore dealt out to all cores first; a larger one is not shuffled.
+    A Parquet row group is read by one task. A table small enough to be a single row group is therefore dealt out to
+    all cores first, ``by`` a column; a larger one is not shuffled.
     """
-    lines = read_table(spark, data_dir, name)
+    rows = read_table(spark, data_dir, name)
     if files.size_in_bytes(spark, _location(data_dir, name)) > ROW_GROUP_BYTES:
-        return lines
-    return lines.repartition(spark.sparkContext.defaultParallelism, "line_no")
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, by, F.spark_partition_id())
 
 
 def _location(data_dir: str, name: str) -> str:

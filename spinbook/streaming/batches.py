@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from spinbook.sources import files
 from spinbook.workspace import scratch_scope
 
 FLUSH_INTERVAL = 2.0
@@ -53,7 +54,7 @@ def start(
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet", **options) -> None:
     """Add a batch's rows to ``path`` in a folder of their own, which a second attempt replaces."""
-    rows.write.save(f"{path}/batch_id={batch_id}", file_format, "overwrite", **options)
+    files.replace_output(rows, f"{path}/batch_id={batch_id}", file_format, **options)
 
 
 def watch(query: StreamingQuery, poll_seconds: float) -> Iterator[Poll]:

@@ -21,9 +21,9 @@ from spinbook.frames import derive, project, summarize
 from spinbook.operators.sequencing import CHUNK_EVENTS, EVENT_COLUMNS, Frontiers, find_frontiers, normalize
 from spinbook.sources import feed_files, files
 from spinbook.sources.csv_records import parse_feed
+from spinbook.sources.sifting import sift
 from spinbook.sources.tables import SCHEMAS
 from spinbook.streaming import batches
-from spinbook.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,9 @@ class LiveFeed:
         """Feed files as in :mod:`spinbook.sources.feed_files`. Lines that cannot be read go to ``quarantine``."""
 
         def decode(text: DataFrame, batch_id: int) -> DataFrame:
-            lines = materialize(parse_feed(files.number_lines(text)), "feed-lines")
-            bad = lines.where("error IS NOT NULL").select("book_id", "line_no.file", "raw_line", "error")
+            records, bad = sift(parse_feed(files.number_lines(text)), "book_id", "line_no.file")
             batches.append_batch(bad, quarantine, batch_id)
-            return derive(lines.where("error IS NULL"), arrival_no=f"struct({batch_id}L AS batch_id, line_no)")
+            return derive(records, arrival_no=f"struct({batch_id}L AS batch_id, line_no)")
 
         return cls(feed_files.scan_feed_lines(batches.file_reader(spark, batch_files), path), books, decode)
 

@@ -19,6 +19,7 @@ from spinbook.sources import landing
 from spinbook.sources.datasets import Dataset
 from spinbook.sources.json_records import flatten_with_day
 from spinbook.sources.keyed_table import KeyedTable
+from spinbook.sources.sifting import sift
 from spinbook.streaming import batches
 from spinbook.streaming.batches import FLUSH_INTERVAL
 from spinbook.workspace import materialize, run_together
@@ -40,9 +41,8 @@ def start_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = materialize(derive(batch, raw_line="if(error IS NULL, NULL, raw_line)"), "converted")
-        good = records.where("error IS NULL").select("datafile_date", "processed_time", *dataset.columns)
-        bad = records.where("error IS NOT NULL").select("datafile_date", "file_name", "raw_line", "error")
+        converted, bad = sift(batch, "datafile_date", "file_name")
+        good = converted.select("datafile_date", "processed_time", *dataset.columns)
         run_together(
             spark,
             lambda: batches.append_batch(good, f"{output}/table", batch_id, partitionBy="datafile_date"),

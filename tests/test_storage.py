@@ -55,3 +55,11 @@ def test_a_scope_removes_only_its_own_scratch_data(spark):
         assert workspace.shared_root(spark) in written
     assert not files.exists(spark, written)
     assert outside.count() == 3
+
+
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "spins.csv").write_text("input")
+    for mistyped in (tmp_path, tmp_path / "spins.csv"):
+        with pytest.raises(FileExistsError, match="spins.csv"):
+            files.replace_output(spark.range(1), str(mistyped))
+    assert (tmp_path / "spins.csv").read_text() == "input"
