@@ -153,6 +153,6 @@ def _gaps(feed: DataFrame, starts: DataFrame) -> DataFrame:
         stretches.join(starts, "book_id", "left"),
         "book_id",
         first_seq="greatest(previous + 1, start_seq)",
-        last_seq="begins - 1",
+        last_seq="try_subtract(begins, 1)",
     )
     return gaps.where("first_seq <= last_seq")

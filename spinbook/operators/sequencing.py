@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinbook.frames import derive, over, project, summarize
-from spinbook.functions.bitmaps import bit_of, bits_from, lowest_number, word_of
+from spinbook.functions.bitmaps import bit_of, bits_from, ends_word, lowest_number, word_of
 from spinbook.functions.numbers import is_finite
 from spinbook.functions.times import parse_feed_time
 from spinbook.operators.chunked import Ordering, with_running
@@ -77,7 +77,7 @@ def arrival_bitmaps(feed: DataFrame) -> DataFrame:
     bit is set is always followed by a row for the next word, even if that one is empty.
     """
     marks = project(
-        feed.selectExpr("book_id", "seq_num", "explode(if(seq_num & 63 = 63, array(0, 1), array(0))) AS ahead"),
+        feed.selectExpr("book_id", "seq_num", f"explode(if({ends_word('seq_num')}, array(0, 1), array(0))) AS ahead"),
         "book_id",
         word=f"{word_of('seq_num')} + ahead",
         bit=f"if(ahead = 0, {bit_of('seq_num')}, 0)",

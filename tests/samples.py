@@ -53,8 +53,8 @@ def feed_line(row: dict) -> str:
 def random_feed(seed: int) -> tuple[list[dict], list[dict]]:
     """A shuffled feed and its books, with few order ids and prices so that every kind of clash occurs.
 
-    Book 1 is long, book 2 stalls on a gap, book 3 ends on a multiple of 64, book 4 lacks its first number, book 5 is
-    not listed and book 6 is silent.
+    Book 1 is long, book 2 stalls on a gap and has the largest possible number, book 3 ends just before a multiple
+    of 64, book 4 lacks its first number, book 5 is not listed and book 6 is silent.
     """
     rng = random.Random(seed)
 
@@ -74,7 +74,8 @@ def random_feed(seed: int) -> tuple[list[dict], list[dict]]:
             feed_time=rng.choice([f"{time:%Y-%m-%d %H:%M:%S.%f} UTC"] * 40 + ["n/a", None]),
         )
 
-    offsets = {1: range(-2, 330), 2: [*range(40), *range(42, 60), 10**15], 3: range(98), 4: range(1, 9), 5: [0, 1, 5]}
+    stalling = [*range(40), *range(42, 60), 2**63 - 1 - FIRST_SEQ]
+    offsets = {1: range(-2, 330), 2: stalling, 3: range(98), 4: range(1, 9), 5: [0, 1, 5]}
     rows = [event(book_id, offset) for book_id, numbers in offsets.items() for offset in numbers]
     rows += [event(row["book_id"], row["seq_num"] - FIRST_SEQ) for row in rng.sample(rows, 25)] + rng.sample(rows, 10)
     rows += [event(1, 17) for _ in range(20)]
