@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from spinbook.operators import cohorts, experiments
 from spinbook.session import get_session
 from spinbook.sources.experiment_csv import read_experiment
 from spinbook.sources.files import replace_output
-from spinbook.streaming.batches import FLUSH_INTERVAL, watch
+from spinbook.streaming.batches import FLUSH_INTERVAL, running, watch
 from spinbook.streaming.books import start_quote_files
 
 log = logging.getLogger(__name__)
@@ -70,9 +71,10 @@ def _stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch a folder of feed CSV files and append best bids and offers, resuming where the last run stopped."""
     flush_interval, books = None if options.once else options.flush_interval, _books(spark, options)
     query = start_quote_files(spark, options.input, options.output, options.batch_files, flush_interval, books)
-    for poll in watch(query, options.flush_interval or FLUSH_INTERVAL):
-        if poll.is_idle:
-            log.info("No new feed files; the quotes in %s are up to date", options.output)
+    with running(query), suppress(KeyboardInterrupt):
+        for poll in watch(query, options.flush_interval or FLUSH_INTERVAL):
+            if poll.is_idle:
+                log.info("No new feed files; the quotes in %s are up to date", options.output)
 
 
 def _books(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:

@@ -71,7 +71,8 @@ def retransmission_effects(feed: DataFrame, books: DataFrame, chunk_events: int
     Only books with conflicting copies can differ, so only they are rebuilt.
     """
     contested = repeated_numbers(feed).where("conflicting").select("book_id").distinct()
-    events, frontiers = normalize(feed), find_frontiers(feed, books.join(contested, "book_id"), chunk_events)
+    books = materialize(books.join(contested, "book_id"), "contested-books")
+    events, frontiers = normalize(feed), find_frontiers(feed, books, chunk_events)
 
     def quotes(keep_last: bool) -> DataFrame:
         return as_published(best_quotes(apply_events(events, frontiers, keep_last=keep_last, listed_only=True)))

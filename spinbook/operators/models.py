@@ -1,6 +1,6 @@
 """Small predictive models, fitted with Spark MLlib.
 
-Examples are split by time, so that a model is always judged on what came after its training data. The linear
+Examples are split by time, so that a model is always tested on what came after its training data. The linear
 models score rows with a plain column expression.
 """
 
@@ -30,7 +30,7 @@ TYPICAL_SPEND = 20
 
 
 def day3_return(logins: DataFrame, test_from: date) -> DataFrame:
-    """The ``probability`` that each player logs in on day 3, judged by their days 0 to 2.
+    """The ``probability`` that each player logs in on day 3, going by their days 0 to 2.
 
     The model learns from players who installed before ``test_from``. ``returned`` is what happened, or null if the
     data ends before that day.
@@ -45,7 +45,7 @@ def day3_return(logins: DataFrame, test_from: date) -> DataFrame:
 
 
 def day30_revenue(logins: DataFrame, test_from: date) -> DataFrame:
-    """Each player's ``predicted_d30``, their revenue through day 30, judged by their days 0 to 7.
+    """Each player's ``predicted_d30``, their revenue through day 30, going by their days 0 to 7.
 
     The first week's revenue is known, so only the rest is modelled, from how much the player spent and how often
     they still came late in that week. Errors grow with spending, so big spenders weigh less and no single account can
@@ -75,7 +75,7 @@ def day30_revenue(logins: DataFrame, test_from: date) -> DataFrame:
 def mid_move(quotes: DataFrame, test_from: datetime) -> DataFrame:
     """For each quote, the ``probability`` that the next move of the mid price is upward.
 
-    It is judged by the balance of the two sizes, the last move and whether the book is crossed. ``moved_up`` is
+    It goes by the balance of the two sizes, the last move and whether the book is crossed. ``moved_up`` is
     what the next quote did, or null if it left the mid alone or never came.
     """
 

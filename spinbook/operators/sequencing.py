@@ -103,10 +103,11 @@ def find_frontiers(
     words = arrival_bitmaps(feed).join(books, "book_id").unionByName(books, allowMissingColumns=True)
     first_word = word_of("from_seq")
     awaited = f"CASE WHEN word = {first_word} THEN {bits_from('from_seq')} WHEN word > {first_word} THEN -1 END"
+    first_missing = lowest_number("word", f"{awaited} & ~bits")
     frontiers = summarize(
         words,
         books.columns,
-        next_seq=f"if(bool_or(word = {first_word}), min({lowest_number('word', f'{awaited} & ~bits')}), from_seq)",
+        next_seq=f"if(bool_or(word = {first_word}), min({first_missing}), from_seq)",
         split=f"sum(arrivals) > {chunk_events}",
         flooded=f"max(arrivals - bit_count(bits)) > {chunk_events}",
     )
@@ -143,7 +144,10 @@ def assign_chunks(events: DataFrame, frontiers: Frontiers, keep_last: bool = Fal
 
 
 def gather_chunks(assigned: DataFrame, keep_last: bool = False) -> DataFrame:
-    """The second half of :func:`sequence`. Its shuffle by book and chunk also serves later steps within a chunk."""
+    """The second half of :func:`sequence`. Its shuffle by book and chunk also serves later steps within a chunk.
+
+    Rows without a ``seq_num`` are no events, and are brought to their chunk as they are.
+    """
     copies = over(["seq_num", "book_id", "chunk"], "reason, arrival_no" + (" DESC" if keep_last else ""))
     return derive(
         assigned.repartition("book_id", "chunk"),

@@ -15,9 +15,9 @@ from spinbook.sources.datasets import SPINS
 from spinbook.sources.feed_files import PUBLISHED_QUOTE_SCHEMA, read_quote_files
 from spinbook.sources.tables import SCHEMAS, read_table
 from spinbook.streaming import books, players, trade_bars
-from spinbook.streaming.batches import watch
+from spinbook.streaming.batches import FLUSH_INTERVAL, running, watch
 from spinbook.streaming.feed import LiveFeed
-from spinbook.streaming.replay import BATCHES, Inbox, cut_into_batches, replay, running
+from spinbook.streaming.replay import BATCHES, Inbox, cut_into_batches, replay
 from spinbook.workspace import scratch_path
 
 # A replay has its next batch ready at once, so the streams need not pause between batches.
@@ -48,18 +48,21 @@ def bbo_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run(feed.where(feed.arrival_no <= (first + last) // 2))
     batches_before_stop = len(files.list_names(spark, f"{output}/quotes"))
     run(feed.where(feed.arrival_no > (first + last) // 2))
-    quotes = spark.read.schema(f"{PUBLISHED_QUOTE_SCHEMA}, batch_id bigint").csv(f"{output}/quotes", header=True)
+    quotes = _quotes_by_batch(spark, output)
     return derive(quotes, run_no=f"if(batch_id < {batches_before_stop}, 1, 2)").drop("batch_id")
 
 
-def stream_flush_report(spark: SparkSession, data_dir: str, flush_interval: float = 2.0) -> DataFrame:
+def stream_flush_report(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES, flush_interval: float = FLUSH_INTERVAL
+) -> DataFrame:
     """One row per batch of the quote stream, and a last one for the poll that finds the input exhausted.
 
-    A batch has ``processed`` events or is ``stalled``, and ``kept_up`` if it took no longer than the interval.
+    The batch size is the feed's size divided by ``batches``. A batch has ``processed`` events or is ``stalled``, and
+    it ``kept_up`` if it took no longer than the interval.
     """
     feed, listed = read_table(spark, data_dir, "l3_feed"), read_table(spark, data_dir, "books")
     inbox, output = Inbox(spark), scratch_path(spark, "quote-stream")
-    folders, polls = cut_into_batches(feed, "arrival_no"), []
+    folders, polls = cut_into_batches(feed, "arrival_no", batches), []
     with running(books.start_quotes(LiveFeed(inbox.stream_like(feed), listed), output, flush_interval)) as query:
         inbox.deliver(folders, query)
         for poll_no, poll in enumerate(watch(query, flush_interval / 10), 1):
@@ -68,12 +71,13 @@ def stream_flush_report(spark: SparkSession, data_dir: str, flush_interval: floa
                 break
 
     timings = small_frame(spark, polls, "poll_no int, batch_id bigint, is_idle boolean, duration_ms bigint")
+    written = summarize(_quotes_by_batch(spark, output), ["batch_id"], quotes="count(*)")
     return project(
-        timings.join(books.read_progress(spark, output), "batch_id"),
+        timings.join(books.read_progress(spark, output), "batch_id").join(written, "batch_id", "left").fillna(0),
         "poll_no",
         batch_id="if(is_idle, NULL, batch_id)",
         status="CASE WHEN is_idle THEN 'idle' WHEN released = 0 THEN 'stalled' ELSE 'processed' END",
-        **{count: f"if(is_idle, 0, {count})" for count in ("arrived", "released", "rejected")},
+        **{count: f"if(is_idle, 0, {count})" for count in ("arrived", "released", "rejected", "quotes")},
         waiting="waiting",
         stalled_books="stalled_books",
         duration_ms="duration_ms",
@@ -107,7 +111,8 @@ def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The awards table after all spins have streamed in, file by file."""
-    output = _replay(read_table(spark, data_dir, "spin_events"), "datafile_date", players.start_awards)
+    spins = read_table(spark, data_dir, "spin_events").select("datafile_date", *players.AWARD_INPUTS)
+    output = _replay(spins, "datafile_date", players.start_awards)
     return players.award_table(spark, output).read()
 
 
@@ -153,6 +158,10 @@ def _replay_feed(
     return _replay(feed, "arrival_no", lambda stream, *options: start(LiveFeed(stream, listed), *options))
 
 
+def _quotes_by_batch(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(f"{PUBLISHED_QUOTE_SCHEMA}, batch_id bigint").csv(f"{output}/quotes", header=True)
+
+
 def _spin_file_deliveries(spark: SparkSession, lines: DataFrame) -> list[str]:
     """Restore the spin files and share them out, in the order of their names, among a few folders."""
     restored = scratch_path(spark, "landing")

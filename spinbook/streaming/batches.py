@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,21 +54,34 @@ def start(
     return writer.trigger(processingTime=f"{round(flush_interval * 1000)} milliseconds").start()
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop ``query`` when the block ends, however it ends."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet", **options) -> None:
     """Add a batch's rows to ``path`` in a folder of their own, which a second attempt replaces."""
     files.replace_output(rows, f"{path}/batch_id={batch_id}", file_format, **options)
 
 
 def watch(query: StreamingQuery, poll_seconds: float) -> Iterator[Poll]:
-    """Yield each batch as it finishes, and an idle poll whenever the stream is found waiting for input."""
+    """Yield each batch as it finishes, and an idle poll whenever the stream is found waiting for input.
+
+    It ends when the stream does, and raises the stream's error if there was one.
+    """
     last_batch = -1
-    stopped = False
-    while not stopped:
-        stopped = query.awaitTermination(poll_seconds)
-        status = query.status
+    is_active = True
+    while is_active:
+        time.sleep(poll_seconds)
+        is_active, status = query.isActive, query.status
         finished = [p for p in query.recentProgress if p.batchId > last_batch and "addBatch" in p.durationMs]
         for progress in finished:
             last_batch = progress.batchId
             yield Poll(progress.batchId, progress.batchDuration)
         if not finished and not status["isDataAvailable"] and status["message"].startswith("Waiting"):
             yield Poll(last_batch, is_idle=True)
+    query.awaitTermination()

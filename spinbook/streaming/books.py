@@ -81,6 +81,7 @@ def start_orders(feed: LiveFeed, output: str, flush_interval: float | None = FLU
 def start_quotes(feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL) -> StreamingQuery:
     """Append every change of a best bid or offer to ``<output>/quotes`` as CSV, exactly once.
 
+    The files have a ``book_id`` column, as a folder per book would make a small file for every book in every batch.
     What each batch released, rejected and left waiting is logged and appended to ``<output>/progress``.
     """
     spark = feed.stream.sparkSession

@@ -24,6 +24,8 @@ from spinbook.streaming import batches
 from spinbook.streaming.batches import FLUSH_INTERVAL
 from spinbook.workspace import materialize, run_together
 
+AWARD_INPUTS = ("id", "event_time", "play_bet", "play_win")
+
 _OUTLINE_SCHEMA = """
     id bigint, chunk bigint, breaks boolean, head decimal(38,5), best_inside decimal(38,5), tail decimal(38,5)"""
 
@@ -83,8 +85,7 @@ def start_awards(
         histories = outlines.read(before=batch_id + 1, matching=touched.select("id").distinct())
         table.upsert(awards.pay_in_cents(best_segment(histories, ["id"]), payout), batch_id)
 
-    needed = spins.select("id", "event_time", "play_bet", "play_win")
-    return batches.start(needed, handle, f"{output}/checkpoint", flush_interval)
+    return batches.start(spins.select(*AWARD_INPUTS), handle, f"{output}/checkpoint", flush_interval)
 
 
 def cohort_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spinbook.frames import derive
 from spinbook.sources import files
-from spinbook.streaming.batches import file_reader
+from spinbook.streaming.batches import file_reader, running
 from spinbook.workspace import scratch_path
 
 BATCHES = 3
@@ -35,15 +34,6 @@ class Inbox:
             query.processAllAvailable()
 
 
-@contextmanager
-def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop ``query`` when the block ends, however it ends."""
-    try:
-        yield query
-    finally:
-        query.stop()
-
-
 def cut_into_batches(rows: DataFrame, order_by: str, batches: int = BATCHES) -> list[str]:
     """Write ``rows`` to folders of about equal size, in ascending order of a numeric column. Nothing is shuffled.
 

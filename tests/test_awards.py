@@ -1,4 +1,4 @@
-"""The award rules on hand-worked cases, and the jobs that store awards."""
+"""The award rules on hand-worked cases, and the jobs that store awards. Spins and damaged lines are made up."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The models are judged on held-out rows, and must not peek at them."""
+"""The models are scored on held-out rows, and must not peek at them."""
 
 from __future__ import annotations
 

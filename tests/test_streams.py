@@ -1,4 +1,7 @@
-"""Streams must give the batch result across batch boundaries, restarts and repeated batches."""
+"""Streams must give the batch result across batch boundaries, restarts and repeated batches.
+
+The events and the damaged lines are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from spinbook.sources.tables import SCHEMAS, read_table
 from spinbook.streaming import books, players, trade_bars
 from spinbook.streaming.batches import file_reader
 from spinbook.streaming.feed import LiveFeed
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.samples import START, WORKED_FEED, WORKED_QUOTES, feed_line, feed_row, random_feed, write_table, write_tables
 
 
@@ -89,6 +92,7 @@ def test_the_flush_report_accounts_for_every_arrival_and_ends_idle(spark, data_r
     settled = sum(batch.released + batch.rejected for batch in batches)
     arrived = sum(batch.arrived for batch in batches)
     assert settled + idle.waiting == arrived == read_table(spark, data_dir, "l3_feed").count()
+    assert sum(batch.quotes for batch in batches) == len(run_sql(books_sql.QUOTES, data_dir)[1])
 
 
 def test_a_late_paid_spin_lowers_an_award(spark, tmp_path):
