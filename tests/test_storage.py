@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from spinbook import workspace
@@ -57,6 +59,17 @@ def test_a_scope_removes_only_its_own_scratch_data(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    def session(settings: dict) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert workspace.shared_root(session({"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(session({}))
+
+
 def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
     (tmp_path / "spins.csv").write_text("input")
     for mistyped in (tmp_path, tmp_path / "spins.csv"):
