@@ -43,6 +43,13 @@ def project_once(rows: DataFrame, /, *kept: str, **columns: Expression) -> DataF
     return rows.select(*kept, F.inline(F.array(F.struct(*_named(columns)))))
 
 
+def unfold(rows: DataFrame, kept: Sequence[str], *variants: Mapping[str, str]) -> DataFrame:
+    """Turn each row into one row per variant. The variants give SQL of the same type for the same new columns."""
+    names = list(variants[0])
+    values = ", ".join(variant[name] for variant in variants for name in names)
+    return rows.selectExpr(*kept, f"stack({len(variants)}, {values}) AS ({', '.join(names)})")
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: Expression) -> DataFrame:
     """Group by ``keys`` and aggregate."""
     return rows.groupBy(*keys).agg(*_named(aggregates))

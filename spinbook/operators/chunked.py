@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from spinbook.frames import BEFORE, SO_FAR, WHOLE, derive, over, project, summarize
+from spinbook.frames import BEFORE, SO_FAR, WHOLE, derive, over, project, summarize, unfold
 
 BALANCED_CHUNK_ROWS = 16_384
 
@@ -150,8 +150,11 @@ def outline_segments(rows: DataFrame, ordering: Ordering) -> DataFrame:
 def best_segment(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's greatest segment total as ``best``, which is null if all its amounts are."""
     numbered = derive(outlines, _open=f"count_if(breaks) {over(keys, 'chunk', SO_FAR)}")
-    ends = numbered.selectExpr(
-        *keys, "best_inside", "stack(2, _open - int(breaks), head, _open, tail) AS (_segment, amount)"
+    ends = unfold(
+        numbered,
+        [*keys, "best_inside"],
+        {"_segment": "_open - int(breaks)", "amount": "head"},
+        {"_segment": "_open", "amount": "tail"},
     )
     totals = summarize(ends, [*keys, "_segment"], best="greatest(sum(amount), max(best_inside))")
     return summarize(totals, keys, best="max(best)")

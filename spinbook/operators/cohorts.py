@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinbook.frames import SO_FAR, derive, over, overall, project, summarize
+from spinbook.frames import SO_FAR, derive, over, overall, project, summarize, unfold
 from spinbook.functions.numbers import rounded_percent
 
 RETENTION_DAY = 3
@@ -25,10 +25,11 @@ def player_calendar(logins: DataFrame) -> DataFrame:
 
     Rows without an id or a date are gathered under null.
     """
-    entries = logins.selectExpr(
-        "id",
-        """stack(2, CAST(login_date AS DATE), 1, revenue, 0, CAST(install_date AS DATE), 0, NULL, 1)
-           AS (day, logins, revenue, install_rows)""",
+    entries = unfold(
+        logins,
+        ["id"],
+        {"day": "CAST(login_date AS DATE)", "logins": "1", "revenue": "revenue", "install_rows": "0"},
+        {"day": "CAST(install_date AS DATE)", "logins": "0", "revenue": "NULL", "install_rows": "1"},
     )
     return merge_calendars(entries)
 

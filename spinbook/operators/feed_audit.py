@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spinbook.frames import derive, project, summarize
+from spinbook.frames import derive, project, summarize, unfold
 from spinbook.functions.bitmaps import bits_from, highest_number, lowest_number, stretch_starts
 from spinbook.operators.chunked import Ordering, in_balanced_chunks, with_neighbours, with_running
 from spinbook.operators.compare import differing_rows
@@ -89,14 +89,13 @@ def disorder(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS
     frontiers = find_frontiers(feed, books, chunk_events)
     sequenced = sequence(feed.select("arrival_no", *_NUMBER), frontiers)
     firsts = sequenced.where("reason IS NULL OR reason = 'behind_gap'")
-    timeline = with_released_by(firsts, frontiers).selectExpr(
-        "book_id",
-        "seq_num",
-        "0 AS chunk",
-        """stack(2, arrival_no, int(reason IS NOT NULL OR released_by != arrival_no),
-                    if(reason IS NULL AND released_by != arrival_no, released_by, NULL), -1) AS (moment, step)""",
-    )
-    timeline = timeline.where("moment IS NOT NULL")
+    waits = "(reason IS NOT NULL OR released_by != arrival_no)"
+    timeline = unfold(
+        derive(with_released_by(firsts, frontiers), chunk="0"),
+        [*_NUMBER, "chunk"],
+        {"moment": "arrival_no", "step": f"int({waits})"},
+        {"moment": f"if(reason IS NULL AND {waits}, released_by, NULL)", "step": "-1"},
+    ).where("moment IS NOT NULL")
     if frontiers.split:
         timeline = materialize(in_balanced_chunks(timeline, "book_id", "moment", "seq_num"), "arrivals")
     by_arrival = Ordering(("book_id",), "moment, seq_num", frontiers.split)
@@ -117,15 +116,24 @@ def integrity(ledger: Ledger) -> DataFrame:
     Orders and levels move alike except in a trade, which takes the whole order to its price but only its own
     quantity off the level there. Both views are summed per price in one pass and compared.
     """
-    moves = ledger.applied.selectExpr(
-        "book_id",
-        "side",
-        """stack(2, coalesce(prev_price, price), -prev_qty, if(op = 'TRADE', 0, -prev_qty), 0, 0, 0,
-                    coalesce(new_price, prev_price), new_qty, if(op = 'TRADE', -qty, new_qty), 1,
-                    int(op = 'TRADE' AND price != prev_price), int(op = 'TRADE' AND new_qty < 0)
-           ) AS (price, in_orders, in_level, applied, off_price_trades, overfills)""",
-    )
-    counters = ("applied", "off_price_trades", "overfills")
+    counters = {
+        "applied": "1",
+        "off_price_trades": "int(op = 'TRADE' AND price != prev_price)",
+        "overfills": "int(op = 'TRADE' AND new_qty < 0)",
+    }
+    off_old_price = {
+        "price": "coalesce(prev_price, new_price)",
+        "in_orders": "-prev_qty",
+        "in_level": "if(op = 'TRADE', 0, -prev_qty)",
+        **dict.fromkeys(counters, "0"),
+    }
+    onto_new_price = {
+        "price": "coalesce(new_price, prev_price)",
+        "in_orders": "new_qty",
+        "in_level": "if(op = 'TRADE', -qty, new_qty)",
+        **counters,
+    }
+    moves = unfold(ledger.applied, ["book_id", "side"], off_old_price, onto_new_price)
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("in_orders", "in_level", *counters)}
     per_book = summarize(
         summarize(moves, LEVEL_KEY, **totals),

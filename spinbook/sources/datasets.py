@@ -44,6 +44,10 @@ class Dataset:
     file_extension: str = "jsn"
     batch_size: int = 10_000
 
+    def __post_init__(self) -> None:
+        if self.file_prefix.startswith(("_", ".")):
+            raise ValueError(f"Spark would take files that begin with {self.file_prefix} for empty ones.")
+
     @property
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
