@@ -56,7 +56,8 @@ def day30_revenue(logins: DataFrame, test_from: date) -> DataFrame:
         return f"coalesce(sum(revenue) FILTER (WHERE age BETWEEN 0 AND {age}), 0)"
 
     late_days = "count_if(age BETWEEN 4 AND 7 AND logins > 0)"
-    features = {"late_days": late_days, "lasting_spend": f"double(greatest({revenue_through(7)}, 0)) * {late_days}"}
+    # The root keeps one very large purchase from being projected over the whole month.
+    features = {"late_days": late_days, "lasting_spend": f"sqrt(greatest({revenue_through(7)}, 0)) * {late_days}"}
     players = _installed_players(logins, test_from, 30, revenue_through(30), revenue_d7=revenue_through(7), **features)
     training = project(
         _training_rows(players),
