@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinbook.frames import SO_FAR, WHOLE, derive, over, project, summarize
 from spinbook.functions.times import parse_day_key
 from spinbook.sources.datasets import Dataset
-from spinbook.sources.json_records import flatten_with_day, json_objects
+from spinbook.sources.json_records import allowing_duplicate_keys, flatten_with_day, json_objects
 from spinbook.workspace import materialize
 
 # How many levels of nested objects one job opens before checking whether any are left.
@@ -106,8 +106,20 @@ def path_profile(lines: DataFrame) -> DataFrame:
     Objects are followed to any depth, arrays are not. Lines of the same shape hold the same paths, so they are
     counted first and only one line of each shape is taken apart.
     """
+    with allowing_duplicate_keys(lines.sparkSession):
+        members = _members_by_shape(json_objects(lines))
+    return summarize(
+        members.where("path IS NOT NULL").drop("value").distinct(),
+        ["source", "path", "json_type"],
+        line_count="sum(lines)",
+        first_file="min(first_file)",
+        last_file="max(last_file)",
+    )
+
+
+def _members_by_shape(objects: DataFrame) -> DataFrame:
     shapes = summarize(
-        derive(json_objects(lines), shape="schema_of_variant(record)"),
+        derive(objects, shape="schema_of_variant(record)"),
         ["source", "shape"],
         lines="count(*)",
         first_file="min(file_name)",
@@ -120,14 +132,7 @@ def path_profile(lines: DataFrame) -> DataFrame:
             members = _open_objects(members)
         members = materialize(members, "json-members")
         if members.where("is_closed").isEmpty():
-            break
-    return summarize(
-        members.where("path IS NOT NULL").drop("value").distinct(),
-        ["source", "path", "json_type"],
-        line_count="sum(lines)",
-        first_file="min(first_file)",
-        last_file="max(last_file)",
-    )
+            return members
 
 
 def _open_objects(members: DataFrame) -> DataFrame:

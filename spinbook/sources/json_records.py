@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinbook.frames import derive, project, project_once
 from spinbook.functions.numbers import parse_number
 from spinbook.functions.text import is_blank, without_byte_order_mark
 from spinbook.functions.times import parse_clock_reading
+from spinbook.session import temporary_setting
 from spinbook.sources.datasets import Dataset, Field
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-# Spark's JSON parsers stop after the first value and ignore the rest of the line. With the line set inside this
-# envelope, they reach "complete" only if there is no such rest.
+# Spark's JSON parsers stop after the first value and ignore the rest of the line. Inside this envelope, they reach
+# "complete" only if there is no such rest, or if it reads as further members. Inside an array, it never does.
 _ENVELOPE = """concat('{"record":', line, ',"complete":true}')"""
+_IS_ONE_OBJECT = r"line RLIKE r'^\s*\{' AND json_array_length(concat('[', line, ']')) <=> 1"
 
 
 def flatten(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -56,10 +59,17 @@ def flatten_with_day(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
-    """The lines that hold one JSON object of any shape, with that object as the variant ``record``."""
-    parsed = derive(_enveloped(lines), parsed="try_parse_json(envelope)")
-    record = f"if({_holds_object('parsed')}, variant_get(parsed, '$.record'), NULL)"
-    return project_once(parsed, *lines.columns, record=record).where("record IS NOT NULL")
+    """The lines that hold one JSON object of any shape, with that object as the variant ``record``.
+
+    Build and evaluate it inside :func:`allowing_duplicate_keys`. An object that no variant can hold raises an error.
+    """
+    record = F.when(F.expr(_IS_ONE_OBJECT) & _is_complete(), F.parse_json("line"))
+    return project_once(_enveloped(lines), *lines.columns, record=record).where("record IS NOT NULL")
+
+
+def allowing_duplicate_keys(spark: SparkSession) -> AbstractContextManager:
+    """Have variants keep the last value of a repeated key, as :func:`flatten` does, instead of refusing the line."""
+    return temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _enveloped(lines: DataFrame) -> DataFrame:
@@ -67,8 +77,8 @@ def _enveloped(lines: DataFrame) -> DataFrame:
     return derive(cleaned.where(~is_blank(F.col("line"))), envelope=_ENVELOPE)
 
 
-def _holds_object(envelope: str) -> str:
-    return rf"line RLIKE r'^\s*\{{' AND try_variant_get({envelope}, '$.complete', 'boolean')"
+def _is_complete() -> Column:
+    return F.from_json("envelope", "complete boolean", _STRICT_JSON)["complete"]
 
 
 def _declared_type(fields: Sequence[Field], depth: int = 0) -> str:
@@ -84,12 +94,12 @@ def _member(path: Sequence[str]) -> str:
     return "parsed.record" + "".join(f".`{key}`" for key in path)
 
 
-def _structure_error(fields: Sequence[Field]) -> str:
-    """Only the rare line that does not fit the declared type is parsed again, to see if it is JSON at all."""
+def _structure_error(fields: Sequence[Field]) -> Column:
+    """Only the rare line that does not fit the declared type has its envelope parsed again, without the record."""
     parents = dict.fromkeys(_member(field.keys[:-1]) for field in fields)
     fits = " AND ".join(["parsed.complete", "parsed.misfit IS NULL", *(f"{parent} IS NOT NULL" for parent in parents)])
-    is_object = _holds_object("try_parse_json(envelope)")
-    return f"CASE WHEN {fits} THEN NULL WHEN {is_object} THEN 'no_parent' ELSE 'not_json' END"
+    misfit = F.when(_is_complete(), "no_parent").otherwise("not_json")
+    return F.when(~F.expr(_IS_ONE_OBJECT), "not_json").when(F.expr(fits), F.lit(None)).otherwise(misfit)
 
 
 def _leaf_text(field: Field) -> str | Column:

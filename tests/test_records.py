@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from spinbook.frames import small_frame
 from spinbook.functions.text import BYTE_ORDER_MARK
+from spinbook.operators.load_audit import path_profile
 from spinbook.sources.csv_records import parse_feed, parse_spin_export, without_headers
 from spinbook.sources.datasets import LOGINS, SPINS
 from spinbook.sources.json_records import flatten, flatten_with_day
@@ -27,7 +28,9 @@ def spin(time: str = '"2024-03-10"', play: str = "{}", device: str = '{"type":{}
 
 def test_only_a_whole_strict_json_object_is_a_record(spark):
     not_json = ['{"id":1', '{"id":1} rest', '{"id":1}{"id":2}', '{"id":1}}', '[{"id":1}]', "null", "7", '""', "\t"]
-    not_json += ["{'id':1}", '{"id":NaN}', '{"id":01}', '{"id":1,}']
+    not_json += ["{'id':1}", '{"id":NaN}', '{"id":01}', '{"id":1,}', '{"id":1}]', '{"id":1},{"id":2}']
+    not_json += ['{"id":1,"LoginDate":"2024-03-01"},"Revenue":4.99', '{"id":1},"record":{"id":2}']
+    not_json += ['{"id":1},"complete":true}', '{"id":1}],"record":[{"id":2}']
     expected = {
         **dict.fromkeys(not_json, (None, "not_json")),
         **dict.fromkeys(["", "  ", BYTE_ORDER_MARK]),
@@ -74,12 +77,27 @@ def test_absent_differs_from_null_and_errors_have_an_order(spark):
         spin(device="{}"): (None, None, "no_parent"),
         spin(time="null", play='"text"'): (None, None, "no_parent"),
         spin(play="[]"): (None, None, "no_parent"),
+        '{"id":1,"id":2,"altId":{},"device":{"type":{}}}': (None, None, "no_parent"),
         spin(time="null", play='{"bet":"many"}'): (None, None, "bad_time"),
         spin(play='{"bet":"many"}'): (None, None, "bad_number"),
     }
     check(spark, lambda lines: flatten(lines, SPINS), ["device_id_type_os", "device_id_type_model", "error"], expected)
 
 
+def test_the_path_profile_takes_lines_with_repeated_keys_and_no_broken_ones(spark):
+    texts = ['{"a":1,"a":"two","only_here":true}', '{"a":"x","b":{"c":null,"c":[1]}}', '{"a":1},"broken":2', "[1]"]
+    lines = table(spark, "spin_lines", [{"file_name": f"f{n}", "raw_line": text} for n, text in enumerate(texts)])
+    assert_same_rows(
+        path_profile(lines.selectExpr("*", "'s' AS source")).drop("source"),
+        [
+            ("a", "string", 2, "f0", "f1"),
+            ("only_here", "boolean", 1, "f0", "f0"),
+            ("b", "object", 1, "f1", "f1"),
+            ("b.c", "array", 1, "f1", "f1"),
+        ],
+    )
+
+
 def test_only_an_exact_file_name_gives_a_day(spark):
     stray = ["Players_20230229.jsn", "players_20240229.jsn", "Players_20240229.json", "Players_20240229.jsn\n"]
     days = {"Players_20240229.jsn": "20240229", **dict.fromkeys(stray)}
