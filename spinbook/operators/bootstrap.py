@@ -1,12 +1,13 @@
 """Bootstrap intervals for a difference of means, from one pass over the rows instead of one per resample.
 
-Redrawing n rows with replacement is the same as drawing multinomial counts for the distinct values. Spark reduces
-the values to a fine histogram whose size is bounded by the range of a double, and the resamples are drawn from
-that. A bin with a single distinct value is exact; the slight spread inside the others is added back as noise.
+Redrawing n rows with replacement is the same as drawing multinomial counts for the distinct values. These are hashed
+into blocks. One multinomial shares each resample's n draws among the blocks, and each block then shares its own among
+its values. That is an exact resample, and no task holds much more than the square root of the distinct values.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 
@@ -14,49 +15,62 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spinbook.frames import derive, overall, summarize
+from spinbook.frames import derive, project, summarize
 from spinbook.operators.experiments import CONTROL, METRICS, TREATMENT, finite_values, in_either_arm, with_every_metric
+from spinbook.workspace import materialize
 
 # Tasks receive this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each bin reaches about 1% further from the metric's smallest value than the one before.
-BINS_PER_DOUBLING = 64
+_ARM = ["metric", "ab_group"]
+_BLOCK = [*_ARM, "block"]
 
 
 def difference_intervals(
     players: DataFrame, metrics: Sequence[str] = METRICS, resamples: int = 2000, level: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Per metric, the exact ``difference`` of treatment and control means and its interval ``low`` to ``high``."""
-    values = finite_values(in_either_arm(players), metrics)
-    least = ", ".join(f"'{metric}', min(value) FILTER (WHERE metric = '{metric}')" for metric in metrics)
-    above_least = F.col("value") - overall(values, f"map({least})")[F.col("metric")]
-    histogram = summarize(
-        derive(values, bin=F.floor(F.log2(above_least) * BINS_PER_DOUBLING)),
-        ["metric", "ab_group", "bin"],
-        n="count(*)",
-        center="avg(value)",
-        variance="var_pop(value)",
+    values = summarize(finite_values(in_either_arm(players), metrics), [*_ARM, "value"], n="count(*)")
+    values = materialize(values, "distinct-values")
+    blocks = math.isqrt(values.count()) // 32 + 1
+    values = derive(values, block=f"pmod(xxhash64(value), {blocks})")
+
+    def share_among_blocks(arm: tuple, sizes: pd.DataFrame) -> pd.DataFrame:
+        sizes, total = sizes.sort_values("block"), int(sizes.n.sum())
+        draws = _generator(seed, arm).multinomial(total, sizes.n / total, resamples)
+        return sizes[_BLOCK].assign(total=total, draws=list(draws.T))
+
+    def draw_within_block(block: tuple, own: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
+        own, random = own.sort_values("value"), _generator(seed, block)
+        amounts, chances = own.value.to_numpy(), (own.n / own.n.sum()).to_numpy()
+        sums = [own.n.to_numpy() @ amounts, *(random.multinomial(n, chances) @ amounts for n in share.draws[0])]
+        return share[[*_BLOCK, "total"]].assign(sums=[sums])
+
+    block_schema = "metric string, ab_group string, block bigint, total bigint"
+    sizes = summarize(values, _BLOCK, n="sum(n)")
+    shares = sizes.groupBy(*_ARM).applyInPandas(share_among_blocks, f"{block_schema}, draws array<bigint>")
+    paired = values.groupBy(*_BLOCK).cogroup(shares.groupBy(*_BLOCK))
+    drawn = paired.applyInPandas(draw_within_block, f"{block_schema}, sums array<double>")
+
+    # Sample 0 is the data itself. Adding in sorted order gives the same last digits on every run.
+    def mean(arm: str) -> str:
+        total = f"aggregate(sort_array(collect_list(if(ab_group = '{arm}', part, NULL))), 0D, (a, b) -> a + b)"
+        return f"{total} / max(if(ab_group = '{arm}', total, NULL))"
+
+    parts = drawn.selectExpr(*_ARM, "total", "posexplode(sums) AS (sample, part)")
+    differences = summarize(parts, ["metric", "sample"], value=f"{mean(TREATMENT)} - {mean(CONTROL)}")
+    resampled = project(differences, "metric", observed="if(sample = 0, value, NULL)", value="if(sample > 0, value, NULL)")
+    intervals = summarize(
+        resampled,
+        ["metric"],
+        difference="max(observed)",
+        low=f"percentile_disc({(1 - level) / 2}D) WITHIN GROUP (ORDER BY value)",
+        high=f"percentile_disc({(1 + level) / 2}D) WITHIN GROUP (ORDER BY value)",
     )
+    return with_every_metric(intervals, metrics)
+
 
-    def interval(bins: pd.DataFrame) -> pd.DataFrame:
-        control, treatment = (bins[bins.ab_group == arm].sort_values("bin") for arm in (CONTROL, TREATMENT))
-        if control.empty or treatment.empty:
-            return pd.DataFrame()
-        random = np.random.default_rng(seed)
-        differences = _resampled_means(treatment, resamples, random) - _resampled_means(control, resamples, random)
-        low, high = np.quantile(differences, [(1 - level) / 2, (1 + level) / 2], method="inverted_cdf")
-        exact = np.average(treatment.center, weights=treatment.n) - np.average(control.center, weights=control.n)
-        return pd.DataFrame({"metric": [bins.metric.iloc[0]], "difference": exact, "low": low, "high": high})
-
-    schema = "metric string, difference double, low double, high double"
-    return with_every_metric(histogram.groupBy("metric").applyInPandas(interval, schema), metrics)
-
-
-def _resampled_means(bins: pd.DataFrame, resamples: int, random: np.random.Generator) -> np.ndarray:
-    size = int(bins.n.sum())
-    shares, centers, variances = bins.n.to_numpy() / size, bins.center.to_numpy(), bins.variance.to_numpy()
-    draws = (random.multinomial(size, shares) for _ in range(resamples))
-    return np.array([random.normal(drawn @ centers, np.sqrt(drawn @ variances)) for drawn in draws]) / size
+def _generator(seed: int, key: tuple) -> np.random.Generator:
+    """An independent stream of random numbers for each arm and block."""
+    return np.random.default_rng([seed, *"/".join(map(str, key)).encode()])
