@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from spinbook.frames import derive, project, summarize
+from spinbook.joins import join_lookup
 from spinbook.workspace import materialize
 
 # Tasks receive this module's functions with the job, so executors need not have the package installed.
@@ -34,10 +35,11 @@ def account_clusters(
     held = materialize(held.distinct(), "identifiers")
     values = summarize(held.where("value IS NOT NULL"), ["kind", "value"], first="min(id)", holders="count(*)")
     shared = materialize(values.where("holders > 1"), "shared-identifiers")
-    linked = connected_components(project(held.join(shared, ["kind", "value"]), a="id", b="first"), edges_per_task)
+    edges = project(join_lookup(held, shared, ["kind", "value"], ["id"]), a="id", b="first")
+    linked = connected_components(edges, edges_per_task)
 
     clusters = materialize(summarize(linked, ["root"], first="min(node)", size="count(*)"), "clusters")
-    members = linked.join(clusters, "root").withColumnRenamed("node", "id")
+    members = join_lookup(linked, clusters, ["root"], ["node"]).withColumnRenamed("node", "id")
     accounts = held.select("id").distinct().join(members, "id", "left")
     return project(accounts, "id", cluster_id="coalesce(first, id)", cluster_size="coalesce(size, 1)")
 
@@ -72,7 +74,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those that they merged into."""
-    joined = rows.join(project(merges, **{column: "node"}, merged="root"), column, "left")
+    joined = join_lookup(rows, project(merges, **{column: "node"}, merged="root"), [column], rows.columns, "left")
     return derive(joined, **{column: f"coalesce(merged, {column})"}).drop("merged")
 
 
