@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinbook.config import open_stores
 from spinbook.jobs import daily_load
-from spinbook.jobs.awards import pay_export
+from spinbook.jobs.awards import pay_export, pay_stored_spins
+from spinbook.jobs.feed_tools import compare_quotes, sort_feed
+from spinbook.jobs.logins import write_player_days
 from spinbook.jobs.quotes import quote_files
 from spinbook.operators import cohorts, experiments
 from spinbook.session import get_session
+from spinbook.sources.datasets import LOGINS, SPINS
+from spinbook.sources.day_table import read_stored
 from spinbook.sources.experiment_csv import read_experiment
-from spinbook.sources.files import replace_output
-from spinbook.streaming.batches import FLUSH_INTERVAL, running, watch
-from spinbook.streaming.books import start_quote_files
+from spinbook.sources.files import replace_output, require_apart
+from spinbook.streaming.batches import FLUSH_INTERVAL, idle_polls, running
+from spinbook.streaming.books import BATCH_EVENTS, start_quote_files
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +49,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _cohorts(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write retention and revenue per install from a Parquet login table as CSV."""
+    """Write retention and revenue per install from a stored login table as CSV."""
     report = cohorts.install_weighted_report if options.per_install else cohorts.row_weighted_report
-    replace_output(report(spark.read.parquet(options.input)).orderBy(1), options.output, "csv", header=True)
+    rows = report(read_stored(spark, LOGINS, options.input)).orderBy(1)
+    replace_output(rows, options.output, "cohort-report", "csv", [options.input], header=True)
+
+
+def _player_days(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a Parquet table of each player's days from the stored login and spin tables."""
+    require_apart(spark, options.output, [options.logins, options.spins])
+    logins, spins = read_stored(spark, LOGINS, options.logins), read_stored(spark, SPINS, options.spins)
+    write_player_days(logins, spins, options.output)
 
 
 def _awards(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -55,10 +67,32 @@ def _awards(spark: SparkSession, options: argparse.Namespace) -> None:
     pay_export(spark, options.input, options.output, options.quarantine, options.in_file_order)
 
 
+def _table_awards(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn the stored spin table into a CSV of awards and best closed sessions."""
+    pay_stored_spins(spark, options.input, options.output)
+
+
 def _experiment(spark: SparkSession, options: argparse.Namespace) -> None:
     """Summarize an experiment's CSV by group and by group and game."""
-    summary = experiments.summary(read_experiment(spark, options.input))
-    replace_output(summary.orderBy("level", "ab_group", "preferred_game"), options.output, "csv", header=True)
+    summary = experiments.summary(read_experiment(spark, options.input, options.multi_line))
+    rows = summary.orderBy("level", "ab_group", "preferred_game")
+    replace_output(rows, options.output, "experiment-summary", "csv", [options.input], header=True)
+
+
+def _sort_feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite feed CSV files in sequence order."""
+    sort_feed(spark, options.input, options.output, options.quarantine)
+
+
+def _compare_quotes(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check quote CSV files against expected ones. Exits with 1 unless they are equal and wholly readable."""
+    comparison = compare_quotes(spark, options.actual, options.expected)
+    if options.report:
+        for name, rows in vars(comparison).items():
+            replace_output(rows, f"{options.report}/{name}", "comparison", inputs=[options.actual, options.expected])
+    is_equal = comparison.is_equal()
+    log.info("The quotes are %s", "equal" if is_equal else "not equal")
+    return int(not is_equal)
 
 
 def _quotes(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -70,11 +104,12 @@ def _quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch a folder of feed CSV files and append best bids and offers, resuming where the last run stopped."""
     flush_interval, books = None if options.once else options.flush_interval, _books(spark, options)
-    query = start_quote_files(spark, options.input, options.output, options.batch_files, flush_interval, books)
+    query = start_quote_files(
+        spark, options.input, options.output, options.batch_size, flush_interval, books, options.batch_files
+    )
     with running(query), suppress(KeyboardInterrupt):
-        for poll in watch(query, options.flush_interval or FLUSH_INTERVAL):
-            if poll.is_idle:
-                log.info("No new feed files; the quotes in %s are up to date", options.output)
+        for _ in idle_polls(query, options.flush_interval or FLUSH_INTERVAL):
+            log.info("No new feed files; the quotes in %s are up to date", options.output)
 
 
 def _books(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -105,11 +140,21 @@ def _parser() -> argparse.ArgumentParser:
     award.add_argument("--quarantine", help="folder for the lines that cannot be read")
     award.add_argument("--in-file-order", action="store_true", help="take spins as they stand instead of by time")
 
-    add("experiment", _experiment, "input", "output")
+    add("table-awards", _table_awards, "input", "output")
+    add("player-days", _player_days, "logins", "spins", "output")
+
+    experiment = add("experiment", _experiment, "input", "output")
+    experiment.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted labels")
+
+    sort = add("sort-feed", _sort_feed, "input", "output")
+    sort.add_argument("--quarantine", help="folder for the lines that cannot be read")
+    compare = add("compare-quotes", _compare_quotes, "actual", "expected")
+    compare.add_argument("--report", help="folder for the counts per book, the differing rows and the bad lines")
 
     batch, stream = add("quotes", _quotes, "input", "output"), add("stream-quotes", _stream_quotes, "input", "output")
     for command in (batch, stream):
         command.add_argument("--books", help="Parquet table of book_id and start_seq (default: the smallest number)")
+    stream.add_argument("--batch-size", type=int, default=BATCH_EVENTS, help="most events in one batch")
     stream.add_argument("--batch-files", type=int, help="most files in one batch (default: all new ones)")
     stream.add_argument("--flush-interval", type=float, default=FLUSH_INTERVAL, help="seconds between batches")
     stream.add_argument("--once", action="store_true", help="stop when the files that are there have been handled")

@@ -10,11 +10,6 @@ def word_of(number: str) -> str:
     return f"shiftright({number}, 6)"
 
 
-def ends_word(number: str) -> str:
-    """Whether the next number lies in the next word. The largest 64-bit number has no next."""
-    return f"({number} & 63 = 63 AND {number} < {2**63 - 1})"
-
-
 def bit_of(number: str) -> str:
     """The bitmap that holds only ``number``."""
     return f"shiftleft(1L, int({number} & 63))"

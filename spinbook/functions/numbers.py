@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # The ways in which a number may be written, from the strictest to the most liberal.
 INTEGER = r"^-?[0-9]+\z"
+WHOLE_DECIMAL = r"^[+-]?[0-9]+(\.0*)?\z"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 ANY_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 

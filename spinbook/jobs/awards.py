@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from spinbook.functions.money import STANDARD_PAYOUT, Payout
 from spinbook.operators import awards
 from spinbook.sources import files
 from spinbook.sources.csv_records import parse_spin_export
+from spinbook.sources.datasets import SPINS
+from spinbook.sources.day_table import read_stored
 from spinbook.sources.keyed_table import KeyedTable
 from spinbook.sources.sifting import sift
 from spinbook.workspace import run_together, scratch_scope
@@ -18,6 +21,8 @@ from spinbook.workspace import run_together, scratch_scope
 log = logging.getLogger(__name__)
 
 EXPORT_AWARDS_SCHEMA = "PlayerId bigint, ChipsAwarded double, DollarsAwarded double"
+STORED_AWARDS_SCHEMA = """
+    PlayerId bigint, ChipsAwarded decimal(38,5), DollarsAwarded decimal(38,2), max_total_win decimal(38,5)"""
 
 
 def pay_export(
@@ -36,18 +41,29 @@ def pay_export(
     rule = awards.best_runs_in_file if in_file_order else awards.best_runs
     with scratch_scope(spark):
         spins, bad = sift(parse_spin_export(files.read_lines(spark, input_path)), "line_no.file")
-        actions = [bad.count, lambda: write_awards(awards.pay(rule(spins), payout), output_path)]
+        actions = [bad.count, lambda: write_awards(awards.pay(rule(spins), payout), output_path, [input_path])]
         if quarantine:
-            actions.append(lambda: files.replace_output(bad, quarantine))
+            actions.append(lambda: files.replace_output(bad, quarantine, "bad-lines", inputs=[input_path]))
         bad_lines, *_ = run_together(spark, *actions)
     if bad_lines:
         log.warning("Left out %d unreadable lines of %s", bad_lines, input_path)
     return bad_lines
 
 
-def write_awards(awarded: DataFrame, path: str) -> None:
+def pay_stored_spins(spark: SparkSession, location: str, output_path: str, payout: Payout = STANDARD_PAYOUT) -> None:
+    """The awards job that follows the loader: from the spin table at ``location`` to a CSV, replacing the earlier one.
+
+    Each player who has a bet gets their award to the cent and, as ``max_total_win``, their best closed session if any.
+    """
+    spins = read_stored(spark, SPINS, location)
+    closed = project(awards.best_closed_sessions(spins), PlayerId="id", max_total_win="best")
+    report = awards.pay_in_cents(awards.best_sessions(spins), payout).join(closed, "PlayerId", "left")
+    write_awards(report, output_path, [location])
+
+
+def write_awards(awarded: DataFrame, path: str, inputs: Sequence[str] = ()) -> None:
     """Replace ``path`` with CSV parts that each have a header and, in the order of their names, ascend by player."""
-    files.replace_output(awarded.orderBy("PlayerId"), path, "csv", header=True)
+    files.replace_output(awarded.orderBy("PlayerId"), path, "awards", "csv", inputs, header=True)
 
 
 def publish_best_sessions(spins: DataFrame, view: str = "best_sessions") -> DataFrame:

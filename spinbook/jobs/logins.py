@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spinbook.frames import derive, over, project, summarize
-from spinbook.operators import cohorts
+from spinbook.operators import activity, cohorts
+from spinbook.sources import files
 from spinbook.sources.keyed_table import KeyedTable
 from spinbook.workspace import materialize
 
@@ -59,3 +60,8 @@ def refresh_cohort_report(report: KeyedTable, logins: DataFrame) -> None:
         unchanged="count(*) = 2 AND min(retention_D3) = max(retention_D3) AND min(ARPI_D7) = max(ARPI_D7)",
     )
     report.upsert(compared.where("NOT unchanged"), delete_where="vanished")
+
+
+def write_player_days(logins: DataFrame, spins: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with :func:`spinbook.operators.activity.player_days`."""
+    files.replace_output(activity.player_days(logins, spins), path, "player-days")

@@ -8,8 +8,6 @@ from spinbook.frames import summarize
 from spinbook.operators.orders import Ledger, build_ledger
 from spinbook.operators.quotes import as_published, best_quotes
 from spinbook.sources import feed_files, files
-from spinbook.sources.csv_records import parse_feed
-from spinbook.sources.sifting import sift
 from spinbook.workspace import materialize, run_together, scratch_scope
 
 
@@ -20,7 +18,7 @@ def quote_table(feed: DataFrame, books: DataFrame, output_path: str, quarantine:
         ledger = build_ledger(feed, books).stored()
         run_together(
             spark,
-            lambda: files.replace_output(as_published(best_quotes(ledger)), output_path),
+            lambda: files.replace_output(as_published(best_quotes(ledger)), output_path, "quotes"),
             lambda: quarantine_rejects(ledger, quarantine),
         )
 
@@ -33,16 +31,17 @@ def quote_files(
     Without ``books``, each book starts at its smallest number. Unreadable lines go to ``<quarantine>/lines`` and
     rejected events to ``<quarantine>/events``. All outputs are replaced on a rerun.
     """
-    parsed = parse_feed(files.number_lines(feed_files.scan_feed_lines(spark.read, input_path)))
+    for path in (output_path, quarantine):
+        files.require_apart(spark, path, [input_path])
     with scratch_scope(spark):
-        records, bad = sift(parsed, "book_id", "line_no.file")
-        feed = records.withColumnRenamed("line_no", "arrival_no")
+        read = feed_files.read_records(feed_files.scan_lines(spark.read, input_path))
+        feed = read.records.withColumnRenamed("line_no", "arrival_no")
         books = summarize(feed, ["book_id"], start_seq="min(seq_num)") if books is None else books
         ledger = build_ledger(feed, books).stored()
         quotes, *_ = run_together(
             spark,
             lambda: materialize(best_quotes(ledger), "quotes"),
-            lambda: files.replace_output(bad, f"{quarantine}/lines"),
+            lambda: files.replace_output(read.bad_lines, f"{quarantine}/lines", "bad-lines"),
             lambda: quarantine_rejects(ledger, f"{quarantine}/events"),
         )
         feed_files.write_quote_files(as_published(quotes), output_path)
@@ -50,4 +49,4 @@ def quote_files(
 
 def quarantine_rejects(ledger: Ledger, path: str) -> None:
     """Replace ``path`` with the events that were not applied and the reason for each."""
-    files.replace_output(ledger.rejected, path)
+    files.replace_output(ledger.rejected, path, "rejected-events")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinbook.frames import derive, over, overall, project, summarize
+from spinbook.frames import SO_FAR, derive, over, overall, project, summarize
+from spinbook.operators.sessions import SPIN_TOTALS
 
 WEEK = 7
 # 2^14 registers make a sketch of at most 16 KiB with a standard error of 0.8%.
@@ -29,6 +30,20 @@ def login_days(logins: DataFrame) -> DataFrame:
     )
 
 
+def player_days(logins: DataFrame, spins: DataFrame) -> DataFrame:
+    """One row per player and ``activity_day`` with a login or a spin: the totals of both, and the revenue so far."""
+    key = ["id", "activity_day"]
+
+    def per_day(rows: DataFrame, time: str, totals: dict[str, str]) -> DataFrame:
+        return summarize(derive(rows, activity_day=f"CAST({time} AS DATE)").dropna(subset=key), key, **totals)
+
+    login_totals = {"logins": "count(*)", "revenue": "sum(revenue)"}
+    both = per_day(logins, "login_date", login_totals).unionByName(per_day(spins, "event_time", SPIN_TOTALS), True)
+    totals = {name: f"coalesce(sum({name}), 0)" for name in (*login_totals, *SPIN_TOTALS)}
+    days = summarize(both.repartition("id"), key, **totals)
+    return derive(days, revenue_to_date=f"sum(revenue) {over(['id'], 'activity_day', SO_FAR)}")
+
+
 def daily_actives(logins: DataFrame) -> DataFrame:
     """Active, new and paying players and revenue per day, and the exact number active in the week up to it.
 

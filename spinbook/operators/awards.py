@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from spinbook.frames import derive, over, project, summarize
 from spinbook.functions.money import STANDARD_PAYOUT, Payout
-from spinbook.operators.chunked import Ordering, best_segment, collapse_runs, in_balanced_chunks, outline_segments
+from spinbook.operators.chunked import (
+    CHUNKS_PER_TASK,
+    Ordering,
+    best_segment,
+    collapse_runs,
+    in_balanced_chunks,
+    outline_segments,
+)
 from spinbook.operators.sessions import STEP_ORDER, WINNING_FREE_SPIN, best_span_to_next_paid, spin_steps
 
 
@@ -54,6 +61,7 @@ def best_runs_in_file(exported_spins: DataFrame) -> DataFrame:
         starts=lambda window: f"NOT owner <=> lag(owner) {window}",
         measures={"owner": "max(owner)", "win": "sum(win)"},
         keep="owner IS NOT NULL",
+        sections=[64 * CHUNKS_PER_TASK],
     )
     return summarize(runs.withColumnRenamed("owner", "id"), ["id"], best="max(win)")
 

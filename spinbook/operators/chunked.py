@@ -13,20 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from spinbook.frames import BEFORE, SO_FAR, WHOLE, derive, over, project, summarize, unfold
+from spinbook.workspace import materialize
 
 BALANCED_CHUNK_ROWS = 16_384
+# Of the chunk numbers that :func:`in_balanced_chunks` gives out, each task has a range of this width.
+CHUNKS_PER_TASK = 2**33 // BALANCED_CHUNK_ROWS
+
+_LANE = "if(_first OR _last, NULL, chunk)"
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows are ordered by the SQL sort list ``order`` within ``keys``, which are never null.
-
-    ``split=False`` states that every key is known to lie in a single chunk, which saves the work across chunks.
-    """
+    """Rows are ordered by the SQL sort list ``order`` within ``keys``, which are never null."""
 
     keys: tuple[str, ...]
     order: str
-    split: bool = True
 
     @property
     def chunk_keys(self) -> list[str]:
@@ -59,9 +60,6 @@ def with_running(
     aggregates = {name: f"sum(coalesce({value}, 0))" for name, value in sums.items()}
     aggregates |= {name: f"max({value})" for name, value in maxima.items()}
     local = {name: f"{aggregate} {ordering.in_chunk(SO_FAR)}" for name, aggregate in aggregates.items()}
-    if not ordering.split:
-        return derive(rows, **local)
-
     earlier = ordering.across_chunks(BEFORE)
     carried = project(
         summarize(rows, ordering.chunk_keys, **aggregates),
@@ -77,6 +75,12 @@ def with_running(
     return running.drop(*(f"_earlier_{name}" for name in aggregates))
 
 
+def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add a ``position`` that counts from 1 within ``keys``, or overall, along the column ``order`` without ties."""
+    chunked = materialize(in_balanced_chunks(rows, *keys, order), "ordered")
+    return with_running(chunked, Ordering(tuple(keys), "place"), sums={"position": "1"}).drop("chunk", "place")
+
+
 def with_neighbours(
     rows: DataFrame,
     ordering: Ordering,
@@ -87,16 +91,18 @@ def with_neighbours(
     calls = {name: (f"lag({value})", "_first") for name, value in (previous or {}).items()}
     calls |= {name: (f"lead({value})", "_last") for name, value in (following or {}).items()}
     local = derive(rows, **{name: f"{call} {ordering.in_chunk()}" for name, (call, _) in calls.items()})
-    if not ordering.split:
-        return local
-
     in_lane = over([*ordering.keys, "_lane"], ordering.order)
     mended = {name: f"if({at_edge}, {call} {in_lane}, {name})" for name, (call, at_edge) in calls.items()}
     return derive(_with_lanes(local, ordering.in_chunk()), **mended).drop("_first", "_last", "_lane")
 
 
 def collapse_runs(
-    rows: DataFrame, ordering: Ordering, starts: Callable[[str], str], measures: Mapping[str, str], keep: str = "true"
+    rows: DataFrame,
+    ordering: Ordering,
+    starts: Callable[[str], str],
+    measures: Mapping[str, str],
+    keep: str = "true",
+    sections: Sequence[int] = (),
 ) -> DataFrame:
     """One row per run of consecutive rows: the keys, the ``measures``, ``chunk`` and ``is_last_run``.
 
@@ -104,24 +110,34 @@ def collapse_runs(
     inside each chunk and then joined across chunks in the same way. So a measure must give the same answer when
     applied again to its own results, as in ``{"win": "sum(win)"}``, and ``starts`` may refer to measures only.
     Runs that fail the condition ``keep`` are dropped as early as possible.
+
+    For a key with very many chunks, ``sections`` gives widths in chunks, each a multiple of the one before. Runs are
+    joined within sections of each width in turn, and only the ends of the widest meet under the key.
     """
     flagged = derive(rows, _starts=starts(ordering.in_chunk()))
     numbered = derive(flagged, _piece=f"count_if(_starts) {ordering.in_chunk(SO_FAR)}")
     pieces = summarize(numbered, [*ordering.chunk_keys, "_piece"], **measures)
     pieces = _with_lanes(pieces, over(ordering.chunk_keys, "_piece"))
-    if not ordering.split:
-        return project(pieces, *ordering.keys, *measures, "chunk", is_last_run="_last").where(keep)
 
-    lane = [*ordering.keys, "_lane"]
+    lane = [*ordering.keys, "_section", "_lane"]
     in_lane = over(lane, "chunk, _piece")
-    flagged = derive(
-        pieces.where(f"_lane IS NULL OR ({keep})"),
-        _starts=f"NOT _first OR ({starts(in_lane)})",
-        _ends_key=f"_last AND lead(chunk) {in_lane} IS NULL",
-    )
-    numbered = derive(flagged, _run=f"count_if(_starts) {over(lane, 'chunk, _piece', SO_FAR)}")
-    runs = summarize(numbered, [*lane, "_run"], **measures, chunk="min(chunk)", is_last_run="max(_ends_key)")
-    return runs.where(keep).drop("_lane", "_run")
+    for section in [*(f"chunk div {width}" for width in sections), "0"]:
+        flagged = derive(
+            derive(pieces, _section=section, _lane=_LANE).where(f"_lane IS NULL OR ({keep})"),
+            _starts=f"NOT _first OR ({starts(in_lane)})",
+            _opens_section=f"_first AND lag(chunk) {in_lane} IS NULL",
+            _ends_section=f"_last AND lead(chunk) {in_lane} IS NULL",
+        )
+        pieces = summarize(
+            derive(flagged, _run=f"count_if(_starts) {over(lane, 'chunk, _piece', SO_FAR)}"),
+            [*lane, "_run"],
+            **measures,
+            chunk="min(chunk)",
+            _piece="min_by(_piece, chunk)",
+            _first="max(_opens_section)",
+            _last="max(_ends_section)",
+        )
+    return project(pieces.where(keep), *ordering.keys, *measures, "chunk", is_last_run="_last")
 
 
 def outline_segments(rows: DataFrame, ordering: Ordering) -> DataFrame:
@@ -163,4 +179,4 @@ def best_segment(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _with_lanes(rows: DataFrame, in_chunk: str) -> DataFrame:
     """Put the first and last row of all of a key's chunks in one lane, and leave the others in their chunk's."""
     flagged = derive(rows, _first=f"lag(chunk) {in_chunk} IS NULL", _last=f"lead(chunk) {in_chunk} IS NULL")
-    return derive(flagged, _lane="if(_first OR _last, NULL, chunk)")
+    return derive(flagged, _lane=_LANE)

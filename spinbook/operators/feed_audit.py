@@ -5,20 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spinbook.frames import derive, project, summarize, unfold
-from spinbook.functions.bitmaps import bits_from, highest_number, lowest_number, stretch_starts
+from spinbook.functions.bitmaps import bit_of, bits_from, highest_number, lowest_number, stretch_starts, word_of
+from spinbook.joins import join_lookup
 from spinbook.operators.chunked import Ordering, in_balanced_chunks, with_neighbours, with_running
 from spinbook.operators.compare import differing_rows
 from spinbook.operators.levels import LEVEL_KEY
 from spinbook.operators.orders import Ledger, apply_events
 from spinbook.operators.quotes import as_published, best_quotes
-from spinbook.operators.sequencing import (
-    CHUNK_EVENTS,
-    arrival_bitmaps,
-    find_frontiers,
-    normalize,
-    sequence,
-    with_released_by,
-)
+from spinbook.operators.sequencing import CHUNK_EVENTS, find_frontiers, normalize, sequence, with_released_by
 from spinbook.workspace import materialize, run_together
 
 _NUMBER = ["book_id", "seq_num"]
@@ -31,7 +25,7 @@ def numbering_faults(feed: DataFrame, books: DataFrame) -> DataFrame:
     """
     starts = books.select("book_id", "start_seq")
     early = project(
-        feed.join(starts, "book_id").where("seq_num < start_seq"),
+        join_lookup(feed, starts, ["book_id"], ["arrival_no"]).where("seq_num < start_seq"),
         "book_id",
         kind="'before_start'",
         first_seq="seq_num",
@@ -57,12 +51,11 @@ def numbering_faults(feed: DataFrame, books: DataFrame) -> DataFrame:
 def repeated_numbers(feed: DataFrame) -> DataFrame:
     """The numbers that arrived ``n`` > 1 times, and whether their copies are ``conflicting`` in any column.
 
-    Only the numbers are shuffled to find the repeats; whole rows are compared for those alone. The rows are packed
-    into one column so that the comparison does not lean on the join's partitioning, which can then be split.
+    Only the numbers are shuffled to find the repeats; whole rows are compared for those alone.
     """
     repeated = materialize(summarize(feed, _NUMBER, n="count(*)").where("n > 1"), "repeated-numbers")
-    versions = feed.drop("arrival_no").join(repeated, _NUMBER).selectExpr("struct(*) AS version").distinct()
-    return summarize(versions.select("version.*"), [*_NUMBER, "n"], conflicting="count(*) > 1")
+    versions = join_lookup(feed, repeated, _NUMBER, ["arrival_no"]).drop("arrival_no").distinct()
+    return summarize(versions, [*_NUMBER, "n"], conflicting="count(*) > 1")
 
 
 def retransmission_effects(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
@@ -72,10 +65,11 @@ def retransmission_effects(feed: DataFrame, books: DataFrame, chunk_events: int
     """
     contested = repeated_numbers(feed).where("conflicting").select("book_id").distinct()
     books = materialize(books.join(contested, "book_id"), "contested-books")
+    feed = join_lookup(feed, books.select("book_id"), ["book_id"], ["arrival_no"])
     events, frontiers = normalize(feed), find_frontiers(feed, books, chunk_events)
 
     def quotes(keep_last: bool) -> DataFrame:
-        return as_published(best_quotes(apply_events(events, frontiers, keep_last=keep_last, listed_only=True)))
+        return as_published(best_quotes(apply_events(events, frontiers, keep_last=keep_last)))
 
     return differing_rows(*run_together(feed.sparkSession, lambda: quotes(False), lambda: quotes(True)), _NUMBER)
 
@@ -91,14 +85,13 @@ def disorder(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS
     firsts = sequenced.where("reason IS NULL OR reason = 'behind_gap'")
     waits = "(reason IS NOT NULL OR released_by != arrival_no)"
     timeline = unfold(
-        derive(with_released_by(firsts, frontiers), chunk="0"),
-        [*_NUMBER, "chunk"],
+        with_released_by(firsts),
+        _NUMBER,
         {"moment": "arrival_no", "step": f"int({waits})"},
         {"moment": f"if(reason IS NULL AND {waits}, released_by, NULL)", "step": "-1"},
     ).where("moment IS NOT NULL")
-    if frontiers.split:
-        timeline = materialize(in_balanced_chunks(timeline, "book_id", "moment", "seq_num"), "arrivals")
-    by_arrival = Ordering(("book_id",), "moment, seq_num", frontiers.split)
+    timeline = materialize(in_balanced_chunks(timeline, "book_id", "moment", "seq_num"), "arrivals")
+    by_arrival = Ordering(("book_id",), "moment, seq_num")
     running = with_running(timeline, by_arrival, sums={"waiting": "step"}, maxima={"highest": "seq_num"})
     return summarize(
         running.where("step >= 0"),
@@ -147,8 +140,9 @@ def integrity(ledger: Ledger) -> DataFrame:
 
 def _gaps(feed: DataFrame, starts: DataFrame) -> DataFrame:
     """A gap ends just before a stretch of arrived numbers, and begins after the previous one or at the start."""
+    arrived = summarize(derive(feed, word=word_of("seq_num")), ["book_id", "word"], bits=f"bit_or({bit_of('seq_num')})")
     words = with_neighbours(
-        in_balanced_chunks(arrival_bitmaps(feed).where("bits != 0"), "book_id", "word"),
+        in_balanced_chunks(arrived, "book_id", "word"),
         Ordering(("book_id",), "place"),
         previous={"before_word": highest_number("word", "bits")},
     )

@@ -9,10 +9,9 @@ from spinbook.frames import derive, project, summarize
 from spinbook.functions.times import microseconds_between, start_of_minute
 from spinbook.operators.chunked import Ordering, collapse_runs, with_neighbours, with_running
 from spinbook.operators.orders import Ledger
-from spinbook.operators.sequencing import CHUNK_EVENTS
+from spinbook.operators.sequencing import CHUNK_EVENTS, IN_SEQUENCE
 
 MID = "(bid_price + ask_price) / 2"
-IN_SEQUENCE = Ordering(("book_id",), "seq_num")
 
 TRADE_BAR_KEY = ["book_id", "bar_start"]
 TRADE_BAR_SCHEMA = """
@@ -25,6 +24,12 @@ def in_sequence_chunks(rows: DataFrame, chunk_events: int = CHUNK_EVENTS) -> Dat
     return derive(rows, chunk=f"seq_num div {chunk_events}")
 
 
+def with_positions(quotes: DataFrame) -> DataFrame:
+    """Add a ``position`` that counts each book's rows from 1 in sequence."""
+    numbered = with_running(in_sequence_chunks(quotes), IN_SEQUENCE, sums={"position": "1"})
+    return numbered.select(*quotes.columns, "position")
+
+
 def lifecycles(ledger: Ledger) -> DataFrame:
     """One row per life of an order, from the event that made it known through its DELETE, if any.
 
@@ -53,7 +58,7 @@ def lifecycles(ledger: Ledger) -> DataFrame:
         **{name: f"sum({name})" for name in ("amendments", "trades", "traded_qty")},
         **{name: f"max({name})" for name in ("begins", "last_seq", "last_live_seq", "last_filled_seq")},
     }
-    lives = collapse_runs(events, ledger.frontiers.ordering("order_id", "side"), lambda _: "begins", measures)
+    lives = collapse_runs(events, Ordering(("order_id", "side", "book_id"), "seq_num"), lambda _: "begins", measures)
     return project(
         lives,
         "book_id",

@@ -20,13 +20,17 @@ from spinbook.frames import WHOLE, derive, over, overall, project, summarize
 from spinbook.operators.chunked import with_neighbours
 from spinbook.operators.cohorts import player_calendar
 from spinbook.operators.experiments import METRICS
-from spinbook.operators.market import IN_SEQUENCE, MID, in_sequence_chunks
+from spinbook.operators.market import MID, in_sequence_chunks
+from spinbook.operators.sequencing import IN_SEQUENCE
 from spinbook.workspace import materialize
 
 # A mid price has moved if it differs by more than this, which is above the rounding error of adding two prices.
 MIN_MID_MOVE = 0.000001
 # The first-week revenue, in dollars, at which a forecast is taken to be twice as uncertain as for a non-payer.
 TYPICAL_SPEND = 20
+# The powers of first-week revenue that the forecast may use, and the share of training players that decides.
+SPEND_POWERS = (0.25, 0.5, 0.75, 1.0)
+VALIDATION_EVERY = 3
 
 
 def day3_return(logins: DataFrame, test_from: date) -> DataFrame:
@@ -49,26 +53,25 @@ def day30_revenue(logins: DataFrame, test_from: date) -> DataFrame:
 
     The first week's revenue is known, so only the rest is modelled, from how much the player spent and how often
     they still came late in that week. Errors grow with spending, so big spenders weigh less and no single account can
-    steer the fit. ``revenue_d30`` is what happened, or null if the data ends before day 30.
+    steer the fit. How strongly spending is damped is chosen on a cut of the training players, never on the others.
+    ``revenue_d30`` is what happened, or null if the data ends before day 30.
     """
 
     def revenue_through(age: int) -> str:
         return f"coalesce(sum(revenue) FILTER (WHERE age BETWEEN 0 AND {age}), 0)"
 
-    late_days = "count_if(age BETWEEN 4 AND 7 AND logins > 0)"
-    # The root keeps one very large purchase from being projected over the whole month.
-    features = {"late_days": late_days, "lasting_spend": f"sqrt(greatest({revenue_through(7)}, 0)) * {late_days}"}
-    players = _installed_players(logins, test_from, 30, revenue_through(30), revenue_d7=revenue_through(7), **features)
-    training = project(
+    first_week = {"revenue_d7": revenue_through(7), "late_days": "count_if(age BETWEEN 4 AND 7 AND logins > 0)"}
+    players = _installed_players(logins, test_from, 30, revenue_through(30), **first_week)
+    training = derive(
         _training_rows(players),
-        features=_vector(list(features)),
         label="double(label - revenue_d7)",
         weight=f"pow(1 + abs(revenue_d7) / {TYPICAL_SPEND}, -2)",
+        validates=f"pmod(xxhash64(id), {VALIDATION_EVERY}) = 0",
     )
-    rest = F.lit(0.0)
-    if not training.where("label != 0").isEmpty():
-        model = LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(training)
-        rest = _linear_score(model, list(features))
+    trials = [_fit_later_revenue(training.where("NOT validates"), power) for power in SPEND_POWERS]
+    squared_errors = (F.coalesce(F.sum((F.col("label") - trial) ** 2), F.lit(0.0)) for trial in trials)
+    _, power = min(zip(training.where("validates").select(*squared_errors).first(), SPEND_POWERS))
+    rest = _fit_later_revenue(training, power)
     predicted = F.col("revenue_d7").cast("double") + rest
     return project(players, "id", "install_day", "split", "revenue_d7", revenue_d30="label", predicted_d30=predicted)
 
@@ -138,6 +141,15 @@ def _training_rows(examples: DataFrame) -> DataFrame:
     return examples.where("split = 'train' AND label IS NOT NULL")
 
 
+def _fit_later_revenue(training: DataFrame, power: float) -> Column:
+    """Fit a weighted linear model of ``label`` on late visits, and on those times a ``power`` of the spending."""
+    if training.where("label != 0").isEmpty():
+        return F.lit(0.0)
+    features = ["late_days", f"pow(greatest(revenue_d7, 0), {power}) * late_days"]
+    regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
+    return _linear_score(regression.fit(derive(training, features=_vector(features))), features)
+
+
 def _fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     """Fit a logistic model of ``label`` on coarse features.
 
@@ -156,9 +168,9 @@ def _fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
 
 
 def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*features).cast("array<double>"))
+    return array_to_vector(F.array(*map(F.expr, features)).cast("array<double>"))
 
 
 def _linear_score(model, features: Sequence[str]) -> Column:
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
+    terms = (F.expr(feature) * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

@@ -11,15 +11,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spinbook.frames import BEFORE, derive, over, project, summarize
 from spinbook.operators.sequencing import (
     CHUNK_EVENTS,
     Frontiers,
-    assign_chunks,
+    by_chunk,
     find_frontiers,
-    gather_chunks,
+    is_valid,
     normalize,
+    sequence,
 )
 from spinbook.workspace import materialize
 
@@ -62,31 +64,22 @@ def build_ledger(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EV
 
 
 def apply_events(
-    events: DataFrame,
-    frontiers: Frontiers,
-    known_orders: DataFrame | None = None,
-    keep_last: bool = False,
-    listed_only: bool = False,
+    events: DataFrame, frontiers: Frontiers, known_orders: DataFrame | None = None, keep_last: bool = False
 ) -> Ledger:
     """Release normalized events up to the frontiers and apply them, on top of ``known_orders`` if there are any.
 
-    ``keep_last`` lets the last copy of a repeated number count. ``listed_only`` leaves unlisted books out
-    altogether instead of reporting their events.
+    ``keep_last`` lets the last copy of a repeated number count.
     """
-    assigned = assign_chunks(events, frontiers, keep_last)
-    if listed_only:
-        assigned = assigned.where("start_seq IS NOT NULL")
-
-    openings = None if known_orders is None else project(known_orders, *ORDER_KEY, "price", "qty", chunk="0L")
-    if frontiers.split:
-        long_books = gather_chunks(assigned.where(frontiers.in_long_book), keep_last)
-        later = _later_openings(long_books.where("reason IS NULL AND valid"), openings)
-        openings = later if openings is None else later.unionByName(openings)
-
-    sequenced = gather_chunks(_with_openings(assigned, openings), keep_last)
-    checked = derive(sequenced, reason="coalesce(reason, if(NOT valid, 'invalid', NULL))")
+    # Judged after the shuffle, validity makes both readers below need the same columns, so that they share it.
+    reason = F.coalesce("reason", F.when(~is_valid(), "invalid"))
+    checked = derive(sequence(events.drop("valid"), frontiers, keep_last), reason=reason)
+
+    first_openings = None
+    if known_orders is not None:
+        first_openings = known_orders.join(frontiers.rows, "book_id").select(*ORDER_KEY, "price", "qty", "chunk")
+    openings = _openings(checked.where(f"reason IS NULL AND {frontiers.in_long_book}"), first_openings, frontiers)
     # Rejected events ride along in window partitions of their own, where they affect nothing.
-    states = _with_states(checked, [*_BY_ORDER, "chunk", "reason"])
+    states = _with_states(_with_openings(checked, by_chunk(openings)), [*_BY_ORDER, "chunk", "reason"])
     unknown = "op IN ('DELETE', 'TRADE') AND prev_qty IS NULL"
     rows = derive(states, reason=f"coalesce(reason, if({unknown}, 'unknown_order', NULL))")
     return Ledger(rows.where("seq_num IS NOT NULL").drop("traded", "was_reset"), frontiers)
@@ -137,21 +130,23 @@ def _with_states(events: DataFrame, partition: Sequence[str]) -> DataFrame:
     ).drop("known", "last_price")
 
 
-def _later_openings(events: DataFrame, first_openings: DataFrame | None) -> DataFrame:
-    """The state in which each chunk after the first finds the orders that it touches.
+def _openings(events: DataFrame, first_openings: DataFrame | None, frontiers: Frontiers) -> DataFrame:
+    """The ``first_openings``, and the state in which each later chunk finds the orders that it touches.
 
     All that a chunk does to an order equals one event: a single TRADE if it only trades, and otherwise the ADD or
     DELETE that gives the same outcome. Folding these net events yields the state before each chunk.
     """
     keys = [*_BY_ORDER, "chunk"]
-    flagged = project(events, *keys, "seq_num", "op", "price", "qty", last=f"lead(op) {over(keys, 'seq_num')} IS NULL")
+    flagged = derive(events, last=f"lead(op) {over(keys, 'seq_num')} IS NULL")
     net_events = project(
         _with_states(flagged, keys).where("last"),
         *keys,
         "seq_num",
         "price",
+        is_later=f"chunk > {frontiers.chunk_of('from_seq')}",
         op="CASE WHEN NOT was_reset THEN 'TRADE' WHEN new_qty IS NULL THEN 'DELETE' ELSE 'ADD' END",
         qty="if(was_reset, new_qty, traded)",
     )
     across = _with_states(_with_openings(net_events, first_openings), _BY_ORDER)
-    return project(across.where("chunk > 0 AND prev_qty IS NOT NULL"), *keys, price="prev_price", qty="prev_qty")
+    later = project(across.where("is_later AND prev_qty IS NOT NULL"), *keys, price="prev_price", qty="prev_qty")
+    return later if first_openings is None else later.unionByName(first_openings)

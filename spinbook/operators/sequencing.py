@@ -3,52 +3,64 @@
 Within a book, events count up by one in ``seq_num`` from the book's ``start_seq``. They arrive in any order, some
 twice and some never. An event is *released* once every number before it has arrived.
 
-One book can hold a large share of the feed, so books are cut into chunks of consecutive numbers and no step needs
-a whole book in one task (see :mod:`spinbook.operators.chunked`).
+One book can be the whole feed, so books are cut into chunks of consecutive numbers and no step needs a whole book in
+one task (see :mod:`spinbook.operators.chunked`). An event's chunk follows from its number alone. One shuffle by book
+and chunk therefore serves to tell events about their book, to find repeats, and for all later work within a chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinbook.frames import derive, over, project, summarize
-from spinbook.functions.bitmaps import bit_of, bits_from, ends_word, lowest_number, word_of
+from spinbook.frames import WHOLE, derive, over, project, summarize
+from spinbook.functions.bitmaps import bit_of, bits_from, lowest_number, word_of
 from spinbook.functions.numbers import is_finite
 from spinbook.functions.times import parse_feed_time
 from spinbook.operators.chunked import Ordering, with_running
 from spinbook.workspace import materialize
 
 CHUNK_EVENTS = 16_384
+CHUNK_KEY = ["book_id", "chunk"]
+WORD_KEY = ["book_id", "chunk", "word"]
+IN_SEQUENCE = Ordering(("book_id",), "seq_num")
 
-EVENT_COLUMNS = ("arrival_no", "book_id", "seq_num", "op", "order_id", "side", "price", "qty", "event_time", "valid")
+EVENT_COLUMNS = ("arrival_no", "book_id", "seq_num", "op", "order_id", "side", "price", "qty", "event_time")
+
+# The copies of this many of the most repeated numbers are set aside before the shuffle. Any others are found after it.
+MOST_REPEATED = 100_000
 
 
 @dataclass(frozen=True)
 class Frontiers:
-    """How far each book can be released, and what the size of the books asks of the plan.
+    """How far each book can be released.
 
-    ``rows`` has the ``book_id``, its ``start_seq``, and the numbers to release: from ``from_seq`` up to the first
-    missing one, ``next_seq``. ``split`` says that some book has more events than one chunk holds, and ``flooded``
-    that repeats of a few numbers would overfill a chunk.
+    ``chunks`` has a row for each ``book_id`` and ``chunk`` that occurs. It gives the book's ``start_seq`` and the
+    numbers to release, from ``from_seq`` up to the first missing one, ``next_seq``; all null for an unlisted book.
     """
 
-    rows: DataFrame
+    chunks: DataFrame
     chunk_events: int
-    split: bool
-    flooded: bool
+
+    @property
+    def rows(self) -> DataFrame:
+        """One row per listed book, that of its first chunk, with all the columns that the list of books had."""
+        return self.chunks.where(f"chunk = {self.chunk_of('from_seq')}").drop("repeats")
 
     @property
     def in_long_book(self) -> str:
         """The condition that a row's book has more than one chunk to release."""
-        return f"next_seq - from_seq > {self.chunk_events}"
+        return f"next_seq - from_seq > {self.chunk_events} - pmod(from_seq, {self.chunk_events})"
+
+    def chunk_of(self, number: str) -> str:
+        return chunk_of(number, self.chunk_events)
+
 
-    def ordering(self, *keys: str) -> Ordering:
-        """Released events in sequence, within a book and the further ``keys``."""
-        return Ordering((*keys, "book_id"), "seq_num", self.split)
+def chunk_of(number: str, chunk_events: int) -> str:
+    """The SQL for the chunk of a sequence number. It rounds down, which ``div`` does not below zero."""
+    return f"(({number}) div {chunk_events} - int(({number}) % {chunk_events} < 0))"
 
 
 def normalize(feed: DataFrame) -> DataFrame:
@@ -66,106 +78,109 @@ def normalize(feed: DataFrame) -> DataFrame:
         qty="coalesce(add_qty, 0) + coalesce(update_qty, 0) + coalesce(trade_qty, 0)",
         event_time=parse_feed_time(F.col("feed_time")),
     )
-    well_formed = F.expr("side IN ('BUY', 'SELL') AND event_time IS NOT NULL")
-    return derive(events, valid=well_formed & is_finite(F.col("price")))
+    return derive(events, valid=is_valid())
 
 
-def arrival_bitmaps(feed: DataFrame) -> DataFrame:
-    """Which numbers have arrived, as a ``word`` and its ``bits`` (see :mod:`spinbook.functions.bitmaps`).
+def is_valid() -> Column:
+    """Whether a normalized event can be applied at all."""
+    return F.expr("side IN ('BUY', 'SELL') AND event_time IS NOT NULL") & is_finite(F.col("price"))
 
-    Tasks build the words before the shuffle, which is therefore a small fraction of the feed. A word whose last
-    bit is set is always followed by a row for the next word, even if that one is empty.
-    """
-    marks = project(
-        feed.selectExpr("book_id", "seq_num", f"explode(if({ends_word('seq_num')}, array(0, 1), array(0))) AS ahead"),
-        "book_id",
-        word=f"{word_of('seq_num')} + ahead",
-        bit=f"if(ahead = 0, {bit_of('seq_num')}, 0)",
-    )
-    return summarize(marks, ["book_id", "word"], bits="bit_or(bit)", arrivals="count_if(bit != 0)")
+
+def with_bit_places(rows: DataFrame, chunk_events: int) -> DataFrame:
+    """Add each number's ``chunk``, and its ``word`` and ``bit`` in that (see :mod:`spinbook.functions.bitmaps`)."""
+    place = f"pmod(seq_num, {chunk_events})"
+    return derive(rows, chunk=chunk_of("seq_num", chunk_events), word=word_of(place), bit=bit_of(place))
 
 
 def find_frontiers(
-    feed: DataFrame,
-    books: DataFrame,
-    chunk_events: int = CHUNK_EVENTS,
-    store: Callable[[DataFrame, str], DataFrame] = materialize,
+    feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS, waiting: DataFrame | None = None
 ) -> Frontiers:
     """Find the first missing number of each of ``books`` from the feed's ``book_id`` and ``seq_num`` alone.
 
-    Books that are partly released already give the number to go on from as ``from_seq``.
+    Tasks pack numbers into bitmaps before the shuffle, and only a row per chunk meets under the book. Books that are
+    partly released already give the number to go on from as ``from_seq``, and ``waiting`` gives the ``bits`` of the
+    numbers that arrived before, by :data:`WORD_KEY`.
     """
     if "from_seq" not in books.columns:
-        books = derive(books, from_seq="start_seq")
-    books = books.select("book_id", "start_seq", "from_seq")
-    # Silent books come in by a union. With an outer join, the aggregate below would lean on the join's partitioning
-    # and keep Spark from splitting a busy book.
-    words = arrival_bitmaps(feed).join(books, "book_id").unionByName(books, allowMissingColumns=True)
-    first_word = word_of("from_seq")
-    awaited = f"CASE WHEN word = {first_word} THEN {bits_from('from_seq')} WHEN word > {first_word} THEN -1 END"
-    first_missing = lowest_number("word", f"{awaited} & ~bits")
-    frontiers = summarize(
-        words,
-        books.columns,
-        next_seq=f"if(bool_or(word = {first_word}), min({first_missing}), from_seq)",
-        split=f"sum(arrivals) > {chunk_events}",
-        flooded=f"max(arrivals - bit_count(bits)) > {chunk_events}",
+        books = project(books, "book_id", "start_seq", from_seq="start_seq")
+    marks = project(with_bit_places(feed, chunk_events), *WORD_KEY, bits="bit")
+    if waiting is not None:
+        marks = marks.unionByName(waiting.select(*marks.columns))
+    words = summarize(marks, WORD_KEY, bits="bit_or(bits)", repeats="sum(bit_count(bits)) - bit_count(bit_or(bits))")
+    first_chunk = chunk_of("from_seq", chunk_events)
+    chunks = summarize(
+        words.unionByName(derive(books, chunk=first_chunk), allowMissingColumns=True),
+        CHUNK_KEY,
+        **{name: f"max({name})" for name in books.columns if name != "book_id"},
+        repeats="sum(repeats)",
+        words="sort_array(collect_list(if(word IS NULL, NULL, struct(word, bits))))",
+    )
+    reached = derive(chunks, reach=_first_missing("words", f"coalesce(pmod(from_seq, {chunk_events}), 0)"))
+
+    whole_book = over(["book_id"], "chunk", WHOLE)
+    goes_on = f"reach = {chunk_events} AND lead(chunk) {over(['book_id'], 'chunk')} - 1 = chunk"
+    stops = derive(
+        reached.drop("words"),
+        start_seq=f"max(start_seq) {whole_book}",
+        from_seq=f"max(from_seq) {whole_book}",
+        stop=f"if({goes_on}, NULL, try_add(try_multiply(chunk, {chunk_events}), reach))",
     )
-    stored = store(frontiers, "frontiers")
-    split = not stored.where("split").isEmpty()
-    flooded = split and not stored.where("flooded").isEmpty()
-    return Frontiers(stored.drop("split", "flooded"), chunk_events, split, flooded)
+    frontiers = derive(stops, next_seq=f"min(if(chunk >= {first_chunk}, stop, NULL)) {whole_book}")
+    return Frontiers(materialize(frontiers.drop("reach", "stop"), "frontiers"), chunk_events)
 
 
-def sequence(events: DataFrame, frontiers: Frontiers) -> DataFrame:
+def sequence(events: DataFrame, frontiers: Frontiers, keep_last: bool = False) -> DataFrame:
     """Add the frontier's columns, ``chunk`` and the ``reason`` for which an event is not released, if any.
 
-    The reasons, in order of precedence, are ``unlisted_book``, ``before_start``, ``repeat`` and ``behind_gap``.
+    The reasons, in order of precedence, are ``unlisted_book``, ``before_start``, ``repeat`` and ``behind_gap``. Of a
+    repeated number the first arrival counts, or with ``keep_last`` the last. The result is dealt out :func:`by_chunk`.
     """
-    return gather_chunks(assign_chunks(events, frontiers))
-
-
-def assign_chunks(events: DataFrame, frontiers: Frontiers, keep_last: bool = False) -> DataFrame:
-    """The first half of :func:`sequence`: all that can be said of an event before it meets the rest of its chunk.
-
-    Of a repeated number the first arrival counts, or with ``keep_last`` the last.
-    """
-    ruled_out = derive(
-        events.join(frontiers.rows, "book_id", "left"),
-        reason="""CASE WHEN start_seq IS NULL THEN 'unlisted_book' WHEN seq_num < start_seq THEN 'before_start'
-                       WHEN seq_num < from_seq THEN 'repeat' END""",
+    ruled_out = """CASE WHEN start_seq IS NULL THEN 'unlisted_book' WHEN seq_num < start_seq THEN 'before_start'
+                        WHEN seq_num < from_seq THEN 'repeat' END"""
+    chunked = derive(events, chunk=frontiers.chunk_of("seq_num"))
+    floods = project(_floods(chunked, frontiers, keep_last), "book_id", "seq_num", "kept", reason=ruled_out)
+    scattered = derive(
+        chunked.join(F.broadcast(floods), ["book_id", "seq_num"], "left"),
+        reason="if(arrival_no != kept, coalesce(reason, 'repeat'), NULL)",
+        chunk="if(arrival_no != kept, xxhash64(arrival_no), chunk)",
     )
-    if frontiers.flooded:
-        ruled_out = _rule_out_repeats(ruled_out, events, keep_last)
+    bounds = frontiers.chunks.select(*CHUNK_KEY, "start_seq", "from_seq", "next_seq")
+    copies = over(["seq_num", *CHUNK_KEY], "reason, arrival_no" + (" DESC" if keep_last else ""))
+    in_chunk = f"CASE WHEN row_number() {copies} > 1 THEN 'repeat' WHEN seq_num >= next_seq THEN 'behind_gap' END"
+    gathered = by_chunk(scattered.drop("kept")).join(bounds, CHUNK_KEY, "left")
+    return derive(gathered, reason=f"coalesce(reason, {ruled_out}, {in_chunk})")
 
-    # Events that are ruled out already need not meet anything, and are scattered.
-    in_sequence = f"coalesce(try_subtract(seq_num, from_seq), seq_num) div {frontiers.chunk_events}"
-    return derive(ruled_out, chunk=f"coalesce(if(reason IS NULL, {in_sequence}, NULL), xxhash64(arrival_no))")
 
+def by_chunk(rows: DataFrame) -> DataFrame:
+    """Deal rows out by book and chunk. With a fixed number of partitions, a union of such frames stays dealt out."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *CHUNK_KEY)
 
-def gather_chunks(assigned: DataFrame, keep_last: bool = False) -> DataFrame:
-    """The second half of :func:`sequence`. Its shuffle by book and chunk also serves later steps within a chunk.
 
-    Rows without a ``seq_num`` are no events, and are brought to their chunk as they are.
-    """
-    copies = over(["seq_num", "book_id", "chunk"], "reason, arrival_no" + (" DESC" if keep_last else ""))
-    return derive(
-        assigned.repartition("book_id", "chunk"),
-        reason=f"""CASE WHEN reason IS NOT NULL OR seq_num IS NULL THEN reason
-                        WHEN row_number() {copies} > 1 THEN 'repeat' WHEN seq_num >= next_seq THEN 'behind_gap' END""",
-    )
+def with_released_by(released: DataFrame) -> DataFrame:
+    """Add to released events the arrival that freed them: the latest among their own and all lower numbers."""
+    return with_running(released, IN_SEQUENCE, maxima={"released_by": "arrival_no"})
 
 
-def with_released_by(released: DataFrame, frontiers: Frontiers) -> DataFrame:
-    """Add to released events the arrival that freed them: the latest among their own and all lower numbers."""
-    return with_running(released, frontiers.ordering(), maxima={"released_by": "arrival_no"})
+def _first_missing(words: str, start: str) -> str:
+    """The SQL for the lowest number from ``start`` on that a sorted array of words and their bits lacks."""
+    first = word_of(start)
+    in_word = lowest_number("w.word", f"if(w.word = {first}, {bits_from(start)}, -1L) & ~w.bits")
+    after_word = f"if(get({words}, i + 1).word <=> w.word + 1, NULL, shiftleft(w.word + 1, 6))"
+    stops = f"transform({words}, (w, i) -> if(w.word < {first}, NULL, coalesce({in_word}, {after_word})))"
+    return f"if(array_contains({words}.word, {first}), array_min({stops}), {start})"
 
 
-def _rule_out_repeats(ruled_out: DataFrame, events: DataFrame, keep_last: bool) -> DataFrame:
-    """Mark repeats through an aggregate and a join, so that the copies of one number never gather in a task."""
+def _floods(chunked: DataFrame, frontiers: Frontiers, keep_last: bool) -> DataFrame:
+    """The most repeated numbers of chunks that repeats would overfill, each with the arrival that is ``kept``.
+
+    Nearly always there is no such chunk, and then adaptive execution does not read the events for this.
+    """
+    overfull = frontiers.chunks.where(f"repeats > {frontiers.chunk_events}")
+    worst = overfull.orderBy(F.desc("repeats"), *CHUNK_KEY).limit(MOST_REPEATED)
     numbers = summarize(
-        events, ["book_id", "seq_num"], copies="count(*)", kept="max(arrival_no)" if keep_last else "min(arrival_no)"
+        chunked.join(F.broadcast(worst.select(*CHUNK_KEY, "start_seq", "from_seq")), CHUNK_KEY),
+        ["book_id", "seq_num", "start_seq", "from_seq"],
+        copies="count(*)",
+        kept="max(arrival_no)" if keep_last else "min(arrival_no)",
     )
-    repeated = materialize(numbers.where("copies > 1").drop("copies"), "repeated-numbers")
-    joined = ruled_out.join(repeated, ["book_id", "seq_num"], "left")
-    return derive(joined, reason="coalesce(reason, if(arrival_no != kept, 'repeat', NULL))").drop("kept")
+    return numbers.where("copies > 1").orderBy(F.desc("copies"), "book_id", "seq_num").limit(MOST_REPEATED)

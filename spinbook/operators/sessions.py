@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinbook.frames import BEFORE, SO_FAR, WHOLE, derive, over, project, summarize
-from spinbook.functions.times import time_bucket
+from spinbook.functions.times import microseconds_between, time_bucket
+from spinbook.joins import join_lookup, join_spread
 from spinbook.operators.chunked import Ordering, collapse_runs, in_balanced_chunks, with_running
 from spinbook.workspace import materialize
 
@@ -22,7 +23,14 @@ MAX_CHUNK_ROWS = 250_000
 
 WINNING_FREE_SPIN = "play_bet = 0 AND play_win != 0"
 STEP_ORDER = "event_time, kind DESC NULLS LAST"
-
+SPIN_TOTALS = {
+    "spins": "count(*)",
+    "free_spins": "count_if(play_bet = 0)",
+    "total_bet": "sum(CAST(coalesce(play_bet, 0) AS DECIMAL(28,5)))",
+    "total_win": "sum(CAST(coalesce(play_win, 0) AS DECIMAL(28,5)))",
+}
+
+_SPIN_COLUMNS = ("id", "event_time", "play_bet", "play_win")
 _SPINS = Ordering(("id",), "event_time, play_bet DESC NULLS LAST, play_win NULLS LAST")
 
 
@@ -56,6 +64,27 @@ def numbered_free_sessions(spins: DataFrame) -> DataFrame:
     return numbered.select("id", "session_no", "start_time", "end_time", "spins", "total_win", "trigger_bet", "is_open")
 
 
+def sittings(spins: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """One row per stretch of a player's spins, whatever their bets, without a pause of over ``pause_minutes``.
+
+    No such pause fits into half its length, so spins are first summed by periods of that. Only a row per period
+    meets under the player.
+    """
+    period = time_bucket(F.col("event_time"), 30 * pause_minutes)
+    span = {"start_time": "min(event_time)", "end_time": "max(event_time)"}
+    periods = summarize(derive(spins.where("id IS NOT NULL"), period=period), ["id", "period"], **span, **SPIN_TOTALS)
+    paused = f"start_time - lag(end_time) {over(['id'], 'period')} > INTERVAL {pause_minutes} MINUTES"
+    numbered = derive(derive(periods, paused=paused), sitting_no=f"1 + count_if(paused) {over(['id'], 'period', SO_FAR)}")
+    return summarize(
+        numbered,
+        ["id", "sitting_no"],
+        start_time="min(start_time)",
+        end_time="max(end_time)",
+        duration_us=microseconds_between(F.min("start_time"), F.max("end_time")),
+        **{name: f"sum({name})" for name in SPIN_TOTALS},
+    )
+
+
 def label_runs(spins: DataFrame, max_chunk_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
     """Give every spin its ``position`` in the player's order and the number of its run of equal bets.
 
@@ -146,7 +175,7 @@ def with_next_paid(spins: DataFrame) -> DataFrame:
         total_win="span_win + if(paid_here IS NULL, beyond.win, 0)",
     )
     winners = spins.where(WINNING_FREE_SPIN).select("id", "event_time", "play_win")
-    return winners.join(spans, ["id", "event_time"], "left")
+    return join_spread(winners, spans, ["id", "event_time"], ["play_win"], "left")
 
 
 def best_span_to_next_paid(spins: DataFrame) -> DataFrame:
@@ -231,13 +260,15 @@ def _in_time_chunks(rows: DataFrame) -> DataFrame:
 
 
 def _in_bounded_chunks(spins: DataFrame, max_chunk_rows: int) -> DataFrame:
-    """Single spins in time chunks or, if a burst overfills one of those, in chunks cut by size."""
-    spins = spins.select("id", "event_time", "play_bet", "play_win")
-    by_time = _in_time_chunks(spins)
-    if summarize(by_time, _SPINS.chunk_keys, spins="count(*)").where(f"spins > {max_chunk_rows}").isEmpty():
-        return by_time
+    """Single spins in time chunks, of which those that a burst overfills are cut further by size."""
+    by_time = _in_time_chunks(spins.select(*_SPIN_COLUMNS)).withColumnRenamed("chunk", "period")
+    counts = summarize(by_time, ["id", "period"], spins="count(*)")
+    overfull = materialize(counts.where(f"spins > {max_chunk_rows}"), "overfull-chunks")
+    marked = join_lookup(by_time, overfull, ["id", "period"], _SPIN_COLUMNS, "left")
 
     # Identical spins are told apart so that a cut can fall between them.
-    told_apart = materialize(derive(spins, copy="monotonically_increasing_id()"), "spins")
+    bursts = materialize(derive(marked.where("spins IS NOT NULL"), copy="monotonically_increasing_id()"), "bursts")
     order = ("id", "event_time", F.desc_nulls_last("play_bet"), F.asc_nulls_last("play_win"), "copy")
-    return materialize(in_balanced_chunks(told_apart, *order).drop("copy", "place"), "spin-chunks")
+    cut = materialize(in_balanced_chunks(bursts, *order), "burst-chunks")
+    parts = derive(marked.where("spins IS NULL"), chunk="0L").unionByName(cut.drop("copy", "place"))
+    return project(parts, *_SPIN_COLUMNS, chunk="struct(period, chunk AS part)")

@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinbook.jobs import feed_tools
 from spinbook.jobs import quotes as quote_jobs
 from spinbook.operators import feed_audit, levels, market, models, sequencing
-from spinbook.operators.chunked import with_running
+from spinbook.operators.chunked import with_row_numbers
 from spinbook.operators.orders import Ledger, build_ledger
 from spinbook.operators.quotes import best_quotes
 from spinbook.sources import feed_files
@@ -40,9 +41,17 @@ def bbo_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_files.restore_feed_files(read_table(spark, data_dir, "feed_lines"), f"{folder}/feed")
     books = read_table(spark, data_dir, "books")
     quote_jobs.quote_files(spark, f"{folder}/feed", f"{folder}/quotes", f"{folder}/quarantine", books)
-    quotes = feed_files.read_quote_files(spark, f"{folder}/quotes")
-    numbered = with_running(market.in_sequence_chunks(quotes), market.IN_SEQUENCE, sums={"position": "1"})
-    return numbered.select(*quotes.columns, "position")
+    return market.with_positions(feed_files.read_quote_files(spark, f"{folder}/quotes"))
+
+
+def sort_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the raw feed files in sequence order, and read each line back with its ``position`` in its book."""
+    folder = scratch_path(spark, "sorted-feed")
+    feed_files.restore_feed_files(read_table(spark, data_dir, "feed_lines"), f"{folder}/feed")
+    feed_tools.sort_feed(spark, f"{folder}/feed", f"{folder}/sorted", f"{folder}/quarantine")
+    written = feed_files.read_records(feed_files.scan_lines(spark.read, f"{folder}/sorted"), keep_text=True).records
+    numbered = with_row_numbers(written.select("book_id", "line_no", "seq_num", "raw_line"), ["book_id"], "line_no")
+    return numbered.select("book_id", "position", "seq_num", "raw_line")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -286,3 +286,8 @@ SELECT book_id, seq_num, if(event_time < '2024-03-14 12:00:00', 'train', 'test')
        if(abs(move) > 0.000001, move > 0, NULL) AS moved_up
 FROM moves
 """
+
+SORTED_FEED_LINES = f"""
+SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY seq_num, line_no) AS position, seq_num, raw_line
+FROM ({FEED_LINES}) JOIN feed_lines USING (book_id, line_no) WHERE error IS NULL
+"""

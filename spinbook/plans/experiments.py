@@ -12,7 +12,7 @@ from spinbook.workspace import scratch_path
 
 def read_experiment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the experiment as CSV, read it back without a schema, and report what was found in each column."""
-    return experiment_csv.column_profile(experiment_csv.read_inferred(spark, *_export(spark, data_dir)))
+    return experiment_csv.column_profile(experiment_csv.read_inferred(spark, _export(spark, data_dir), multi_line=True))
 
 
 def ab_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def ab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same summary from the experiment's CSV export, whose columns are bound by their headings."""
-    return experiments.summary(experiment_csv.read_experiment(spark, *_export(spark, data_dir)))
+    return experiments.summary(experiment_csv.read_experiment(spark, _export(spark, data_dir), multi_line=True))
 
 
 def ab_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,7 @@ def _players(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ab_players")
 
 
-def _export(spark: SparkSession, data_dir: str) -> tuple[str, bool]:
-    """Write the experiment as CSV, and return the path and whether any label holds a line break."""
-    players, path = _players(spark, data_dir), scratch_path(spark, "experiment")
-    experiment_csv.write_experiment(players, path)
-    return path, not players.where(r"concat_ws('', ab_group, preferred_game) RLIKE '[\r\n]'").isEmpty()
+def _export(spark: SparkSession, data_dir: str) -> str:
+    path = scratch_path(spark, "experiment")
+    experiment_csv.write_experiment(_players(spark, data_dir), path)
+    return path

@@ -14,20 +14,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinbook.config import open_stores
 from spinbook.frames import project, small_frame, stack_labelled, summarize
 from spinbook.functions.times import day_keys
 from spinbook.jobs import daily_load
 from spinbook.jobs import logins as login_jobs
-from spinbook.jobs.awards import write_awards
+from spinbook.jobs.awards import STORED_AWARDS_SCHEMA, pay_stored_spins, write_awards
 from spinbook.operators import awards, load_audit
 from spinbook.sources import landing
 from spinbook.sources.database import session_database
 from spinbook.sources.datasets import LOGINS, SPINS, Dataset
-from spinbook.sources.day_table import DayStore, DayTable
+from spinbook.sources.day_table import DayStore, DayTable, read_stored
 from spinbook.sources.json_records import flatten_with_day
-from spinbook.sources.tables import read_spread, read_table
+from spinbook.sources.tables import read_table
 from spinbook.workspace import materialize, run_together, scratch_path
 
 FIRST_DAY, LAST_DAY = date(2024, 3, 1), date(2024, 3, 13)
@@ -83,7 +84,7 @@ def reload_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
     with restored_tables(spark, data_dir, DATASETS) as tables:
         reports = run_together(spark, *(partial(daily_load.catch_up, spark, table, listing) for table in tables))
     outcomes = small_frame(spark, (asdict(day) for report in reports for day in report), daily_load.OUTCOME_SCHEMA)
-    totals = _day_totals({table.dataset.name: table.read_files() for table in tables})
+    totals = _day_totals({table.dataset.name: read_stored(spark, table.dataset, table.location) for table in tables})
     return project(
         outcomes.join(totals, ["table_name", "datafile_date"], "left"),
         "table_name",
@@ -102,6 +103,13 @@ def files_to_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     return awards.award_changes(before, after)
 
 
+def awards_from_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the spin files, run the awards job on the table's location alone, and read its report back."""
+    report = scratch_path(spark, "award-report")
+    pay_stored_spins(spark, _load(spark, data_dir, SPINS), report)
+    return spark.read.schema(STORED_AWARDS_SCHEMA).csv(report, header=True)
+
+
 def cohort_refresh_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cohort report, load the login files and refresh it; each cohort has its earlier values beside it."""
     report = login_jobs.cohort_report_table(spark, scratch_path(spark, "cohort-report"))
@@ -137,7 +145,7 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = read_table(spark, data_dir, "landing_files")
 
     def report(dataset: Dataset) -> DataFrame:
-        lines = read_spread(spark, data_dir, LINE_TABLES[dataset.name])
+        lines = read_table(spark, data_dir, LINE_TABLES[dataset.name])
         return load_audit.reconcile(listing, lines, read_table(spark, data_dir, dataset.name), dataset)
 
     return stack_labelled("table_name", {dataset.name: report(dataset) for dataset in DATASETS})
@@ -145,7 +153,7 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON paths and value types in the raw files, to notice fields that appear, vanish or change type."""
-    lines = {name: read_spread(spark, data_dir, name) for name in LINE_TABLES.values()}
+    lines = {name: read_table(spark, data_dir, name) for name in LINE_TABLES.values()}
     return load_audit.path_profile(stack_labelled("source", lines))
 
 
@@ -167,16 +175,21 @@ def login_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def restored_tables(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> Iterator[list[DayTable]]:
     """Scratch copies of the stored tables and their landing folders. They leave the catalog when the block ends."""
     tables = open_stores(spark, _scratch_config(spark, datasets))
+
+    def copy_rows(table: DayTable) -> None:
+        table.append(read_table(spark, data_dir, table.dataset.name).hint("rebalance", F.col("datafile_date")))
+
     try:
         run_together(
             spark,
-            *(partial(t.append, read_spread(spark, data_dir, t.dataset.name, by="datafile_date")) for t in tables),
+            *(partial(copy_rows, table) for table in tables),
             *(partial(_restore_files, spark, data_dir, t.dataset) for t in tables),
         )
         yield tables
     finally:
         for table in tables:
-            spark.sql(f"DROP TABLE {table.name}")
+            spark.sql(f"DROP VIEW {table.name}")
+            spark.sql(f"DROP TABLE {table.name}_loads")
 
 
 def _scratch_config(spark: SparkSession, datasets: Sequence[Dataset]) -> dict:
@@ -192,14 +205,19 @@ def _restore_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> None
     landing.restore(lines, read_table(spark, data_dir, "landing_files"), dataset, dataset.folder)
 
 
-def _loaded(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
+    """Load the files into a copy of the stored table, and return its location."""
     with restored_tables(spark, data_dir, [dataset]) as (table,):
         daily_load.load_days(spark, table, day_keys(FIRST_DAY, LAST_DAY), scratch_path(spark, "quarantine"))
-    return table.read_files()
+    return table.location
+
+
+def _loaded(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    return read_stored(spark, dataset, _load(spark, data_dir, dataset))
 
 
 def _flattened(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    lines = read_spread(spark, data_dir, LINE_TABLES[dataset.name])
+    lines = read_table(spark, data_dir, LINE_TABLES[dataset.name])
     return flatten_with_day(lines, dataset).drop("file_name", "raw_line")
 
 

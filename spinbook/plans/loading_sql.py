@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from spinbook.plans.cohorts_sql import ROW_WEIGHTED_REPORT, row_weighted_report_of
 from spinbook.plans.loading import AMOUNT_COLUMNS, DATASETS, LINE_TABLES, TIME_COLUMNS
-from spinbook.plans.spins_sql import AWARDS_IN_CENTS, awards_in_cents_of
+from spinbook.plans.spins_sql import AWARDS_IN_CENTS, BEST_CLOSED_SESSIONS, awards_in_cents_of
 from spinbook.sources.datasets import LOGINS, SPINS, Dataset, Field
 
 _IN_RANGE = "datafile_date BETWEEN '20240301' AND '20240313'"
@@ -214,3 +214,11 @@ SELECT datafile_date, count(*) AS row_count,
        count(id) FILTER (day IS NOT NULL AND copy > 1) AS repeats
 FROM marked GROUP BY ALL
 """
+
+AWARDS_AFTER_LOAD = f"""
+WITH loaded AS MATERIALIZED ({LOADED_SPINS})
+FROM (
+    WITH spin_events AS (FROM loaded)
+    SELECT a.*, max_total_win FROM ({AWARDS_IN_CENTS}) a LEFT JOIN ({BEST_CLOSED_SESSIONS}) ON id = PlayerId
+)
+"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinbook.frames import derive, project
 from spinbook.jobs import awards as award_jobs
+from spinbook.jobs.logins import write_player_days
 from spinbook.operators import activity, awards, identity, sessions
 from spinbook.sources.csv_records import parse_spin_export
-from spinbook.sources.tables import read_spread, read_table
+from spinbook.sources.tables import read_table
 from spinbook.workspace import scratch_path
 
 FIRST_MERGED_DAY = "20240201"
@@ -16,7 +17,7 @@ FIRST_MERGED_DAY = "20240201"
 
 def read_spins_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the spin export as typed columns, or the reason why they cannot be read."""
-    return parse_spin_export(read_spread(spark, data_dir, "spin_csv")).drop("raw_line")
+    return parse_spin_export(read_table(spark, data_dir, "spin_csv")).drop("raw_line")
 
 
 def awards_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,18 @@ def free_spin_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.numbered_free_sessions(_spins(spark, data_dir))
 
 
+def play_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that players spend playing: their spins cut into sittings at pauses of more than 30 minutes."""
+    return sessions.sittings(_spins(spark, data_dir))
+
+
+def player_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of each player's days, with logins and revenue beside spins, stakes and wins."""
+    path = scratch_path(spark, "player-days")
+    write_player_days(read_table(spark, data_dir, "player_logins"), _spins(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 def next_paid_spin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every winning free spin with the next paid spin and what was won until then."""
     return sessions.with_next_paid(_spins(spark, data_dir))

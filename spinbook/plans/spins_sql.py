@@ -202,3 +202,29 @@ reach(id, origin) AS (
 labelled AS (SELECT id, min(origin) AS cluster_id FROM reach GROUP BY id)
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labelled
 """
+
+PLAY_SITTINGS = """
+WITH paused AS (
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY id ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
+    FROM spin_events WHERE id IS NOT NULL
+),
+numbered AS (SELECT *, 1 + count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY event_time) AS sitting_no FROM paused)
+SELECT id, sitting_no, min(event_time) AS start_time, max(event_time) AS end_time,
+       epoch_us(end_time) - epoch_us(start_time) AS duration_us, count(*) AS spins,
+       count(*) FILTER (play_bet = 0) AS free_spins, coalesce(sum(play_bet), 0)::DECIMAL(38,5) AS total_bet,
+       coalesce(sum(play_win), 0) AS total_win
+FROM numbered GROUP BY id, sitting_no
+"""
+
+PLAYER_DAYS = """
+WITH facts AS (
+    SELECT id, login_date::DATE AS activity_day, revenue, false AS is_spin FROM player_logins
+    UNION ALL BY NAME SELECT id, event_time::DATE AS activity_day, play_bet, play_win, true AS is_spin FROM spin_events
+)
+SELECT id, activity_day, count(*) FILTER (NOT is_spin) AS logins, coalesce(sum(revenue), 0) AS revenue,
+       count(*) FILTER (is_spin) AS spins, count(*) FILTER (play_bet = 0) AS free_spins,
+       coalesce(sum(play_bet), 0)::DECIMAL(38,5) AS total_bet, coalesce(sum(play_win), 0) AS total_win,
+       (SELECT coalesce(sum(revenue), 0) FROM player_logins l WHERE l.id = f.id AND login_date::DATE <= activity_day)
+           AS revenue_to_date
+FROM facts f WHERE id IS NOT NULL AND activity_day IS NOT NULL GROUP BY id, activity_day
+"""

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spinbook.frames import derive, project, small_frame, summarize
-from spinbook.operators.market import with_vwap
+from spinbook.frames import derive, summarize
+from spinbook.operators.market import with_positions, with_vwap
 from spinbook.sources import files, landing
 from spinbook.sources.datasets import SPINS
-from spinbook.sources.feed_files import PUBLISHED_QUOTE_SCHEMA, read_quote_files
+from spinbook.sources.feed_files import PUBLISHED_QUOTE_SCHEMA, read_quote_files, restore_feed_files
 from spinbook.sources.tables import SCHEMAS, read_table
 from spinbook.streaming import books, players, trade_bars
-from spinbook.streaming.batches import FLUSH_INTERVAL, running, watch
-from spinbook.streaming.feed import LiveFeed
+from spinbook.streaming.batches import FLUSH_INTERVAL, idle_polls, running
+from spinbook.streaming.feed import LiveFeed, read_progress
 from spinbook.streaming.replay import BATCHES, Inbox, cut_into_batches, replay
 from spinbook.workspace import scratch_path
 
@@ -30,6 +31,18 @@ def bbo_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quote_files(spark, f"{output}/quotes")
 
 
+def bbo_stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live quote job over the raw feed files, in batches that end inside files, with each quote's ``position``."""
+    lines, folder = read_table(spark, data_dir, "feed_lines"), scratch_path(spark, "quote-files")
+    restore_feed_files(lines, f"{folder}/feed")
+    batch_events, listed = max(math.ceil(lines.count() / BATCHES), 1), read_table(spark, data_dir, "books")
+    query = books.start_quote_files(spark, f"{folder}/feed", f"{folder}/output", batch_events, None, listed)
+    with running(query):
+        query.awaitTermination()
+    files.make_folder(spark, f"{folder}/output/quotes")
+    return with_positions(read_quote_files(spark, f"{folder}/output/quotes"))
+
+
 def bbo_stream_unknown_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's quotes without a list of books: each starts at the smallest number in its first batch."""
     return read_quote_files(spark, f"{_replay_feed(spark, data_dir, books.start_quotes, None)}/quotes")
@@ -62,27 +75,23 @@ def stream_flush_report(
     """
     feed, listed = read_table(spark, data_dir, "l3_feed"), read_table(spark, data_dir, "books")
     inbox, output = Inbox(spark), scratch_path(spark, "quote-stream")
-    folders, polls = cut_into_batches(feed, "arrival_no", batches), []
     with running(books.start_quotes(LiveFeed(inbox.stream_like(feed), listed), output, flush_interval)) as query:
-        inbox.deliver(folders, query)
-        for poll_no, poll in enumerate(watch(query, flush_interval / 10), 1):
-            polls.append(asdict(poll) | {"poll_no": poll_no})
-            if poll.is_idle:
-                break
+        inbox.deliver(cut_into_batches(feed, "arrival_no", batches), query)
+        next(idle_polls(query, flush_interval / 10))
 
-    timings = small_frame(spark, polls, "poll_no int, batch_id bigint, is_idle boolean, duration_ms bigint")
+    progress = read_progress(spark, output)
     written = summarize(_quotes_by_batch(spark, output), ["batch_id"], quotes="count(*)")
-    return project(
-        timings.join(books.read_progress(spark, output), "batch_id").join(written, "batch_id", "left").fillna(0),
-        "poll_no",
-        batch_id="if(is_idle, NULL, batch_id)",
-        status="CASE WHEN is_idle THEN 'idle' WHEN released = 0 THEN 'stalled' ELSE 'processed' END",
-        **{count: f"if(is_idle, 0, {count})" for count in ("arrived", "released", "rejected", "quotes")},
-        waiting="waiting",
-        stalled_books="stalled_books",
-        duration_ms="duration_ms",
-        kept_up=f"duration_ms <= {flush_interval * 1000}",
+    finished = derive(
+        progress.join(written, "batch_id", "left"),
+        poll_no="batch_id + 1",
+        status="if(released = 0, 'stalled', 'processed')",
     )
+    left_over = {name: f"max_by({name}, batch_id)" for name in ("waiting", "stalled_books")}
+    idle = summarize(progress, [], poll_no="max(batch_id) + 2", status="'idle'", **left_over)
+    counts = ["arrived", "released", "rejected", "quotes", "waiting", "stalled_books", "duration_ms"]
+    polls = finished.unionByName(idle, allowMissingColumns=True).fillna(0, counts)
+    kept_up = f"duration_ms <= {flush_interval * 1000} AS kept_up"
+    return polls.selectExpr("int(poll_no) AS poll_no", "batch_id", "status", *counts, kept_up)
 
 
 def stream_resequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +103,7 @@ def stream_resequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each book ends up silent, drained or stalled on a missing number."""
     output = _replay_feed(spark, data_dir, books.start_status, read_table(spark, data_dir, "books"))
-    return books.status_table(spark, output).read()
+    return books.book_status(spark, output)
 
 
 def stream_book_state(spark: SparkSession, data_dir: str) -> DataFrame:

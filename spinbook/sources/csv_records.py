@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinbook.frames import derive, project_once, summarize
-from spinbook.functions.numbers import ANY_DECIMAL, INTEGER, PLAIN_DECIMAL, parse_number
+from spinbook.functions.numbers import ANY_DECIMAL, INTEGER, PLAIN_DECIMAL, WHOLE_DECIMAL, parse_number
 from spinbook.functions.text import csv_fields, is_blank
 from spinbook.sources.tables import FEED_COLUMNS
 from spinbook.workspace import materialize
 
 # The four columns of the headerless spin export. Its times are kept as written.
 SPIN_EXPORT_COLUMNS = {"id": "bigint", "event_time": "string", "play_bet": "bigint", "play_win": "decimal(20,5)"}
+# The six columns of a quote file, in order.
+QUOTE_COLUMNS = {
+    "time": "string",
+    "bid_price": "double",
+    "ask_price": "double",
+    "bid_size": "bigint",
+    "ask_size": "bigint",
+    "seq_num": "bigint",
+}
+
+BLANK = "blank"
 
 _NUMBER_FORMS = {"bigint": INTEGER, "decimal(20,5)": PLAIN_DECIMAL, "double": ANY_DECIMAL}
 
@@ -28,13 +39,21 @@ def parse_spin_export(lines: DataFrame) -> DataFrame:
     return _bind(lines, F.split("raw_line", ","), SPIN_EXPORT_COLUMNS, count_error)
 
 
-def parse_feed(lines: DataFrame) -> DataFrame:
+def parse_feed(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Add the feed columns and ``error`` (``too_short`` or ``bad_number``) to each ``raw_line`` that is not blank.
 
-    Fields may be quoted, and those beyond the sixteenth are ignored.
+    Fields may be quoted, and those beyond the sixteenth are ignored. With ``keep_blank``, a blank line stays and has
+    the error :data:`BLANK`.
     """
     count_error = f"if(size(fields) < {len(FEED_COLUMNS)}, 'too_short', NULL)"
-    return _bind(lines, csv_fields(F.col("raw_line")), FEED_COLUMNS, count_error, required=["seq_num"])
+    return _bind(lines, csv_fields(F.col("raw_line")), FEED_COLUMNS, count_error, ["seq_num"], keep_blank)
+
+
+def parse_quotes(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """Like :func:`parse_feed` for quotes. A line needs exactly six fields and all its numbers, however spelled."""
+    count_error = f"if(size(fields) = {len(QUOTE_COLUMNS)}, NULL, 'field_count')"
+    forms = _NUMBER_FORMS | {"bigint": WHOLE_DECIMAL}
+    return _bind(lines, csv_fields(F.col("raw_line")), QUOTE_COLUMNS, count_error, QUOTE_COLUMNS, keep_blank, forms)
 
 
 def without_headers(lines: DataFrame, file: str) -> DataFrame:
@@ -44,13 +63,19 @@ def without_headers(lines: DataFrame, file: str) -> DataFrame:
 
 
 def _bind(
-    lines: DataFrame, fields: Column, columns: Mapping[str, str], count_error: str, required: Sequence[str] = ()
+    lines: DataFrame,
+    fields: Column,
+    columns: Mapping[str, str],
+    count_error: str,
+    required: Collection[str] = (),
+    keep_blank: bool = False,
+    forms: Mapping[str, str] = _NUMBER_FORMS,
 ) -> DataFrame:
     """An empty field gives null, and an error leaves all the columns null."""
-    split = derive(lines.where(~is_blank(F.col("raw_line"))), fields=fields)
+    split = derive(lines, fields=fields, is_blank=is_blank(F.col("raw_line"))).where(f"{keep_blank} OR NOT is_blank")
     texts = {name: f"nullif(get(fields, {place}), '')" for place, name in enumerate(columns)}
     numbers = {
-        name: parse_number(F.expr(texts[name]), data_type, _NUMBER_FORMS[data_type])
+        name: parse_number(F.expr(texts[name]), data_type, forms[data_type])
         for name, data_type in columns.items()
         if data_type != "string"
     }
@@ -58,6 +83,7 @@ def _bind(
         f"{name} IS NULL" + ("" if name in required else f" AND {texts[name]} IS NOT NULL") for name in numbers
     )
     typed = derive(split, **(texts | numbers))
-    checked = derive(typed, error=f"coalesce({count_error}, if({unreadable}, 'bad_number', NULL))")
+    error = f"coalesce(if(is_blank, '{BLANK}', NULL), {count_error}, if({unreadable}, 'bad_number', NULL))"
+    checked = derive(typed, error=error)
     cleared = {name: f"if(error IS NULL, {name}, NULL)" for name in columns}
     return project_once(checked, *lines.columns, **cleared, error="error")

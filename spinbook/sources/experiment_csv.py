@@ -19,12 +19,15 @@ HEADINGS = {
     "Spend": ("spend", "double"),
 }
 
+PART_ROWS = 2_000_000
+
 _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_experiment(players: DataFrame, path: str) -> None:
+    """Labels may hold line breaks, which make a file unsplittable, so each part is kept small enough for one task."""
     exported = project(players, **{heading: name for heading, (name, _) in HEADINGS.items()})
-    files.replace_output(exported, path, "csv", **_FORMAT)
+    files.replace_output(exported, path, "experiment", "csv", maxRecordsPerFile=PART_ROWS, **_FORMAT)
 
 
 def read_experiment(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d|_SUCCESS|_temporary|spark-staging-|\w+=)")
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d|_SUCCESS|_holds-|_temporary|spark-staging-|\w+=)")
 
 
 def resolve(spark: SparkSession, location: str):
@@ -55,14 +59,60 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
-def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
-    """Write ``rows`` in place of what an earlier run wrote to ``path``.
+def read_json(spark: SparkSession, location: str) -> Any:
+    """The value in a small JSON file, or None if there is no such file."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
 
-    A path that holds anything else is refused, so that a mistyped one, such as the input's folder, is not emptied.
+
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Create a small JSON file, which appears whole or not at all."""
+    file_system, path = resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    draft = f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    stream = file_system.create(resolve(spark, draft)[1], False)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    move(spark, draft, location)
+
+
+def require_apart(spark: SparkSession, output: str, inputs: Sequence[str]) -> None:
+    """Refuse an ``output`` that is one of the ``inputs``, lies inside one or holds one."""
+    for location in inputs:
+        first, second = (qualified(spark, path).rstrip("/") + "/" for path in (output, location))
+        if first.startswith(second) or second.startswith(first):
+            raise ValueError(f"The output {output} overlaps the input {location}")
+
+
+def replace_output(
+    rows: DataFrame, path: str, kind: str, file_format: str = "parquet", inputs: Sequence[str] = (), **options
+) -> None:
+    """Write ``rows`` in place of an earlier output of the same ``kind``, such as "quotes", at ``path``.
+
+    Only a folder that is marked as that kind is replaced, so that a mistyped path, such as that of a feed or a table,
+    is not emptied. During the write the mark lies beside the folder, where it outlasts a crash.
     """
-    if foreign := [name for name in list_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.match(name)]:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not the output of an earlier run")
+    spark = rows.sparkSession
+    require_apart(spark, path, inputs)
+    parent, _, folder = qualified(spark, path).rpartition("/")
+    mark, claim = f"_holds-{kind}", f"{parent}/.{folder}.holds-{kind}"
+    names, is_claimed = list_names(spark, path), exists(spark, claim)
+    is_own = is_claimed or mark in names
+    if foreign := [name for name in names if not (is_own and _WRITTEN_BY_SPARK.match(name))]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output of {kind}")
+    if not is_claimed:
+        make_empty_file(spark, claim)
     rows.write.save(path, file_format, "overwrite", partitionOverwriteMode="static", **options)
+    move(spark, claim, f"{path}/{mark}")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

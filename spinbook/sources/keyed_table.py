@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,81 +11,141 @@ from pyspark.sql.types import StructType
 from spinbook.frames import derive, over, small_frame
 from spinbook.sources import files
 
+BUCKETS = 4096
+# A merge takes in the next older folder unless that is this many times as large as all that it has taken so far.
+MERGE_RATIO = 4
+
+
+class Version(NamedTuple):
+    """The ``number`` of a write, and who makes it. A stream gives its own id and its batch number."""
+
+    writer: str
+    number: int
+
+
+def buckets_of(rows: DataFrame, columns: Sequence[str]) -> list[int]:
+    """The buckets, of ``BUCKETS``, in which a table that is located by ``columns`` would keep ``rows``."""
+    return rows.selectExpr(f"collect_set({_bucket(columns)})").collect()[0][0]
+
 
 class KeyedTable:
-    """Each write adds a numbered folder under ``path``, which counts once Spark has marked it complete.
+    """Each write adds a numbered folder of changed rows under ``path``, which counts once it has a commit record.
+
+    Readers take the newest row of each key from the folders that the last record lists. Beyond ``max_folders``, a
+    write merges the newer ones, so a row is rewritten only a logarithmic number of times. Files are sorted by a hash
+    bucket of the columns ``located_by``, so that a reader of a few keys skips the pages of all other buckets.
 
-    A version holds only the changed rows, except that every ``snapshot_every``-th holds the whole table. Readers
-    take the newest row of each key from the last snapshot on. Nothing is changed in place, so a failed write leaves
-    the table as it was. A stream uses its batch number as the version, which makes a repeated batch harmless.
+    Nothing is changed in place, so a failed write leaves the table as it was, and repeating a version is harmless.
     There must be only one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        located_by: Sequence[str] | None = None,
+        max_folders: int = 16,
     ) -> None:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self.snapshot_every = snapshot_every
+        self.located_by, self.max_folders = list(located_by or keys), max_folders
         self._fields = StructType.fromDDL(schema).fields
-        self._written: list[int] = []
+        self._written: set[int] = set()
 
     def next_version(self) -> int:
-        versions = [int(name) for name in files.list_names(self.spark, self.path) if name.isdigit()]
-        return next((version + 1 for version in reversed(versions) if self._is_complete(version)), 0)
+        numbers = [int(name) for name in files.list_names(self.spark, self.path) if name.isdigit()]
+        return next((number + 1 for number in reversed(numbers) if self._commit(number)), 0)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, buckets: Sequence[int] | None = None
+    ) -> DataFrame:
         """The rows, as they were ``before`` a version if one is given.
 
-        ``matching`` holds values of some key columns and restricts the rows to those before they are shuffled.
+        ``matching`` holds wanted values of some key columns, those of ``located_by`` among them. Only their
+        ``buckets`` are read. These take a job to find, unless the caller knows them from :func:`buckets_of`.
         """
-        end = self.next_version() if before is None else before
-        if end == 0:
+        folders = self._live_folders(self.next_version() if before is None else before)
+        if not folders:
             return small_frame(self.spark, [], self.schema)
-        rows = self._log(end)
+        rows = self._log(folders)
+        if buckets is None and matching is not None:
+            buckets = buckets_of(matching, self.located_by)
+        if buckets is not None:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        current = rows if self._snapshot_of(end - 1) == end - 1 else self._newest(rows)
-        return current.select(*(field.name for field in self._fields))
-
-    def upsert(self, rows: DataFrame, version: int | None = None, delete_where: str = "false") -> None:
-        """Insert or update ``rows``, which are unique by key, but delete the keys of those that meet a condition."""
-        expected = self.next_version()
-        version = expected if version is None else version
-        if version == expected - 1:
+        current = self._newest(rows) if len(folders) > 1 else rows
+        return current.where("NOT _deleted").select(*(field.name for field in self._fields))
+
+    def upsert(self, rows: DataFrame, version: Version | None = None, delete_where: str = "false") -> None:
+        """Insert or update ``rows``, which are unique by key, but delete the keys of those that meet a condition.
+
+        A ``version`` that its writer has committed already is passed over. Any other must be the next one, and must
+        come from the writer of the last.
+        """
+        writer, number = version or Version("", self.next_version())
+        done = self._commit(number)
+        last = done or self._commit(number - 1)
+        if last and last["writer"] != writer:
+            raise ValueError(f"{self.path} belongs to another writer, so version {number} is refused.")
+        if number and not last:
+            raise ValueError(f"{self.path} expects version {self.next_version()}, not {number}.")
+        if done:
             return
-        if version != expected:
-            raise ValueError(f"{self.path} expects version {expected}, not {version}; it belongs to another stream.")
 
         typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._fields)
-        changes = rows.selectExpr(*typed, f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
-        if version == 0:
+        changes = rows.selectExpr(*typed, f"{number}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
+        changes = derive(changes, _bucket=_bucket(self.located_by))
+        kept, merged = self._split_for_merge(last["folders"] if last else [])
+        if merged:
+            changes = self._newest(self._log(merged).unionByName(changes))
+        if not kept:
             changes = changes.where("NOT _deleted")
-        elif version == self._snapshot_of(version):
-            changes = self._newest(self._log(version).unionByName(changes))
-        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version), mode="overwrite")
-        self._written.append(version)
-        self._remove_superseded(version)
-
-    def _log(self, end: int) -> DataFrame:
-        folders = [self._folder(version) for version in range(self._snapshot_of(end - 1), end)]
-        return self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean").parquet(*folders)
+        changes.sortWithinPartitions("_bucket").write.parquet(self._folder(number), mode="overwrite")
+        files.write_json(self.spark, self._commit_file(number), {"writer": writer, "folders": [*kept, number]})
+        self._written.add(number)
+        self._remove_superseded(number - self.max_folders)
+
+    def _split_for_merge(self, folders: list[int]) -> tuple[list[int], list[int]]:
+        if len(folders) < self.max_folders:
+            return folders, []
+        sizes = [files.size_in_bytes(self.spark, self._folder(number)) for number in folders]
+        cut = len(folders) // 2
+        while cut and sizes[cut - 1] <= MERGE_RATIO * sum(sizes[cut:]):
+            cut -= 1
+        return folders[:cut], folders[cut:]
+
+    def _log(self, folders: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint, _deleted boolean, _bucket int"
+        return self.spark.read.schema(schema).parquet(*map(self._folder, folders))
 
     def _newest(self, log: DataFrame) -> DataFrame:
-        ranked = derive(log, _age=f"row_number() {over(self.keys, '_version DESC')}")
-        return ranked.where("_age = 1 AND NOT _deleted").drop("_age")
+        return derive(log, _age=f"row_number() {over(self.keys, '_version DESC')}").where("_age = 1").drop("_age")
 
-    def _remove_superseded(self, version: int) -> None:
-        """Remove versions that this object wrote itself, a full cycle of snapshots after readers last needed them."""
-        while self._written[0] < self._snapshot_of(version - 1) - self.snapshot_every:
-            file_system, folder = files.resolve(self.spark, self._folder(self._written.pop(0)))
+    def _remove_superseded(self, before: int) -> None:
+        """Remove the folders that this object wrote itself, if no reader of a version from ``before`` on needs them."""
+        for number in {own for own in self._written if own < before} - set(self._live_folders(before)):
+            file_system, folder = files.resolve(self.spark, self._folder(number))
             file_system.delete(folder, True)
+            self._written.remove(number)
+
+    def _live_folders(self, before: int) -> list[int]:
+        if before <= 0:
+            return []
+        if not (commit := self._commit(before - 1)):
+            raise ValueError(f"{self.path} has no version {before - 1}.")
+        return commit["folders"]
+
+    def _commit(self, number: int) -> dict | None:
+        return files.read_json(self.spark, self._commit_file(number))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self._folder(number)}/_commit.json"
 
-    def _snapshot_of(self, version: int) -> int:
-        return version - version % self.snapshot_every
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
 
-    def _is_complete(self, version: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(version)}/_SUCCESS")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{version:010d}"
+def _bucket(columns: Sequence[str]) -> str:
+    return f"pmod(hash({', '.join(f'`{name}`' for name in columns)}), {BUCKETS})"

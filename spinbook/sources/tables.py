@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from spinbook.sources import files
 
 # The sixteen columns of the per-order feed, in the order in which its CSV files hold them.
 FEED_COLUMNS = {
@@ -46,25 +43,7 @@ SCHEMAS = {
     "feed_lines": "line_no bigint, book_id bigint, raw_line string",
 }
 
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str, by: str = "line_no") -> DataFrame:
-    """Read a table for work that costs far more than the reading, such as parsing lines or opening many files.
-
-    A Parquet row group is read by one task. A table small enough to be a single row group is therefore dealt out to
-    all cores first, ``by`` a column; a larger one is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    if files.size_in_bytes(spark, _location(data_dir, name)) > ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, by, F.spark_partition_id())
-
-
-def _location(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

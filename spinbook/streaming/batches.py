@@ -5,26 +5,17 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spinbook.sources import files
+from spinbook.sources.keyed_table import Version
 from spinbook.workspace import scratch_scope
 
 FLUSH_INTERVAL = 2.0
 
 
-@dataclass(frozen=True)
-class Poll:
-    """A finished batch and how long it took or, if it ``is_idle``, a look that found no input since that batch."""
-
-    batch_id: int
-    duration_ms: int = 0
-    is_idle: bool = False
-
-
 def file_reader(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
     """A reader of the files that appear anywhere under a folder, oldest first, ``batch_files`` to a batch.
 
@@ -35,20 +26,24 @@ def file_reader(spark: SparkSession, batch_files: int | None = None) -> DataStre
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, flush_interval: float | None
+    stream: DataFrame, handle: Callable[[DataFrame, Version], None], output: str, flush_interval: float | None
 ) -> StreamingQuery:
     """Hand a batch to ``handle`` every ``flush_interval`` seconds or, with None, work off the backlog and stop.
 
-    After a crash Spark offers the unfinished batch again under the same number, so ``handle`` must overwrite what
-    it wrote for that number. Its scratch data is removed after each batch.
+    After a crash Spark offers the unfinished batch again as the same version, so ``handle`` must overwrite what it
+    wrote for that. Its scratch data is removed after each batch. The checkpoint lies in ``<output>/checkpoint``, and
+    an ``output`` that holds anything without one is refused.
     """
+    spark, checkpoint = stream.sparkSession, f"{output}/checkpoint"
+    if (names := files.list_names(spark, output)) and "checkpoint" not in names:
+        raise FileExistsError(f"{output} holds {names[0]}, but no checkpoint of a stream to resume")
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        stream_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
         with scratch_scope(batch.sparkSession):
-            handle(batch, batch_id)
+            handle(batch, Version(stream_id, batch_id))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_in_scope)
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle_in_scope).option("checkpointLocation", checkpoint)
     if flush_interval is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{round(flush_interval * 1000)} milliseconds").start()
@@ -63,25 +58,23 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}"
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet", **options) -> None:
     """Add a batch's rows to ``path`` in a folder of their own, which a second attempt replaces."""
-    files.replace_output(rows, f"{path}/batch_id={batch_id}", file_format, **options)
+    files.replace_output(rows, batch_folder(path, batch_id), "stream-batch", file_format, **options)
 
 
-def watch(query: StreamingQuery, poll_seconds: float) -> Iterator[Poll]:
-    """Yield each batch as it finishes, and an idle poll whenever the stream is found waiting for input.
+def idle_polls(query: StreamingQuery, poll_seconds: float) -> Iterator[None]:
+    """Look at a stream every ``poll_seconds``, and yield whenever it is found waiting for input.
 
     It ends when the stream does, and raises the stream's error if there was one.
     """
-    last_batch = -1
-    is_active = True
-    while is_active:
+    while query.isActive:
         time.sleep(poll_seconds)
-        is_active, status = query.isActive, query.status
-        finished = [p for p in query.recentProgress if p.batchId > last_batch and "addBatch" in p.durationMs]
-        for progress in finished:
-            last_batch = progress.batchId
-            yield Poll(progress.batchId, progress.batchDuration)
-        if not finished and not status["isDataAvailable"] and status["message"].startswith("Waiting"):
-            yield Poll(last_batch, is_idle=True)
+        status = query.status
+        if not status["isDataAvailable"] and status["message"].startswith("Waiting"):
+            yield
     query.awaitTermination()

@@ -1,62 +1,56 @@
 """Streams over a live feed: its events in sequence, the status of its books, their orders and their quotes.
 
 Each keeps everything, its checkpoint included, under one ``output`` folder and resumes from there when started
-again. Each also appends the events that it rejects, with their reasons, to ``<output>/rejects``.
+again. Each also keeps :func:`book_status` current, appends the events that it rejects, with their reasons, to
+``<output>/rejects``, and records every batch in ``<output>/progress``.
 """
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spinbook.frames import derive, project, small_frame, summarize
+from spinbook.frames import project
 from spinbook.operators import levels, orders, quotes, sequencing
+from spinbook.sources import feed_files, files
 from spinbook.sources.keyed_table import KeyedTable
-from spinbook.streaming.batches import FLUSH_INTERVAL, append_batch
-from spinbook.streaming.feed import FeedBatch, LiveFeed, follow
+from spinbook.streaming.batches import FLUSH_INTERVAL, append_batch, batch_folder
+from spinbook.streaming.feed import FeedBatch, LiveFeed, book_table, follow
 from spinbook.workspace import materialize, run_together
 
-log = logging.getLogger(__name__)
-
-_PROGRESS_SCHEMA = "arrived bigint, released bigint, rejected bigint, waiting bigint, stalled_books bigint"
+BATCH_EVENTS = 5000
 
 
 def start_resequencing(feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL) -> StreamingQuery:
     """Append each event to ``<output>/released`` once all before it are there, with the arrival that freed it."""
 
-    def handle(batch: FeedBatch) -> None:
-        events = batch.settle(sequencing.sequence(batch.events, batch.frontiers))
-        released = sequencing.with_released_by(events.where("reason IS NULL"), batch.frontiers)
-        released = released.select(*sequencing.EVENT_COLUMNS, "released_by")
-        run_together(
-            feed.stream.sparkSession,
-            lambda: append_batch(released, f"{output}/released", batch.batch_id),
-            lambda: _report_rejects(events, output, batch),
-        )
-
-    return follow(feed, handle, f"{output}/checkpoint", flush_interval)
+    def publish(batch: FeedBatch, events: DataFrame) -> None:
+        released = sequencing.with_released_by(events.where("reason IS NULL"))
+        released = project(released, *sequencing.EVENT_COLUMNS, valid=sequencing.is_valid(), released_by="released_by")
+        append_batch(released, f"{output}/released", batch.version.number)
 
-
-def status_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = "book_id bigint, next_seq bigint, released bigint, waiting bigint, rejected bigint, status string"
-    return KeyedTable(spark, f"{output}/status", schema, ["book_id"])
+    return follow(feed, output, flush_interval, _sequence, publish)
 
 
 def start_status(feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL) -> StreamingQuery:
-    """Keep :func:`status_table` current: a book is silent, drained, or stalled on the missing number ``next_seq``."""
-    spark = feed.stream.sparkSession
-    table = status_table(spark, output)
+    """Do no more than keep :func:`book_status` current."""
+    return follow(feed, output, flush_interval, _sequence)
 
-    def handle(batch: FeedBatch) -> None:
-        events = batch.settle(sequencing.sequence(batch.events, batch.frontiers))
-        changed = _changed_statuses(batch, events, table.read(before=batch.batch_id))
-        run_together(
-            spark, lambda: table.upsert(changed, batch.batch_id), lambda: _report_rejects(events, output, batch)
-        )
 
-    return follow(feed, handle, f"{output}/checkpoint", flush_interval)
+def book_status(spark: SparkSession, output: str) -> DataFrame:
+    """Whether each book is silent, drained, or stalled on the missing number ``next_seq``."""
+    return project(
+        book_table(spark, output).read(),
+        "book_id",
+        "next_seq",
+        released="next_seq - start_seq",
+        waiting="waiting",
+        rejected="rejected",
+        status="""CASE WHEN waiting > 0 THEN 'stalled'
+                       WHEN next_seq > start_seq OR rejected > 0 THEN 'drained' ELSE 'silent' END""",
+    )
 
 
 def resting_orders(spark: SparkSession, output: str) -> DataFrame:
@@ -66,121 +60,88 @@ def resting_orders(spark: SparkSession, output: str) -> DataFrame:
 
 def start_orders(feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL) -> StreamingQuery:
     """Keep the table behind :func:`resting_orders` current. A batch writes only the orders that it touches."""
-    spark = feed.stream.sparkSession
-    table = _order_table(spark, output)
-
-    def handle(batch: FeedBatch) -> None:
-        ledger = _apply(batch, table)
-        run_together(
-            spark, lambda: _store_orders(ledger, table, batch), lambda: _report_rejects(ledger.rows, output, batch)
-        )
+    table = _order_table(feed.stream.sparkSession, output)
+    return follow(feed, output, flush_interval, partial(_apply, table), partial(_store_orders, table))
 
-    return follow(feed, handle, f"{output}/checkpoint", flush_interval)
 
-
-def start_quotes(feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL) -> StreamingQuery:
+def start_quotes(
+    feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL, per_book: bool = False
+) -> StreamingQuery:
     """Append every change of a best bid or offer to ``<output>/quotes`` as CSV, exactly once.
 
-    The files have a ``book_id`` column, as a folder per book would make a small file for every book in every batch.
-    What each batch released, rejected and left waiting is logged and appended to ``<output>/progress``.
+    The files have a ``book_id`` column. ``per_book`` gives each book a folder instead, as the batch job does, at the
+    price of a small file for every book in every batch.
     """
     spark = feed.stream.sparkSession
-    table = _order_table(spark, output)
+    order_table = _order_table(spark, output)
+    level_table = KeyedTable(spark, f"{output}/levels", levels.LEVEL_SCHEMA, levels.LEVEL_KEY, ["book_id"])
+    last_quotes = KeyedTable(spark, f"{output}/last_quotes", quotes.QUOTE_SCHEMA, ["book_id"])
+
+    def write_quotes(published: DataFrame, number: int) -> None:
+        if per_book:
+            feed_files.write_quote_files(published, batch_folder(f"{output}/quotes", number))
+        else:
+            append_batch(published, f"{output}/quotes", number, "csv", header=True)
+
+    def publish_quotes(batch: FeedBatch, ledger: orders.Ledger, openings: DataFrame | None) -> None:
+        last = batch.earlier(last_quotes) if batch.version.number else None
+        new = materialize(quotes.best_quotes(ledger, openings, last), "quotes")
+        run_together(
+            spark,
+            lambda: write_quotes(quotes.as_published(new), batch.version.number),
+            lambda: last_quotes.upsert(quotes.latest_quotes(new), batch.version),
+        )
 
-    def handle(batch: FeedBatch) -> None:
-        ledger = _apply(batch, table)
-        opening = batch.carried("levels")
+    def publish_levels(batch: FeedBatch, ledger: orders.Ledger) -> None:
+        openings = None
+        if batch.version.number:
+            openings = materialize(quotes.opening_changes(batch.earlier(level_table), ledger), "openings")
+        changed = levels.changed_levels(levels.level_changes(ledger), openings)
         run_together(
             spark,
-            lambda: _publish_quotes(ledger, opening, output, batch),
-            lambda: batch.carry(levels.closing_levels(levels.level_changes(ledger), opening), "levels"),
-            lambda: _store_orders(ledger, table, batch),
-            lambda: _report_rejects(ledger.rows, output, batch),
-            lambda: _report_progress(ledger.rows, output, batch),
+            lambda: publish_quotes(batch, ledger, openings),
+            lambda: level_table.upsert(changed, batch.version, delete_where="size = 0"),
         )
 
-    return follow(feed, handle, f"{output}/checkpoint", flush_interval)
+    def publish(batch: FeedBatch, events: DataFrame) -> None:
+        ledger = orders.Ledger(events, batch.frontiers, is_stored=True)
+        run_together(spark, lambda: publish_levels(batch, ledger), lambda: _store_orders(order_table, batch, events))
+
+    return follow(feed, output, flush_interval, partial(_apply, order_table), publish)
 
 
 def start_quote_files(
     spark: SparkSession,
     input_path: str,
     output: str,
-    batch_files: int | None = None,
+    batch_events: int | None = BATCH_EVENTS,
     flush_interval: float | None = FLUSH_INTERVAL,
     books: DataFrame | None = None,
+    batch_files: int | None = None,
 ) -> StreamingQuery:
-    """:func:`start_quotes` over a folder of feed CSV files, taking at most ``batch_files`` of them in a batch."""
-    feed = LiveFeed.from_csv(spark, input_path, f"{output}/quarantine", books, batch_files)
-    return start_quotes(feed, output, flush_interval)
+    """The live quote job from a folder of feed CSV files to CSV files per book.
+
+    A batch has at most ``batch_events``, from at most ``batch_files``. Bad lines go to ``<output>/quarantine``.
+    """
+    files.require_apart(spark, output, [input_path])
+    feed = LiveFeed.from_csv(spark, input_path, f"{output}/quarantine", books, batch_events, batch_files)
+    return start_quotes(feed, output, flush_interval, per_book=True)
 
 
-def read_progress(spark: SparkSession, output: str) -> DataFrame:
-    """One row per ``batch_id`` of :func:`start_quotes`, with what it took in, let out and left waiting."""
-    return spark.read.schema(f"{_PROGRESS_SCHEMA}, batch_id bigint").parquet(f"{output}/progress")
+def _sequence(batch: FeedBatch) -> DataFrame:
+    return sequencing.sequence(batch.events, batch.frontiers)
 
 
 def _order_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/orders", orders.ORDER_SCHEMA, orders.ORDER_KEY)
+    return KeyedTable(spark, f"{output}/orders", orders.ORDER_SCHEMA, orders.ORDER_KEY, ["book_id"])
 
 
-def _apply(batch: FeedBatch, table: KeyedTable) -> orders.Ledger:
+def _apply(table: KeyedTable, batch: FeedBatch) -> DataFrame:
     mentioned = batch.events.select(*orders.ORDER_KEY).distinct()
-    known = table.read(before=batch.batch_id, matching=mentioned) if batch.batch_id else None
-    ledger = orders.apply_events(batch.events, batch.frontiers, known)
-    return orders.Ledger(batch.settle(ledger.rows), batch.frontiers, is_stored=True)
+    known = materialize(batch.earlier(table, mentioned), "orders") if batch.version.number else None
+    return orders.apply_events(batch.events, batch.frontiers, known).rows
 
 
-def _store_orders(ledger: orders.Ledger, table: KeyedTable, batch: FeedBatch) -> None:
-    table.upsert(orders.latest_states(ledger), batch.batch_id, delete_where="qty IS NULL")
-
-
-def _publish_quotes(ledger: orders.Ledger, opening_levels: DataFrame | None, output: str, batch: FeedBatch) -> None:
-    last = batch.carried("last_quotes")
-    new = materialize(quotes.best_quotes(ledger, opening_levels, last), "quotes")
-    run_together(
-        new.sparkSession,
-        lambda: append_batch(quotes.as_published(new), f"{output}/quotes", batch.batch_id, "csv", header=True),
-        lambda: batch.carry(quotes.latest_quotes(new if last is None else new.unionByName(last)), "last_quotes"),
-    )
-
-
-def _changed_statuses(batch: FeedBatch, events: DataFrame, published: DataFrame) -> DataFrame:
-    counts = summarize(
-        events,
-        ["book_id"],
-        waiting="count_if(reason = 'behind_gap')",
-        rejected="count_if(reason IN ('before_start', 'repeat'))",
-    )
-    earlier = project(published, "book_id", earlier="struct(released, waiting, rejected)")
-    totals = derive(
-        batch.frontiers.rows.join(counts, "book_id", "left").join(earlier, "book_id", "left"),
-        released="next_seq - start_seq",
-        waiting="coalesce(waiting, 0)",
-        rejected="coalesce(rejected, 0) + coalesce(earlier.rejected, 0)",
-    )
-    status = "CASE WHEN waiting > 0 THEN 'stalled' WHEN released + rejected > 0 THEN 'drained' ELSE 'silent' END"
-    return derive(totals.where("NOT earlier <=> struct(released, waiting, rejected)"), status=status)
-
-
-def _report_rejects(events: DataFrame, output: str, batch: FeedBatch) -> None:
-    rejects = events.where("reason != 'behind_gap'").select("arrival_no", "book_id", "seq_num", "reason")
-    append_batch(rejects, f"{output}/rejects", batch.batch_id)
-
-
-def _report_progress(events: DataFrame, output: str, batch: FeedBatch) -> None:
-    progress = summarize(
-        events,
-        [],
-        arrived="count_if(is_new)",
-        released="count_if(reason IS NULL OR reason IN ('invalid', 'unknown_order'))",
-        rejected="count_if(reason IN ('unlisted_book', 'before_start', 'repeat'))",
-        waiting="count_if(reason = 'behind_gap')",
-        stalled_books="count(DISTINCT if(reason = 'behind_gap', book_id, NULL))",
-    ).first()
-    if progress.released:
-        log.info("Batch %d released %d events; %d are waiting", batch.batch_id, progress.released, progress.waiting)
-    else:
-        log.warning("Batch %d processed nothing new; %d events are waiting", batch.batch_id, progress.waiting)
-    row = small_frame(events.sparkSession, [progress.asDict()], _PROGRESS_SCHEMA)
-    append_batch(row, f"{output}/progress", batch.batch_id)
+def _store_orders(table: KeyedTable, batch: FeedBatch, events: DataFrame) -> None:
+    states = orders.latest_states(orders.Ledger(events, batch.frontiers))
+    table.upsert(states, batch.version, delete_where="qty IS NULL")

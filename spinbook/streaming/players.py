@@ -7,10 +7,9 @@ again. None uses a watermark, since a row counts however late it is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinbook.frames import derive, overall, project
+from spinbook.frames import derive, project, summarize
 from spinbook.functions.money import STANDARD_PAYOUT, Payout
 from spinbook.operators import awards, cohorts
 from spinbook.operators.chunked import best_segment
@@ -18,7 +17,7 @@ from spinbook.operators.sessions import spin_steps
 from spinbook.sources import landing
 from spinbook.sources.datasets import Dataset
 from spinbook.sources.json_records import flatten_with_day
-from spinbook.sources.keyed_table import KeyedTable
+from spinbook.sources.keyed_table import KeyedTable, Version, buckets_of
 from spinbook.sources.sifting import sift
 from spinbook.streaming import batches
 from spinbook.streaming.batches import FLUSH_INTERVAL
@@ -26,6 +25,8 @@ from spinbook.workspace import materialize, run_together
 
 AWARD_INPUTS = ("id", "event_time", "play_bet", "play_win")
 
+_CHUNK = ["id", "chunk"]
+_STEP_SCHEMA = "id bigint, chunk bigint, event_time timestamp_ntz, kind int, spins bigint, free_win decimal(38,5)"
 _OUTLINE_SCHEMA = """
     id bigint, chunk bigint, breaks boolean, head decimal(38,5), best_inside decimal(38,5), tail decimal(38,5)"""
 
@@ -42,19 +43,19 @@ def start_ingest(
     Unlike in the daily load, a bad line goes to ``<output>/quarantine`` without failing its file.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, version: Version) -> None:
         converted, bad = sift(batch, "datafile_date", "file_name")
         good = converted.select("datafile_date", "processed_time", *dataset.columns)
         run_together(
             spark,
-            lambda: batches.append_batch(good, f"{output}/table", batch_id, partitionBy="datafile_date"),
-            lambda: batches.append_batch(bad, f"{output}/quarantine", batch_id),
+            lambda: batches.append_batch(good, f"{output}/table", version.number, partitionBy="datafile_date"),
+            lambda: batches.append_batch(bad, f"{output}/quarantine", version.number),
         )
 
     lines = landing.named_lines(batches.file_reader(spark, batch_files).text(dataset.folder), dataset)
     records = flatten_with_day(lines, dataset).where("datafile_date IS NOT NULL")
     stamped = derive(records, processed_time="localtimestamp()")
-    return batches.start(stamped, handle, f"{output}/checkpoint", flush_interval)
+    return batches.start(stamped, handle, output, flush_interval)
 
 
 def award_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -72,20 +73,29 @@ def start_awards(
     """
     spark = spins.sparkSession
     table = award_table(spark, output)
-    outlines = KeyedTable(spark, f"{output}/outlines", _OUTLINE_SCHEMA, ["id", "chunk"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_steps = spin_steps(batch.where("play_bet IS NOT NULL"))
-        batches.append_batch(new_steps.sortWithinPartitions("chunk"), f"{output}/steps", batch_id)
-        steps = spark.read.schema(f"{new_steps.schema.toDDL()}, batch_id bigint").parquet(f"{output}/steps")
-        touched = steps.where(f"batch_id = {batch_id}").select("id", "chunk")
-
-        recent = steps.where(F.col("chunk") >= overall(touched, "min(chunk)"))
-        outlines.upsert(awards.session_outlines(recent.join(touched.distinct(), outlines.keys, "left_semi")), batch_id)
-        histories = outlines.read(before=batch_id + 1, matching=touched.select("id").distinct())
-        table.upsert(awards.pay_in_cents(best_segment(histories, ["id"]), payout), batch_id)
+    steps = KeyedTable(spark, f"{output}/steps", _STEP_SCHEMA, [*_CHUNK, "event_time", "kind"], located_by=_CHUNK)
+    outlines = KeyedTable(spark, f"{output}/outlines", _OUTLINE_SCHEMA, _CHUNK, located_by=["id"])
+
+    def handle(batch: DataFrame, version: Version) -> None:
+        new = materialize(spin_steps(batch.where("play_bet IS NOT NULL")).drop("last_bet"), "steps")
+        earlier = steps.read(version.number, new.select(*_CHUNK).distinct(), buckets_of(new, _CHUNK))
+        merged = summarize(
+            derive(new, is_new="true").unionByName(derive(earlier, is_new="false")),
+            steps.keys,
+            spins="sum(spins)",
+            free_win="sum(free_win)",
+            is_new="max(is_new)",
+        )
+        *_, buckets = run_together(
+            spark,
+            lambda: steps.upsert(merged.where("is_new"), version),
+            lambda: outlines.upsert(awards.session_outlines(merged), version),
+            lambda: buckets_of(new, ["id"]),
+        )
+        histories = outlines.read(version.number + 1, new.select("id").distinct(), buckets)
+        table.upsert(awards.pay_in_cents(best_segment(histories, ["id"]), payout), version)
 
-    return batches.start(spins.select(*AWARD_INPUTS), handle, f"{output}/checkpoint", flush_interval)
+    return batches.start(spins.select(*AWARD_INPUTS), handle, output, flush_interval)
 
 
 def cohort_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -104,21 +114,21 @@ def start_cohort_metrics(
     """
     spark = logins.sparkSession
     report = cohort_table(spark, output)
-    calendars = KeyedTable(spark, f"{output}/calendars", cohorts.CALENDAR_SCHEMA, ["id", "day"])
+    calendars = KeyedTable(spark, f"{output}/calendars", cohorts.CALENDAR_SCHEMA, ["id", "day"], located_by=["id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, version: Version) -> None:
         entries = cohorts.player_calendar(batch.where("id IS NOT NULL")).where("day IS NOT NULL")
         entries = materialize(entries, "calendar-entries")
-        before = materialize(calendars.read(before=batch_id, matching=entries.select("id")), "calendars")
+        before = materialize(calendars.read(version.number, matching=entries.select("id")), "calendars")
         after = cohorts.merge_calendars(before.unionByName(entries))
         run_together(
             spark,
-            lambda: calendars.upsert(after.join(entries, calendars.keys, "left_semi"), batch_id),
-            lambda: report.upsert(_revised_cohorts(report.read(before=batch_id), before, after), batch_id),
+            lambda: calendars.upsert(after.join(entries, calendars.keys, "left_semi"), version),
+            lambda: report.upsert(_revised_cohorts(report.read(version.number), before, after), version),
         )
 
     needed = logins.select("id", "login_date", "install_date", "revenue")
-    return batches.start(needed, handle, f"{output}/checkpoint", flush_interval)
+    return batches.start(needed, handle, output, flush_interval)
 
 
 def _revised_cohorts(report: DataFrame, calendars_before: DataFrame, calendars_after: DataFrame) -> DataFrame:

@@ -6,44 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spinbook.frames import derive, summarize
+from spinbook.functions.bitmaps import bit_of, word_of
 from spinbook.operators import market
 from spinbook.operators.sequencing import normalize
-from spinbook.sources.keyed_table import KeyedTable
+from spinbook.sources.keyed_table import KeyedTable, Version
 from spinbook.streaming import batches
-from spinbook.workspace import materialize
+from spinbook.workspace import materialize, run_together
 
 
 def bar_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/bars", market.TRADE_BAR_SCHEMA, market.TRADE_BAR_KEY)
 
 
+def seen_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The sequence numbers that have arrived, 64 to a row (see :mod:`spinbook.functions.bitmaps`)."""
+    return KeyedTable(spark, f"{output}/seen", "book_id bigint, word bigint, bits bigint", ["book_id", "word"])
+
+
 def start_trade_bars(
     feed: DataFrame, output: str, flush_interval: float | None = batches.FLUSH_INTERVAL
 ) -> StreamingQuery:
-    """Keep :func:`bar_table` current. There is no watermark: a late trade revises its bar however late it is."""
-    table = bar_table(feed.sparkSession, output)
+    """Keep :func:`bar_table` current with the valid trades of a positive quantity that came first under their number.
 
-    def handle(trades: DataFrame, batch_id: int) -> None:
+    There is no watermark: a late trade revises its bar however late it is.
+    """
+    spark = feed.sparkSession
+    bars, seen = bar_table(spark, output), seen_table(spark, output)
+
+    def revise_bars(trades: DataFrame, version: Version) -> None:
         new = materialize(market.trade_bars(trades), "bars")
-        stored = table.read(before=batch_id, matching=new.select(*table.keys))
-        table.upsert(market.merge_trade_bars(stored.unionByName(new)), batch_id)
+        stored = bars.read(version.number, matching=new.select(*bars.keys))
+        bars.upsert(market.merge_trade_bars(stored.unionByName(new)), version)
 
-    return batches.start(new_trades(normalize(feed)), handle, f"{output}/checkpoint", flush_interval)
+    def handle(rows: DataFrame, version: Version) -> None:
+        firsts = materialize(_first_arrivals(normalize(rows)), "first-arrivals")
+        earlier = seen.read(version.number, matching=firsts.select(*seen.keys).distinct())
+        unseen = firsts.join(earlier, seen.keys, "left").fillna(0, ["bits"]).where("bits & bit = 0")
+        run_together(
+            spark,
+            lambda: seen.upsert(summarize(unseen, seen.keys, bits="bit_or(bits | bit)"), version),
+            lambda: revise_bars(unseen.where("qty > 0"), version),
+        )
 
+    return batches.start(feed, handle, output, flush_interval)
 
-def new_trades(events: DataFrame) -> DataFrame:
-    """The valid trades of a positive quantity that were the first event to arrive under their number, each once.
 
-    ``dropDuplicates`` would keep any one of the copies within a batch, so this is an aggregate. Its state is one
-    small row per number, which spreads evenly; on a large feed, keep it in the RocksDB state store. A later copy
-    makes Spark emit the row again, and the time of the batch that first saw it tells the two cases apart.
-    """
+def _first_arrivals(events: DataFrame) -> DataFrame:
+    """The first event under each number, with its ``word`` and ``bit``. Its ``qty`` is 0 unless it is a valid trade."""
     firsts = summarize(
-        derive(events, batch_time="current_timestamp()"),
+        events,
         ["book_id", "seq_num"],
         price="min_by(price, arrival_no)",
         qty="min_by(if(valid AND op = 'TRADE', qty, 0), arrival_no)",
         event_time="min_by(event_time, arrival_no)",
-        first_seen="min(batch_time)",
     )
-    return firsts.where("qty > 0 AND first_seen = current_timestamp()").drop("first_seen")
+    return derive(firsts, word=word_of("seq_num"), bit=bit_of("seq_num"))

@@ -48,4 +48,6 @@ def many_partitions(settings) -> None:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return folder

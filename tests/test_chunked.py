@@ -16,7 +16,7 @@ from spinbook.operators.quantiles import exact_quantiles
 from tests.comparing import assert_same_rows
 
 
-@pytest.fixture(params=[1, 4, None], ids=["single rows", "short chunks", "unsplit"])
+@pytest.fixture(params=[1, 4, None], ids=["single rows", "short chunks", "one chunk"])
 def sample(request, spark):
     rng = random.Random(3)
     by_key = {
@@ -34,7 +34,7 @@ def sample(request, spark):
     }
     schema = "key int, n int, chunk int, amount bigint, opens boolean"
     rows = small_frame(spark, itertools.chain(*by_key.values()), schema)
-    return by_key, rows, Ordering(("key",), "n", split=request.param is not None)
+    return by_key, rows, Ordering(("key",), "n")
 
 
 def segments(rows: list[dict]) -> list[list[dict]]:
@@ -68,10 +68,11 @@ def test_neighbours(sample):
     assert_same_rows(result.select("key", "n", "before", "after"), expected)
 
 
-def test_runs(sample):
+@pytest.mark.parametrize("sections", [(), (2, 6)], ids=["one level", "three levels"])
+def test_runs(sample, sections):
     by_key, frame, ordering = sample
     measures = {"opens": "max(opens)", "n": "min(n)", "amount": "sum(amount)"}
-    result = chunked.collapse_runs(frame, ordering, lambda _: "opens", measures, keep="amount > 0")
+    result = chunked.collapse_runs(frame, ordering, lambda _: "opens", measures, keep="amount > 0", sections=sections)
     expected = [
         (key, run[0]["n"], run[0]["chunk"], sum(amounts(run)), run[-1] is rows[-1])
         for key, rows in by_key.items()

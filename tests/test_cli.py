@@ -51,3 +51,55 @@ def test_quotes(tmp_path, command):
     (tmp_path / "feed" / "day.csv").write_text("\n".join(["a header", *map(feed_line, WORKED_FEED)]))
     assert cli.main([*command, f"{tmp_path}/feed", f"{tmp_path}/output"]) == 0
     assert len(data_lines(tmp_path / "output" / "quotes")) == len(WORKED_QUOTES)
+
+
+def test_loaded_spins_feed_the_awards_and_the_player_days(spark, tmp_path):
+    def spin(second: int, bet: int, win: int) -> str:
+        play, time = {"bet": bet, "win": win}, f"2024-03-05 10:00:0{second}"
+        return json.dumps({"id": 1, "EvtDatetime": time, "play": play, "altId": {}, "device": {"type": {}}})
+
+    (tmp_path / "Events_20240305.jsn").write_text("\n".join([spin(0, 0, 7), spin(1, 5, 0), spin(2, 0, 1_000_000)]))
+    tables = {name: {"folder": str(tmp_path)} for name in ("player_logins", "spin_events")}
+    config = {"warehouse": f"{tmp_path}/tables", "table_prefix": f"t{uuid.uuid4().hex}_", "tables": tables}
+    (tmp_path / "config.json").write_text(json.dumps(config))
+    logins, spins = (f"{tmp_path}/tables/{name}" for name in tables)
+
+    for _ in range(2):
+        assert cli.main(["load", f"{tmp_path}/config.json", "--start", "2024-03-05", "--end", "2024-03-05"]) == 0
+        assert cli.main(["table-awards", spins, f"{tmp_path}/awards"]) == 0
+    assert data_lines(tmp_path / "awards") == ["1,3000000.00000,0.30,7.00000"]
+    assert cli.main(["player-days", logins, spins, f"{tmp_path}/days"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/days").select("logins", "spins", "free_spins").collect() == [(0, 3, 2)]
+
+
+def test_a_sorted_feed_stays_as_it_is_and_gives_the_same_quotes(tmp_path):
+    conflicting_copy = feed_line(WORKED_FEED[2] | {"add_qty": '"77"'}) + ",extra"
+    lines = [feed_line(row) for row in WORKED_FEED]
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "day.csv").write_text("\n".join(["", *lines[::-1], "3,cut off", " ", conflicting_copy]))
+
+    for source, target in (("feed", "sorted"), ("sorted", "again")):
+        assert cli.main(["sort-feed", f"{tmp_path}/{source}", f"{tmp_path}/{target}"]) == 0
+        parts = [part.read_text().splitlines() for part in sorted((tmp_path / target).glob("book_id=0/part-*"))]
+        assert {part[0] for part in parts} == {""}
+        assert [line for part in parts for line in part[1:]] == [*lines[:3], conflicting_copy, *lines[3:]]
+        assert cli.main(["quotes", f"{tmp_path}/{source}", f"{tmp_path}/of-{source}"]) == 0
+    assert len(data_lines(tmp_path / "of-feed" / "quotes")) == len(WORKED_QUOTES)
+    assert cli.main(["compare-quotes", f"{tmp_path}/of-sorted/quotes", f"{tmp_path}/of-feed/quotes"]) == 0
+
+
+@pytest.mark.parametrize(
+    ("actual", "exit_code", "counts"),
+    [
+        (["t,1e1,11.50,5.0,04,3", "t,10,11,5,4,2"], 0, (2, 2, 0, 0, 0, None, True)),
+        (["t,10,11,5,4,2"] * 3 + ["t,10,11.5,5,9,3"], 1, (2, 4, 1, 3, 2, 2, False)),
+        (["t,10,11,5,4,2", "t,10,11.5,5,4,3", "t,10,cut off"], 1, (2, 2, 0, 0, 0, None, True)),
+    ],
+    ids=["respelled", "doubled and changed", "unreadable line"],
+)
+def test_comparing_quote_files(spark, tmp_path, actual, exit_code, counts):
+    (tmp_path / "expected.csv").write_text("header\nt,10.0,11.0,5,4,2\nt,10.0,11.5,5,4,3")
+    (tmp_path / "actual.csv").write_text("\n".join(["header", *actual]))
+    paths = [f"{tmp_path}/actual.csv", f"{tmp_path}/expected.csv", "--report", f"{tmp_path}/report"]
+    assert cli.main(["compare-quotes", *paths]) == exit_code
+    assert spark.read.parquet(f"{tmp_path}/report/books").collect() == [(0, *counts)]

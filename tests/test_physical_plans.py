@@ -56,10 +56,17 @@ def test_rows_and_their_chunk_summaries_share_one_shuffle(read, plan_of, operato
     assert "ReusedExchange" in plan_of(operator(read("spin_events")))
 
 
-def test_short_books_go_from_events_to_quotes_within_one_shuffle_by_chunk(read, plan_of):
-    plan = plan_of(best_quotes(build_ledger(read("l3_feed"), read("books"))))
-    assert shuffle_keys(plan) == ["book_id", "book_id", "book_id, chunk"]
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+def test_raw_events_are_scanned_and_shuffled_once_and_never_by_book_alone(read, plan_of):
+    plan = plan_of(build_ledger(read("l3_feed"), read("books"), chunk_events=50).rows)
+    assert plan.count("l3_feed.parquet") == 1 and "ReusedExchange" in plan
+    # Besides the events, only the frontiers are shuffled, and the orders at the ends of chunks there and back.
+    assert sorted(shuffle_keys(plan)) == ["book_id, chunk"] * 3 + ["order_id, side, book_id"]
+
+
+def test_quotes_need_no_join_and_bring_no_book_into_one_task(read, plan_of):
+    plan = plan_of(best_quotes(build_ledger(read("l3_feed"), read("books"), chunk_events=50)))
+    assert "book_id" not in shuffle_keys(plan)
+    assert not re.search("Python|Arrow|Cartesian|Join", plan)
 
 
 def test_a_long_book_is_spread_over_many_tasks(read, many_partitions):
@@ -69,4 +76,5 @@ def test_a_long_book_is_spread_over_many_tasks(read, many_partitions):
 
 
 def test_filtering_converted_lines_does_not_parse_them_again(read, plan_of):
-    assert plan_of(flatten(read("spin_lines"), SPINS).where("error IS NULL AND id > 0")).count("from_json") == 1
+    plan = plan_of(flatten(read("spin_lines"), SPINS).where("error IS NULL AND id > 0"))
+    assert plan.count("from_json(StructField(record") == plan.count("lengthOfJsonArray") == 1

@@ -19,6 +19,7 @@ from spinbook.plans import (
     streams_sql,
 )
 from tests.comparing import assert_matches_sql
+from tests.result_schemas import assert_declared_schema
 from tests.samples import random_tables, write_tables
 
 SQL_BY_QUERY = {
@@ -30,6 +31,7 @@ SQL_BY_QUERY = {
     loading.flatten_spin_lines: loading_sql.SPIN_RECORDS,
     loading.flatten_login_lines: loading_sql.LOGIN_RECORDS,
     loading.files_to_awards: loading_sql.AWARD_CHANGES,
+    loading.awards_from_stored_table: loading_sql.AWARDS_AFTER_LOAD,
     loading.cohort_refresh_after_load: loading_sql.REFRESHED_COHORT_REPORT,
     loading.merge_login_days: loading_sql.MERGED_LOGIN_DAYS,
     loading.stale_days: loading_sql.DAY_FRESHNESS,
@@ -55,6 +57,8 @@ SQL_BY_QUERY = {
     spins.spin_run_labels: spins_sql.SPIN_RUN_LABELS,
     spins.running_free_win: spins_sql.RUNNING_FREE_WIN,
     spins.free_spin_sessions: spins_sql.FREE_SPIN_SESSIONS,
+    spins.play_sittings: spins_sql.PLAY_SITTINGS,
+    spins.player_day_facts: spins_sql.PLAYER_DAYS,
     spins.next_paid_spin: spins_sql.NEXT_PAID_SPIN,
     spins.top_free_sessions: spins_sql.TOP_FREE_SESSIONS,
     spins.payout_by_device: spins_sql.PAYOUT_BY_DEVICE,
@@ -76,6 +80,7 @@ SQL_BY_QUERY = {
     books.normalize_l3: books_sql.NORMALIZED_EVENTS,
     books.bbo_batch: books_sql.QUOTES,
     books.bbo_csv_files: books_sql.QUOTES_OF_FEED_LINES,
+    books.sort_feed_files: books_sql.SORTED_FEED_LINES,
     books.feed_rejects: books_sql.REJECTED_EVENTS,
     books.sequence_audit: books_sql.NUMBERING_FAULTS,
     books.feed_disorder: books_sql.FEED_DISORDER,
@@ -90,6 +95,7 @@ SQL_BY_QUERY = {
     books.trades_with_quotes: books_sql.TRADES_WITH_QUOTES,
     books.crossed_book_episodes: books_sql.CROSSED_EPISODES,
     streams.bbo_stream: books_sql.QUOTES,
+    streams.bbo_stream_csv_files: books_sql.QUOTES_OF_FEED_LINES,
     streams.bbo_stream_restart: streams_sql.QUOTES_BY_RUN,
     streams.stream_resequence: streams_sql.RELEASED_EVENTS,
     streams.stream_feed_status: streams_sql.FEED_STATUS,
@@ -100,6 +106,16 @@ SQL_BY_QUERY = {
     streams.stream_spin_ingest: streams_sql.INGESTED_SPIN_DAYS,
 }
 
+ESTIMATES = [
+    cohorts.approx_active_players,
+    cohorts.predict_day3_return,
+    cohorts.predict_day30_revenue,
+    spins.approx_win_quantiles,
+    experiments.ab_bootstrap_interval,
+    experiments.player_segments,
+    books.predict_mid_move,
+]
+
 
 def names(query) -> str:
     return query.__name__
@@ -112,7 +128,14 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("query", SQL_BY_QUERY, ids=names)
 def test_matches_sql_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL_BY_QUERY[query], awkward_dir)
+    result = query(spark, awkward_dir)
+    assert_declared_schema(query, result)
+    assert_matches_sql(result, SQL_BY_QUERY[query], awkward_dir)
+
+
+@pytest.mark.parametrize("query", ESTIMATES, ids=names)
+def test_estimates_have_their_declared_schema(spark, awkward_dir, query):
+    assert_declared_schema(query, query(spark, awkward_dir))
 
 
 @pytest.mark.slow

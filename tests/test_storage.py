@@ -1,26 +1,28 @@
-"""Keyed tables and scratch space."""
+"""Keyed tables, scratch space and replaced outputs."""
 
 from __future__ import annotations
 
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from spinbook import workspace
 from spinbook.frames import small_frame
 from spinbook.sources import files
-from spinbook.sources.keyed_table import KeyedTable
+from spinbook.sources.keyed_table import KeyedTable, Version
 
 SCHEMA = "key string, value int"
 
 
-def upsert(table: KeyedTable, changes: dict, version: int | None = None) -> None:
+def upsert(table: KeyedTable, changes: dict, version: Version | None = None) -> None:
     rows = small_frame(table.spark, [{"key": key, "value": value} for key, value in changes.items()], SCHEMA)
     table.upsert(rows, version, delete_where="value IS NULL")
 
 
-def test_changes_add_up_across_snapshots_and_old_versions_go(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+def test_changes_add_up_across_merges_and_old_versions_go(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders=2)
     assert table.read().isEmpty()
     expected = {}
     for changes in [{"a": 1, None: 2, "x": None}, {"a": None, "b": 3}, {None: 4}, {"a": 5}, {"b": None}, {}]:
@@ -30,23 +32,40 @@ def test_changes_add_up_across_snapshots_and_old_versions_go(spark, tmp_path):
     assert [int(name) for name in files.list_names(spark, str(tmp_path))] == [2, 3, 4, 5]
 
 
+def test_small_changes_neither_rewrite_nor_read_a_large_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders=2)
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS key", "id AS value"))
+    for n in range(5):
+        upsert(table, {str(n): None, "7": n})
+    assert max(spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.iterdir())[1:]) <= 6
+    assert table.read().count() == 99_995
+
+    wanted = table.read(matching=spark.sql("SELECT explode(array('0', '7', '8')) AS key"))
+    assert dict(wanted.collect()) == {"7": 4, "8": 8}
+    wanted.explain("formatted")
+    assert "In(_bucket" in capsys.readouterr().out
+
+
 def test_an_unfinished_version_is_ignored_and_then_replaced(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     upsert(table, {"a": 1})
     upsert(table, {"a": 2, "b": 2})
-    (tmp_path / "0000000001" / "_SUCCESS").unlink()
+    (tmp_path / "0000000001" / "_commit.json").unlink()
     assert dict(table.read().collect()) == {"a": 1}
     upsert(table, {"a": 3})
     assert dict(table.read().collect()) == {"a": 3}
 
 
-def test_a_version_is_applied_once_and_in_order(spark, tmp_path):
+def test_a_version_is_applied_once_in_order_and_by_one_writer(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    upsert(table, {"a": 1}, version=0)
-    upsert(table, {"a": 2}, version=0)
-    assert dict(table.read().collect()) == {"a": 1}
+    upsert(table, {"a": 1}, Version("first", 0))
+    upsert(table, {"a": 2}, Version("first", 0))
     with pytest.raises(ValueError, match="expects version 1"):
-        upsert(table, {"a": 3}, version=5)
+        upsert(table, {"a": 3}, Version("first", 5))
+    for version in (Version("second", 0), Version("second", 1), None):
+        with pytest.raises(ValueError, match="another writer"):
+            upsert(table, {"a": 4}, version)
+    assert dict(table.read().collect()) == {"a": 1}
 
 
 def test_a_scope_removes_only_its_own_scratch_data(spark):
@@ -70,9 +89,29 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_root(session({}))
 
 
-def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
-    (tmp_path / "spins.csv").write_text("input")
-    for mistyped in (tmp_path, tmp_path / "spins.csv"):
-        with pytest.raises(FileExistsError, match="spins.csv"):
-            files.replace_output(spark.range(1), str(mistyped))
-    assert (tmp_path / "spins.csv").read_text() == "input"
+@pytest.mark.parametrize("entry", ["spins.csv", "book_id=1/feed.csv", "datafile_date=20240301/part-0", "part-00000"])
+def test_a_feed_or_a_table_is_refused_as_output(spark, tmp_path, entry):
+    (tmp_path / entry).parent.mkdir(exist_ok=True)
+    (tmp_path / entry).write_text("input")
+    for mistyped in (tmp_path, tmp_path / entry):
+        with pytest.raises(FileExistsError, match="not part of an earlier output"):
+            files.replace_output(spark.range(1), str(mistyped), "numbers")
+    assert (tmp_path / entry).read_text() == "input"
+
+
+def test_only_the_same_kind_of_output_is_replaced_even_after_a_failed_write(spark, tmp_path):
+    path = str(tmp_path / "output")
+    files.replace_output(spark.range(1), path, "numbers")
+    with pytest.raises(FileExistsError):
+        files.replace_output(spark.range(2), path, "awards")
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost task"):
+        files.replace_output(spark.range(1).selectExpr("int(raise_error('lost task')) AS id"), path, "numbers")
+    files.replace_output(spark.range(3), path, "numbers")
+    assert spark.read.parquet(path).count() == 3 and files.list_names(spark, str(tmp_path)) == ["output"]
+
+
+@pytest.mark.parametrize("output", ["feed", "feed/quotes", ".", "other/../feed"])
+def test_an_output_that_overlaps_an_input_is_refused(spark, tmp_path, output):
+    with pytest.raises(ValueError, match="overlaps"):
+        files.replace_output(spark.range(1), f"{tmp_path}/{output}", "numbers", inputs=[f"file://{tmp_path}/feed"])
+    files.require_apart(spark, f"{tmp_path}/feed-sorted", [f"{tmp_path}/feed"])

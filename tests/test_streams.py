@@ -10,6 +10,10 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from spinbook.operators.market import with_vwap
 from spinbook.operators.quotes import TOP_OF_BOOK
 from spinbook.plans import books_sql, streams, streams_sql
@@ -17,16 +21,26 @@ from spinbook.sources.feed_files import read_quote_files
 from spinbook.sources.tables import SCHEMAS, read_table
 from spinbook.streaming import books, players, trade_bars
 from spinbook.streaming.batches import file_reader
-from spinbook.streaming.feed import LiveFeed
+from spinbook.streaming.feed import LiveFeed, read_progress
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tests.samples import START, WORKED_FEED, WORKED_QUOTES, feed_line, feed_row, random_feed, write_table, write_tables
+from tests.samples import (
+    START,
+    WORKED_FEED,
+    WORKED_QUOTES,
+    feed_line,
+    feed_row,
+    random_feed,
+    table,
+    write_table,
+    write_tables,
+)
 
 
 def forget_last_commit(output: Path) -> None:
-    """Leave the checkpoint as a crash would that came after a batch's writes and before Spark recorded them."""
+    """Leave the checkpoint as a crash would that came after a batch's writes and before they were recorded."""
     commits = output / "checkpoint" / "commits"
     last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-    for path in (last, commits / f".{last.name}.crc"):
+    for path in (last, commits / f".{last.name}.crc", *sorted(output.glob("progress/*.json"))[-1:]):
         path.unlink(missing_ok=True)
 
 
@@ -69,22 +83,73 @@ def test_csv_files_are_taken_by_batch_size_and_a_stalled_batch_is_reported(spark
         (inbox / f"{n}.csv").write_text("\n".join(lines))
         os.utime(inbox / f"{n}.csv", (1_700_000_000 + n, 1_700_000_000 + n))
 
-    books.start_quote_files(spark, str(inbox), str(output), batch_files=1, flush_interval=None).awaitTermination()
+    books.start_quote_files(spark, str(inbox), str(output), flush_interval=None, batch_files=1).awaitTermination()
 
     assert_same_rows(read_quote_files(spark, f"{output}/quotes").select("seq_num", *TOP_OF_BOOK), WORKED_QUOTES)
-    progress = books.read_progress(spark, str(output)).select("batch_id", "arrived", "released", "rejected", "waiting")
+    progress = read_progress(spark, str(output)).select("batch_id", "arrived", "released", "rejected", "waiting")
     assert_same_rows(progress, [(0, 3, 2, 0, 1), (1, 3, 0, 1, 3), (2, 6, 9, 0, 0)])
     assert spark.read.parquet(f"{output}/quarantine").count() == 3
     assert "Batch 1 processed nothing new" in caplog.text
 
 
+def test_one_file_is_cut_into_batches_that_resume_in_place_under_another_size(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    (inbox / "book_id=7").mkdir(parents=True)
+    lines = [feed_line(WORKED_FEED[number - 1]) for number in [1, 3, 2, 5, 4, 4, 6, 8, 7, 9, 11, 10]]
+    (inbox / "book_id=7" / "feed.csv").write_text("\n".join(["", *lines, "12,cut off"]))
+
+    books.start_quote_files(spark, str(inbox), str(output), 5, None).awaitTermination()
+    forget_last_commit(output)
+    books.start_quote_files(spark, str(inbox), str(output), 100, None).awaitTermination()
+
+    assert_same_rows(read_quote_files(spark, f"{output}/quotes").select("seq_num", *TOP_OF_BOOK), WORKED_QUOTES)
+    assert_same_rows(read_progress(spark, str(output)).select("batch_id", "arrived"), [(0, 5), (1, 5), (2, 2)])
+    headers = {part.read_text().splitlines()[0] for part in output.glob("quotes/*/book_id=7/*.csv")}
+    assert headers == {"time,bid_price,ask_price,bid_size,ask_size,seq_num"}
+    quarantined = spark.read.parquet(f"{output}/quarantine").select("book_id", "raw_line", "error")
+    assert_same_rows(quarantined, [(7, "12,cut off", "too_short")])
+
+
+def test_a_stalled_book_does_not_make_later_batches_write_more(spark, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    listed = table(spark, "books", [{"book_id": 1, "start_seq": 63}])
+    write, written = DataFrameWriter.parquet, []
+
+    def counting_write(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        written.extend(pq.read_metadata(part).num_rows for part in Path(path).glob("*.parquet"))
+
+    def rows_written(numbers: range) -> int:
+        written.clear()
+        rows = [feed_row(n, "ADD", str(n), "BUY", 1, 1, arrival_no=(n - 64) % 10_000) for n in numbers]
+        write_table(inbox / f"{numbers.start}.parquet", "l3_feed", rows)
+        books.start_orders(LiveFeed.from_parquet(spark, str(inbox), listed), output, None).awaitTermination()
+        return sum(written)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    assert len({rows_written(range(start, start + 640)) for start in range(64, 2624, 640)}) == 1
+    assert_same_rows(books.book_status(spark, output), [(1, 63, 0, 2560, 0, "stalled")])
+
+    rows_written(range(63, 64))
+    assert_same_rows(books.book_status(spark, output), [(1, 2624, 2561, 0, 0, "drained")])
+    assert books.resting_orders(spark, output).count() == 2561
+
+
+def test_a_stream_refuses_a_folder_that_holds_something_else(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "tables" / "books").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        books.start_quote_files(spark, f"{tmp_path}/inbox", f"{tmp_path}/tables")
+
+
 def test_an_unlisted_book_starts_at_the_smallest_number_of_its_first_batch(spark, tmp_path):
     late_and_lower = feed_row(0, "ADD", "too late", "BUY", 99.0, 1, arrival_no=100)
     data_dir = write_tables(tmp_path, l3_feed=[*WORKED_FEED, late_and_lower])
     assert_same_rows(streams.bbo_stream_unknown_start(spark, data_dir).select("seq_num", *TOP_OF_BOOK), WORKED_QUOTES)
 
 
-def test_the_flush_report_accounts_for_every_arrival_and_ends_idle(spark, data_root):
+def test_the_flush_report_accounts_for_every_arrival_and_ends_idle(spark, data_root, settings):
+    settings("spark.sql.streaming.numRecentProgressUpdates", "2")
     data_dir = f"{data_root}/sf0.001"
     *batches, idle = streams.stream_flush_report(spark, data_dir).orderBy("poll_no").collect()
     assert [batch.batch_id for batch in batches] == [0, 1, 2]
@@ -126,3 +191,17 @@ def test_a_late_trade_revises_its_bar_and_repeats_do_not(spark, tmp_path):
     output = run_with_crashes(tmp_path, "l3_feed", deliveries, start)
     bars = with_vwap(trade_bars.bar_table(spark, output).read())
     assert_same_rows(bars, [(1, START + timedelta(hours=1), 2, 2, 12.0, 12.0, 10.0, 10.0, 11.0)])
+    assert_same_rows(trade_bars.seen_table(spark, output).read(), [(1, 0, 0b1100100)])
+
+
+def test_a_repeated_trade_counts_once_even_if_the_clock_steps_back(spark, tmp_path):
+    def start_with_clock_ahead(inbox: str, output: str):
+        first_offsets = Path(output, "checkpoint", "offsets", "0")
+        if first_offsets.exists():
+            first_offsets.write_text(first_offsets.read_text().replace('"batchTimestampMs":1', '"batchTimestampMs":9'))
+            first_offsets.with_name(".0.crc").unlink(missing_ok=True)
+        return over_table(spark, "l3_feed", trade_bars.start_trade_bars)(inbox, output)
+
+    deliveries = [[feed_row(5, "TRADE", "a", "BUY", 10.0, 1, arrival_no=n)] for n in range(2)]
+    output = run_with_crashes(tmp_path, "l3_feed", deliveries, start_with_clock_ahead)
+    assert trade_bars.bar_table(spark, output).read().first().trades == 1
