@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 
+from spinbook.frames import small_frame
 from spinbook.operators import models
+from spinbook.operators.quotes import QUOTE_SCHEMA
 from spinbook.plans import books, books_sql, cohorts, experiments
 from spinbook.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import random_feed, table, write_tables
+from tests.samples import START, random_feed, table, write_tables
 
 
 def held_out_auc(scored: pd.DataFrame, label: str) -> float:
@@ -43,6 +46,29 @@ def test_revenue_is_predicted_better_than_by_the_mean(spark, data_root):
     assert ((test.revenue_d30 - test.predicted_d30) ** 2).mean() <= 0.8 * baseline
 
 
+def test_later_revenue_of_held_out_players_changes_no_forecast(spark, data_root):
+    logins, test_from = read_table(spark, f"{data_root}/sf0.01", "player_logins"), date(2024, 1, 15)
+    scored = models.day30_revenue(logins, test_from)
+    held_out = scored.where("split = 'test' AND revenue_d30 IS NOT NULL")
+    extra = held_out.selectExpr("id", "CAST(date_add(install_day, 8) AS TIMESTAMP_NTZ) AS login_date", "9999 AS revenue")
+    rescored = models.day30_revenue(logins.unionByName(extra, allowMissingColumns=True), test_from)
+    assert_same_rows(rescored.select("id", "predicted_d30"), scored.select("id", "predicted_d30"))
+
+
+def test_later_quotes_change_no_earlier_probability(spark):
+    def probabilities(last_seed: int) -> dict[int, float]:
+        quotes = []
+        for n in range(300):
+            rng = random.Random(n + last_seed * (n >= 200))
+            sizes = {"bid_size": rng.randint(1, 9), "ask_size": rng.randint(1, 9)}
+            prices = {"bid_price": rng.randint(8, 10), "ask_price": rng.randint(10, 12)}
+            quotes.append({"book_id": 1, "seq_num": n, "event_time": START + timedelta(seconds=n)} | sizes | prices)
+        scored = models.mid_move(small_frame(spark, quotes, QUOTE_SCHEMA), START + timedelta(seconds=150))
+        return dict(scored.where("seq_num < 200").select("seq_num", "probability").collect())
+
+    assert probabilities(1000) == probabilities(2000)
+
+
 def test_players_are_scored_even_with_nothing_to_learn_from(spark):
     install = datetime(2024, 3, 1)
     rows = [{"id": 1, "install_date": install, "login_date": datetime(2024, 3, 4), "revenue": 2}, {"id": 2}]
