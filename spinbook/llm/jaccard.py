@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinbook.frames import derive, project, summarize
-from spinbook.joins import fits_broadcast, join_lookup, join_spread, unused_name
+from spinbook.joins import fits_broadcast, join_lookup, unused_name
 from spinbook.llm.batches import MEGABYTE, map_texts
 from spinbook.llm.columns import with_fields
 from spinbook.llm.overlap_search import InvertedIndex
@@ -158,8 +158,7 @@ def _open_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``cells`` of each node that has any, and the length of its shortest list as a measure of being ``typical``."""
     postings = project(sets, "node", "n_shingles", shingle="explode(shingles)")
-    lists = summarize(postings, ["shingle"], length="count(*)", cell="min(node)").where("length > 1")
-    shared = join_spread(postings, lists, ["shingle"], ["node"])
+    shared = _shared_postings(postings, similarity)
     kinds = summarize(shared, ["node", "n_shingles", "length", "cell"], lists="count(*)")
     # Shingles are ranked by (length, cell, hash). A node's private shingles, which have no row here, come first.
     ranked = derive(
@@ -169,6 +168,19 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return summarize(ranked, ["node"], cells="sort_array(collect_set(cell))", typical="max(if(rarer = 0, length, 1))")
 
 
+def _shared_postings(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of shingles that several nodes have, with the ``length`` and the ``cell`` of their list.
+
+    Those of a list that is longer than a block has nodes are looked up where they lie, and never gather in a task.
+    """
+    lists = summarize(postings, ["shingle"], length="count(*)", cell="min(node)")
+    lists = materialize(lists.where("length > 1"), "lists")
+    long_lists = materialize(lists.where(f"length > {similarity.block_load // _NODE_LOAD}"), "long-lists")
+    marked = join_lookup(postings, long_lists, ["shingle"], ["node"], "left")
+    in_short_lists = marked.where("cell IS NULL").select(*postings.columns).join(lists, "shingle")
+    return in_short_lists.unionByName(marked.where("cell IS NOT NULL"))
+
+
 def _entries(placed: DataFrame) -> DataFrame:
     """One row for each node and each of its cells, with the node's ``earlier`` cells."""
     entries = placed.select("*", F.posexplode("cells").alias("place", "cell"))
