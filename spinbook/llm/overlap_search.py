@@ -62,7 +62,8 @@ class InvertedIndex:
         runs = ranges(first, counts)
         opens, closes = 2 * (self._starts[runs] % self._stride) + 1, 2 * (self._ends[runs] % self._stride)
         points = np.column_stack([opens, closes]).ravel().tolist()
-        merged = np.fromiter(heapq.merge(*(points[2 * a : 2 * b] for a, b in pairwise(offsets_of(counts).tolist()))), int)
+        by_list = (points[start:end] for start, end in pairwise(offsets_of(2 * counts).tolist()))
+        merged = np.fromiter(heapq.merge(*by_list), np.int64)
         open_runs = offsets_of(2 * (merged & 1) - 1)
         return np.repeat(open_runs, np.diff(merged >> 1, prepend=0, append=self._size))
 

@@ -91,7 +91,8 @@ def judge_quality(
             "n_dup_lines": bind(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus),
             "n_repeat_words": bind(_window_hashes(found), _words_in_repeats),
         }
-        return F.struct(*(n.cast("long").alias(name) for name, n in counts.items()), _score(text, ratios).alias("score"))
+        named = (count.cast("long").alias(name) for name, count in counts.items())
+        return F.struct(*named, _score(text, ratios).alias("score"))
 
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)

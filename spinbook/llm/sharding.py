@@ -132,4 +132,8 @@ def _last_not_above(bounds: Sequence[int], key: Column) -> Column:
     """The place of the last of the ascending ``bounds`` that is at most ``key``, by binary search."""
     table = constant_array(bounds)
     steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step) <= key, at + step).otherwise(at))
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(table, place + step) <= key, place + step).otherwise(place)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -89,7 +89,7 @@ def _normalized(rules: DataFrame) -> DataFrame:
 def _precedence() -> Column:
     """A rule as a struct, of which the greatest wins."""
     rule = F.concat("host", "path")
-    return F.struct(F.length(rule).alias("length"), F.length("host").alias("host_length"), "verdict", rule.alias("rule"))
+    return F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))
 
 
 def _expression_digests(label_counts: Sequence[int], path_lengths: Sequence[int]) -> Column:

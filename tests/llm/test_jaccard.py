@@ -68,7 +68,11 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_overlap():
 
 @pytest.mark.parametrize(
     ("similarity", "broadcast_bytes"),
-    [(Similarity(3, 0.9, block_load=3000), 0), (Similarity(5, 0.8, block_load=6000), 1 << 20), (Similarity(1, 0.6), 1 << 20)],
+    [
+        (Similarity(3, 0.9, block_load=3000), 0),
+        (Similarity(5, 0.8, block_load=6000), joins.BROADCAST_BYTES),
+        (Similarity(1, 0.6), joins.BROADCAST_BYTES),
+    ],
 )
 def test_components_and_links_equal_brute_force(spark, monkeypatch, similarity, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)

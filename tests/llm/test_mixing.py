@@ -72,7 +72,8 @@ def test_nulls_ties_unlisted_sources_and_clashing_columns(spark):
         (4, 0.0, 0): 1,
         (None, 10.0, 1): 1,
     }
-    assert bag(repeat_copies(mixed).select("epoch", "key", "mix_plan")) == {(0, "mine", "mine"): 4, (1, "mine", "mine"): 2}
+    repeated = repeat_copies(mixed).select("epoch", "key", "mix_plan")
+    assert bag(repeated) == {(0, "mine", "mine"): 4, (1, "mine", "mine"): 2}
 
 
 def test_sizes_of_odd_and_long_texts_and_an_empty_table(spark):

@@ -30,7 +30,8 @@ def test_the_segment_tree_always_picks_a_tightest_bin(capacity):
 def test_every_document_can_be_read_back_from_the_sequences(spark, name, by_word):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(rng, 20_000, "de"), *(prose(rng, n % 30) for n in range(200))]
-    packed = pack_pieces(cut_pieces(documents(spark, texts), tokenizer_file(name), 64, 7, by_word), 64, group_pieces=400)
+    pieces = cut_pieces(documents(spark, texts), tokenizer_file(name), capacity=64, end_id=7, by_word=by_word)
+    packed = pack_pieces(pieces, capacity=64, group_pieces=400)
     sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}
     assert max(map(len, sequences.values())) == 64
 

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     frame(spark, [(n, 1) for n in range(60)] + [(None, 1), (300, 0), (301, None)], LABELS).write.parquet(
         f"{tmp_path}/labels.parquet"
     )
-    docs = with_clashing(frame(spark, clean + letterless + junk + copies, DOCUMENTS), "score", "kept", "size", "document")
+    docs = frame(spark, clean + letterless + junk + copies, DOCUMENTS)
+    docs = with_clashing(docs, "score", "kept", "size", "document")
 
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:

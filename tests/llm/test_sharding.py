@@ -31,7 +31,8 @@ def test_splitters_meet_the_tolerance_on_crowded_keys(spark):
 
 def test_only_a_text_too_heavy_for_the_balance_is_split(spark, many_partitions):
     rng = random.Random(1)
-    texts = [prose(rng, rng.randint(5, 20)) for _ in range(1000)] * 2 + ["so very common " * 8] * 2000 + [prose(rng, 99)]
+    texts = [prose(rng, rng.randint(5, 20)) for _ in range(1000)] * 2
+    texts += ["so very common " * 8] * 2000 + [prose(rng, 99)]
     sharded = assign_shards(documents(spark, texts), 3)
     assert plan_of(sharded).count("Exchange") == 1
     rows = sharded.collect()

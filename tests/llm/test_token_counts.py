@@ -48,7 +48,8 @@ def test_odd_and_very_long_texts_are_counted_whole_without_a_shuffle(spark):
 def test_repeated_rows_null_ids_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing(frame(spark, [(1, "a b"), (1, "a b"), (None, None)], DOCUMENTS), "n_tokens", "chunks")
     path = tokenizer_file(COUNTING_TOKENIZER)
-    assert bag(count_tokens(docs, path).select("doc_id", "n_tokens", "chunks")) == {(1, 2, "mine"): 2, (None, 0, "mine"): 1}
+    counted = count_tokens(docs, path).select("doc_id", "n_tokens", "chunks")
+    assert bag(counted) == {(1, 2, "mine"): 2, (None, 0, "mine"): 1}
     assert count_tokens(documents(spark, []), path).collect() == []
 
 

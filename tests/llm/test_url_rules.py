@@ -48,8 +48,8 @@ def test_colliding_prefixes_against_brute_force(spark, monkeypatch, broadcast_by
     addresses = [address() for _ in range(500)]
     expected = Counter()
     for number, (host, path) in enumerate(addresses):
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        *_, verdict, rule = max(fitting, default=("block", None))
+        fitting = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for v, h, p in fitting), default=("block", None))
         expected[number, host, path, rule, verdict] += 1
 
     pages = frame(spark, enumerate(f"http://{host}{path}" for host, path in addresses), PAGES)
