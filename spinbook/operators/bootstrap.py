@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from spinbook.frames import derive, project, summarize
+from spinbook.frames import derive, summarize
 from spinbook.operators.experiments import CONTROL, METRICS, TREATMENT, finite_values, in_either_arm, with_every_metric
 from spinbook.workspace import materialize
 
@@ -60,13 +60,12 @@ def difference_intervals(
 
     parts = drawn.selectExpr(*_ARM, "total", "posexplode(sums) AS (sample, part)")
     differences = summarize(parts, ["metric", "sample"], value=f"{mean(TREATMENT)} - {mean(CONTROL)}")
-    resampled = project(differences, "metric", observed="if(sample = 0, value, NULL)", value="if(sample > 0, value, NULL)")
     intervals = summarize(
-        resampled,
+        derive(differences, resampled="if(sample > 0, value, NULL)"),
         ["metric"],
-        difference="max(observed)",
-        low=f"percentile_disc({(1 - level) / 2}D) WITHIN GROUP (ORDER BY value)",
-        high=f"percentile_disc({(1 + level) / 2}D) WITHIN GROUP (ORDER BY value)",
+        difference="max(if(sample = 0, value, NULL))",
+        low=f"percentile_disc({(1 - level) / 2}D) WITHIN GROUP (ORDER BY resampled)",
+        high=f"percentile_disc({(1 + level) / 2}D) WITHIN GROUP (ORDER BY resampled)",
     )
     return with_every_metric(intervals, metrics)
 

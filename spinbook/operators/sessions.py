@@ -74,9 +74,9 @@ def sittings(spins: DataFrame, pause_minutes: int = 30) -> DataFrame:
     span = {"start_time": "min(event_time)", "end_time": "max(event_time)"}
     periods = summarize(derive(spins.where("id IS NOT NULL"), period=period), ["id", "period"], **span, **SPIN_TOTALS)
     paused = f"start_time - lag(end_time) {over(['id'], 'period')} > INTERVAL {pause_minutes} MINUTES"
-    numbered = derive(derive(periods, paused=paused), sitting_no=f"1 + count_if(paused) {over(['id'], 'period', SO_FAR)}")
+    sitting_no = f"1 + count_if(paused) {over(['id'], 'period', SO_FAR)}"
     return summarize(
-        numbered,
+        derive(derive(periods, paused=paused), sitting_no=sitting_no),
         ["id", "sitting_no"],
         start_time="min(start_time)",
         end_time="max(end_time)",

@@ -185,7 +185,8 @@ def random_tables(seed: int) -> dict[str, list[dict]]:
     by_player = sorted(spins, key=lambda row: (row["id"] or 0) + rng.choice([0] * 9 + [1]))
     export = [",".join("" if row[name] is None else str(row[name]) for name in export_columns) for row in by_player]
     headers = ["", feed_line(feed_row(FIRST_SEQ, "ADD", "header", "BUY", 1, 1)), " ", "a header", "a header"]
-    feed_files = [*enumerate(headers, 1), *((row["book_id"], feed_line(row)) for row in feed), (1, "7,cut off"), (1, "")]
+    feed_files = [*enumerate(headers, 1), *((row["book_id"], feed_line(row)) for row in feed)]
+    feed_files += [(1, "7,cut off"), (1, "")]
     days = ("20240301", "20240302", "20240303", "20240306", "20240307", "20240230")
     return {
         "spin_events": spins,

@@ -50,7 +50,7 @@ def test_later_revenue_of_held_out_players_changes_no_forecast(spark, data_root)
     logins, test_from = read_table(spark, f"{data_root}/sf0.01", "player_logins"), date(2024, 1, 15)
     scored = models.day30_revenue(logins, test_from)
     held_out = scored.where("split = 'test' AND revenue_d30 IS NOT NULL")
-    extra = held_out.selectExpr("id", "CAST(date_add(install_day, 8) AS TIMESTAMP_NTZ) AS login_date", "9999 AS revenue")
+    extra = held_out.selectExpr("id", "CAST(date_add(install_day, 8) AS TIMESTAMP_NTZ) AS login_date", "999 AS revenue")
     rescored = models.day30_revenue(logins.unionByName(extra, allowMissingColumns=True), test_from)
     assert_same_rows(rescored.select("id", "predicted_d30"), scored.select("id", "predicted_d30"))
 
