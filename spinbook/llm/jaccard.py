@@ -8,7 +8,8 @@ blocks that fit into a task without losing a link, and searches those with :mod:
 3. Two linked nodes share one of the n - T + 1 rarest shingles of each. Inverted lists that begin with the same node
    form a *cell*, and a node enters the cells of its rarest shingles. A pair is compared in its first common cell.
 4. In a crowded cell, the nodes within half the allowed distance of a typical member form a *clique*. Jaccard distance
-   is a metric, so these are all linked and are never compared with each other.
+   is a metric, so these are all linked and are never compared with each other. Where only components matter, a link
+   to the typical member is enough.
 5. Cells are cut into blocks. A task searches one block with another, and returns one row per linked node: its number
    of links, and one edge of a spanning forest.
 
@@ -17,8 +18,6 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinbook.frames import derive, project, summarize
@@ -36,6 +35,7 @@ from spinbook.llm.columns import with_fields
 from spinbook.llm.overlap_search import InvertedIndex
 from spinbook.llm.shingles import shingle_hashes, word_hashes
 from spinbook.operators.identity import connected_components
+from spinbook.session import temporary_setting
 from spinbook.workspace import materialize, scratch_path, scratch_scope
 
 # What a node adds to a block besides its shingles, so that a block of short texts has a bounded number of nodes.
@@ -43,6 +43,8 @@ _NODE_LOAD = 128
 # Step 2 looks at this much more of the hash range than a linked set may have to itself.
 _SCREEN_MARGIN = 0.2
 _NO_CLIQUE = -1
+# With this, Spark drops the shuffle files of each step once its table is stored, and not at some later collection.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -74,8 +76,8 @@ def jaccard_join(
     one shingle. A text that is null or has no words links to nothing. Repeated rows each get a row and link to each
     other. A null id is reachable but never the smallest, unless there is no other. Other columns are ignored.
     """
-    linked = _link(docs, similarity, id_column, text_column)
-    return linked.select(F.col("row.id").alias(id_column), "n_shingles", F.col("first.id").alias("component_id"), "n_links")
+    linked = _link(docs, similarity, (1 + similarity.exact_threshold) / 2, id_column, text_column)
+    return linked.select(F.col("row.id").alias(id_column), "n_shingles", F.expr("first.id AS component_id"), "n_links")
 
 
 def drop_near_duplicates(
@@ -83,23 +85,27 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each component of :func:`jaccard_join`: that with the smallest id, once."""
     row = unused_name("row", docs)
-    firsts = _link(docs, similarity, id_column, text_column).where("row = first").select(F.col("row").alias(row))
+    linked = _link(docs, similarity, similarity.exact_threshold, id_column, text_column)
+    firsts = linked.where("row = first").select(F.col("row").alias(row))
     keyed = docs.withColumn(row, _row_key(id_column, text_column)).dropDuplicates([row])
     return keyed.join(firsts, row, "left_semi").drop(row)
 
 
-def _link(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
-    """A stored table with each ``row``'s key, ``n_shingles``, ``n_links`` and the ``first`` key of its component."""
+def _link(docs: DataFrame, similarity: Similarity, closeness: Fraction, id_column: str, text_column: str) -> DataFrame:
+    """A stored table with each ``row``'s key, ``n_shingles``, ``n_links`` and the ``first`` key of its component.
+
+    A clique takes the nodes with a similarity of ``closeness`` to its typical member, and counts them as all linked.
+    """
     spark = docs.sparkSession
     texts = docs.select(_row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
     path = scratch_path(spark, "components")
-    with scratch_scope(spark), _releasing_shuffle_files(spark):
+    with scratch_scope(spark), temporary_setting(spark, _DROP_SHUFFLE_FILES, "true"):
         share = min(1 - similarity.threshold + _SCREEN_MARGIN, 1)
         rows = materialize(_with_sets(texts, similarity.width, share), "rows")
         nodes = materialize(_nodes(rows, similarity), "nodes")
         sets = materialize(_open_sets(texts, nodes, similarity), "sets")
         placed = materialize(sets.join(_cells(sets, similarity), "node"), "placed")
-        cliques = materialize(_cliques(placed, similarity), "cliques")
+        cliques = materialize(_cliques(placed, similarity, closeness), "cliques")
         found = _search(_tiles(placed, cliques, similarity), similarity.exact_threshold)
         links = materialize(found.select("node", "peer", "links").union(_clique_links(cliques)), "links")
         result = _label_rows(rows, nodes, links)
@@ -156,7 +162,7 @@ def _open_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
 
 def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``cells`` of each node that has any, and the length of its shortest list as a measure of being ``typical``."""
+    """The ``cells`` of each node that has any, and how ``typical`` it is: the length of its shortest list."""
     postings = project(sets, "node", "n_shingles", shingle="explode(shingles)")
     shared = _shared_postings(postings, similarity)
     kinds = summarize(shared, ["node", "n_shingles", "length", "cell"], lists="count(*)")
@@ -187,8 +193,8 @@ def _entries(placed: DataFrame) -> DataFrame:
     return derive(entries, earlier="slice(cells, 1, place)", load=f"n_shingles + {_NODE_LOAD}").drop("cells", "place")
 
 
-def _cliques(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``clique`` of each node that is very close to the most typical member of its first crowded cell."""
+def _cliques(placed: DataFrame, similarity: Similarity, closeness: Fraction) -> DataFrame:
+    """The ``clique`` of each node that is close enough to the most typical member of its first crowded cell."""
     entries = _entries(placed)
     cells = summarize(
         entries,
@@ -204,7 +210,7 @@ def _cliques(placed: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = derive(placed.join(crowded, "node"), node="-1L", block="0L")
     pivots = derive(pivots, other="explode(sequence(1L, blocks))")
     tiles = derive(members.unionByName(pivots), clique=f"{_NO_CLIQUE}L", earlier="CAST(array() AS array<bigint>)")
-    close = _search(tiles, (1 + similarity.exact_threshold) / 2).where("node >= 0")
+    close = _search(tiles, closeness).where("node >= 0")
     return project(close, "node", "copies", clique="cell")
 
 
@@ -297,15 +303,3 @@ def _label_rows(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFram
     labels = materialize(join_lookup(known.drop("row"), firsts, ["root"], ["digest"]).drop("root"), "labels")
     labelled = join_lookup(rows.drop("shingles"), labels, ["digest"], ["row"], "left")
     return project(labelled, "row", "n_shingles", first="coalesce(first, row)", n_links="coalesce(n_links, 0)")
-
-
-@contextmanager
-def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each step once its table is stored, and not at some later collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

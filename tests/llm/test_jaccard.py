@@ -80,6 +80,12 @@ def test_components_and_links_equal_brute_force(spark, monkeypatch, similarity,
     assert bag(jaccard_join(documents(spark, texts), similarity)) == all_pairs_join(texts, similarity)
 
 
+def test_the_first_of_each_component_stays_when_cells_are_crowded(spark):
+    texts, similarity = corpus_with_copies(7), Similarity(block_load=3000)
+    kept = drop_near_duplicates(documents(spark, texts), similarity).select("doc_id")
+    assert bag(kept) == Counter({(component,) for _, _, component, _ in all_pairs_join(texts, similarity)})
+
+
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end(spark):
     rng = random.Random(1)
     numbers, long_text = [str(n) for n in range(12)], prose(rng, 100_000)
