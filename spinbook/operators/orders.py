@@ -74,10 +74,9 @@ def apply_events(
     reason = F.coalesce("reason", F.when(~is_valid(), "invalid"))
     checked = derive(sequence(events.drop("valid"), frontiers, keep_last), reason=reason)
 
-    first_openings = None
-    if known_orders is not None:
-        first_openings = known_orders.join(frontiers.rows, "book_id").select(*ORDER_KEY, "price", "qty", "chunk")
-    openings = _openings(checked.where(f"reason IS NULL AND {frontiers.in_long_book}"), first_openings, frontiers)
+    # Without known orders, only the later chunks of long books have anything to begin with.
+    continuing = frontiers.in_long_book if known_orders is None else "true"
+    openings = _openings(checked.where(f"reason IS NULL AND {continuing}"), known_orders)
     # Rejected events ride along in window partitions of their own, where they affect nothing.
     states = _with_states(_with_openings(checked, by_chunk(openings)), [*_BY_ORDER, "chunk", "reason"])
     unknown = "op IN ('DELETE', 'TRADE') AND prev_qty IS NULL"
@@ -130,8 +129,8 @@ def _with_states(events: DataFrame, partition: Sequence[str]) -> DataFrame:
     ).drop("known", "last_price")
 
 
-def _openings(events: DataFrame, first_openings: DataFrame | None, frontiers: Frontiers) -> DataFrame:
-    """The ``first_openings``, and the state in which each later chunk finds the orders that it touches.
+def _openings(events: DataFrame, known_orders: DataFrame | None) -> DataFrame:
+    """The state in which each chunk finds the orders that it touches.
 
     All that a chunk does to an order equals one event: a single TRADE if it only trades, and otherwise the ADD or
     DELETE that gives the same outcome. Folding these net events yields the state before each chunk.
@@ -143,10 +142,8 @@ def _openings(events: DataFrame, first_openings: DataFrame | None, frontiers: Fr
         *keys,
         "seq_num",
         "price",
-        is_later=f"chunk > {frontiers.chunk_of('from_seq')}",
         op="CASE WHEN NOT was_reset THEN 'TRADE' WHEN new_qty IS NULL THEN 'DELETE' ELSE 'ADD' END",
         qty="if(was_reset, new_qty, traded)",
     )
-    across = _with_states(_with_openings(net_events, first_openings), _BY_ORDER)
-    later = project(across.where("is_later AND prev_qty IS NOT NULL"), *keys, price="prev_price", qty="prev_qty")
-    return later if first_openings is None else later.unionByName(first_openings)
+    across = _with_states(_with_openings(net_events, known_orders), _BY_ORDER)
+    return project(across.where("prev_qty IS NOT NULL"), *keys, price="prev_price", qty="prev_qty")

@@ -83,30 +83,28 @@ def start_quotes(
         else:
             append_batch(published, f"{output}/quotes", number, "csv", header=True)
 
-    def publish_quotes(batch: FeedBatch, ledger: orders.Ledger, openings: DataFrame | None) -> None:
-        last = batch.earlier(last_quotes) if batch.version.number else None
-        new = materialize(quotes.best_quotes(ledger, openings, last), "quotes")
+    def publish_quotes(batch: FeedBatch, ledger: orders.Ledger, opening_levels: DataFrame) -> None:
+        earlier = (opening_levels, batch.earlier(last_quotes)) if batch.version.number else ()
+        new = materialize(quotes.best_quotes(ledger, *earlier), "quotes")
         run_together(
             spark,
             lambda: write_quotes(quotes.as_published(new), batch.version.number),
             lambda: last_quotes.upsert(quotes.latest_quotes(new), batch.version),
         )
 
-    def publish_levels(batch: FeedBatch, ledger: orders.Ledger) -> None:
-        openings = None
-        if batch.version.number:
-            openings = materialize(quotes.opening_changes(batch.earlier(level_table), ledger), "openings")
-        changed = levels.changed_levels(levels.level_changes(ledger), openings)
+    def store_levels(batch: FeedBatch, ledger: orders.Ledger, opening_levels: DataFrame) -> None:
+        changed = levels.changed_levels(levels.level_changes(ledger), opening_levels)
+        level_table.upsert(changed, batch.version, delete_where="size = 0")
+
+    def publish(batch: FeedBatch, events: DataFrame) -> None:
+        ledger, opening_levels = orders.Ledger(events, batch.frontiers, is_stored=True), batch.earlier(level_table)
         run_together(
             spark,
-            lambda: publish_quotes(batch, ledger, openings),
-            lambda: level_table.upsert(changed, batch.version, delete_where="size = 0"),
+            lambda: publish_quotes(batch, ledger, opening_levels),
+            lambda: store_levels(batch, ledger, opening_levels),
+            lambda: _store_orders(order_table, batch, events),
         )
 
-    def publish(batch: FeedBatch, events: DataFrame) -> None:
-        ledger = orders.Ledger(events, batch.frontiers, is_stored=True)
-        run_together(spark, lambda: publish_levels(batch, ledger), lambda: _store_orders(order_table, batch, events))
-
     return follow(feed, output, flush_interval, partial(_apply, order_table), publish)
 
 
@@ -138,7 +136,7 @@ def _order_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def _apply(table: KeyedTable, batch: FeedBatch) -> DataFrame:
     mentioned = batch.events.select(*orders.ORDER_KEY).distinct()
-    known = materialize(batch.earlier(table, mentioned), "orders") if batch.version.number else None
+    known = batch.earlier(table, mentioned) if batch.version.number else None
     return orders.apply_events(batch.events, batch.frontiers, known).rows
 
 
