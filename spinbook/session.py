@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     # Feed and quote files have a folder per book, and by default each folder is listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -15,7 +15,7 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d|_SUCCESS|_holds-|_temporary|spark-s
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path objects of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

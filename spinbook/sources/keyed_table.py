@@ -148,4 +148,5 @@ class KeyedTable:
 
 
 def _bucket(columns: Sequence[str]) -> str:
-    return f"pmod(hash({', '.join(f'`{name}`' for name in columns)}), {BUCKETS})"
+    """Values are hashed as text, so that a key finds its bucket whatever the width of its type."""
+    return f"pmod(hash({', '.join(f'string(`{name}`)' for name in columns)}), {BUCKETS})"
