@@ -8,6 +8,7 @@ cover all labelled documents; only the classifier is fitted on a bounded sample.
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -79,20 +80,18 @@ def fit_language_model(
         cuts = rows.searchsorted(np.arange(1, len(texts)))
         return np.split(features.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts)
 
+    def fit(sample: pa.Table) -> pa.Table:
+        return _fit_sample(sample, training)
+
     vector = map_texts("text", vectors, "features array<int>, values array<float>", _SLICE_BYTES)
     sample = with_fields(balanced_sample(labelled, "language", training.sample_rows), vector)
-    sample = sample.select("language", "features", "values", F.xxhash64("id", "text").alias("draw")).toArrow()
-    sample = sample.sort_by([("language", "ascending"), ("draw", "ascending")])
-    languages, firsts, labels = np.unique(sample["language"].to_numpy(), return_index=True, return_inverse=True)
-
-    fitting, held_back = [], []
-    for row, example in enumerate(zip(sample["features"].to_numpy(), sample["values"].to_numpy(), labels, strict=True)):
-        is_held_back = (row - firsts[labels[row]] + 1) % CALIBRATION_EVERY == 0
-        (held_back if is_held_back else fitting).append(example)
-    weights = follow_the_leader(fitting, len(languages), training)
-    active = np.flatnonzero(weights.any(axis=1))
-    temperature = fit_temperature(held_back, weights)
-    return LanguageModel(tuple(languages), idf, active, weights[active].T.copy(), temperature)
+    sample = sample.select("language", "features", "values", F.xxhash64("id", "text").alias("draw"))
+    schema = "languages array<string>, active binary, weights binary, temperature double"
+    fitted = sample.groupBy().applyInArrow(fit, schema)
+    ((languages, active, weights, temperature),) = fitted.collect() or [([], b"", b"", 1.0)]
+    active = np.frombuffer(active, np.int32)
+    weights = np.frombuffer(weights, np.float32).reshape(len(languages), len(active))
+    return LanguageModel(tuple(languages), idf, active, weights, temperature)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -121,9 +120,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
 
 def follow_the_leader(examples: Sequence[Example], classes: int, training: Training) -> np.ndarray:
     """Weights by feature and class, from FTRL-Proximal over examples of features, their values and a class."""
-    seen = np.unique(np.concatenate([np.zeros(0, np.int32), *(features for features, _, _ in examples)]))
-    places = [seen.searchsorted(features) for features, _, _ in examples]
-    pull, squares = np.zeros((2, len(seen), classes))
+    seen = np.zeros(FEATURES, bool)
+    for features, _, _ in examples:
+        seen[features] = True
+    places = np.cumsum(seen) - 1
+    pull, squares = np.zeros((2, seen.sum(), classes))
 
     def leader(pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - training.l1, 0)
@@ -132,7 +133,8 @@ def follow_the_leader(examples: Sequence[Example], classes: int, training: Train
     random = np.random.default_rng(training.seed)
     for _ in range(training.epochs):
         for number in random.permutation(len(examples)):
-            (_, values, label), at = examples[number], places[number]
+            features, values, label = examples[number]
+            at = places[features]
             own_pull, before = pull[at], squares[at]
             current = leader(own_pull, before)
             errors = _softmax(values @ current)
@@ -165,6 +167,26 @@ def fit_temperature(examples: Sequence[Example], weights: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 50, 201), key=cross_entropy))
 
 
+def _fit_sample(sample: pa.Table, training: Training) -> pa.Table:
+    """Fit and calibrate in the task that holds the bounded sample, so that only the sparse model leaves it."""
+    languages, labels = np.unique(sample["language"].to_numpy(), return_inverse=True)
+    examples = list(zip(sample["features"].to_numpy(), sample["values"].to_numpy(), labels, strict=True))
+    fitting, held_back, taken = [], [], Counter()
+    for row in np.lexsort((sample["draw"].to_numpy(), labels)):
+        taken[labels[row]] += 1
+        (fitting if taken[labels[row]] % CALIBRATION_EVERY else held_back).append(examples[row])
+
+    weights = follow_the_leader(fitting, len(languages), training)
+    active = np.flatnonzero(weights.any(axis=1)).astype(np.int32)
+    model = {
+        "languages": languages.tolist(),
+        "active": active.tobytes(),
+        "weights": weights[active].T.tobytes(),
+        "temperature": fit_temperature(held_back, weights),
+    }
+    return pa.Table.from_pylist([model])
+
+
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The place after the last feature counts the documents themselves.
@@ -177,9 +199,9 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
         yield pa.record_batch({"feature": features, "documents": counts[features]})
 
     partial = labelled.select("text").mapInArrow(count, "feature long, documents long")
-    totals = partial.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.zeros(FEATURES + 1)
-    counts[totals["feature"].to_numpy()] = totals["documents"].to_numpy()
+    for feature, documents in partial.groupBy("feature").sum("documents").collect():
+        counts[feature] = documents
     return (1 + np.log((1 + counts[FEATURES]) / (1 + counts[:FEATURES]))).astype(np.float32)
 
 
