@@ -71,7 +71,7 @@ def pack_pieces(
     """
     serial = unused_name("serial", pieces)
     numbered = pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id())
-    stored = materialize(numbered, "pieces")
+    stored = materialize(numbered, "pieces", compression="zstd")
     groups = max(math.ceil(stored.count() / group_pieces), 1)
     ties = [f"tie_{n}" for n in range(len(tie_columns))]
     lengths = stored.where(F.col("length").between(1, capacity)).select(
