@@ -30,6 +30,8 @@ def map_texts(text: str | Column, function: TextFunction, schema: str, slice_byt
             for texts in slices(batch, slice_bytes):
                 results = zip(function(texts), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(values, f.type) for values, f in results], fields=fields)
+            # Workers are reused, and would otherwise hold on to the memory of their largest batch.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, struct)(text_or_empty(text))
 
