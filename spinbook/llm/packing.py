@@ -10,16 +10,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from spinbook.joins import unused_name
-from spinbook.llm.batches import MEGABYTE, map_texts, ranges, slices, split_words
+from spinbook.llm.batches import MEGABYTE, map_texts, offsets_of, ranges, slices, split_words
 from spinbook.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
 
+_WORD_END = "([A-Za-z])([.,;:!?])"
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -34,7 +37,8 @@ def cut_pieces(
 
     A piece has the document's id, its number ``piece``, its ``start`` and ``length`` in tokens, and its ``ids`` as
     little-endian unsigned 32-bit numbers. ``tokenizer_file`` is in the JSON format of the ``tokenizers`` library.
-    Set ``by_word`` if that tokenizer drops white space: each distinct word of a batch is then encoded only once.
+    Set ``by_word`` if that tokenizer drops white space and ends a word at sentence punctuation: each distinct word of
+    a batch is then encoded only once.
 
     A null or empty text is one piece that holds ``end_id``. Repeated rows and null ids each give their own pieces.
     Other columns are ignored.
@@ -46,7 +50,7 @@ def cut_pieces(
         packed = (ids.tobytes() + ending for ids in encoder.encode(texts))
         return ([[ids[start : start + step] for start in range(0, len(ids), step)] for ids in packed],)
 
-    pieces = map_texts(text_column, cut, "pieces array<binary>", 20 * MEGABYTE)["pieces"]
+    pieces = map_texts(text_column, cut, "pieces array<binary>", 32 * MEGABYTE)["pieces"]
     return docs.select(F.col(id_column).alias("id"), F.posexplode(pieces).alias("piece", "ids")).select(
         F.col("id").alias(id_column),
         "piece",
@@ -168,17 +172,25 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once, which is exact for a tokenizer that drops white space."""
+    """Encodes each distinct word once, apart from the punctuation that follows it."""
 
     def encode(self, texts: pa.StringArray):
-        # As a token of its own, the space shows where one word's ids end and the next one's begin.
+        words, indices, offsets = split_words(texts)
+        parts, part_indices, part_offsets = split_words(pc.replace_substring_regex(words, _WORD_END, r"\1 \2"))
+        part_ids, starts, lengths = self._encode_each(parts)
+        ids = part_ids[ranges(starts[part_indices], lengths[part_indices])]
+        bounds = offsets_of(lengths[part_indices])[part_offsets]
+        word_lengths = np.diff(bounds)
+        for own in np.split(indices, offsets[1:-1]):
+            yield ids[ranges(bounds[own], word_lengths[own])]
+
+    def _encode_each(self, parts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and the start and length of each part's in it."""
+        # As a token of its own, the space shows where one part's ids end and the next one's begin.
         self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
-        vocabulary, indices, offsets = split_words(texts)
-        lines = (" ".join(part.to_numpy(False)) + " " for part in slices(vocabulary, 4096))
+        lines = (" ".join(some.to_numpy(False)) + " " for some in slices(parts, 4096))
         encodings = (self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(" "))
         lengths = np.diff(ends, prepend=-1) - 1
-        starts = ends - lengths
-        for words in np.split(indices, offsets[1:-1]):
-            yield ids[ranges(starts[words], lengths[words])]
+        return ids, ends - lengths, lengths

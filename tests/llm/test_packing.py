@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from spinbook.llm.packing import ID_TYPE, assemble_sequences, best_fit, cut_pieces, pack_pieces
+from spinbook.llm.packing import ID_TYPE, WordEncoder, assemble_sequences, best_fit, cut_pieces, pack_pieces
 from spinbook.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, bag, documents, frame, prose, with_clashing
 
@@ -26,6 +28,15 @@ def test_the_segment_tree_always_picks_a_tightest_bin(capacity):
         rooms[chosen] -= length
 
 
+def test_encoding_by_word_equals_the_library_on_random_scraps():
+    rng, path = random.Random(3), tokenizer_file(PACKING_TOKENIZER)
+    scraps = [*" \n\u00a0\u3000aZst'1.,;:!?<|é漢\u0301\u0338", " the", "'ll", "<|endoftext|>"]
+    texts = ["".join(rng.choices(scraps, k=rng.randint(0, 12))) for _ in range(5000)]
+    encoded = WordEncoder(Path(path).read_text(encoding="utf-8")).encode(pa.array(texts))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoded] == [encoding.ids for encoding in expected]
+
+
 @pytest.mark.parametrize(("name", "by_word"), [(PACKING_TOKENIZER, True), (COUNTING_TOKENIZER, False)])
 def test_every_document_can_be_read_back_from_the_sequences(spark, name, by_word):
     rng = random.Random(1)
