@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Feed and quote files have a folder per book, and by default each folder is listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Every sort, window and aggregate of a task clears a memory page first, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     "spark.ui.enabled": "false",
     # Adaptive execution describes the whole plan anew after every stage, even with no page to show it on.
     "spark.sql.ui.explainMode": "simple",

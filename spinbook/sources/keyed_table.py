@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from spinbook.frames import derive, over, small_frame
 from spinbook.sources import files
 
 BUCKETS = 4096
+# A reader asks for its buckets as at most this many ranges, since a long list slows down planning and every task.
+BUCKET_RANGES = 16
 # A merge takes in the next older folder unless that is this many times as large as all that it has taken so far.
 MERGE_RATIO = 4
 
@@ -72,7 +75,7 @@ class KeyedTable:
         if buckets is None and matching is not None:
             buckets = buckets_of(matching, self.located_by)
         if buckets is not None:
-            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
+            rows = rows.where(_covering(buckets))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         current = self._newest(rows) if len(folders) > 1 else rows
@@ -150,3 +153,12 @@ class KeyedTable:
 def _bucket(columns: Sequence[str]) -> str:
     """Values are hashed as text, so that a key finds its bucket whatever the width of its type."""
     return f"pmod(hash({', '.join(f'string(`{name}`)' for name in columns)}), {BUCKETS})"
+
+
+def _covering(buckets: Sequence[int]) -> str:
+    """A condition that holds for all ``buckets`` and leaves out the widest gaps between them."""
+    if not buckets:
+        return "false"
+    gaps = sorted(pairwise(sorted(buckets)), key=lambda gap: gap[0] - gap[1])[: BUCKET_RANGES - 1]
+    ends = sorted([min(buckets), max(buckets), *(end for gap in gaps for end in gap)])
+    return " OR ".join(f"_bucket >= {low} AND _bucket <= {high}" for low, high in zip(ends[::2], ends[1::2]))

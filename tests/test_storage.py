@@ -43,7 +43,8 @@ def test_small_changes_neither_rewrite_nor_read_a_large_table(spark, tmp_path, c
     wanted = table.read(matching=spark.sql("SELECT explode(array('0', '7', '8')) AS key"))
     assert dict(wanted.collect()) == {"7": 4, "8": 8}
     wanted.explain("formatted")
-    assert "In(_bucket" in capsys.readouterr().out
+    assert "GreaterThanOrEqual(_bucket" in capsys.readouterr().out
+    assert table.read(matching=spark.range(100, 600).selectExpr("string(id) AS key")).count() == 500
 
 
 def test_an_unfinished_version_is_ignored_and_then_replaced(spark, tmp_path):
