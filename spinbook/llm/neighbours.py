@@ -5,8 +5,10 @@ Lazebnik, 2011). The code is cut into m substrings with a table each. Codes that
 bits differ in at most s bits of some substring, so probing every table with up to s flipped bits retrieves all codes
 within that Hamming radius. Their vectors are then ranked by exact distance.
 
-The index is dealt into shards by id, which also splits any crowd of equal vectors. Queries visit each shard in
-blocks, so a task holds one shard and one block.
+Codes are grouped into *cells* around pivot codes, and a cell is dealt by id into *shards* of bounded size, which also
+splits any crowd of equal vectors. A query first searches one shard of its own cell. What it finds there bounds its
+radius, and it then visits only the cells that a ball of this radius can touch. Equal queries are searched once, and a
+task holds one shard and one block of queries.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinbook.frames import derive, project, summarize
+from spinbook.joins import join_lookup
 from spinbook.llm.batches import offsets_of, ranges
+from spinbook.llm.columns import constant_array, with_fields
 from spinbook.llm.sampling import bounded_sample
 from spinbook.workspace import materialize
 
@@ -50,14 +55,38 @@ class BinaryCoder:
         bits = ((vectors - self.centre) @ self.rotation > 0).reshape(-1, SUBSTRINGS, SUBSTRING_BITS)
         return (bits @ (1 << np.arange(SUBSTRING_BITS))).astype(np.int16)
 
+    def norms(self, vectors: np.ndarray) -> np.ndarray:
+        return np.linalg.norm(vectors - self.centre, axis=1)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """For each cell, its pivot, the Hamming ``spread`` of its codes around that, and its number of ``shards``.
+
+    ``norm_range`` has the least and the greatest distance of each cell's vectors from the coder's centre.
+    """
+
+    pivots: np.ndarray
+    spread: np.ndarray
+    shards: np.ndarray
+    norm_range: np.ndarray
+
+    def touched_by(self, code: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
+        """The cells that may hold a code within ``radius`` of ``code``, by the triangle inequality.
+
+        Such a code lies within its cell's spread, and is no nearer to any other pivot than to its own.
+        """
+        distances = hamming(self.pivots, code)
+        return np.flatnonzero(np.maximum(distances - self.spread, (distances - distances.min()) / 2) <= radius)
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` is a stored table of ``vec_id``, ``vector``, ``code`` and ``shard``."""
+    """``rows`` is a stored table of ``vec_id``, ``vector``, ``code``, ``cell`` and ``shard``."""
 
     coder: BinaryCoder
+    cells: Cells
     rows: DataFrame
-    shards: int
 
 
 def build_index(
@@ -66,9 +95,12 @@ def build_index(
     vector_column: str = "embedding",
     sample_rows: int = 8192,
     shard_rows: int = 8192,
+    max_cells: int = 2048,
     seed: int = 0,
 ) -> VectorIndex:
-    """Learn a rotation from at most ``sample_rows`` vectors, and code every vector with it.
+    """Learn a rotation and up to ``max_cells`` pivots from at most ``sample_rows`` vectors, and code every vector.
+
+    A cell of any size is kept whole, in as many shards of about ``shard_rows`` as it needs.
 
     Rows take no part if their id or vector is null, or if the vector is zero, holds a null or non-finite component,
     or has another length than most. Repeated rows count once. An empty table gives an empty index.
@@ -77,10 +109,17 @@ def build_index(
     usual = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     length, count = usual or (1, 0)
     usable = usable.where(F.size("vector") == length)
-    coder = BinaryCoder.fit(_matrix(bounded_sample(usable, sample_rows).toArrow()["vector"], length), seed)
-    shards = max(math.ceil(count / shard_rows), 1)
-    coded = usable.withColumns({"code": _code(coder), "shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards))})
-    return VectorIndex(coder, materialize(coded, "vector-index"), shards)
+    sample = _matrix(bounded_sample(usable, sample_rows, count).toArrow()["vector"], length)
+    coder = BinaryCoder.fit(sample, seed)
+    pivots = choose_pivots(coder.encode(sample), min(math.ceil(count / shard_rows), max_cells))
+    placed = materialize(_placed(usable, coder, pivots), "vector-index")
+
+    spread, shards, norm_range = np.zeros(len(pivots), int), np.ones(len(pivots), int), np.zeros((2, len(pivots)))
+    extents = summarize(placed, ["cell"], spread="max(spread)", rows="count(*)", low="min(norm)", high="max(norm)")
+    for cell, widest, rows, *norms in extents.collect():
+        spread[cell], shards[cell], norm_range[:, cell] = widest, math.ceil(rows / shard_rows), norms
+    cells = Cells(pivots, spread, shards, norm_range)
+    return VectorIndex(coder, cells, project(placed, "vec_id", "vector", "code", "cell", shard=_shard(cells, "vec_id")))
 
 
 def nearest_neighbours(
@@ -99,21 +138,39 @@ def nearest_neighbours(
     id, and a query never finds its own id. With fewer than ``k`` candidates it gets them all. Queries that
     :func:`build_index` would leave out get no rows. Rows that share an id count by their smallest distance.
     """
-    coder = index.coder
-    usable = _usable(queries, id_column, vector_column).where(F.size("vector") == len(coder.centre))
-    blocks = max(math.ceil(usable.count() / block_rows), 1)
-    visits = usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    visits = visits.withColumn("shard", _each_below(index.shards))
-    visited = index.rows.withColumn("block", _each_below(blocks))
+    usable = _usable(queries, id_column, vector_column).where(F.size("vector") == len(index.coder.centre))
+    named = project(usable, "vector", query_id="vec_id", query="unhex(md5(string(vector)))")
+    # One more than k, since each of the queries that share a vector may find itself.
+    found = _search(index, named.select("query", "vector").distinct(), k + 1, margin, block_rows)
+    lists = summarize(_best(found, "query", k + 1), ["query"], found="collect_list(struct(vec_id, score))")
+    answered = join_lookup(named.drop("vector"), materialize(lists, "neighbours"), ["query"], ["query_id"])
+    return _best(answered.select("query_id", F.inline("found")).where("vec_id != query_id"), "query_id", k)
+
+
+def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """In how many bits each of ``codes`` differs from ``code``."""
+    return np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64)).sum(axis=1, dtype=np.int64)
+
+
+def choose_pivots(codes: np.ndarray, count: int) -> np.ndarray:
+    """At least one and at most ``count`` distinct codes, each the farthest from all before it (Gonzalez, 1985)."""
+    if not len(codes):
+        return np.zeros((1, SUBSTRINGS), np.int16)
+    chosen, distances = [0], hamming(codes, codes[0])
+    while len(chosen) < count and distances.any():
+        chosen.append(distances.argmax())
+        distances = np.minimum(distances, hamming(codes, codes[chosen[-1]]))
+    return codes[chosen]
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(coder, block, shard, k, margin)
 
-    tiles = visits.groupBy("block", "shard").cogroup(visited.groupBy("block", "shard"))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+def nearest_pivots(codes: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each code, the first of its nearest pivots and its distance from that."""
+    cells, least = np.zeros(len(codes), np.int64), np.full(len(codes), CODE_BITS + 1)
+    for cell, pivot in enumerate(pivots):
+        distances = hamming(codes, pivot)
+        cells[distances < least] = cell
+        least = np.minimum(least, distances)
+    return cells, least
 
 
 class MultiIndex:
@@ -123,7 +180,7 @@ class MultiIndex:
         values = np.arange(1 << SUBSTRING_BITS)
         self._flips = [values[np.bitwise_count(values) == bits] for bits in range(SUBSTRING_BITS + 1)]
         self._tables = np.arange(SUBSTRINGS) << SUBSTRING_BITS
-        self._words = np.ascontiguousarray(codes).view(np.uint64)
+        self._codes = codes
         buckets = (codes + self._tables).ravel()
         self._rows = np.argsort(buckets, kind="stable") // SUBSTRINGS
         self._sizes = np.bincount(buckets, minlength=SUBSTRINGS << SUBSTRING_BITS)
@@ -131,41 +188,77 @@ class MultiIndex:
 
     def widening_balls(self, code: np.ndarray):
         """Yield ever larger radii, each with all rows within it and their Hamming distances from ``code``."""
-        distances = np.full(len(self._words), np.iinfo(np.int64).max)
+        distances = np.full(len(self._codes), np.iinfo(np.int64).max)
         for bits, flips in enumerate(self._flips):
             buckets = ((code + self._tables)[:, None] ^ flips).ravel()
             probed = np.zeros(len(distances), bool)
             probed[self._rows[ranges(self._starts[buckets], self._sizes[buckets])]] = True
             new = np.flatnonzero(probed & (distances > CODE_BITS))
-            distances[new] = np.bitwise_count(self._words[new] ^ code.view(np.uint64)).sum(axis=1)
+            distances[new] = hamming(self._codes[new], code)
             radius = SUBSTRINGS * (bits + 1) - 1
             within = np.flatnonzero(distances <= radius)
             yield radius, within, distances[within]
 
 
+def _search(index: VectorIndex, queries: DataFrame, k: int, margin: float, block_rows: int) -> DataFrame:
+    """Rows of ``query``, ``vec_id`` and ``score``, among them the ``k`` nearest found for each distinct query."""
+    coder, cells = index.coder, index.cells
+
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_shard(coder, block, shard, k, margin)
+
+    def visit(visits: DataFrame) -> DataFrame:
+        counts = np.zeros(len(cells.pivots), int)
+        for cell, visitors in visits.groupBy("cell").count().collect():
+            counts[cell] = math.ceil(visitors / cells.shards[cell] / block_rows)
+        blocks, tile = constant_array(counts)[F.col("cell")], ["cell", "shard", "block"]
+        asking = project(visits, "query", "vector", "bound", "cell", "shard", block=_draw("vector", blocks))
+        asked = derive(index.rows.where(blocks > 0), block=_each_below(blocks))
+        tiles = asking.groupBy(*tile).cogroup(asked.groupBy(*tile))
+        return tiles.applyInArrow(search, "query binary, vec_id long, score double")
+
+    homes = project(_placed(queries, coder, cells.pivots), "query", "vector", home="cell", first=_shard(cells, "query"))
+    homes = materialize(homes, "queries")
+    near = materialize(visit(derive(homes, cell="home", shard="first", bound=F.lit(math.inf))), "first-neighbours")
+    bounds = summarize(near, ["query"], bound=f"if(count(*) = {k}, max(score), NULL)")
+    bounded = homes.join(bounds, "query", "left").fillna(math.inf, ["bound"])
+    routed = derive(bounded, cell=F.explode(_cells_in_reach(coder, cells, margin)))
+    visits = derive(routed, shard=_each_below(constant_array(cells.shards)[F.col("cell")]))
+    return near.union(visit(visits.where("cell != home OR shard != first")))
+
+
+def _best(found: DataFrame, query_column: str, k: int) -> DataFrame:
+    distinct = summarize(found, [query_column, "vec_id"], score="min(score)")
+    rank = F.row_number().over(Window.partitionBy(query_column).orderBy("score", "vec_id"))
+    return distinct.select(query_column, rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _search_shard(coder: BinaryCoder, block: pa.Table, shard: pa.Table, k: int, margin: float) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+    """For each query of the block, the ``k`` nearest found in the shard that are not beyond its ``bound``."""
+    schema = pa.schema({"query": pa.binary(), "vec_id": pa.int64(), "score": pa.float64()})
     if not len(block) or not len(shard):
         return schema.empty_table()
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], len(coder.centre))
     tables = MultiIndex(_matrix(shard["code"], SUBSTRINGS, np.int16))
-    norms = np.linalg.norm(vectors - coder.centre, axis=1)
-    norm_range = norms.min(), norms.max()
+    norms = coder.norms(vectors)
+    norm_range = np.array([norms.min(), norms.max()])
 
     queries = _matrix(block["vector"], len(coder.centre))
+    asked = zip(queries, coder.encode(queries), coder.norms(queries), block["bound"].to_numpy(), strict=True)
     found = []
-    for query_id, query, code in zip(block["vec_id"].to_numpy(), queries, coder.encode(queries), strict=True):
-        needed = CODE_BITS
-        for radius, rows, hamming in tables.widening_balls(code):
-            rows = rows[(hamming <= needed) & (ids[rows] != query_id)]
+    for number, (query, code, norm, bound) in enumerate(asked):
+        needed = _radius_for(bound, norm, norm_range, margin)
+        for radius, rows, distances in tables.widening_balls(code):
+            rows = rows[distances <= needed]
             best_ids, scores = _smallest_by_id(ids[rows], np.sqrt(np.square(vectors[rows] - query).sum(axis=1)), k)
-            if len(scores) == k:
-                needed = _radius_for(scores[-1], np.linalg.norm(query - coder.centre), norm_range, margin)
+            if len(scores) == k and scores[-1] < bound:
+                needed = _radius_for(scores[-1], norm, norm_range, margin)
             if radius >= needed:
                 break
-            needed = max(needed, radius)
-        found.append((np.full(len(scores), query_id), best_ids, scores))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema)
+        near = scores <= bound
+        found.append((np.full(near.sum(), number), best_ids[near], scores[near]))
+    numbers, best_ids, scores = map(np.concatenate, zip(*found, strict=True))
+    return pa.table([block["query"].take(numbers), best_ids, scores], schema)
 
 
 def _smallest_by_id(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,17 +267,17 @@ def _smallest_by_id(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.nda
     return ids[best], scores[best]
 
 
-def _radius_for(distance: float, query_norm: float, norm_range: tuple[float, float], margin: float) -> float:
+def _radius_for(distance: float, query_norm: float, norm_range: np.ndarray, margin: float) -> np.ndarray:
     """The Hamming radius that very likely holds the code of a vector within ``distance`` of the query.
 
     The law of cosines bounds the angle between the two, as seen from the centre, and a bit differs with probability
-    angle / pi.
+    angle / pi. Where that angle is undefined, the radius holds every code.
     """
-    norm = np.clip(math.sqrt(max(query_norm**2 - distance**2, 0)), *norm_range)
-    if not 0 < query_norm * norm < math.inf:
-        return CODE_BITS
-    differing = math.acos(np.clip((query_norm**2 + norm**2 - distance**2) / (2 * query_norm * norm), -1, 1)) / math.pi
-    return min(CODE_BITS, CODE_BITS * differing + margin * math.sqrt(CODE_BITS * differing * (1 - differing)))
+    with np.errstate(all="ignore"):
+        norm = np.clip(np.sqrt(max(query_norm**2 - distance**2, 0)), *norm_range)
+        cosine = (query_norm**2 + norm**2 - distance**2) / (2 * query_norm * norm)
+    differing = np.arccos(np.where(np.isfinite(cosine), np.clip(cosine, -1, 1), -1)) / math.pi
+    return np.minimum(CODE_BITS, CODE_BITS * differing + margin * np.sqrt(CODE_BITS * differing * (1 - differing)))
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -193,16 +286,41 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return named.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _code(coder: BinaryCoder) -> Column:
-    def encode(vectors: pa.Array) -> pa.Array:
-        codes = coder.encode(_matrix(vectors, len(coder.centre)))
-        return pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * SUBSTRINGS, codes.ravel())
+def _placed(rows: DataFrame, coder: BinaryCoder, pivots: np.ndarray) -> DataFrame:
+    """Add each vector's ``code``, its ``cell``, its ``spread`` from the pivot and its ``norm`` from the centre."""
+
+    def place(batch: pa.Array) -> pa.Array:
+        vectors = _matrix(batch, len(coder.centre))
+        codes = coder.encode(vectors)
+        lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * SUBSTRINGS, codes.ravel())
+        fields = [lists, *nearest_pivots(codes, pivots), coder.norms(vectors)]
+        return pa.StructArray.from_arrays(fields, ["code", "cell", "spread", "norm"])
+
+    return with_fields(rows, F.arrow_udf(place, "code array<smallint>, cell long, spread long, norm double")("vector"))
+
+
+def _cells_in_reach(coder: BinaryCoder, cells: Cells, margin: float) -> Column:
+    def route(batch: pa.Array, bounds: pa.Array) -> pa.Array:
+        queries = _matrix(batch, len(coder.centre))
+        touched = [
+            cells.touched_by(code, _radius_for(bound, norm, cells.norm_range, margin))
+            for code, norm, bound in zip(coder.encode(queries), coder.norms(queries), bounds.to_numpy(), strict=True)
+        ]
+        return pa.array(touched, pa.list_(pa.int64()))
+
+    return F.arrow_udf(route, "array<long>")("vector", "bound")
+
+
+def _shard(cells: Cells, key_column: str) -> Column:
+    return _draw(key_column, constant_array(cells.shards)[F.col("cell")])
+
 
-    return F.arrow_udf(encode, "array<smallint>")("vector")
+def _draw(column: str, count: Column) -> Column:
+    return F.pmod(F.xxhash64(column), count)
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:

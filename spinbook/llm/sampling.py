@@ -13,10 +13,10 @@ _DRAWS = 1 << 52
 _SURPLUS = 1.5
 
 
-def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows, chosen by a hash of their values."""
+def bounded_sample(rows: DataFrame, limit: int, count: int | None = None) -> DataFrame:
+    """At most ``limit`` distinct rows, chosen by a hash of their values. A known ``count`` of rows saves a scan."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
-    share = _SURPLUS * limit / max(rows.count(), 1)
+    share = _SURPLUS * limit / max(rows.count() if count is None else count, 1)
     return rows.where(draw < share * _DRAWS).distinct().orderBy(draw).limit(limit)
 
 
