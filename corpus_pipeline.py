@@ -6,13 +6,17 @@ last return the columns that they were given, whatever their names. An empty tab
 
 from __future__ import annotations
 
+import argparse
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinbook.llm import jaccard, language, mixing, packing, quality, queries
-from spinbook.workspace import materialize
+from spinbook.llm.stages import run_stages
+from spinbook.session import get_session
+from spinbook.workspace import scratch_path
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -62,12 +66,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filter, deduplicate, mix and pack all documents. Each stage's result is stored as Parquet and read again."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_path(spark, "corpus"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="the folder of the Parquet tables documents and labels")
+    parser.add_argument("output", help="where the stages are kept; a second run goes on after the last finished one")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("spinbook").setLevel(logging.INFO)
+    run_stages(get_session(), STAGES, options.data_dir, options.output)
 
 
 def _carrying(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that ``choose`` returns. They travel in a struct, where no result column replaces theirs."""
     return choose(docs.select("doc_id", "text", "source", F.struct("*").alias("document"))).select("document.*")
+
+
+if __name__ == "__main__":
+    main()
