@@ -55,6 +55,14 @@ EXPERIMENT = [
     (3, "B", "Reef", 10, -1.0, None),
     (4, "B", "Dune", 20, 3.0, 6.0),
 ]
+SUMMARY = [
+    ("group", "A", None, 2, 2, 6, 1.0, 0.0, 3.0, 1.0, 0.0),
+    ("group", "B", None, 2, 2, 30, 2.0, 6.0, 15.0, 1.0, 6.0),
+    ("group", "b", None, 1, 1, 0, 0.0, 0.0, None, None, None),
+    ("group_game", "A", "Reef", 2, 2, 6, 1.0, 0.0, 3.0, 1.0, 0.0),
+    ("group_game", "B", "Reef", 1, 1, 10, -1.0, 0.0, 10.0, -1.0, None),
+    ("group_game", "B", "Dune", 1, 1, 20, 3.0, 6.0, 20.0, 3.0, 6.0),
+]
 # In the order of arrival. The book starts at 1, and event n happens 10 * n seconds into the minute.
 EVENTS = [
     (2, "ADD", "x", "SELL", 11.0, 4),
@@ -108,6 +116,7 @@ EXPECTED = {
         ("20240302", 3, 1, 2, 1, 0, 0),
         ("20240305", 2, 0, 0, 0, 0, 1),
     ],
+    loading.cohort_refresh_after_load: [(D1, 75, 18 / 4, Decimal("88.89"), 80 / 9), (D2, 100, 3.0, 0, 0.0)],
     cohorts.install_facts: [(1, D1, 4, 2, 10), (2, D2, 1, 0, None)],
     cohorts.cohort_player_metrics: [(D1, 1, 1, 100, 10, 10.0), (D2, 1, 0, 0, 0, 0.0)],
     cohorts.cohort_curves: [
@@ -174,14 +183,8 @@ EXPECTED = {
         ("Spend", 6, "float", 5, 2),
     ],
     experiments.ab_preview: [(position, *row) for position, row in enumerate(EXPERIMENT, 1)],
-    experiments.ab_summary: [
-        ("group", "A", None, 2, 2, 6, 1.0, 0.0, 3.0, 1.0, 0.0),
-        ("group", "B", None, 2, 2, 30, 2.0, 6.0, 15.0, 1.0, 6.0),
-        ("group", "b", None, 1, 1, 0, 0.0, 0.0, None, None, None),
-        ("group_game", "A", "Reef", 2, 2, 6, 1.0, 0.0, 3.0, 1.0, 0.0),
-        ("group_game", "B", "Reef", 1, 1, 10, -1.0, 0.0, 10.0, -1.0, None),
-        ("group_game", "B", "Dune", 1, 1, 20, 3.0, 6.0, 20.0, 3.0, 6.0),
-    ],
+    experiments.ab_summary: SUMMARY,
+    experiments.ab_summary_csv: SUMMARY,
     experiments.ab_describe: [
         ("spins", 4, 9.0, sqrt(196 / 3), 2.0, 3.5, 7.0, 12.5, 20.0),
         ("mean_wager", 3, 1.0, 2.0, -1.0, 0.0, 1.0, 2.0, 3.0),
@@ -302,3 +305,20 @@ def test_one_value_among_fifteen_zeros_is_abnormal(spark, tmp_path):
     rows = [{"player_id": n, "ab_group": "A", "spins": 7, "spend": 0.0 if n else 16.0} for n in range(16)]
     result = experiments.ab_abnormal_values(spark, write_tables(tmp_path, ab_players=rows))
     assert_same_rows(result, [(0, "A", "spend", 16.0, (16 - 1) / 4)])
+
+
+def test_ingestion_keeps_repeats_quarantines_bad_lines_and_passes_over_stray_files(spark, tmp_path):
+    def spin(player: int | None, minute: int, win: int | None) -> str:
+        record = {"id": player, "EvtDatetime": at(minute), "play": {"bet": 0, "win": win}}
+        return json.dumps(record | {"altId": {}, "device": {"type": {}}}, default=str)
+
+    contents = {
+        "Events_20240230.jsn": [spin(9, 0, 9)],
+        "Events_20240301.jsn": [spin(1, 2, 5), spin(1, 2, 5), "", "cut off", spin(None, 7, None)],
+        "Events_20240302.jsn": ["cut off"],
+        "events_20240303.jsn": [spin(9, 0, 9)],
+    }
+    lines = [(name, line) for name, own in contents.items() for line in own]
+    rows = named("line_no file_name raw_line", [(n, *line) for n, line in enumerate(lines)])
+    result = streams.stream_spin_ingest(spark, write_tables(tmp_path, spin_lines=rows))
+    assert_same_rows(result, [("20240301", 3, 1, 1, 10, at(7)), ("20240302", 0, 1, 0, 0, None)])
