@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,30 +62,63 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
-def read_json(spark: SparkSession, location: str) -> Any:
-    """The value in a small JSON file, or None if there is no such file."""
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file, or None if there is no such file."""
     file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, location: str) -> Any:
+    """The value in a small JSON file, or None if there is no such file."""
+    text = read_text(spark, location)
+    return None if text is None else json.loads(text)
+
+
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
-    """Create a small JSON file, which appears whole or not at all."""
+    """Create a small JSON file, which appears whole or not at all.
+
+    Of several writers at once, all but one get a FileExistsError. That holds on local and network disks, and wherever
+    a rename refuses an existing name in one step, as on HDFS. Plain object stores do not promise it.
+    """
     file_system, path = resolve(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
-    draft = f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-    stream = file_system.create(resolve(spark, draft)[1], False)
+    draft = resolve(spark, f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")[1]
+    stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(value).encode())
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        if file_system.getUri().getScheme() == "file":
+            # Here a rename would replace the other writer's file, whereas a link is refused.
+            os.link(*(file_system.makeQualified(name).toUri().getPath() for name in (draft, path)))
+        elif file_system.exists(path) or not file_system.rename(draft, path):
+            raise FileExistsError(location) if file_system.exists(path) else OSError(f"Could not create {location}")
     finally:
-        stream.close()
-    move(spark, draft, location)
+        file_system.delete(draft, False)
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The highest number that names an entry of a folder, or -1."""
+    return max((int(name) for name in list_names(spark, folder) if name.isdigit()), default=-1)
+
+
+def append_json(spark: SparkSession, folder: str, following: Callable[[Any], Any]) -> int:
+    """Add a file to a folder of numbered JSON files, and return its number. Several writers may do so at once.
+
+    ``following`` makes the new value from the last one, or from None. The value is written under the number after
+    the one that was read. If another writer has taken that meanwhile, it is made anew from that writer's value.
+    """
+    for last in count(last_number(spark, folder)):
+        value = following(read_json(spark, f"{folder}/{last:010d}"))
+        with suppress(FileExistsError):
+            write_json(spark, f"{folder}/{last + 1:010d}", value)
+            return last + 1
 
 
 def require_apart(spark: SparkSession, output: str, inputs: Sequence[str]) -> None:
