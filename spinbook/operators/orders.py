@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinbook.frames import BEFORE, derive, over, project, summarize
+from spinbook.frames import BEFORE, derive, over, project
 from spinbook.operators.sequencing import (
     CHUNK_EVENTS,
     Frontiers,
@@ -63,45 +63,21 @@ def build_ledger(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EV
     return apply_events(normalize(feed), find_frontiers(feed, books, chunk_events))
 
 
-def apply_events(
-    events: DataFrame, frontiers: Frontiers, known_orders: DataFrame | None = None, keep_last: bool = False
-) -> Ledger:
-    """Release normalized events up to the frontiers and apply them, on top of ``known_orders`` if there are any.
-
-    ``keep_last`` lets the last copy of a repeated number count.
-    """
+def apply_events(events: DataFrame, frontiers: Frontiers, keep_last: bool = False) -> Ledger:
+    """Release normalized events up to the frontiers and apply them. ``keep_last`` lets a number's last copy count."""
     # Judged after the shuffle, validity makes both readers below need the same columns, so that they share it.
     reason = F.coalesce("reason", F.when(~is_valid(), "invalid"))
     checked = derive(sequence(events.drop("valid"), frontiers, keep_last), reason=reason)
 
-    # Without known orders, only the later chunks of long books have anything to begin with.
-    continuing = frontiers.in_long_book if known_orders is None else "true"
-    openings = _openings(checked.where(f"reason IS NULL AND {continuing}"), known_orders)
+    # In the later chunks of a long book, an order's opening state is an ADD without a number, which sorts first.
+    openings = derive(by_chunk(_openings(checked.where(f"reason IS NULL AND {frontiers.in_long_book}"))), op="'ADD'")
     # Rejected events ride along in window partitions of their own, where they affect nothing.
-    states = _with_states(_with_openings(checked, by_chunk(openings)), [*_BY_ORDER, "chunk", "reason"])
+    states = _with_states(checked.unionByName(openings, allowMissingColumns=True), [*_BY_ORDER, "chunk", "reason"])
     unknown = "op IN ('DELETE', 'TRADE') AND prev_qty IS NULL"
     rows = derive(states, reason=f"coalesce(reason, if({unknown}, 'unknown_order', NULL))")
     return Ledger(rows.where("seq_num IS NOT NULL").drop("traded", "was_reset"), frontiers)
 
 
-def latest_states(ledger: Ledger) -> DataFrame:
-    """Each touched order as its last event left it, in :data:`ORDER_SCHEMA`; price and size are null if deleted."""
-    return summarize(
-        ledger.applied,
-        ORDER_KEY,
-        price="max_by(new_price, seq_num)",
-        qty="max_by(new_qty, seq_num)",
-        last_seq="max(seq_num)",
-    )
-
-
-def _with_openings(events: DataFrame, openings: DataFrame | None) -> DataFrame:
-    """An order's opening state joins its events as an ADD without a number, which sorts before them all."""
-    if openings is None:
-        return events
-    return events.unionByName(derive(openings, op="'ADD'"), allowMissingColumns=True)
-
-
 def _with_states(events: DataFrame, partition: Sequence[str]) -> DataFrame:
     """Fold the events of each window ``partition``, which must lie within one order.
 
@@ -129,7 +105,7 @@ def _with_states(events: DataFrame, partition: Sequence[str]) -> DataFrame:
     ).drop("known", "last_price")
 
 
-def _openings(events: DataFrame, known_orders: DataFrame | None) -> DataFrame:
+def _openings(events: DataFrame) -> DataFrame:
     """The state in which each chunk finds the orders that it touches.
 
     All that a chunk does to an order equals one event: a single TRADE if it only trades, and otherwise the ADD or
@@ -145,5 +121,5 @@ def _openings(events: DataFrame, known_orders: DataFrame | None) -> DataFrame:
         op="CASE WHEN NOT was_reset THEN 'TRADE' WHEN new_qty IS NULL THEN 'DELETE' ELSE 'ADD' END",
         qty="if(was_reset, new_qty, traded)",
     )
-    across = _with_states(_with_openings(net_events, known_orders), _BY_ORDER)
+    across = _with_states(net_events, _BY_ORDER)
     return project(across.where("prev_qty IS NOT NULL"), *keys, price="prev_price", qty="prev_qty")

@@ -37,8 +37,8 @@ MOST_REPEATED = 100_000
 class Frontiers:
     """How far each book can be released.
 
-    ``chunks`` has a row for each ``book_id`` and ``chunk`` that occurs. It gives the book's ``start_seq`` and the
-    numbers to release, from ``from_seq`` up to the first missing one, ``next_seq``; all null for an unlisted book.
+    ``chunks`` has a row for each ``book_id`` and ``chunk`` that occurs. It gives the numbers to release, from
+    the book's ``start_seq`` up to the first missing one, ``next_seq``; both null for an unlisted book.
     """
 
     chunks: DataFrame
@@ -46,13 +46,13 @@ class Frontiers:
 
     @property
     def rows(self) -> DataFrame:
-        """One row per listed book, that of its first chunk, with all the columns that the list of books had."""
-        return self.chunks.where(f"chunk = {self.chunk_of('from_seq')}").drop("repeats")
+        """One row per listed book, that of its first chunk."""
+        return self.chunks.where(f"chunk = {self.chunk_of('start_seq')}").drop("repeats")
 
     @property
     def in_long_book(self) -> str:
         """The condition that a row's book has more than one chunk to release."""
-        return f"next_seq - from_seq > {self.chunk_events} - pmod(from_seq, {self.chunk_events})"
+        return f"next_seq - start_seq > {self.chunk_events} - pmod(start_seq, {self.chunk_events})"
 
     def chunk_of(self, number: str) -> str:
         return chunk_of(number, self.chunk_events)
@@ -63,10 +63,11 @@ def chunk_of(number: str, chunk_events: int) -> str:
     return f"(({number}) div {chunk_events} - int(({number}) % {chunk_events} < 0))"
 
 
-def normalize(feed: DataFrame) -> DataFrame:
+def normalize(feed: DataFrame, *kept: str) -> DataFrame:
     """Fold the feed's four sparse groups of columns into one event with an ``op`` and a ``valid`` flag."""
     events = project(
         feed,
+        *kept,
         "arrival_no",
         "book_id",
         "seq_num",
@@ -92,37 +93,28 @@ def with_bit_places(rows: DataFrame, chunk_events: int) -> DataFrame:
     return derive(rows, chunk=chunk_of("seq_num", chunk_events), word=word_of(place), bit=bit_of(place))
 
 
-def find_frontiers(
-    feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS, waiting: DataFrame | None = None
-) -> Frontiers:
+def find_frontiers(feed: DataFrame, books: DataFrame, chunk_events: int = CHUNK_EVENTS) -> Frontiers:
     """Find the first missing number of each of ``books`` from the feed's ``book_id`` and ``seq_num`` alone.
 
-    Tasks pack numbers into bitmaps before the shuffle, and only a row per chunk meets under the book. Books that are
-    partly released already give the number to go on from as ``from_seq``, and ``waiting`` gives the ``bits`` of the
-    numbers that arrived before, by :data:`WORD_KEY`.
+    Tasks pack numbers into bitmaps before the shuffle, and only a row per chunk meets under the book.
     """
-    if "from_seq" not in books.columns:
-        books = project(books, "book_id", "start_seq", from_seq="start_seq")
-    marks = project(with_bit_places(feed, chunk_events), *WORD_KEY, bits="bit")
-    if waiting is not None:
-        marks = marks.unionByName(waiting.select(*marks.columns))
-    words = summarize(marks, WORD_KEY, bits="bit_or(bits)", repeats="sum(bit_count(bits)) - bit_count(bit_or(bits))")
-    first_chunk = chunk_of("from_seq", chunk_events)
+    marks = with_bit_places(feed, chunk_events)
+    words = summarize(marks, WORD_KEY, bits="bit_or(bit)", repeats="count(*) - bit_count(bit_or(bit))")
+    first_chunk = chunk_of("start_seq", chunk_events)
     chunks = summarize(
-        words.unionByName(derive(books, chunk=first_chunk), allowMissingColumns=True),
+        words.unionByName(project(books, "book_id", "start_seq", chunk=first_chunk), allowMissingColumns=True),
         CHUNK_KEY,
-        **{name: f"max({name})" for name in books.columns if name != "book_id"},
+        start_seq="max(start_seq)",
         repeats="sum(repeats)",
         words="sort_array(collect_list(if(word IS NULL, NULL, struct(word, bits))))",
     )
-    reached = derive(chunks, reach=_first_missing("words", f"coalesce(pmod(from_seq, {chunk_events}), 0)"))
+    reached = derive(chunks, reach=_first_missing("words", f"coalesce(pmod(start_seq, {chunk_events}), 0)"))
 
     whole_book = over(["book_id"], "chunk", WHOLE)
     goes_on = f"reach = {chunk_events} AND lead(chunk) {over(['book_id'], 'chunk')} - 1 = chunk"
     stops = derive(
         reached.drop("words"),
         start_seq=f"max(start_seq) {whole_book}",
-        from_seq=f"max(from_seq) {whole_book}",
         stop=f"if({goes_on}, NULL, try_add(try_multiply(chunk, {chunk_events}), reach))",
     )
     frontiers = derive(stops, next_seq=f"min(if(chunk >= {first_chunk}, stop, NULL)) {whole_book}")
@@ -135,8 +127,7 @@ def sequence(events: DataFrame, frontiers: Frontiers, keep_last: bool = False) -
     The reasons, in order of precedence, are ``unlisted_book``, ``before_start``, ``repeat`` and ``behind_gap``. Of a
     repeated number the first arrival counts, or with ``keep_last`` the last. The result is dealt out :func:`by_chunk`.
     """
-    ruled_out = """CASE WHEN start_seq IS NULL THEN 'unlisted_book' WHEN seq_num < start_seq THEN 'before_start'
-                        WHEN seq_num < from_seq THEN 'repeat' END"""
+    ruled_out = "CASE WHEN start_seq IS NULL THEN 'unlisted_book' WHEN seq_num < start_seq THEN 'before_start' END"
     chunked = derive(events, chunk=frontiers.chunk_of("seq_num"))
     floods = project(_floods(chunked, frontiers, keep_last), "book_id", "seq_num", "kept", reason=ruled_out)
     scattered = derive(
@@ -144,7 +135,7 @@ def sequence(events: DataFrame, frontiers: Frontiers, keep_last: bool = False) -
         reason="if(arrival_no != kept, coalesce(reason, 'repeat'), NULL)",
         chunk="if(arrival_no != kept, xxhash64(arrival_no), chunk)",
     )
-    bounds = frontiers.chunks.select(*CHUNK_KEY, "start_seq", "from_seq", "next_seq")
+    bounds = frontiers.chunks.select(*CHUNK_KEY, "start_seq", "next_seq")
     copies = over(["seq_num", *CHUNK_KEY], "reason, arrival_no" + (" DESC" if keep_last else ""))
     in_chunk = f"CASE WHEN row_number() {copies} > 1 THEN 'repeat' WHEN seq_num >= next_seq THEN 'behind_gap' END"
     gathered = by_chunk(scattered.drop("kept")).join(bounds, CHUNK_KEY, "left")
@@ -178,8 +169,8 @@ def _floods(chunked: DataFrame, frontiers: Frontiers, keep_last: bool) -> DataFr
     overfull = frontiers.chunks.where(f"repeats > {frontiers.chunk_events}")
     worst = overfull.orderBy(F.desc("repeats"), *CHUNK_KEY).limit(MOST_REPEATED)
     numbers = summarize(
-        chunked.join(F.broadcast(worst.select(*CHUNK_KEY, "start_seq", "from_seq")), CHUNK_KEY),
-        ["book_id", "seq_num", "start_seq", "from_seq"],
+        chunked.join(F.broadcast(worst.select(*CHUNK_KEY, "start_seq")), CHUNK_KEY),
+        ["book_id", "seq_num", "start_seq"],
         copies="count(*)",
         kept="max(arrival_no)" if keep_last else "min(arrival_no)",
     )

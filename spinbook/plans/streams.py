@@ -9,15 +9,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spinbook.frames import derive, summarize
+from spinbook.frames import derive, over, project, summarize
 from spinbook.operators.market import with_positions, with_vwap
 from spinbook.sources import files, landing
 from spinbook.sources.datasets import SPINS
 from spinbook.sources.feed_files import PUBLISHED_QUOTE_SCHEMA, read_quote_files, restore_feed_files
+from spinbook.sources.manifest import announce
 from spinbook.sources.tables import SCHEMAS, read_table
 from spinbook.streaming import books, players, trade_bars
-from spinbook.streaming.batches import FLUSH_INTERVAL, idle_polls, running
+from spinbook.streaming.batches import FLUSH_INTERVAL, running
 from spinbook.streaming.feed import LiveFeed, read_progress
+from spinbook.streaming.idle import await_idle, read_idle_periods
 from spinbook.streaming.replay import BATCHES, Inbox, cut_into_batches, replay
 from spinbook.workspace import scratch_path
 
@@ -35,6 +37,7 @@ def bbo_stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live quote job over the raw feed files, in batches that end inside files, with each quote's ``position``."""
     lines, folder = read_table(spark, data_dir, "feed_lines"), scratch_path(spark, "quote-files")
     restore_feed_files(lines, f"{folder}/feed")
+    announce(spark, f"{folder}/feed", ["."])
     batch_events, listed = max(math.ceil(lines.count() / BATCHES), 1), read_table(spark, data_dir, "books")
     query = books.start_quote_files(spark, f"{folder}/feed", f"{folder}/output", batch_events, None, listed)
     with running(query):
@@ -68,30 +71,33 @@ def bbo_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flush_report(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, flush_interval: float = FLUSH_INTERVAL
 ) -> DataFrame:
-    """One row per batch of the quote stream, and a last one for the poll that finds the input exhausted.
+    """One row per batch of the quote stream, and one per period in which its polls found nothing new.
 
-    The batch size is the feed's size divided by ``batches``. A batch has ``processed`` events or is ``stalled``, and
-    it ``kept_up`` if it took no longer than the interval.
+    The feed comes in ``batches`` deliveries, each once the stream has been found idle. A batch has ``processed``
+    events or is ``stalled``, and it ``kept_up`` if it took no longer than the interval. An ``idle`` row counts its
+    ``idle_polls`` and shows what the batch before it left waiting.
     """
     feed, listed = read_table(spark, data_dir, "l3_feed"), read_table(spark, data_dir, "books")
     inbox, output = Inbox(spark), scratch_path(spark, "quote-stream")
+    deliveries = cut_into_batches(feed, "arrival_no", batches)
     with running(books.start_quotes(LiveFeed(inbox.stream_like(feed), listed), output, flush_interval)) as query:
-        inbox.deliver(cut_into_batches(feed, "arrival_no", batches), query)
-        next(idle_polls(query, flush_interval / 10))
+        for batch_id, delivery in enumerate(deliveries):
+            inbox.deliver([delivery], query)
+            await_idle(spark, query, output, after_batch=batch_id)
 
-    progress = read_progress(spark, output)
-    written = summarize(_quotes_by_batch(spark, output), ["batch_id"], quotes="count(*)")
+    progress = derive(read_progress(spark, output), after_batch="batch_id", quotes="published")
     finished = derive(
-        progress.join(written, "batch_id", "left"),
-        poll_no="batch_id + 1",
+        progress,
         status="if(released = 0, 'stalled', 'processed')",
+        kept_up=f"duration_ms <= {flush_interval * 1000}",
     )
-    left_over = {name: f"max_by({name}, batch_id)" for name in ("waiting", "stalled_books")}
-    idle = summarize(progress, [], poll_no="max(batch_id) + 2", status="'idle'", **left_over)
-    counts = ["arrived", "released", "rejected", "quotes", "waiting", "stalled_books", "duration_ms"]
+    left_over = progress.select("after_batch", "waiting", "stalled_books")
+    periods = read_idle_periods(spark, output).join(left_over, "after_batch", "left")
+    idle = derive(periods, status="'idle'", idle_polls="polls", kept_up="true")
+    counts = ["arrived", "released", "rejected", "quotes", "waiting", "stalled_books", "duration_ms", "idle_polls"]
     polls = finished.unionByName(idle, allowMissingColumns=True).fillna(0, counts)
-    kept_up = f"duration_ms <= {flush_interval * 1000} AS kept_up"
-    return polls.selectExpr("int(poll_no) AS poll_no", "batch_id", "status", *counts, kept_up)
+    numbered = derive(polls, poll_no=f"row_number() {over([], 'after_batch, since')}")
+    return project(numbered, "poll_no", "batch_id", "status", *counts, "kept_up")
 
 
 def stream_resequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +108,8 @@ def stream_resequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each book ends up silent, drained or stalled on a missing number."""
-    output = _replay_feed(spark, data_dir, books.start_status, read_table(spark, data_dir, "books"))
-    return books.book_status(spark, output)
+    listed = read_table(spark, data_dir, "books")
+    return books.book_status(spark, _replay_feed(spark, data_dir, books.start_status, listed), listed)
 
 
 def stream_book_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +139,7 @@ def stream_cohort_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_spin_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what was loaded and quarantined as the spin files landed, with a restart before the last of them."""
-    inbox, output = Inbox(spark), scratch_path(spark, "ingest")
+    inbox, output = Inbox(spark, has_manifest=True), scratch_path(spark, "ingest")
     deliveries = _spin_file_deliveries(spark, read_table(spark, data_dir, "spin_lines"))
     for folders in (deliveries[:-1], deliveries[-1:]):
         with running(players.start_ingest(spark, replace(SPINS, folder=inbox.path), output, None, NO_PAUSE)) as query:

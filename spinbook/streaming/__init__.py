@@ -1 +1,8 @@
-"""Structured Streaming jobs, built on the same operators as the batch jobs."""
+"""Structured Streaming jobs, which give the results of the batch operators incrementally."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive this subpackage's code with the job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,52 +1,123 @@
-"""What the streams share: starting them, writing each batch exactly once, and watching them."""
+"""What the streams share: their checkpoint and state store, starting them, and writing each batch exactly once."""
 
 from __future__ import annotations
 
-import time
+import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from spinbook.session import temporary_setting
 from spinbook.sources import files
-from spinbook.sources.keyed_table import Version
+from spinbook.sources.keyed_table import KeyedTable, Version
+from spinbook.streaming.idle import IdleLog
 from spinbook.workspace import scratch_scope
 
 FLUSH_INTERVAL = 2.0
+FILE_ROWS = 250_000
+LANES_SETTING = "spark.spinbook.stream.lanes"
+
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
+    # A batch uploads the entries that it changed. Whole snapshots are left to the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting all entries would take a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check guards chained steps against rows that a watermark would drop, and no stream here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    "spark.sql.streaming.pollingDelay": "25ms",
+}
+# On a local disk, the default way of writing a checkpoint file and its checksum starts several processes.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """Spark's own reader of the files under a folder. It lists them all at every poll, so it suits a short replay.
 
+    By default Spark passes over a file that is dated a week before the newest one, as a copied backfill may be.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
-def file_reader(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
-    """A reader of the files that appear anywhere under a folder, oldest first, ``batch_files`` to a batch.
 
-    By default Spark passes over a file that is dated a week before the newest one, as a copied backfill may be.
+def checkpoint_of(spark: SparkSession, output: str) -> str:
+    """The checkpoint folder of the stream that writes to ``output``, which must be empty unless it has one."""
+    if (names := files.list_names(spark, output)) and "checkpoint" not in names:
+        raise FileExistsError(f"{output} holds {names[0]}, but no checkpoint of a stream to resume")
+    return f"{output}/checkpoint"
+
+
+def lanes_of(spark: SparkSession, output: str) -> list[int]:
+    """The labels of a stream's lanes (see :mod:`spinbook.streaming.state`), chosen to hash to a partition each.
+
+    Their number is fixed at the first start. It is that of :data:`LANES_SETTING`, or else of the cores or the
+    shuffle partitions, whichever are fewer.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
+    record = f"{checkpoint_of(spark, output)}/lanes.json"
+    if not (labels := files.read_json(spark, record)):
+        at_once = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        count = int(spark.conf.get(LANES_SETTING, str(at_once)))
+        tried = spark.range(0, 32 * count, numPartitions=1).selectExpr(f"pmod(hash(int(id)), {count})", "id")
+        labels = sorted(dict(tried.collect()).values())
+        files.write_json(spark, record, labels)
+    return labels
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, Version], None], output: str, flush_interval: float | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Version], None],
+    output: str,
+    flush_interval: float | None,
+    is_paced: bool = False,
 ) -> StreamingQuery:
     """Hand a batch to ``handle`` every ``flush_interval`` seconds or, with None, work off the backlog and stop.
 
-    After a crash Spark offers the unfinished batch again as the same version, so ``handle`` must overwrite what it
-    wrote for that. Its scratch data is removed after each batch. The checkpoint lies in ``<output>/checkpoint``, and
-    an ``output`` that holds anything without one is refused.
+    A source that ``is_paced`` decides for itself when a batch is due, and its backlog is worked off before this
+    returns. After a crash Spark offers the unfinished batch again as the same version, so ``handle`` must overwrite
+    what it wrote for that. It must read every batch to its end, or the state is not saved. Its scratch data is
+    removed after each batch.
     """
-    spark, checkpoint = stream.sparkSession, f"{output}/checkpoint"
-    if (names := files.list_names(spark, output)) and "checkpoint" not in names:
-        raise FileExistsError(f"{output} holds {names[0]}, but no checkpoint of a stream to resume")
+    spark = stream.sparkSession
+    checkpoint = checkpoint_of(spark, output)
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         stream_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
         with scratch_scope(batch.sparkSession):
             handle(batch, Version(stream_id, batch_id))
 
-    writer = stream.writeStream.foreachBatch(handle_in_scope).option("checkpointLocation", checkpoint)
-    if flush_interval is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{round(flush_interval * 1000)} milliseconds").start()
+    writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode("update")
+    if flush_interval is None and not is_paced:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{0 if is_paced else round(flush_interval * 1000)} milliseconds")
+    # The stream takes a copy of the session's settings as it starts.
+    with ExitStack() as settings:
+        for key, value in _settings(spark, output, flush_interval or FLUSH_INTERVAL).items():
+            settings.enter_context(temporary_setting(spark, key, value))
+        query = writer.start(checkpointLocation=checkpoint)
+
+    if flush_interval is not None:
+        commits = f"{checkpoint}/commits"
+        spark.streams.addListener(IdleLog(spark, query, output, lambda: files.last_number(spark, commits)))
+    elif is_paced:
+        with running(query):
+            query.processAllAvailable()
+    return query
+
+
+def start_upserts(stream: DataFrame, table: KeyedTable, output: str, flush_interval: float | None) -> StreamingQuery:
+    """Write each batch of new and changed rows to ``table``."""
+
+    def handle(batch: DataFrame, version: Version) -> None:
+        with cached(batch) as rows:
+            table.upsert(in_few_files(rows, rows.count()), version)
+
+    return start(stream, handle, output, flush_interval)
 
 
 @contextmanager
@@ -58,6 +129,20 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for several readers, each of which would otherwise run its steps and commit their state anew."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    """Merge the partitions of a cached batch of ``count`` rows, so that a small one does not leave a file per lane."""
+    return rows.coalesce(max(math.ceil(count / FILE_ROWS), 1))
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
@@ -67,14 +152,12 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "
     files.replace_output(rows, batch_folder(path, batch_id), "stream-batch", file_format, **options)
 
 
-def idle_polls(query: StreamingQuery, poll_seconds: float) -> Iterator[None]:
-    """Look at a stream every ``poll_seconds``, and yield whenever it is found waiting for input.
-
-    It ends when the stream does, and raises the stream's error if there was one.
-    """
-    while query.isActive:
-        time.sleep(poll_seconds)
-        status = query.status
-        if not status["isDataAvailable"] and status["message"].startswith("Waiting"):
-            yield
-    query.awaitTermination()
+def _settings(spark: SparkSession, output: str, poll_seconds: float) -> dict[str, str]:
+    on_local_disk = files.qualified(spark, output).startswith("file:")
+    return {
+        **_STATE_SETTINGS,
+        **(_LOCAL_DISK_SETTINGS if on_local_disk else {}),
+        "spark.sql.shuffle.partitions": str(len(lanes_of(spark, output))),
+        # A little under the interval, so that no idle poll goes unreported for coming a moment early.
+        "spark.sql.streaming.noDataProgressEventInterval": f"{round(poll_seconds * 950)}ms",
+    }

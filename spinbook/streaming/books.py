@@ -2,66 +2,77 @@
 
 Each keeps everything, its checkpoint included, under one ``output`` folder and resumes from there when started
 again. Each also keeps :func:`book_status` current, appends the events that it rejects, with their reasons, to
-``<output>/rejects``, and records every batch in ``<output>/progress``.
+``<output>/rejects`` and unreadable lines to ``<output>/quarantine``, and records every batch in ``<output>/progress``.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spinbook.frames import project
-from spinbook.operators import levels, orders, quotes, sequencing
+from spinbook.frames import derive, project
+from spinbook.operators.orders import ORDER_KEY, ORDER_SCHEMA
+from spinbook.operators.quotes import as_published
+from spinbook.operators.sequencing import EVENT_COLUMNS
 from spinbook.sources import feed_files, files
-from spinbook.sources.keyed_table import KeyedTable
+from spinbook.sources.keyed_table import KeyedTable, Version
 from spinbook.streaming.batches import FLUSH_INTERVAL, append_batch, batch_folder
-from spinbook.streaming.feed import FeedBatch, LiveFeed, book_table, follow
-from spinbook.workspace import materialize, run_together
+from spinbook.streaming.book_steps import OrderKeeper, QuoteMaker
+from spinbook.streaming.feed import LiveFeed, book_table, follow, rejected_as
 
 BATCH_EVENTS = 5000
 
+_EVENT_TIME = "CAST(event_time AS TIMESTAMP_NTZ)"
+
 
 def start_resequencing(feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL) -> StreamingQuery:
     """Append each event to ``<output>/released`` once all before it are there, with the arrival that freed it."""
 
-    def publish(batch: FeedBatch, events: DataFrame) -> None:
-        released = sequencing.with_released_by(events.where("reason IS NULL"))
-        released = project(released, *sequencing.EVENT_COLUMNS, valid=sequencing.is_valid(), released_by="released_by")
-        append_batch(released, f"{output}/released", batch.version.number)
+    def publish(events: DataFrame, version: Version) -> None:
+        released = derive(events, event_time=_EVENT_TIME).select(*EVENT_COLUMNS, "valid", "released_by")
+        append_batch(released, f"{output}/released", version.number)
 
-    return follow(feed, output, flush_interval, _sequence, publish)
+    return follow(feed, output, flush_interval, lambda events, lanes: events, publish)
 
 
 def start_status(feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL) -> StreamingQuery:
     """Do no more than keep :func:`book_status` current."""
-    return follow(feed, output, flush_interval, _sequence)
+    return follow(feed, output, flush_interval, lambda events, lanes: events.where("note != ''"), lambda *batch: None)
 
 
-def book_status(spark: SparkSession, output: str) -> DataFrame:
-    """Whether each book is silent, drained, or stalled on the missing number ``next_seq``."""
+def book_status(spark: SparkSession, output: str, books: DataFrame | None = None) -> DataFrame:
+    """Whether each book is drained, or stalled on the missing number ``next_seq``. The other ``books`` are silent."""
+    positions = book_table(spark, output).read()
+    if books is not None:
+        silent = books.select("book_id", "start_seq").join(positions, "book_id", "left_anti")
+        positions = positions.unionByName(derive(silent, released="0L", waiting="0L", rejected="0L"))
     return project(
-        book_table(spark, output).read(),
+        positions,
         "book_id",
-        "next_seq",
-        released="next_seq - start_seq",
+        next_seq="try_add(start_seq, released)",
+        released="released",
         waiting="waiting",
         rejected="rejected",
-        status="""CASE WHEN waiting > 0 THEN 'stalled'
-                       WHEN next_seq > start_seq OR rejected > 0 THEN 'drained' ELSE 'silent' END""",
+        status="CASE WHEN waiting > 0 THEN 'stalled' WHEN released + rejected > 0 THEN 'drained' ELSE 'silent' END",
     )
 
 
 def resting_orders(spark: SparkSession, output: str) -> DataFrame:
-    """The orders with size left, from :func:`start_orders` or :func:`start_quotes`."""
+    """The orders with size left, from :func:`start_orders`."""
     return _order_table(spark, output).read().where("qty != 0")
 
 
 def start_orders(feed: LiveFeed, output: str, flush_interval: float | None = FLUSH_INTERVAL) -> StreamingQuery:
     """Keep the table behind :func:`resting_orders` current. A batch writes only the orders that it touches."""
-    table = _order_table(feed.stream.sparkSession, output)
-    return follow(feed, output, flush_interval, partial(_apply, table), partial(_store_orders, table))
+    table = _order_table(feed.spark, output)
+
+    def publish(changes: DataFrame, version: Version) -> None:
+        latest = derive(changes.where("is_latest"), qty="new_qty", last_seq="seq_num")
+        table.upsert(latest, version, delete_where="is_deleted")
+
+    return follow(feed, output, flush_interval, _order_changes, publish)
 
 
 def start_quotes(
@@ -72,40 +83,18 @@ def start_quotes(
     The files have a ``book_id`` column. ``per_book`` gives each book a folder instead, as the batch job does, at the
     price of a small file for every book in every batch.
     """
-    spark = feed.stream.sparkSession
-    order_table = _order_table(spark, output)
-    level_table = KeyedTable(spark, f"{output}/levels", levels.LEVEL_SCHEMA, levels.LEVEL_KEY, ["book_id"])
-    last_quotes = KeyedTable(spark, f"{output}/last_quotes", quotes.QUOTE_SCHEMA, ["book_id"])
 
-    def write_quotes(published: DataFrame, number: int) -> None:
+    def transform(events: DataFrame, lanes: Sequence[int]) -> DataFrame:
+        return QuoteMaker().apply(_order_changes(events, lanes), lanes)
+
+    def publish(quotes: DataFrame, version: Version) -> None:
+        published = as_published(derive(quotes, event_time=_EVENT_TIME))
         if per_book:
-            feed_files.write_quote_files(published, batch_folder(f"{output}/quotes", number))
+            feed_files.write_quote_files(published, batch_folder(f"{output}/quotes", version.number))
         else:
-            append_batch(published, f"{output}/quotes", number, "csv", header=True)
-
-    def publish_quotes(batch: FeedBatch, ledger: orders.Ledger, opening_levels: DataFrame) -> None:
-        earlier = (opening_levels, batch.earlier(last_quotes)) if batch.version.number else ()
-        new = materialize(quotes.best_quotes(ledger, *earlier), "quotes")
-        run_together(
-            spark,
-            lambda: write_quotes(quotes.as_published(new), batch.version.number),
-            lambda: last_quotes.upsert(quotes.latest_quotes(new), batch.version),
-        )
-
-    def store_levels(batch: FeedBatch, ledger: orders.Ledger, opening_levels: DataFrame) -> None:
-        changed = levels.changed_levels(levels.level_changes(ledger), opening_levels)
-        level_table.upsert(changed, batch.version, delete_where="size = 0")
+            append_batch(published, f"{output}/quotes", version.number, "csv", header=True)
 
-    def publish(batch: FeedBatch, events: DataFrame) -> None:
-        ledger, opening_levels = orders.Ledger(events, batch.frontiers, is_stored=True), batch.earlier(level_table)
-        run_together(
-            spark,
-            lambda: publish_quotes(batch, ledger, opening_levels),
-            lambda: store_levels(batch, ledger, opening_levels),
-            lambda: _store_orders(order_table, batch, events),
-        )
-
-    return follow(feed, output, flush_interval, partial(_apply, order_table), publish)
+    return follow(feed, output, flush_interval, transform, publish)
 
 
 def start_quote_files(
@@ -116,30 +105,21 @@ def start_quote_files(
     flush_interval: float | None = FLUSH_INTERVAL,
     books: DataFrame | None = None,
     batch_files: int | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
-    """The live quote job from a folder of feed CSV files to CSV files per book.
+    """The live quote job from a feed CSV file, or a folder of them, to CSV files per book.
 
-    A batch has at most ``batch_events``, from at most ``batch_files``. Bad lines go to ``<output>/quarantine``.
+    A batch has at most ``batch_events``, from at most ``batch_files`` and about ``batch_bytes``. Batches follow one
+    another at once while there is a backlog, and otherwise the input is polled every ``flush_interval`` seconds.
     """
     files.require_apart(spark, output, [input_path])
-    feed = LiveFeed.from_csv(spark, input_path, f"{output}/quarantine", books, batch_events, batch_files)
+    feed = LiveFeed.from_csv(spark, input_path, books, batch_events, batch_files, batch_bytes)
     return start_quotes(feed, output, flush_interval, per_book=True)
 
 
-def _sequence(batch: FeedBatch) -> DataFrame:
-    return sequencing.sequence(batch.events, batch.frontiers)
+def _order_changes(events: DataFrame, lanes: Sequence[int]) -> DataFrame:
+    return OrderKeeper().apply(derive(events, note=rejected_as("invalid", "NOT valid")), lanes)
 
 
 def _order_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/orders", orders.ORDER_SCHEMA, orders.ORDER_KEY, ["book_id"])
-
-
-def _apply(table: KeyedTable, batch: FeedBatch) -> DataFrame:
-    mentioned = batch.events.select(*orders.ORDER_KEY).distinct()
-    known = batch.earlier(table, mentioned) if batch.version.number else None
-    return orders.apply_events(batch.events, batch.frontiers, known).rows
-
-
-def _store_orders(table: KeyedTable, batch: FeedBatch, events: DataFrame) -> None:
-    states = orders.latest_states(orders.Ledger(events, batch.frontiers))
-    table.upsert(states, batch.version, delete_where="qty IS NULL")
+    return KeyedTable(spark, f"{output}/orders", ORDER_SCHEMA, ORDER_KEY)

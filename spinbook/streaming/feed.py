@@ -1,125 +1,85 @@
-"""Following a live per-order feed: releasing each book's events in sequence, batch by batch.
+"""Following a live per-order feed: releasing each book's events in sequence, and accounting for every batch.
 
-An early event waits for its predecessors without a time limit, so a missing number holds back its own book and no
-other. Repeats and numbers before the start are rejected and block nothing.
-
-What is carried between batches lies in keyed Parquet tables, not in per-key state. Per-key state would put all of a
-book's orders and waiting events into one value in one task. Tables let every batch run the batch operators, which
-split a busy book into chunks, and so the streams give exactly the batch results.
-
-A batch writes only what it changes. Waiting events are stored by 64 neighbouring numbers, and come back only when
-they can be released or when one of those numbers arrives.
+All that is carried between batches lies in Spark's keyed state store and is saved with the checkpoint, together with
+the position in the input. Nothing that a stream writes is read back by it.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinbook.frames import derive, project, summarize
-from spinbook.functions.bitmaps import word_of
-from spinbook.operators.chunked import with_row_numbers
-from spinbook.operators.sequencing import (
-    CHUNK_EVENTS,
-    CHUNK_KEY,
-    EVENT_COLUMNS,
-    WORD_KEY,
-    Frontiers,
-    find_frontiers,
-    normalize,
-    with_bit_places,
-)
+from spinbook.operators.sequencing import normalize
 from spinbook.sources import feed_files, files
-from spinbook.sources.keyed_table import KeyedTable, Version, buckets_of
-from spinbook.sources.tables import FEED_COLUMNS, SCHEMAS
+from spinbook.sources.csv_records import parse_feed
+from spinbook.sources.keyed_table import KeyedTable, Version
+from spinbook.sources.tables import SCHEMAS
 from spinbook.streaming import batches
-from spinbook.workspace import materialize, run_together, scratch_scope
+from spinbook.streaming.landed import LandedFiles
+from spinbook.streaming.resequencer import Resequencer
+from spinbook.streaming.state import note
+from spinbook.workspace import run_together
 
 log = logging.getLogger(__name__)
 
 PROGRESS_SCHEMA = """
-    batch_id bigint, arrived bigint, released bigint, rejected bigint, waiting bigint, stalled_books bigint,
-    duration_ms bigint"""
+    batch_id bigint, arrived bigint, released bigint, rejected bigint, published bigint, bad_lines bigint,
+    waiting bigint, stalled_books bigint, duration_ms bigint"""
 
-_BOOK_SCHEMA = "book_id bigint, start_seq bigint, next_seq bigint, waiting bigint, rejected bigint"
-_WAITING_SCHEMA = """
-    book_id bigint, chunk bigint, word bigint, bits bigint,
-    events array<struct<arrival_no: bigint, book_id: bigint, seq_num: bigint, op: string, order_id: string,
-                        side: string, price: double, qty: bigint, event_time: timestamp_ntz>>"""
+_EVENT = "to_json(struct(op, order_id, side, price, qty, valid, string(event_time) AS event_time))"
+_EVENT_SCHEMA = "op string, order_id string, side string, price double, qty bigint, valid boolean, event_time string"
+_NOTE_SCHEMA = """
+    kind string, book_id bigint, arrival_no bigint, seq_num bigint, reason string, start_seq bigint, released bigint,
+    waiting bigint, rejected bigint, released_before bigint, waiting_before bigint, file string, raw_line string,
+    error string"""
 
 
 @dataclass(frozen=True)
 class LiveFeed:
-    """A ``stream`` of feed rows and the ``books`` to follow in it.
+    """A ``source`` of feed rows, which may be any streaming DataFrame, and the ``books`` to follow, one row each.
 
     Without ``books`` every book is followed, from the smallest number in the first batch that mentions it.
-    ``batch_events`` limits a batch; the rest of what has arrived follows in further batches without a pause.
-    ``decode`` turns what the stream delivers into feed rows, with a sortable ``line_no`` in place of ``arrival_no``.
-    ``chunk_events`` must stay the same when a stream is resumed.
     """
 
-    stream: DataFrame
+    source: DataFrame | LandedFiles
     books: DataFrame | None = None
-    batch_events: int | None = None
-    decode: Callable[[DataFrame, int], DataFrame] | None = None
-    chunk_events: int = CHUNK_EVENTS
 
-    def __post_init__(self) -> None:
-        if self.batch_events is not None and self.batch_events < 1:
-            raise ValueError("A batch must be allowed at least one event.")
+    @property
+    def spark(self) -> SparkSession:
+        return self.source.spark if isinstance(self.source, LandedFiles) else self.source.sparkSession
 
     @classmethod
     def from_parquet(
         cls, spark: SparkSession, path: str, books: DataFrame | None = None, batch_events: int | None = None
     ) -> LiveFeed:
-        return cls(batches.file_reader(spark).schema(SCHEMAS["l3_feed"]).parquet(path), books, batch_events)
+        """Files that hold the feed's table in the order of arrival."""
+        return cls(LandedFiles(spark, path, SCHEMAS["l3_feed"], batch_events), books)
 
     @classmethod
     def from_csv(
         cls,
         spark: SparkSession,
         path: str,
-        quarantine: str,
         books: DataFrame | None = None,
         batch_events: int | None = None,
         batch_files: int | None = None,
+        batch_bytes: int | None = None,
     ) -> LiveFeed:
-        """Feed files as in :mod:`spinbook.sources.feed_files`. Lines that cannot be read go to ``quarantine``."""
-
-        def decode(lines: DataFrame, delivery: int) -> DataFrame:
-            read = feed_files.read_records(lines)
-            batches.append_batch(read.bad_lines, quarantine, delivery)
-            return read.records.select("line_no", "book_id", *FEED_COLUMNS)
-
-        return cls(feed_files.scan_lines(batches.file_reader(spark, batch_files), path), books, batch_events, decode)
-
-
-@dataclass(frozen=True)
-class FeedBatch:
-    """One batch: its new ``events`` and the waiting ones that it concerns, flagged ``is_new``, and how far they reach.
-
-    ``buckets`` are those of its books in any table that is located by ``book_id``.
-    """
-
-    version: Version
-    events: DataFrame
-    frontiers: Frontiers
-    buckets: list[int]
-
-    def earlier(self, table: KeyedTable, matching: DataFrame | None = None) -> DataFrame:
-        """What the batches before this one left in ``table`` for its books, and perhaps for a few others."""
-        return table.read(self.version.number, matching, self.buckets)
+        """Feed files as in :mod:`spinbook.sources.feed_files`. Every line but a header counts as an event."""
+        return cls(LandedFiles(spark, path, None, batch_events, batch_files, batch_bytes, has_headers=True), books)
 
 
 def book_table(spark: SparkSession, output: str) -> KeyedTable:
-    """Where each book stands, and how many of its events are waiting and were rejected as early or repeated."""
-    return KeyedTable(spark, f"{output}/books", _BOOK_SCHEMA, ["book_id"])
+    """For each book that has had an event, how many were released, are waiting, and were early or repeated."""
+    schema = "book_id bigint, start_seq bigint, released bigint, waiting bigint, rejected bigint"
+    return KeyedTable(spark, f"{output}/books", schema, ["book_id"])
 
 
 def read_progress(spark: SparkSession, output: str) -> DataFrame:
@@ -131,150 +91,87 @@ def follow(
     feed: LiveFeed,
     output: str,
     flush_interval: float | None,
-    judge: Callable[[FeedBatch], DataFrame],
-    publish: Callable[[FeedBatch, DataFrame], None] = lambda batch, events: None,
+    transform: Callable[[DataFrame, Sequence[int]], DataFrame],
+    publish: Callable[[DataFrame, Version], None],
 ) -> StreamingQuery:
     """Start, or resume from ``output``, a stream over ``feed``.
 
-    ``judge`` gives the events of each batch their ``reason``, as sequencing does. Its result is stored and passed to
-    ``publish``, while the rejects, the waiting events and the books' positions are brought up to date.
-    """
-    spark = feed.stream.sparkSession
-    books = book_table(spark, output)
-    waiting = KeyedTable(spark, f"{output}/waiting", _WAITING_SCHEMA, WORD_KEY, located_by=CHUNK_KEY)
-
-    def run_batch(arrivals: DataFrame, version: Version) -> dict:
-        batch = _open_batch(feed, arrivals, version, books, waiting)
-        events = materialize(judge(batch), "events")
-        tally = _tally(batch, events)
-        rejects = events.where("reason != 'behind_gap'").select("arrival_no", "book_id", "seq_num", "reason")
-        counts, *_ = run_together(
-            spark,
-            lambda: _counts(tally),
-            lambda: publish(batch, events),
-            lambda: books.upsert(tally.where("start_seq IS NOT NULL"), version),
-            lambda: waiting.upsert(_changed_words(events, feed.chunk_events), version, delete_where="bits = 0"),
-            lambda: batches.append_batch(rejects, f"{output}/rejects", version.number),
-        )
-        return counts
-
-    def handle(rows: DataFrame, delivery: Version) -> None:
-        started = time.monotonic()
-        for number, arrivals in _cut_delivery(feed, rows, delivery.number, f"{output}/checkpoint/deliveries"):
-            if not files.exists(spark, _progress_file(output, number)):
-                with scratch_scope(spark):
-                    counts = run_batch(arrivals, Version(delivery.writer, number))
-                _record_progress(spark, output, number, counts, time.monotonic() - started)
-            started = time.monotonic()
-
-    return batches.start(feed.stream, handle, output, flush_interval)
-
-
-def _cut_delivery(feed: LiveFeed, rows: DataFrame, delivery: int, folder: str) -> Iterator[tuple[int, DataFrame]]:
-    """Yield the number and the arrivals of each batch that Spark's ``delivery`` is cut into.
-
-    The cuts are recorded first, so that after a crash they fall in the same places even under other settings.
+    ``transform`` takes the stream of released events, with their notes, and its lanes. The rows of each batch of its
+    result go to ``publish``, while the notes update the rejects, the quarantine and the books' positions.
     """
-    spark, record = rows.sparkSession, f"{folder}/{delivery}"
-    before = files.read_json(spark, f"{folder}/{delivery - 1}") or {"batches": 0, "arrivals": 0}
-    limit = (files.read_json(spark, record) or {"limit": feed.batch_events})["limit"]
-    count = 0
-    if feed.decode:
-        rows = with_row_numbers(feed.decode(rows, delivery), [], "line_no")
-        rows = derive(rows, arrival_no=f"position + {before['arrivals']}L").drop("line_no")
-    elif limit:
-        rows = with_row_numbers(rows, [], "arrival_no")
-    if "position" in rows.columns:
-        rows = materialize(rows.sortWithinPartitions("position"), "arrivals")
-        count = rows.count()
-
-    cuts = max(math.ceil(count / limit), 1) if limit else 1
-    if not files.exists(spark, record):
-        so_far = {"batches": before["batches"] + cuts, "arrivals": before["arrivals"] + count}
-        files.write_json(spark, record, so_far | {"limit": limit})
-    for n in range(cuts):
-        arrivals = rows.where(f"position BETWEEN {n * limit + 1} AND {(n + 1) * limit}") if limit else rows
-        yield before["batches"] + n, arrivals
-
-
-def _open_batch(
-    feed: LiveFeed, arrivals: DataFrame, version: Version, books: KeyedTable, waiting: KeyedTable
-) -> FeedBatch:
-    numbers = arrivals.select("book_id", "seq_num")
-    events = project(normalize(arrivals), *EVENT_COLUMNS, is_new="true")
-    listed = summarize(numbers, ["book_id"], start_seq="min(seq_num)") if feed.books is None else feed.books
-    fresh = project(listed, "book_id", "start_seq", from_seq="start_seq", waited="0L", rejected_before="0L")
-    if not version.number:
-        return FeedBatch(version, events, find_frontiers(numbers, fresh, feed.chunk_events), [])
-
-    buckets = buckets_of(numbers, ["book_id"])
-    begun = books.read(version.number, buckets=buckets).toDF(*fresh.columns)
-    standing = summarize(
-        derive(begun, rank="1").union(derive(fresh, rank="2")).unionByName(numbers.select("book_id"), True),
-        ["book_id"],
-        **{name: f"min_by({name}, rank)" for name in fresh.columns[1:]},
-        is_touched="bool_or(rank IS NULL)",
-    )
-    standing = standing.where("is_touched AND start_seq IS NOT NULL").drop("is_touched")
-    # A book stays where it is unless the one number that it lacks has come.
-    unblocked = numbers.join(project(standing, "book_id", seq_num="from_seq"), ["book_id", "seq_num"]).select("book_id")
-    bitmaps = waiting.read(version.number).select(*WORD_KEY, "bits").join(unblocked, "book_id", "left_semi")
-    frontiers = find_frontiers(numbers, standing, feed.chunk_events, bitmaps)
-
-    wanted = _releasable_words(frontiers).union(with_bit_places(numbers, feed.chunk_events).select(*WORD_KEY))
-    returning = waiting.read(version.number, wanted.distinct(), buckets_of(frontiers.chunks, CHUNK_KEY))
-    return FeedBatch(version, events.union(returning.selectExpr("inline(events)", "false")), frontiers, buckets)
-
-
-def _releasable_words(frontiers: Frontiers) -> DataFrame:
-    start, size = f"chunk * {frontiers.chunk_events}", frontiers.chunk_events
-    first, last = word_of(f"greatest(from_seq - {start}, 0)"), word_of(f"least(next_seq - {start}, {size}) - 1")
-    reached = f"chunk BETWEEN {frontiers.chunk_of('from_seq')} AND {frontiers.chunk_of('next_seq - 1')}"
-    advancing = frontiers.chunks.where(f"next_seq > from_seq AND {reached}")
-    return project(advancing, *CHUNK_KEY, word=f"explode(sequence({first}, {last}))")
-
-
-def _changed_words(events: DataFrame, chunk_events: int) -> DataFrame:
-    """The words in which an event has begun or ceased to wait, with all events that wait in them now."""
-    concerned = derive(events, waits="reason <=> 'behind_gap'").where("waits OR NOT is_new")
-    words = summarize(
-        with_bit_places(concerned, chunk_events),
-        WORD_KEY,
-        bits="bit_or(if(waits, bit, 0))",
-        events=f"collect_list(if(waits, struct({', '.join(EVENT_COLUMNS)}), NULL))",
-        has_changed="bool_or(waits = is_new)",
-    )
-    return words.where("has_changed")
-
-
-def _tally(batch: FeedBatch, events: DataFrame) -> DataFrame:
-    """Per book of the batch, its row for :func:`book_table` and what the batch did to it."""
-    return summarize(
-        batch.frontiers.rows.unionByName(events.select("book_id", "reason", "is_new"), allowMissingColumns=True),
-        ["book_id"],
-        **{name: f"max({name})" for name in ("start_seq", "from_seq", "next_seq", "waited")},
-        arrived="count_if(is_new)",
-        turned_away="count_if(reason IN ('unlisted_book', 'before_start', 'repeat'))",
-        waiting="max(waited) + count_if(reason = 'behind_gap') - count_if(NOT is_new)",
-        rejected="max(rejected_before) + count_if(reason IN ('before_start', 'repeat'))",
-    )
-
-
-def _counts(tally: DataFrame) -> dict:
-    """A batch's totals, with the changes in ``waiting`` and ``stalled_books``."""
+    is_landed = isinstance(feed.source, LandedFiles)
+    rows = feed.source.stream(output, flush_interval) if is_landed else feed.source
+    spark, is_text = rows.sparkSession, "raw_line" in rows.columns
+    lanes, books = batches.lanes_of(spark, output), book_table(spark, output)
+
+    def handle(batch: DataFrame, version: Version) -> None:
+        started, number = time.monotonic(), version.number
+        with batches.cached(derive(batch, note=F.from_json(F.expr("nullif(note, '')"), _NOTE_SCHEMA))) as results:
+            counts = _counts(results)
+            compact = batches.in_few_files(results, counts.pop("rows"))
+
+            def notes(kind: str, *fields: str) -> DataFrame:
+                return compact.where(f"note.kind = '{kind}'").selectExpr(*(f"note.{field}" for field in fields))
+
+            def append(name: str, kind: str, *fields: str) -> None:
+                batches.append_batch(notes(kind, *fields), f"{output}/{name}", number)
+
+            run_together(
+                results.sparkSession,
+                lambda: publish(compact.where("note IS NULL").drop("note"), version),
+                lambda: books.upsert(notes("position", "*"), version),
+                lambda: append("rejects", "reject", "arrival_no", "book_id", "seq_num", "reason"),
+                lambda: is_text and append("quarantine", "bad_line", "book_id", "file", "raw_line", "error"),
+            )
+        _record_progress(spark, output, number, counts, time.monotonic() - started)
+
+    released = _release(_parse(rows) if is_text else derive(rows, note="''"), feed.books, lanes)
+    return batches.start(transform(released, lanes), handle, output, flush_interval, is_paced=is_landed)
+
+
+def rejected_as(reason: str, condition: str) -> str:
+    """The SQL for the column ``note`` once the events that meet a condition are rejected."""
+    reject = note("reject", f"'{reason}' AS reason", "arrival_no", "book_id", "seq_num")
+    return f"if(note = '' AND {condition}, {reject}, note)"
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    parsed = derive(parse_feed(lines), arrival_no="position", book_id=feed_files.book_of("file"))
+    bad_line = note("bad_line", "book_id", "file", "raw_line", "error")
+    return derive(parsed, note=f"if(error IS NULL, '', {bad_line})")
+
+
+def _release(rows: DataFrame, books: DataFrame | None, lanes: Sequence[int]) -> DataFrame:
+    """The normalized events as their turn comes, with ``event_time`` as text. Their content waits as JSON."""
+    events = normalize(rows, "note")
+    if books is None:
+        events = derive(events, start_seq="seq_num")
+    else:
+        listed = events.join(books.select("book_id", "start_seq"), "book_id", "left")
+        events = derive(listed, note=rejected_as("unlisted_book", "start_seq IS NULL"))
+    released = Resequencer().apply(derive(events, event=_EVENT), lanes)
+    return derive(released, event=F.from_json("event", _EVENT_SCHEMA)).select("*", "event.*").drop("event")
+
+
+def _counts(results: DataFrame) -> dict:
+    """A batch's totals, with the changes in ``waiting`` and ``stalled_books``. This is what runs the batch's steps."""
     sums = {
-        "arrived": "arrived",
-        "released": "next_seq - from_seq",
-        "rejected": "turned_away",
-        "waiting": "waiting - waited",
-        "stalled_books": "int(waiting > 0) - int(waited > 0)",
+        "rows": "1",
+        "published": "int(note IS NULL)",
+        "bad_lines": "int(note.kind = 'bad_line')",
+        "released": "note.released - note.released_before",
+        "rejected": "int(note.reason IN ('unlisted_book', 'before_start', 'repeat'))",
+        "waiting": "note.waiting - note.waiting_before",
+        "stalled_books": "int(note.waiting > 0) - int(note.waiting_before > 0)",
     }
-    totals = summarize(tally, [], **{name: f"coalesce(sum({value}), 0)" for name, value in sums.items()})
-    return totals.collect()[0].asDict()
+    totals = summarize(results, [], **{name: f"coalesce(sum({value}), 0)" for name, value in sums.items()})
+    counts = totals.collect()[0].asDict()
+    return counts | {"arrived": counts["released"] + counts["rejected"] + counts["waiting"]}
 
 
 def _record_progress(spark: SparkSession, output: str, number: int, counts: dict, seconds: float) -> None:
-    """This is a batch's last write, so a batch that has its record is not run again."""
+    if files.exists(spark, _progress_file(output, number)):
+        return
     before = files.read_json(spark, _progress_file(output, number - 1)) or {}
     totals = {name: before.get(name, 0) + counts[name] for name in ("waiting", "stalled_books")}
     record = counts | totals | {"batch_id": number, "duration_ms": round(1000 * seconds)}

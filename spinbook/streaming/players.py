@@ -7,28 +7,28 @@ again. None uses a watermark, since a row counts however late it is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinbook.frames import derive, project, summarize
+from spinbook.frames import derive, project
 from spinbook.functions.money import STANDARD_PAYOUT, Payout
+from spinbook.functions.times import microseconds_between
 from spinbook.operators import awards, cohorts
-from spinbook.operators.chunked import best_segment
 from spinbook.operators.sessions import spin_steps
 from spinbook.sources import landing
 from spinbook.sources.datasets import Dataset
 from spinbook.sources.json_records import flatten_with_day
-from spinbook.sources.keyed_table import KeyedTable, Version, buckets_of
+from spinbook.sources.keyed_table import KeyedTable, Version
 from spinbook.sources.sifting import sift
 from spinbook.streaming import batches
 from spinbook.streaming.batches import FLUSH_INTERVAL
+from spinbook.streaming.landed import LandedFiles
+from spinbook.streaming.player_steps import BeforeAndAfter, Outliner
 from spinbook.workspace import materialize, run_together
 
 AWARD_INPUTS = ("id", "event_time", "play_bet", "play_win")
 
-_CHUNK = ["id", "chunk"]
-_STEP_SCHEMA = "id bigint, chunk bigint, event_time timestamp_ntz, kind int, spins bigint, free_win decimal(38,5)"
-_OUTLINE_SCHEMA = """
-    id bigint, chunk bigint, breaks boolean, head decimal(38,5), best_inside decimal(38,5), tail decimal(38,5)"""
+_EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def start_ingest(
@@ -37,6 +37,7 @@ def start_ingest(
     output: str,
     batch_files: int | None = None,
     flush_interval: float | None = FLUSH_INTERVAL,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append the records of the dataset's files to ``<output>/table`` as the files land, each exactly once.
 
@@ -52,10 +53,11 @@ def start_ingest(
             lambda: batches.append_batch(bad, f"{output}/quarantine", version.number),
         )
 
-    lines = landing.named_lines(batches.file_reader(spark, batch_files).text(dataset.folder), dataset)
+    landed = LandedFiles(spark, dataset.folder, batch_files=batch_files, batch_bytes=batch_bytes)
+    lines = project(landed.stream(output, flush_interval), "raw_line", file_name=landing.entry_of("file", dataset))
     records = flatten_with_day(lines, dataset).where("datafile_date IS NOT NULL")
     stamped = derive(records, processed_time="localtimestamp()")
-    return batches.start(stamped, handle, output, flush_interval)
+    return batches.start(stamped, handle, output, flush_interval, is_paced=True)
 
 
 def award_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -68,34 +70,25 @@ def start_awards(
 ) -> StreamingQuery:
     """Keep :func:`award_table` at what :func:`spinbook.operators.awards.best_sessions` pays for all spins so far.
 
-    A late paid spin can split any old session, so all steps are kept. But a batch works again only through the
-    quarter hours that it touches, and takes the rest of a player's history from their stored outlines.
+    A late paid spin can split any old session, so all steps are kept. But a batch reads only the quarter hours that
+    it touches, and of the rest of those players' histories an outline per quarter hour.
     """
     spark = spins.sparkSession
-    table = award_table(spark, output)
-    steps = KeyedTable(spark, f"{output}/steps", _STEP_SCHEMA, [*_CHUNK, "event_time", "kind"], located_by=_CHUNK)
-    outlines = KeyedTable(spark, f"{output}/outlines", _OUTLINE_SCHEMA, _CHUNK, located_by=["id"])
-
-    def handle(batch: DataFrame, version: Version) -> None:
-        new = materialize(spin_steps(batch.where("play_bet IS NOT NULL")).drop("last_bet"), "steps")
-        earlier = steps.read(version.number, new.select(*_CHUNK).distinct(), buckets_of(new, _CHUNK))
-        merged = summarize(
-            derive(new, is_new="true").unionByName(derive(earlier, is_new="false")),
-            steps.keys,
-            spins="sum(spins)",
-            free_win="sum(free_win)",
-            is_new="max(is_new)",
-        )
-        *_, buckets = run_together(
-            spark,
-            lambda: steps.upsert(merged.where("is_new"), version),
-            lambda: outlines.upsert(awards.session_outlines(merged), version),
-            lambda: buckets_of(new, ["id"]),
-        )
-        histories = outlines.read(version.number + 1, new.select("id").distinct(), buckets)
-        table.upsert(awards.pay_in_cents(best_segment(histories, ["id"]), payout), version)
-
-    return batches.start(spins.select(*AWARD_INPUTS), handle, output, flush_interval)
+    lanes = batches.lanes_of(spark, output)
+    steps = spin_steps(derive(spins, event_time=f"coalesce(event_time, {_EARLIEST})").where("play_bet IS NOT NULL"))
+    # Wins travel as whole numbers of their last digit. Several paid spins in one step enclose an empty session.
+    step_outlines = project(
+        steps,
+        "id",
+        block="chunk",
+        place=3 * microseconds_between(F.expr(_EARLIEST), F.col("event_time")) - F.col("kind"),
+        value="""CASE WHEN kind = 0 THEN concat('[', CAST(free_win * 100000 AS DECIMAL(32,0)), ']')
+                      WHEN spins > 1 THEN '[null, 0, 0]' ELSE '[null, 0]' END""",
+    )
+    quarter_hours = Outliner().apply(step_outlines, lanes)
+    histories = Outliner().apply(project(quarter_hours, "id", "value", block="0", place="block"), lanes)
+    best = project(histories, "id", best="array_max(from_json(value, 'array<decimal(32,0)>')) * 0.00001")
+    return batches.start_upserts(awards.pay_in_cents(best, payout), award_table(spark, output), output, flush_interval)
 
 
 def cohort_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -114,21 +107,19 @@ def start_cohort_metrics(
     """
     spark = logins.sparkSession
     report = cohort_table(spark, output)
-    calendars = KeyedTable(spark, f"{output}/calendars", cohorts.CALENDAR_SCHEMA, ["id", "day"], located_by=["id"])
 
     def handle(batch: DataFrame, version: Version) -> None:
-        entries = cohorts.player_calendar(batch.where("id IS NOT NULL")).where("day IS NOT NULL")
-        entries = materialize(entries, "calendar-entries")
-        before = materialize(calendars.read(version.number, matching=entries.select("id")), "calendars")
-        after = cohorts.merge_calendars(before.unionByName(entries))
-        run_together(
-            spark,
-            lambda: calendars.upsert(after.join(entries, calendars.keys, "left_semi"), version),
-            lambda: report.upsert(_revised_cohorts(report.read(version.number), before, after), version),
+        days = materialize(batch, "calendars")
+        before, after = (
+            days.where(f"{moment} != ''").select(F.inline(F.array(F.from_json(moment, cohorts.CALENDAR_SCHEMA))))
+            for moment in ("before", "after")
         )
+        report.upsert(_revised_cohorts(report.read(version.number), before, after), version)
 
-    needed = logins.select("id", "login_date", "install_date", "revenue")
-    return batches.start(needed, handle, output, flush_interval)
+    changed = cohorts.player_calendar(logins.where("id IS NOT NULL")).where("day IS NOT NULL")
+    entries = project(changed, "id", block="0", place="unix_date(day)", value="to_json(struct(*))")
+    calendars = BeforeAndAfter().apply(entries, batches.lanes_of(spark, output))
+    return batches.start(calendars, handle, output, flush_interval)
 
 
 def _revised_cohorts(report: DataFrame, calendars_before: DataFrame, calendars_after: DataFrame) -> DataFrame:

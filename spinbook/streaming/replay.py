@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinbook.frames import derive
 from spinbook.sources import files
+from spinbook.sources.manifest import announce
 from spinbook.streaming.batches import file_reader, running
 from spinbook.workspace import scratch_path
 
@@ -17,11 +18,13 @@ BATCHES = 3
 
 
 class Inbox:
-    """A scratch folder for a stream to watch."""
+    """A scratch folder for a stream to watch. If it ``has_manifest``, deliveries are announced there."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark, self.path = spark, scratch_path(spark, "inbox")
+    def __init__(self, spark: SparkSession, has_manifest: bool = False) -> None:
+        self.spark, self.path, self._has_manifest = spark, scratch_path(spark, "inbox"), has_manifest
         files.make_folder(spark, self.path)
+        if has_manifest:
+            announce(spark, self.path)
 
     def stream_like(self, rows: DataFrame) -> DataFrame:
         """A stream of the Parquet files delivered here, which have the columns of ``rows``."""
@@ -30,7 +33,10 @@ class Inbox:
     def deliver(self, folders: Sequence[str], query: StreamingQuery) -> None:
         """Move the folders in one at a time, and wait for ``query`` to handle each."""
         for folder in folders:
-            files.move(self.spark, folder, f"{self.path}/{uuid.uuid4().hex}")
+            name = uuid.uuid4().hex
+            files.move(self.spark, folder, f"{self.path}/{name}")
+            if self._has_manifest:
+                announce(self.spark, self.path, [name])
             query.processAllAvailable()
 
 

@@ -2,62 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessorHandle, StreamingQuery
 
-from spinbook.frames import derive, summarize
-from spinbook.functions.bitmaps import bit_of, word_of
+from spinbook.frames import derive
 from spinbook.operators import market
 from spinbook.operators.sequencing import normalize
-from spinbook.sources.keyed_table import KeyedTable, Version
+from spinbook.sources.keyed_table import KeyedTable
 from spinbook.streaming import batches
-from spinbook.workspace import materialize, run_together
+from spinbook.streaming.state import Step
+
+BLOCK_BITS = 10
 
 
 def bar_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/bars", market.TRADE_BAR_SCHEMA, market.TRADE_BAR_KEY)
 
 
-def seen_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The sequence numbers that have arrived, 64 to a row (see :mod:`spinbook.functions.bitmaps`)."""
-    return KeyedTable(spark, f"{output}/seen", "book_id bigint, word bigint, bits bigint", ["book_id", "word"])
-
-
 def start_trade_bars(
     feed: DataFrame, output: str, flush_interval: float | None = batches.FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Keep :func:`bar_table` current with the valid trades of a positive quantity that came first under their number.
 
-    There is no watermark: a late trade revises its bar however late it is.
+    There is no watermark: a late trade revises its bar however late it is. The bars are a streaming aggregation, so a
+    batch reads and writes only those that it revises.
     """
     spark = feed.sparkSession
-    bars, seen = bar_table(spark, output), seen_table(spark, output)
-
-    def revise_bars(trades: DataFrame, version: Version) -> None:
-        new = materialize(market.trade_bars(trades), "bars")
-        stored = bars.read(version.number, matching=new.select(*bars.keys))
-        bars.upsert(market.merge_trade_bars(stored.unionByName(new)), version)
-
-    def handle(rows: DataFrame, version: Version) -> None:
-        firsts = materialize(_first_arrivals(normalize(rows)), "first-arrivals")
-        earlier = seen.read(version.number, matching=firsts.select(*seen.keys).distinct())
-        unseen = firsts.join(earlier, seen.keys, "left").fillna(0, ["bits"]).where("bits & bit = 0")
-        run_together(
-            spark,
-            lambda: seen.upsert(summarize(unseen, seen.keys, bits="bit_or(bits | bit)"), version),
-            lambda: revise_bars(unseen.where("qty > 0"), version),
-        )
-
-    return batches.start(feed, handle, output, flush_interval)
-
-
-def _first_arrivals(events: DataFrame) -> DataFrame:
-    """The first event under each number, with its ``word`` and ``bit``. Its ``qty`` is 0 unless it is a valid trade."""
-    firsts = summarize(
-        events,
-        ["book_id", "seq_num"],
-        price="min_by(price, arrival_no)",
-        qty="min_by(if(valid AND op = 'TRADE', qty, 0), arrival_no)",
-        event_time="min_by(event_time, arrival_no)",
-    )
-    return derive(firsts, word=word_of("seq_num"), bit=bit_of("seq_num"))
+    block = f"shiftright(seq_num, {BLOCK_BITS})"
+    events = derive(normalize(feed), block=block, qty="if(valid AND op = 'TRADE', qty, 0)")
+    trades = FirstTrades().apply(events, batches.lanes_of(spark, output))
+    bars = market.trade_bars(derive(trades, event_time="CAST(event_time AS TIMESTAMP_NTZ)"))
+    return batches.start_upserts(bars, bar_table(spark, output), output, flush_interval)
+
+
+class FirstTrades(Step):
+    """Lets through the first arrival of each number, if its ``qty`` is positive. A block of numbers is one bitmap."""
+
+    key = ("book_id", "block")
+    _trade = {"price": "double", "qty": "bigint", "event_time": "string"}
+    takes = {"book_id": "bigint", "block": "bigint", "seq_num": "bigint", "arrival_no": "bigint"} | _trade
+    gives = {"book_id": "bigint", "seq_num": "bigint"} | _trade
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._seen = handle.getMapState("seen", "book_id bigint, block bigint", "hex_bits string")
+
+    def fold(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, events in groupby(rows, itemgetter(0, 1)):
+            bits = int((self._seen.getValue(key) or ["0"])[0], 16)
+            for book_id, _, seq_num, _, price, qty, event_time in events:
+                bit = 1 << seq_num % (1 << BLOCK_BITS)
+                if qty > 0 and not bits & bit:
+                    yield book_id, seq_num, price, qty, event_time
+                bits |= bit
+            self._seen.updateValue(key, (f"{bits:x}",))

@@ -14,6 +14,7 @@ def spark() -> SparkSession:
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.spinbook.stream.lanes": "2",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

@@ -6,21 +6,18 @@ The events and the damaged lines are made up for the tests.
 from __future__ import annotations
 
 import os
-from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from spinbook.operators.market import with_vwap
 from spinbook.operators.quotes import TOP_OF_BOOK
 from spinbook.plans import books_sql, streams, streams_sql
 from spinbook.sources.feed_files import read_quote_files
 from spinbook.sources.tables import SCHEMAS, read_table
-from spinbook.streaming import books, players, trade_bars
-from spinbook.streaming.batches import file_reader
+from spinbook.streaming import books, pages, players, trade_bars
+from spinbook.streaming.batches import file_reader, lanes_of
 from spinbook.streaming.feed import LiveFeed, read_progress
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.samples import (
@@ -60,17 +57,25 @@ def over_table(spark, name: str, start):
     return lambda inbox, output: start(file_reader(spark).schema(SCHEMAS[name]).parquet(inbox), output, None)
 
 
-def test_chunked_books_survive_restarts_and_a_repeated_batch(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("start_stream", "read", "sql"),
+    [
+        (books.start_quotes, lambda spark, output: read_quote_files(spark, f"{output}/quotes"), books_sql.QUOTES),
+        (books.start_orders, books.resting_orders, streams_sql.RESTING_ORDERS),
+    ],
+    ids=["quotes", "orders"],
+)
+def test_paged_books_survive_restarts_and_a_repeated_batch(spark, tmp_path, monkeypatch, start_stream, read, sql):
+    monkeypatch.setattr(pages, "PAGE_ENTRIES", 3)
     feed, listed = random_feed(seed=11)
     data_dir = write_tables(tmp_path / "tables", l3_feed=feed, books=listed)
 
-    def start(inbox: str, output: str):
-        live = LiveFeed.from_parquet(spark, inbox, read_table(spark, data_dir, "books"))
-        return books.start_quotes(replace(live, chunk_events=30), output, None)
+    def start(stream, *options):
+        return start_stream(LiveFeed(stream, read_table(spark, data_dir, "books")), *options)
 
-    output = run_with_crashes(tmp_path, "l3_feed", [feed[:60], feed[60:480], feed[480:]], start)
-    assert_matches_sql(read_quote_files(spark, f"{output}/quotes"), books_sql.QUOTES, data_dir)
-    assert_matches_sql(books.resting_orders(spark, output), streams_sql.RESTING_ORDERS, data_dir)
+    deliveries = [feed[:60], feed[60:480], feed[480:]]
+    output = run_with_crashes(tmp_path, "l3_feed", deliveries, over_table(spark, "l3_feed", start))
+    assert_matches_sql(read(spark, output), sql, data_dir)
     settled = f"FROM ({books_sql.REJECTED_EVENTS}) WHERE reason <> 'behind_gap'"
     assert_matches_sql(spark.read.parquet(f"{output}/rejects").drop("batch_id"), settled, data_dir)
 
@@ -110,31 +115,44 @@ def test_one_file_is_cut_into_batches_that_resume_in_place_under_another_size(sp
     assert_same_rows(quarantined, [(7, "12,cut off", "too_short")])
 
 
-def test_a_stalled_book_does_not_make_later_batches_write_more(spark, tmp_path, monkeypatch):
+def state_traffic(query, metric: str) -> list[list[int]]:
+    """What the state store itself has counted, by batch and step."""
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    return [[step.customMetrics[f"rocksdb{metric}"] for step in progress.stateOperators] for progress in batches]
+
+
+def test_a_stalled_book_does_not_make_later_batches_read_or_write_more(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     listed = table(spark, "books", [{"book_id": 1, "start_seq": 63}])
-    write, written = DataFrameWriter.parquet, []
-
-    def counting_write(writer: DataFrameWriter, path: str, **options) -> None:
-        write(writer, path, **options)
-        written.extend(pq.read_metadata(part).num_rows for part in Path(path).glob("*.parquet"))
 
-    def rows_written(numbers: range) -> int:
-        written.clear()
+    def deliver(numbers: range):
         rows = [feed_row(n, "ADD", str(n), "BUY", 1, 1, arrival_no=(n - 64) % 10_000) for n in numbers]
         write_table(inbox / f"{numbers.start}.parquet", "l3_feed", rows)
-        books.start_orders(LiveFeed.from_parquet(spark, str(inbox), listed), output, None).awaitTermination()
-        return sum(written)
+        return books.start_orders(LiveFeed.from_parquet(spark, str(inbox), listed, batch_events=640), output, None)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
-    assert len({rows_written(range(start, start + 640)) for start in range(64, 2624, 640)}) == 1
+    stalled = deliver(range(64, 2624))
+    assert state_traffic(stalled, "GetCount") == [[1, 1]] * 4 and state_traffic(stalled, "PutCount") == [[0, 4]] * 4
+    assert max(map(sum, state_traffic(stalled, "TotalBytesRead"))) < 500
     assert_same_rows(books.book_status(spark, output), [(1, 63, 0, 2560, 0, "stalled")])
 
-    rows_written(range(63, 64))
+    deliver(range(63, 64))
     assert_same_rows(books.book_status(spark, output), [(1, 2624, 2561, 0, 0, "drained")])
     assert books.resting_orders(spark, output).count() == 2561
 
 
+def test_a_deepening_book_does_not_make_later_batches_read_more(spark, tmp_path):
+    sides = [("BUY", -1), ("SELL", 1)] * 6000
+    rows = [feed_row(n, "ADD", str(99_999 - n), side, sign * n, 1) for n, (side, sign) in enumerate(sides)]
+    write_table(tmp_path / "inbox" / "feed.parquet", "l3_feed", rows)
+    feed = LiveFeed.from_parquet(spark, f"{tmp_path}/inbox", batch_events=3000)
+    query = books.start_quotes(feed, f"{tmp_path}/output", None)
+
+    # The levels' top with the best and the worst page of each side; each order and each lane; the book's position.
+    lanes = len(lanes_of(spark, f"{tmp_path}/output"))
+    assert state_traffic(query, "GetCount")[1:] == [[5, 3000 + lanes, 1]] * 3 and lanes > 1
+    assert_same_rows(read_quote_files(spark, f"{tmp_path}/output/quotes").select(*TOP_OF_BOOK), [(0.0, 1.0, 1, 1)])
+
+
 def test_a_stream_refuses_a_folder_that_holds_something_else(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "tables" / "books").mkdir(parents=True)
@@ -148,12 +166,15 @@ def test_an_unlisted_book_starts_at_the_smallest_number_of_its_first_batch(spark
     assert_same_rows(streams.bbo_stream_unknown_start(spark, data_dir).select("seq_num", *TOP_OF_BOOK), WORKED_QUOTES)
 
 
-def test_the_flush_report_accounts_for_every_arrival_and_ends_idle(spark, data_root, settings):
+def test_the_flush_report_accounts_for_every_arrival_and_every_idle_period(spark, data_root, settings):
     settings("spark.sql.streaming.numRecentProgressUpdates", "2")
     data_dir = f"{data_root}/sf0.001"
-    *batches, idle = streams.stream_flush_report(spark, data_dir).orderBy("poll_no").collect()
+    report = streams.stream_flush_report(spark, data_dir, flush_interval=0.5).orderBy("poll_no").collect()[-6:]
+    batches, pauses, idle = report[::2], report[1::2], report[-1]
     assert [batch.batch_id for batch in batches] == [0, 1, 2]
-    assert (idle.status, idle.arrived, idle.waiting) == ("idle", 0, batches[-1].waiting)
+    for batch, pause in zip(batches, pauses, strict=True):
+        assert (pause.status, pause.arrived, pause.waiting) == ("idle", 0, batch.waiting) and pause.idle_polls >= 1
+    assert all(pause.duration_ms > 0 for pause in pauses[:2])
     settled = sum(batch.released + batch.rejected for batch in batches)
     arrived = sum(batch.arrived for batch in batches)
     assert settled + idle.waiting == arrived == read_table(spark, data_dir, "l3_feed").count()
@@ -179,7 +200,10 @@ def test_a_late_install_takes_in_earlier_logins_and_a_resent_login_returns_once(
     assert_same_rows(players.cohort_table(spark, output).read(), [(START.date(), 1, 1, 100, 4, 4.0)])
 
 
-def test_a_late_trade_revises_its_bar_and_repeats_do_not(spark, tmp_path):
+def test_a_late_trade_revises_its_bar_and_repeats_do_not(spark, tmp_path, settings):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    settings("spark.sql.streaming.stateStore.providerClass", provider)
+
     def trade(arrival_no: int, seq_num: int, price: float) -> dict:
         return feed_row(seq_num, "TRADE", "a", "BUY", price, 1, arrival_no=arrival_no)
 
@@ -191,7 +215,8 @@ def test_a_late_trade_revises_its_bar_and_repeats_do_not(spark, tmp_path):
     output = run_with_crashes(tmp_path, "l3_feed", deliveries, start)
     bars = with_vwap(trade_bars.bar_table(spark, output).read())
     assert_same_rows(bars, [(1, START + timedelta(hours=1), 2, 2, 12.0, 12.0, 10.0, 10.0, 11.0)])
-    assert_same_rows(trade_bars.seen_table(spark, output).read(), [(1, 0, 0b1100100)])
+    seen = spark.read.load(f"{output}/checkpoint", "statestore", operatorId=1, stateVarName="seen")
+    assert_same_rows(seen.select("user_map_key.*", "user_map_value.*"), [(1, 0, f"{0b1100100:x}")])
 
 
 def test_a_repeated_trade_counts_once_even_if_the_clock_steps_back(spark, tmp_path):
