@@ -7,14 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinbook.frames import project, summarize
+from spinbook.frames import project
 from spinbook.functions.money import STANDARD_PAYOUT, Payout
 from spinbook.operators import awards
 from spinbook.sources import files
 from spinbook.sources.csv_records import parse_spin_export
 from spinbook.sources.datasets import SPINS
 from spinbook.sources.day_table import read_stored
-from spinbook.sources.keyed_table import KeyedTable
+from spinbook.sources.maxima_table import MaximaTable
 from spinbook.sources.sifting import sift
 from spinbook.workspace import run_together, scratch_scope
 
@@ -72,16 +72,13 @@ def publish_best_sessions(spins: DataFrame, view: str = "best_sessions") -> Data
     return spins.sparkSession.table(view)
 
 
-def best_win_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, "id bigint, play_win decimal(38,5)", ["id"])
+def best_win_table(spark: SparkSession, path: str, buckets: int | None = None) -> MaximaTable:
+    return MaximaTable(spark, path, "id bigint, play_win decimal(38,5)", buckets)
 
 
-def merge_daily_bests(table: KeyedTable, spins: DataFrame) -> None:
+def merge_daily_bests(table: MaximaTable, spins: DataFrame) -> None:
     """Raise each player's stored win to their best session within any one file of ``spins``.
 
     Only new and raised players are written. Files can be merged in any order and more than once.
     """
-    daily = awards.best_sessions(spins, keys=("id", "datafile_date"))
-    offers = summarize(daily, ["id"], play_win="max(best)")
-    compared = offers.join(project(table.read(), "id", stored="play_win"), "id", "left")
-    table.upsert(compared.where("stored IS NULL OR play_win > stored"))
+    table.merge(project(awards.best_sessions(spins, keys=("id", "datafile_date")), "id", play_win="best"))

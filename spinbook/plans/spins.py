@@ -10,7 +10,7 @@ from spinbook.jobs.logins import write_player_days
 from spinbook.operators import activity, awards, identity, sessions
 from spinbook.sources.csv_records import parse_spin_export
 from spinbook.sources.tables import read_table
-from spinbook.workspace import scratch_path
+from spinbook.workspace import materialize, scratch_path
 
 FIRST_MERGED_DAY = "20240201"
 
@@ -50,7 +50,7 @@ def awards_upsert_keep_max(spark: SparkSession, data_dir: str) -> DataFrame:
     spins = _spins(spark, data_dir)
     table = award_jobs.best_win_table(spark, scratch_path(spark, "best-wins"))
     award_jobs.merge_daily_bests(table, spins.where(f"datafile_date < '{FIRST_MERGED_DAY}'"))
-    before = project(table.read(), "id", previous_win="play_win")
+    before = materialize(project(table.read(), "id", previous_win="play_win"), "previous-wins")
     award_jobs.merge_daily_bests(table, spins.where(f"datafile_date >= '{FIRST_MERGED_DAY}'"))
     action = "CASE WHEN previous_win IS NULL THEN 'inserted' WHEN play_win > previous_win THEN 'raised' ELSE 'kept' END"
     return derive(table.read().join(before, "id", "left"), action=action)

@@ -11,6 +11,7 @@ from spinbook.operators.orders import build_ledger
 from spinbook.operators.quotes import best_quotes
 from spinbook.sources.datasets import SPINS
 from spinbook.sources.json_records import flatten
+from spinbook.sources.maxima_table import MaximaTable
 from spinbook.sources.tables import read_table
 
 
@@ -78,3 +79,16 @@ def test_a_long_book_is_spread_over_many_tasks(read, many_partitions):
 def test_filtering_converted_lines_does_not_parse_them_again(read, plan_of):
     plan = plan_of(flatten(read("spin_lines"), SPINS).where("error IS NULL AND id > 0"))
     assert plan.count("from_json(StructField(record") == plan.count("lengthOfJsonArray") == 1
+
+
+def test_a_keep_max_merge_moves_no_stored_row_and_reads_only_the_buckets_of_a_few_keys(spark, tmp_path, plan_of):
+    table = MaximaTable(spark, str(tmp_path), "id bigint, win bigint", buckets=16)
+    table.merge(spark.range(20_000).selectExpr("id", "id AS win"))
+
+    many = plan_of(table.winners(spark.range(0, 30_000, 10).selectExpr("id", "500L AS win")))
+    above_offers, _, stored_side = many.partition("Range (")
+    assert above_offers.count("Exchange") == 1 and "Exchange" not in stored_side and "Sort" not in many
+    assert "Bucketed: true" in stored_side
+    one = plan_of(table.winners(spark.range(7, 8).selectExpr("id", "9L AS win")))
+    assert "SelectedBucketsCount: 1 out of 16" in one
+    assert "Exchange" not in plan_of(table.read())

@@ -12,6 +12,7 @@ from spinbook import workspace
 from spinbook.frames import small_frame
 from spinbook.sources import files
 from spinbook.sources.keyed_table import KeyedTable, Version
+from spinbook.sources.maxima_table import MaximaTable
 
 SCHEMA = "key string, value int"
 
@@ -69,6 +70,23 @@ def test_a_version_is_applied_once_in_order_and_by_one_writer(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 1}
 
 
+def test_maxima_are_stored_only_when_they_rise_and_can_be_compacted(spark, tmp_path):
+    def merge(offers: list[tuple], buckets: int) -> MaximaTable:
+        table = MaximaTable(spark, f"{tmp_path}/table", SCHEMA, buckets)
+        table.merge(small_frame(spark, [{"key": key, "value": value} for key, value in offers], SCHEMA))
+        return table
+
+    assert merge([], buckets=3).read().isEmpty()
+    merge([("a", 1), ("a", 2), ("b", -5), ("c", None), (None, 9)], buckets=3)
+    table = merge([("a", 2), ("b", -4), ("d", 0)], buckets=99)
+    assert dict(table.read().collect()) == {"a": 2, "b": -4, "d": 0}
+    assert table.buckets == 3 and spark.read.parquet(table.path).count() == 4
+    copy = table.compacted(f"{tmp_path}/copy", buckets=2)
+    assert sorted(spark.read.parquet(copy.path).collect()) == [("a", 2), ("b", -4), ("d", 0)]
+    with pytest.raises(FileExistsError):
+        MaximaTable(spark, str(tmp_path), SCHEMA)
+
+
 def test_a_scope_removes_only_its_own_scratch_data(spark):
     outside = workspace.materialize(spark.range(3), "outside")
     with workspace.scratch_scope(spark):
