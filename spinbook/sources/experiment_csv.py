@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from spinbook.frames import project
 from spinbook.sources import files
+from spinbook.sources.quoted_csv import read_quoted_csv
 
 # The export's column headings, with the name and type that each has in the experiment table.
 HEADINGS = {
@@ -25,7 +26,7 @@ _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 
 
 def write_experiment(players: DataFrame, path: str) -> None:
-    """Labels may hold line breaks, which make a file unsplittable, so each part is kept small enough for one task."""
+    """Labels may hold line breaks, and most readers cannot split such a file, so each part is kept small."""
     exported = project(players, **{heading: name for heading, (name, _) in HEADINGS.items()})
     files.replace_output(exported, path, "experiment", "csv", maxRecordsPerFile=PART_ROWS, **_FORMAT)
 
@@ -34,9 +35,10 @@ def read_experiment(spark: SparkSession, path: str, multi_line: bool = False) ->
     """Read an export as the experiment table. Columns are found by their headings, in any order.
 
     An empty field is null, except that a quoted one is an empty label. ``multi_line`` allows line breaks inside
-    quoted labels, at the price of reading each file in one task.
+    quoted labels, at the price of a pass that finds the records (see :mod:`spinbook.sources.quoted_csv`).
     """
-    texts = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, nullValue="\\N", **_FORMAT)
+    options = _FORMAT | {"nullValue": "\\N"}
+    texts = read_quoted_csv(spark, path, **options) if multi_line else spark.read.csv(path, enforceSchema=False, **options)
     columns = {
         name: f"`{heading}`" if kind == "string" else f"CAST(nullif(`{heading}`, '') AS {kind})"
         for heading, (name, kind) in HEADINGS.items()
@@ -46,7 +48,9 @@ def read_experiment(spark: SparkSession, path: str, multi_line: bool = False) ->
 
 def read_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read an unfamiliar CSV with names from its header and types from all its values, which takes an extra pass."""
-    return spark.read.csv(path, inferSchema=True, multiLine=multi_line, **_FORMAT)
+    if multi_line:
+        return read_quoted_csv(spark, path, infer_types=True, **_FORMAT)
+    return spark.read.csv(path, inferSchema=True, **_FORMAT)
 
 
 def column_profile(table: DataFrame) -> DataFrame:
