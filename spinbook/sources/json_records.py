@@ -31,8 +31,9 @@ def flatten(lines: DataFrame, dataset: Dataset) -> DataFrame:
     dataset's columns null.
     """
     fields = dataset.fields
-    schema = f"record {_declared_type(fields)}, complete boolean, misfit string"
-    parsed = derive(_enveloped(lines), parsed=F.from_json("envelope", schema, _STRICT_JSON))
+    parsed = derive(_enveloped(lines), parsed=_parse(fields, exact_leaf="variant"))
+    # A variant refuses some sound JSON, such as a repeated key. So a line that does not fit is read again as text.
+    parsed = derive(parsed, as_text=F.when(F.expr("parsed.misfit IS NOT NULL"), _parse(fields, exact_leaf="string")))
     texts = project(
         parsed,
         *lines.columns,
@@ -81,36 +82,47 @@ def _is_complete() -> Column:
     return F.from_json("envelope", "complete boolean", _STRICT_JSON)["complete"]
 
 
-def _declared_type(fields: Sequence[Field], depth: int = 0) -> str:
-    """Nested structs along the paths. A leaf is a variant if every digit matters, or null differs from absent."""
+def _parse(fields: Sequence[Field], exact_leaf: str) -> Column:
+    schema = f"record {_declared_type(fields, exact_leaf)}, complete boolean, misfit string"
+    return F.from_json("envelope", schema, _STRICT_JSON)
+
+
+def _declared_type(fields: Sequence[Field], exact_leaf: str, depth: int = 0) -> str:
+    """Nested structs along the paths. A leaf is an ``exact_leaf`` if every digit matters, or null is not absent."""
     first = fields[0]
     if depth == len(first.keys):
-        return "variant" if _is_number(first) or first.if_absent is not None else "string"
+        return exact_leaf if _is_number(first) or first.if_absent is not None else "string"
     by_key = {key: [f for f in fields if f.keys[depth] == key] for key in (field.keys[depth] for field in fields)}
-    return "struct<" + ", ".join(f"`{key}`: {_declared_type(group, depth + 1)}" for key, group in by_key.items()) + ">"
+    members = (f"`{key}`: {_declared_type(group, exact_leaf, depth + 1)}" for key, group in by_key.items())
+    return f"struct<{', '.join(members)}>"
 
 
-def _member(path: Sequence[str]) -> str:
-    return "parsed.record" + "".join(f".`{key}`" for key in path)
+def _member(parsed: str, path: Sequence[str]) -> str:
+    return f"{parsed}.record" + "".join(f".`{key}`" for key in path)
 
 
 def _structure_error(fields: Sequence[Field]) -> Column:
     """Only the rare line that does not fit the declared type has its envelope parsed again, without the record."""
-    parents = dict.fromkeys(_member(field.keys[:-1]) for field in fields)
-    fits = " AND ".join(["parsed.complete", "parsed.misfit IS NULL", *(f"{parent} IS NOT NULL" for parent in parents)])
+
+    def fits(parsed: str) -> Column:
+        parents = dict.fromkeys(f"{_member(parsed, field.keys[:-1])} IS NOT NULL" for field in fields)
+        return F.expr(" AND ".join([f"{parsed}.complete", f"{parsed}.misfit IS NULL", *parents]))
+
     misfit = F.when(_is_complete(), "no_parent").otherwise("not_json")
-    return F.when(~F.expr(_IS_ONE_OBJECT), "not_json").when(F.expr(fits), F.lit(None)).otherwise(misfit)
+    is_sound = fits("parsed") | fits("as_text")
+    return F.when(~F.expr(_IS_ONE_OBJECT), "not_json").when(is_sound, F.lit(None)).otherwise(misfit)
 
 
-def _leaf_text(field: Field) -> str | Column:
-    leaf = _member(field.keys)
+def _leaf_text(field: Field) -> Column:
+    leaf = _member("parsed", field.keys)
     text = f"CAST({leaf} AS STRING)"
     if _is_number(field):
         is_boolean = f"{text} IN ('true', 'false') AND schema_of_variant({leaf}) = 'BOOLEAN'"
-        return f"if({is_boolean}, if({text} = 'true', '1', '0'), {text})"
+        text = f"if({is_boolean}, if({text} = 'true', '1', '0'), {text})"
+    chosen = F.when(F.expr("parsed.misfit IS NOT NULL"), F.expr(_member("as_text", field.keys)))
     if field.if_absent is not None:
-        return F.when(F.expr(f"{leaf} IS NULL"), field.if_absent).otherwise(F.expr(text))
-    return text
+        chosen = chosen.when(F.expr(f"{leaf} IS NULL"), field.if_absent)
+    return chosen.otherwise(F.expr(text))
 
 
 def _convert(field: Field, text: Column) -> Column:

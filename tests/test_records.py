@@ -44,7 +44,7 @@ def test_only_a_whole_strict_json_object_is_a_record(spark):
 
 
 def test_numbers_keep_their_digits_and_round_half_up(spark):
-    bad = ['"true"', '""', '"4,99"', "[1]", "{}", "9223372036854775808", "1e30"]
+    bad = ['"true"', '""', '"4,99"', "[1]", "{}", "9223372036854775808", "1e30", '{"a":1,"a":2}', '[{"a":1,"a":2},3]']
     expected = {
         **{f'{{"id":{text},"Revenue":1}}': (None, None, "bad_number") for text in bad},
         '{"id":9223372036854775807}': (2**63 - 1, None, None),
@@ -80,6 +80,10 @@ def test_absent_differs_from_null_and_errors_have_an_order(spark):
         '{"id":1,"id":2,"altId":{},"device":{"type":{}}}': (None, None, "no_parent"),
         spin(time="null", play='{"bet":"many"}'): (None, None, "bad_time"),
         spin(play='{"bet":"many"}'): (None, None, "bad_number"),
+        spin(play='{"bet":{"a":1,"a":2}}'): (None, None, "bad_number"),
+        spin(time="null", play='{"bet":{"a":1,"a":2}}'): (None, None, "bad_time"),
+        spin(play='{"bet":{"a":1,"a":2}}', device="7"): (None, None, "no_parent"),
+        spin(device='{"type":{"Model":{"a":1,"a":2}}}'): (None, '{"a":1,"a":2}', None),
     }
     check(spark, lambda lines: flatten(lines, SPINS), ["device_id_type_os", "device_id_type_model", "error"], expected)
 
