@@ -13,8 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from spinbook.config import open_stores
+from spinbook.functions.times import day_keys
 from spinbook.jobs import daily_load
-from spinbook.jobs.awards import pay_export, pay_stored_spins
+from spinbook.jobs.awards import best_win_table, merge_daily_bests, pay_export, pay_stored_spins
+from spinbook.jobs.export import export_tables
 from spinbook.jobs.feed_tools import compare_quotes, sort_feed
 from spinbook.jobs.logins import write_player_days
 from spinbook.jobs.quotes import quote_files
@@ -24,7 +26,8 @@ from spinbook.sources.datasets import LOGINS, SPINS
 from spinbook.sources.day_table import read_stored
 from spinbook.sources.experiment_csv import read_experiment
 from spinbook.sources.files import replace_output, require_apart
-from spinbook.streaming.batches import FLUSH_INTERVAL, idle_polls, running
+from spinbook.sources.manifest import announce
+from spinbook.streaming.batches import FLUSH_INTERVAL, running
 from spinbook.streaming.books import BATCH_EVENTS, start_quote_files
 
 log = logging.getLogger(__name__)
@@ -72,6 +75,18 @@ def _table_awards(spark: SparkSession, options: argparse.Namespace) -> None:
     pay_stored_spins(spark, options.input, options.output)
 
 
+def _best_wins(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the best sessions of some days of the stored spin table into the table of each player's best win."""
+    spins = read_stored(spark, SPINS, options.input)
+    of_days = spins.where(spins.datafile_date.isin(day_keys(options.start, options.end)))
+    merge_daily_bests(best_win_table(spark, options.output, options.buckets), of_days)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the stored login and spin tables as plain Parquet for other clients, with a summary."""
+    export_tables(spark, {LOGINS: options.logins, SPINS: options.spins}, options.output)
+
+
 def _experiment(spark: SparkSession, options: argparse.Namespace) -> None:
     """Summarize an experiment's CSV by group and by group and game."""
     summary = experiments.summary(read_experiment(spark, options.input, options.multi_line))
@@ -104,12 +119,17 @@ def _quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch a folder of feed CSV files and append best bids and offers, resuming where the last run stopped."""
     flush_interval, books = None if options.once else options.flush_interval, _books(spark, options)
+    limits = {"batch_files": options.batch_files, "batch_bytes": options.batch_bytes}
     query = start_quote_files(
-        spark, options.input, options.output, options.batch_size, flush_interval, books, options.batch_files
+        spark, options.input, options.output, options.batch_size or None, flush_interval, books, **limits
     )
     with running(query), suppress(KeyboardInterrupt):
-        for _ in idle_polls(query, options.flush_interval or FLUSH_INTERVAL):
-            log.info("No new feed files; the quotes in %s are up to date", options.output)
+        query.awaitTermination()
+
+
+def _announce(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add complete files to a landing folder's manifest, so that its streams never have to list the folder."""
+    log.info("Announced %d files", announce(spark, options.folder, options.names))
 
 
 def _books(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -130,8 +150,11 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load)
     load.add_argument("config", type=Path, help="JSON file that lists the tables")
     load.add_argument("table", nargs="?", help="default: all tables")
-    load.add_argument("--start", type=date.fromisoformat, help="first day, yyyy-mm-dd (default: yesterday)")
-    load.add_argument("--end", type=date.fromisoformat, help="last day, inclusive (default: yesterday)")
+    best_wins = add("best-wins", _best_wins, "input", "output")
+    best_wins.add_argument("--buckets", type=int, help="buckets of a new table (default: the shuffle partitions)")
+    for command in (load, best_wins):
+        command.add_argument("--start", type=date.fromisoformat, help="first day, yyyy-mm-dd (default: yesterday)")
+        command.add_argument("--end", type=date.fromisoformat, help="last day, inclusive (default: yesterday)")
 
     cohort = add("cohorts", _cohorts, "input", "output")
     cohort.add_argument("--per-install", action="store_true", help="weigh installs instead of login rows")
@@ -142,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("table-awards", _table_awards, "input", "output")
     add("player-days", _player_days, "logins", "spins", "output")
+    add("export", _export, "logins", "spins", "output")
+    add("announce", _announce, "folder").add_argument("names", nargs="*", help="files or subfolders within the folder")
 
     experiment = add("experiment", _experiment, "input", "output")
     experiment.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted labels")
@@ -154,8 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     batch, stream = add("quotes", _quotes, "input", "output"), add("stream-quotes", _stream_quotes, "input", "output")
     for command in (batch, stream):
         command.add_argument("--books", help="Parquet table of book_id and start_seq (default: the smallest number)")
-    stream.add_argument("--batch-size", type=int, default=BATCH_EVENTS, help="most events in one batch")
+    stream.add_argument("--batch-size", type=int, default=BATCH_EVENTS, help="most events in one batch; 0 for any")
+    stream.add_argument("--batch-bytes", type=int, help="about the most bytes in one batch (default: any)")
     stream.add_argument("--batch-files", type=int, help="most files in one batch (default: all new ones)")
-    stream.add_argument("--flush-interval", type=float, default=FLUSH_INTERVAL, help="seconds between batches")
+    stream.add_argument("--flush-interval", type=float, default=FLUSH_INTERVAL, help="seconds between polls")
     stream.add_argument("--once", action="store_true", help="stop when the files that are there have been handled")
     return parser

@@ -61,9 +61,9 @@ def overall(rows: DataFrame, aggregate: str) -> Column:
 
 
 def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """The union of ``parts``, with the name of each in a first column called ``label``."""
+    """The union of ``parts``, with the name of each in a first column ``label``. What one lacks is null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-    return reduce(lambda union, rows: union.unionByName(rows), labelled)
+    return reduce(lambda union, rows: union.unionByName(rows, allowMissingColumns=True), labelled)
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:

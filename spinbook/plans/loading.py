@@ -22,6 +22,7 @@ from spinbook.functions.times import day_keys
 from spinbook.jobs import daily_load
 from spinbook.jobs import logins as login_jobs
 from spinbook.jobs.awards import STORED_AWARDS_SCHEMA, pay_stored_spins, write_awards
+from spinbook.jobs.export import export_tables
 from spinbook.operators import awards, load_audit
 from spinbook.sources import landing
 from spinbook.sources.database import session_database
@@ -110,6 +111,19 @@ def awards_from_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STORED_AWARDS_SCHEMA).csv(report, header=True)
 
 
+def export_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both tables as plain Parquet, load the files, export again, and read the rows from the export alone."""
+    export = scratch_path(spark, "export")
+    with restored_tables(spark, data_dir, DATASETS) as tables:
+        locations, days = {table.dataset: table.location for table in tables}, day_keys(FIRST_DAY, LAST_DAY)
+        export_tables(spark, locations, export)
+        quarantine = scratch_path(spark, "quarantine")
+        run_together(spark, *(partial(daily_load.load_days, spark, table, days, quarantine) for table in tables))
+        export_tables(spark, locations, export)
+    exported = {dataset.name: spark.read.parquet(f"{export}/{dataset.name}") for dataset in DATASETS}
+    return stack_labelled("table_name", exported).drop("processed_time")
+
+
 def cohort_refresh_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cohort report, load the login files and refresh it; each cohort has its earlier values beside it."""
     report = login_jobs.cohort_report_table(spark, scratch_path(spark, "cohort-report"))

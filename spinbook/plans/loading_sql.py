@@ -222,3 +222,7 @@ FROM (
     SELECT a.*, max_total_win FROM ({AWARDS_IN_CENTS}) a LEFT JOIN ({BEST_CLOSED_SESSIONS}) ON id = PlayerId
 )
 """
+
+EXPORTED_ROWS = " UNION ALL BY NAME ".join(
+    f"SELECT '{dataset.name}' AS table_name, * FROM ({loaded_table_of(dataset)})" for dataset in DATASETS
+)

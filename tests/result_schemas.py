@@ -31,6 +31,11 @@ RESULT_SCHEMAS = {
         PlayerId bigint, ChipsAwarded decimal(38,5), DollarsAwarded decimal(38,2), chips_change decimal(38,5)""",
     "awards_from_stored_table": """
         PlayerId bigint, ChipsAwarded decimal(38,5), DollarsAwarded decimal(38,2), max_total_win decimal(38,5)""",
+    "export_stored_tables": """
+        table_name string, datafile_date string, id bigint, event_time timestamp_ntz, play_bet bigint,
+        play_win decimal(20,5), altid_supid string, altid_socid string, device_id string, device_id_type_os string,
+        device_id_type_model string, device_platform string, login_date timestamp_ntz, install_date timestamp_ntz,
+        revenue decimal(20,6)""",
     "cohort_refresh_after_load": """
         install_date date, retention_D3 decimal(5,2), ARPI_D7 double, previous_retention_D3 decimal(5,2),
         previous_ARPI_D7 double""",

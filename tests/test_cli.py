@@ -70,6 +70,10 @@ def test_loaded_spins_feed_the_awards_and_the_player_days(spark, tmp_path):
     assert data_lines(tmp_path / "awards") == ["1,3000000.00000,0.30,7.00000"]
     assert cli.main(["player-days", logins, spins, f"{tmp_path}/days"]) == 0
     assert spark.read.parquet(f"{tmp_path}/days").select("logins", "spins", "free_spins").collect() == [(0, 3, 2)]
+    assert cli.main(["export", logins, spins, f"{tmp_path}/export"]) == 0
+    assert [spark.read.parquet(f"{tmp_path}/export/{name}").count() for name in tables] == [0, 3]
+    assert cli.main(["best-wins", spins, f"{tmp_path}/wins", "--start", "2024-03-05", "--end", "2024-03-05"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/wins").collect() == [(1, 1_000_000)]
 
 
 def test_a_sorted_feed_stays_as_it_is_and_gives_the_same_quotes(tmp_path):

@@ -32,6 +32,7 @@ SQL_BY_QUERY = {
     loading.flatten_login_lines: loading_sql.LOGIN_RECORDS,
     loading.files_to_awards: loading_sql.AWARD_CHANGES,
     loading.awards_from_stored_table: loading_sql.AWARDS_AFTER_LOAD,
+    loading.export_stored_tables: loading_sql.EXPORTED_ROWS,
     loading.cohort_refresh_after_load: loading_sql.REFRESHED_COHORT_REPORT,
     loading.merge_login_days: loading_sql.MERGED_LOGIN_DAYS,
     loading.stale_days: loading_sql.DAY_FRESHNESS,
