@@ -34,6 +34,11 @@ def join_lookup(
     return join_spread(rows, table, keys, spread_by, how)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for a broadcast if it is measured to be small, for a join that has no hot key to spread."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows of ``table``, written out as JSON, take at most ``BROADCAST_BYTES``. This runs a job."""
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

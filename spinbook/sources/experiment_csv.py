@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
@@ -37,8 +39,8 @@ def read_experiment(spark: SparkSession, path: str, multi_line: bool = False) ->
     An empty field is null, except that a quoted one is an empty label. ``multi_line`` allows line breaks inside
     quoted labels, at the price of a pass that finds the records (see :mod:`spinbook.sources.quoted_csv`).
     """
-    options = _FORMAT | {"nullValue": "\\N"}
-    texts = read_quoted_csv(spark, path, **options) if multi_line else spark.read.csv(path, enforceSchema=False, **options)
+    read = partial(read_quoted_csv, spark) if multi_line else partial(spark.read.csv, enforceSchema=False)
+    texts = read(path, nullValue="\\N", **_FORMAT)
     columns = {
         name: f"`{heading}`" if kind == "string" else f"CAST(nullif(`{heading}`, '') AS {kind})"
         for heading, (name, kind) in HEADINGS.items()
