@@ -21,6 +21,9 @@ COMMANDS = {
     "scan-licenses": queries.license_matches,
     "identify-languages": queries.language_predictions,
     "shard": queries.byte_shards,
+    "score-quality": queries.quality_scores,
+    "mine-collocations": queries.collocations,
+    "collapse-runs": queries.collapsed_documents,
 }
 
 

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinbook.llm import jaccard, language, licenses, mixing, neighbours, packing, quality, sharding, url_rules
+from spinbook.llm.collocations import best_collocations, mine_collocations
+from spinbook.llm.discriminant import fit_discriminant, score_quality, with_statistics
+from spinbook.llm.periodic_runs import collapse_runs
 from spinbook.llm.token_counts import count_tokens
 from spinbook.workspace import materialize
 
@@ -100,8 +103,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the third of the documents marked ``held_out``."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    docs = read(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, folds=3))
     model = language.fit_language_model(docs.where("NOT held_out"))
     return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -117,3 +119,26 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, by a classifier that saw no label of the quarter marked ``held_out``."""
+    measured = with_statistics(read(spark, data_dir, "documents")).withColumn("held_out", _in_fold(2, folds=4))
+    measured = materialize(measured.select("doc_id", "held_out", "statistics"), "statistics")
+    labels = read(spark, data_dir, "labels").select("doc_id", "quality").distinct()
+    model = fit_discriminant(measured.where("NOT held_out").join(labels, "doc_id"))
+    return score_quality(measured, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most strongly bound phrases of two to five words, of those that occur 100 times."""
+    return best_collocations(mine_collocations(read(spark, data_dir, "documents")))
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's periodic runs, and its words with each run cut down to one period."""
+    return collapse_runs(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))

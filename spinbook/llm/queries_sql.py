@@ -42,3 +42,37 @@ reached AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+places AS (SELECT lang, unnest([words[i:i + 4] FOR i IN range(1, len(words) + 1)]) AS ahead FROM split),
+counts AS MATERIALIZED (
+    SELECT lang, ahead[:width] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(ahead) + 1)) AS width FROM places) GROUP BY ALL HAVING f >= 100
+),
+inside AS (
+    SELECT lang, words[i:j] AS words, f FROM counts, range(1, 5) firsts(i), range(2, 6) lasts(j)
+    WHERE i < j AND j <= len(counts.words) AND j - i + 1 < len(counts.words)
+),
+cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts c
+    WHERE NOT EXISTS (FROM inside o WHERE o.lang = c.lang AND o.words = c.words AND o.f >= c.f)
+),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r, n,
+           (1000::HUGEINT * a * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c JOIN totals t ON t.lang = c.lang
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored QUALIFY rank <= 2000
+"""

@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -50,8 +51,12 @@ def run(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.url_verdicts, queries_sql.URL_VERDICTS), (queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS)],
-    ids=["url_verdicts", "similar_documents"],
+    [
+        (queries.url_verdicts, queries_sql.URL_VERDICTS),
+        (queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS),
+        (queries.collocations, queries_sql.COLLOCATIONS),
+    ],
+    ids=["url_verdicts", "similar_documents", "collocations"],
 )
 def test_matches_sql(spark, data_dir, query, sql):
     with duckdb.connect() as connection:
@@ -136,3 +141,17 @@ def test_byte_shards_are_balanced_and_keep_every_text(run, docs):
         own = [row for row in rows if row.shard == shard]
         assert sorted(row.slot for row in own) == list(range(len(own)))
         assert abs(sum(row.size for row in own) - ideal) <= largest
+
+
+def test_quality_scores_of_held_out_documents_do_not_depend_on_their_labels(spark, run, docs, data_dir, tmp_path):
+    rows = run(queries.quality_scores, "doc_id bigint, held_out boolean, score double, predicted int")
+    assert [row.held_out for row in rows] == [zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2 for doc in docs]
+    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) >= 0.97
+
+    flipped = labels | {row.doc_id: 1 - labels[row.doc_id] for row in held_out}
+    pq.write_table(pa.table({"doc_id": list(flipped), "quality": list(flipped.values())}), tmp_path / "labels.parquet")
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    again = sorted(queries.quality_scores(spark, str(tmp_path)).collect())
+    assert [row.score for row in again] == pytest.approx([row.score for row in rows])
