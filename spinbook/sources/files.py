@@ -87,7 +87,7 @@ def write_json(spark: SparkSession, location: str, value: Any) -> None:
     a rename refuses an existing name in one step, as on HDFS. Plain object stores do not promise it.
     """
     file_system, path = resolve(spark, location)
-    draft = resolve(spark, f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")[1]
+    draft = resolve(spark, f"{location.rpartition('/')[0] or '.'}/.draft-{uuid.uuid4().hex}")[1]
     stream = file_system.create(draft, False)
     try:
         try:
