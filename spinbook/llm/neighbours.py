@@ -9,15 +9,19 @@ Codes are grouped into *cells* around pivot codes, and a cell is dealt by id int
 splits any crowd of equal vectors. A query first searches one shard of its own cell. What it finds there bounds its
 radius, and it then visits only the cells that a ball of this radius can touch. Equal queries are searched once, and a
 task holds one shard and one block of queries.
+
+Only vectors of one length can be compared, so each length is a *space* with a rotation and cells of its own.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +75,9 @@ class Cells:
     shards: np.ndarray
     norm_range: np.ndarray
 
+    def __getitem__(self, some: slice) -> Cells:
+        return Cells(self.pivots[some], self.spread[some], self.shards[some], self.norm_range[:, some])
+
     def touched_by(self, code: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
         """The cells that may hold a code within ``radius`` of ``code``, by the triangle inequality.
 
@@ -80,11 +87,17 @@ class Cells:
         return np.flatnonzero(np.maximum(distances - self.spread, (distances - distances.min()) / 2) <= radius)
 
 
+@dataclass(frozen=True)
+class Space:
+    coder: BinaryCoder
+    cells: slice
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """``rows`` is a stored table of ``vec_id``, ``vector``, ``code``, ``cell`` and ``shard``."""
 
-    coder: BinaryCoder
+    spaces: Mapping[int, Space]
     cells: Cells
     rows: DataFrame
 
@@ -102,24 +115,32 @@ def build_index(
 
     A cell of any size is kept whole, in as many shards of about ``shard_rows`` as it needs.
 
-    Rows take no part if their id or vector is null, or if the vector is zero, holds a null or non-finite component,
-    or has another length than most. Repeated rows count once. An empty table gives an empty index.
+    Each length of vector gets its share of the sample and of the cells. One that the sample misses gets a random
+    rotation and a single cell, so the model grows with the number of distinct lengths.
+
+    Rows take no part if their id or vector is null, or if the vector is zero or holds a null or non-finite component.
+    Repeated rows count once. An empty table gives an empty index.
     """
     usable = _usable(vectors, id_column, vector_column)
-    usual = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length, count = usual or (1, 0)
-    usable = usable.where(F.size("vector") == length)
-    sample = _matrix(bounded_sample(usable, sample_rows, count).toArrow()["vector"], length)
-    coder = BinaryCoder.fit(sample, seed)
-    pivots = choose_pivots(coder.encode(sample), min(math.ceil(count / shard_rows), max_cells))
-    placed = materialize(_placed(usable, coder, pivots), "vector-index")
+    counts = dict(usable.groupBy(F.size("vector")).count().collect()) or {1: 0}
+    total = sum(counts.values())
+    sampled = bounded_sample(usable, sample_rows, total).toArrow()["vector"]
+    samples = {vectors.shape[1]: vectors for _, vectors in _by_length(sampled)}
+    spaces, pivots = {}, np.zeros((0, SUBSTRINGS), np.int16)
+    for length, count in sorted(counts.items()):
+        sample = samples.get(length, np.zeros((0, length)))
+        coder = BinaryCoder.fit(sample, seed)
+        own = choose_pivots(coder.encode(sample), min(math.ceil(count / shard_rows), max_cells * count // (total or 1)))
+        spaces[length], pivots = Space(coder, slice(len(pivots), len(pivots) + len(own))), np.vstack([pivots, own])
+    placed = materialize(_placed(usable, spaces, pivots), "vector-index")
 
     spread, shards, norm_range = np.zeros(len(pivots), int), np.ones(len(pivots), int), np.zeros((2, len(pivots)))
     extents = summarize(placed, ["cell"], spread="max(spread)", rows="count(*)", low="min(norm)", high="max(norm)")
     for cell, widest, rows, *norms in extents.collect():
         spread[cell], shards[cell], norm_range[:, cell] = widest, math.ceil(rows / shard_rows), norms
     cells = Cells(pivots, spread, shards, norm_range)
-    return VectorIndex(coder, cells, project(placed, "vec_id", "vector", "code", "cell", shard=_shard(cells, "vec_id")))
+    rows = project(placed, "vec_id", "vector", "code", "cell", shard=_shard(cells, "vec_id"))
+    return VectorIndex(spaces, cells, rows)
 
 
 def nearest_neighbours(
@@ -135,10 +156,11 @@ def nearest_neighbours(
 
     A query's Hamming radius grows until it covers, with ``margin`` standard deviations to spare, the code of any
     vector that could be nearer than its k-th best. The number of candidates is not capped. Ties go to the smaller
-    id, and a query never finds its own id. With fewer than ``k`` candidates it gets them all. Queries that
-    :func:`build_index` would leave out get no rows. Rows that share an id count by their smallest distance.
+    id, and a query never finds its own id. Its candidates are the vectors of its own length, and if those are fewer
+    than ``k`` it gets them all. Queries that :func:`build_index` would leave out get no rows.
+    Rows that share an id count by their smallest distance.
     """
-    usable = _usable(queries, id_column, vector_column).where(F.size("vector") == len(index.coder.centre))
+    usable = _usable(queries, id_column, vector_column).where(F.size("vector").isin(list(index.spaces)))
     named = project(usable, "vector", query_id="vec_id", query="unhex(md5(string(vector)))")
     # One more than k, since each of the queries that share a vector may find itself.
     found = _search(index, named.select("query", "vector").distinct(), k + 1, margin, block_rows)
@@ -202,10 +224,10 @@ class MultiIndex:
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, margin: float, block_rows: int) -> DataFrame:
     """Rows of ``query``, ``vec_id`` and ``score``, among them the ``k`` nearest found for each distinct query."""
-    coder, cells = index.coder, index.cells
+    spaces, cells = index.spaces, index.cells
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(coder, block, shard, k, margin)
+        return _search_shard(spaces, block, shard, k, margin)
 
     def visit(visits: DataFrame) -> DataFrame:
         counts = np.zeros(len(cells.pivots), int)
@@ -217,12 +239,12 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, margin: float, block
         tiles = asking.groupBy(*tile).cogroup(asked.groupBy(*tile))
         return tiles.applyInArrow(search, "query binary, vec_id long, score double")
 
-    homes = project(_placed(queries, coder, cells.pivots), "query", "vector", home="cell", first=_shard(cells, "query"))
-    homes = materialize(homes, "queries")
+    placed = _placed(queries, spaces, cells.pivots)
+    homes = materialize(project(placed, "query", "vector", home="cell", first=_shard(cells, "query")), "queries")
     near = materialize(visit(derive(homes, cell="home", shard="first", bound=F.lit(math.inf))), "first-neighbours")
     bounds = summarize(near, ["query"], bound=f"if(count(*) = {k}, max(score), NULL)")
     bounded = homes.join(bounds, "query", "left").fillna(math.inf, ["bound"])
-    routed = derive(bounded, cell=F.explode(_cells_in_reach(coder, cells, margin)))
+    routed = derive(bounded, cell=F.explode(_cells_in_reach(spaces, cells, margin)))
     visits = derive(routed, shard=_each_below(constant_array(cells.shards)[F.col("cell")]))
     return near.union(visit(visits.where("cell != home OR shard != first")))
 
@@ -233,11 +255,12 @@ def _best(found: DataFrame, query_column: str, k: int) -> DataFrame:
     return distinct.select(query_column, rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_shard(coder: BinaryCoder, block: pa.Table, shard: pa.Table, k: int, margin: float) -> pa.Table:
+def _search_shard(spaces: Mapping[int, Space], block: pa.Table, shard: pa.Table, k: int, margin: float) -> pa.Table:
     """For each query of the block, the ``k`` nearest found in the shard that are not beyond its ``bound``."""
     schema = pa.schema({"query": pa.binary(), "vec_id": pa.int64(), "score": pa.float64()})
     if not len(block) or not len(shard):
         return schema.empty_table()
+    coder = spaces[len(shard["vector"][0])].coder
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], len(coder.centre))
     tables = MultiIndex(_matrix(shard["code"], SUBSTRINGS, np.int16))
     norms = coder.norms(vectors)
@@ -286,31 +309,45 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return named.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _placed(rows: DataFrame, coder: BinaryCoder, pivots: np.ndarray) -> DataFrame:
+def _placed(rows: DataFrame, spaces: Mapping[int, Space], pivots: np.ndarray) -> DataFrame:
     """Add each vector's ``code``, its ``cell``, its ``spread`` from the pivot and its ``norm`` from the centre."""
 
     def place(batch: pa.Array) -> pa.Array:
-        vectors = _matrix(batch, len(coder.centre))
-        codes = coder.encode(vectors)
+        codes, norms = np.zeros((len(batch), SUBSTRINGS), np.int16), np.zeros(len(batch))
+        cells, spread = np.zeros((2, len(batch)), np.int64)
+        for some, vectors in _by_length(batch):
+            space = spaces[vectors.shape[1]]
+            codes[some], norms[some] = space.coder.encode(vectors), space.coder.norms(vectors)
+            cells[some], spread[some] = nearest_pivots(codes[some], pivots[space.cells])
+            cells[some] += space.cells.start
         lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * SUBSTRINGS, codes.ravel())
-        fields = [lists, *nearest_pivots(codes, pivots), coder.norms(vectors)]
-        return pa.StructArray.from_arrays(fields, ["code", "cell", "spread", "norm"])
+        return pa.StructArray.from_arrays([lists, cells, spread, norms], ["code", "cell", "spread", "norm"])
 
     return with_fields(rows, F.arrow_udf(place, "code array<smallint>, cell long, spread long, norm double")("vector"))
 
 
-def _cells_in_reach(coder: BinaryCoder, cells: Cells, margin: float) -> Column:
+def _cells_in_reach(spaces: Mapping[int, Space], cells: Cells, margin: float) -> Column:
     def route(batch: pa.Array, bounds: pa.Array) -> pa.Array:
-        queries = _matrix(batch, len(coder.centre))
-        touched = [
-            cells.touched_by(code, _radius_for(bound, norm, cells.norm_range, margin))
-            for code, norm, bound in zip(coder.encode(queries), coder.norms(queries), bounds.to_numpy(), strict=True)
-        ]
+        touched = [None] * len(batch)
+        for some, queries in _by_length(batch):
+            space = spaces[queries.shape[1]]
+            own = cells[space.cells]
+            for row, code, norm in zip(some, space.coder.encode(queries), space.coder.norms(queries), strict=True):
+                radius = _radius_for(bounds[row].as_py(), norm, own.norm_range, margin)
+                touched[row] = space.cells.start + own.touched_by(code, radius)
         return pa.array(touched, pa.list_(pa.int64()))
 
     return F.arrow_udf(route, "array<long>")("vector", "bound")
 
 
+def _by_length(lists: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the rows that have it and their vectors as a matrix."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _matrix(lists.take(rows), length)
+
+
 def _shard(cells: Cells, key_column: str) -> Column:
     return _draw(key_column, constant_array(cells.shards)[F.col("cell")])
 
