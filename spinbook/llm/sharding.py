@@ -4,7 +4,8 @@ Rows are ordered by a hash of their text, then of their id, which shuffles the c
 side. Splitters are found on a narrow table of keys and sizes: each pass counts the exact bytes below a set of probes,
 and new probes go between those that still straddle a target. The rows themselves are exchanged once.
 
-A shard is made of many *parts*, each between two splitters, so that no task has to sort a whole shard.
+The shards' borders are settled first. Rougher splitters then cut the shards into *parts*, so that no task has to sort
+a whole shard. Those decide only which task a row goes to, never its shard or its slot.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from spinbook.workspace import materialize, scratch_scope
 KEYS_PER_TEXT = 1 << 20
 KEY_END = 1 << 62
 PROBES_PER_SPLITTER = 16
+PART_TOLERANCE = 0.3
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,13 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``size`` (the UTF-8 bytes of the text plus 1), ``shard``, and the row's ``slot`` there, gapless from 0.
 
-    Parts hold at most about ``part_bytes``, and there is at least one per shuffle partition. Each border lies within
-    ``tolerance`` times a part's bytes of its ideal place, or within half the largest row. Equal texts share a shard,
-    unless together they outweigh the largest row and no border between texts is within tolerance.
+    Equal texts share a shard, unless together they outweigh one. Each border lies within ``tolerance`` times a shard's
+    bytes of its ideal place, or else at the nearer end of the row or the group of equal texts that lies there. Parts
+    hold about ``part_bytes`` at most, and there is about one per shuffle partition at least.
 
     A null text is like an empty one. Rows with the same id, null included, and the same text tie: they share a shard
-    and take neighbouring slots. An empty table gives an empty result.
+    and take neighbouring slots. An empty table gives an empty result. A long text is never cut, and costs only the
+    memory to hold it.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed")
@@ -64,18 +67,20 @@ def assign_shards(
 
     with scratch_scope(spark):
         sizes = materialize(docs.select(sort_key.alias("key"), size.alias("size")), "sizes")
-        total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "max(size)").first()
-        wanted = max(total / part_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        per_shard = math.ceil(wanted / shards)
-        splitters = find_splitters(sizes, shards * per_shard, total, largest, tolerance)
-    first_slots = splitters.rows_below - np.repeat(splitters.rows_below[::per_shard], per_shard)
+        total = sizes.selectExpr("coalesce(sum(size), 0)").first()[0]
+        borders = find_splitters(sizes, shards, total, total / shards, tolerance)
+        parts = max(math.ceil(total / part_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        inner = find_splitters(sizes, parts, total, total / parts, PART_TOLERANCE, first_probes=2)
+    part_keys, chosen = np.unique(np.r_[borders.keys, inner.keys], return_index=True)
+    part_shards = borders.keys.searchsorted(part_keys, "right") - 1
+    first_slots = np.r_[borders.rows_below, inner.rows_below][chosen] - borders.rows_below[part_shards]
 
     key, part = unused_name("key", docs), unused_name("part", docs)
-    dealt = docs.withColumn(key, sort_key).withColumn(part, _last_not_above(splitters.keys, F.col(key)))
+    dealt = docs.withColumn(key, sort_key).withColumn(part, _last_not_above(part_keys, F.col(key)))
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, id_column)) - 1
     results = {
         "size": size,
-        "shard": F.expr(f"int({part} div {per_shard})"),
+        "shard": constant_array(part_shards)[F.col(part)].cast("int"),
         "slot": constant_array(first_slots)[F.col(part)] + place,
     }
     return dealt.repartitionById(len(first_slots), part).withColumns(results).drop(key, part)
@@ -89,12 +94,17 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def find_splitters(sizes: DataFrame, parts: int, total: int, largest: int | None, tolerance: float) -> Splitters:
-    """Cut a table of ``key`` and ``size``, of ``total`` bytes with a ``largest`` row, into nearly equal ``parts``."""
+def find_splitters(
+    sizes: DataFrame, parts: int, total: int, largest: float, tolerance: float, first_probes: int = PROBES_PER_SPLITTER
+) -> Splitters:
+    """Cut a table of ``key`` and ``size``, of ``total`` bytes, into nearly equal ``parts``.
+
+    No group of equal texts with up to ``largest`` bytes is cut. The first pass has ``first_probes`` for each part.
+    """
     if not total:
         return Splitters(np.zeros(parts, np.int64), np.zeros(parts, np.int64))
     targets = np.arange(parts) * (total / parts)
-    probes = np.unique([0, KEY_END, *_probes_between(0, KEY_END - 1, parts * PROBES_PER_SPLITTER)])
+    probes = np.unique([0, KEY_END, *_probes_between(0, KEY_END - 1, parts * first_probes)])
     while True:
         cells = _histogram(sizes, probes)
         bytes_below = np.concatenate([[0], np.cumsum(cells["bytes"])])
@@ -102,7 +112,9 @@ def find_splitters(sizes: DataFrame, parts: int, total: int, largest: int | None
         nearest = cell + (bytes_below[cell + 1] - targets < targets - bytes_below[cell])
 
         low, high = cells["low"][cell], cells["high"][cell]
-        one_light_text = (low // KEYS_PER_TEXT == high // KEYS_PER_TEXT) & (cells["bytes"][cell] <= largest)
+        text_start, text_end = low - low % KEYS_PER_TEXT, low - low % KEYS_PER_TEXT + KEYS_PER_TEXT
+        one_whole_text = (probes[cell] <= text_start) & (high < text_end) & (text_end <= probes[cell + 1])
+        one_light_text = one_whole_text & (cells["bytes"][cell] <= largest)
         settled = (np.abs(bytes_below[nearest] - targets) <= tolerance * total / parts) | (low == high) | one_light_text
         if settled.all():
             return Splitters(np.r_[0, probes[nearest[1:]]], np.r_[0, np.cumsum(cells["rows"])][nearest])

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from spinbook.llm.sharding import KEYS_PER_TEXT, assign_shards, find_splitters, write_shards
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, bag, documents, frame, plan_of, prose, with_clashing
@@ -42,6 +44,21 @@ def test_only_a_text_too_heavy_for_the_balance_is_split(spark, many_partitions):
     assert bag(assign_shards(documents(spark, texts).repartition(5), 3)) == Counter(map(tuple, rows))
 
 
+def test_shards_and_slots_equal_sorting_and_cutting_between_texts_under_any_partitioning(spark, settings):
+    rng = random.Random(3)
+    docs = documents(spark, [text for n in range(150) for text in [prose(rng, 20)] * (12 if n % 30 == 0 else 2)])
+    in_order = docs.orderBy(F.expr(f"pmod(xxhash64(0, text), {1 << 42})"), F.expr(f"pmod(xxhash64(doc_id), {1 << 20})"))
+    groups = [list(rows) for _, rows in groupby(in_order.collect(), key=lambda row: row.text)]
+    below = np.cumsum([0, *(len(rows) * (len(rows[0].text) + 1) for rows in groups)])
+    cuts = [np.abs(below - below[-1] * n / 8).argmin() for n in range(9)]
+    shards = (chain.from_iterable(groups[start:end]) for start, end in pairwise(cuts))
+    expected = Counter((row.doc_id, shard, slot) for shard, rows in enumerate(shards) for slot, row in enumerate(rows))
+
+    for partitions in ("4", "200"):
+        settings("spark.sql.shuffle.partitions", partitions)
+        assert bag(assign_shards(docs, 8).select("doc_id", "shard", "slot")) == expected
+
+
 def test_written_shards_hold_every_text_in_slot_order(spark, many_partitions, tmp_path):
     rng = random.Random(2)
     texts = [*ODD_TEXTS, *(prose(rng, 40) for _ in range(300))]
