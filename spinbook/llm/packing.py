@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, groupby, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from spinbook.joins import unused_name
+from spinbook.frames import project
+from spinbook.joins import broadcast_if_small, unused_name
 from spinbook.llm.batches import MEGABYTE, map_texts, offsets_of, ranges, slices, split_words
+from spinbook.operators.chunked import with_row_numbers
 from spinbook.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
+LOT_COPIES = 64
 
 _WORD_END = "([A-Za-z])([.,;:!?])"
 
@@ -41,7 +45,8 @@ def cut_pieces(
     a batch is then encoded only once.
 
     A null or empty text is one piece that holds ``end_id``. Repeated rows and null ids each give their own pieces.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no pieces. A very long text is encoded whole in one task,
+    whose memory grows in proportion to it.
     """
     encoder = (WordEncoder if by_word else TextEncoder)(Path(tokenizer_file).read_text(encoding="utf-8"))
     ending, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
@@ -65,66 +70,101 @@ def pack_pieces(
     capacity: int = 2048,
     tie_columns: Sequence[str] = ("doc_id", "piece"),
     group_pieces: int = 50_000,
+    copies_apart: bool = False,
 ) -> DataFrame:
     """Add to each piece a ``sequence_id`` and its ``offset`` there, so that no sequence exceeds ``capacity``.
 
-    Pieces are dealt at random into groups of about ``group_pieces``, and each group is packed by itself from the
-    ``length`` column alone. All groups have the same mix of lengths, so that each costs about one partly filled
-    sequence. Pieces of equal length are placed in the order of ``tie_columns``. Repeated rows are each placed. A
-    piece whose length is null, below 1 or above ``capacity`` gets nulls. An empty table gives an empty result.
+    A hash of what a piece is, namely its ``tie_columns``, its ``length`` and its ``ids`` or ``ids_crc32`` if it has
+    them, deals it to a ``pack_group`` of about ``group_pieces``. So files and partitions do not matter. Each group is
+    packed by itself from the lengths alone, at a cost of about one partly filled sequence. The pieces themselves are
+    exchanged once, by group, which :func:`assemble_sequences` goes on to use.
+
+    Pieces of equal length are placed in the order of ``tie_columns``. Repeated rows are each placed, and with
+    ``copies_apart`` the second copies get sequences of their own, as do the third and so on. A piece whose length is
+    null, below 1 or above ``capacity`` gets nulls. An empty table gives an empty result.
     """
-    serial = unused_name("serial", pieces)
-    numbered = pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id())
-    stored = materialize(numbered, "pieces", compression="zstd")
+    pieces = pieces.drop("sequence_id", "offset", "pack_group")
+    serial, identity = unused_name("serial", pieces), unused_name("identity", pieces)
+    content = F.xxhash64(*tie_columns, "length", *(name for name in ("ids", "ids_crc32") if name in pieces.columns))
+    marked = pieces.withColumns({serial: F.monotonically_increasing_id(), identity: content})
+    stored = materialize(marked, "pieces", compression="zstd")
     groups = max(math.ceil(stored.count() / group_pieces), 1)
-    ties = [f"tie_{n}" for n in range(len(tie_columns))]
-    lengths = stored.where(F.col("length").between(1, capacity)).select(
-        serial,
-        "length",
-        F.pmod(F.xxhash64(serial), F.lit(groups)).alias("group"),
-        *(F.col(column).alias(tie) for column, tie in zip(tie_columns, ties, strict=True)),
-    )
+    dealt = _with_groups(stored, identity, serial, groups)
 
-    def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), *((name, "ascending") for name in [*ties, serial])])
-        bins, offsets = best_fit(group["length"].to_pylist(), capacity)
-        sequence_ids = np.array(bins, np.int64) * groups + group["group"][0].as_py()
-        return pa.table({serial: group[serial], "sequence_id": sequence_ids, "offset": np.array(offsets, np.int64)})
+    ties = {f"tie_{n}": F.col(column) for n, column in enumerate(tie_columns)}
+    fitting = dealt.where(F.col("length").between(1, capacity))
+    lengths = project(fitting, serial, identity, "length", "pack_group", **ties)
+    order = [("length", "descending"), *((name, "ascending") for name in [*ties, identity])]
 
-    places = lengths.groupBy("group").applyInArrow(place, f"{serial} long, sequence_id long, offset long")
-    return stored.join(places, serial, "left").drop(serial)
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by(order)
+        copies = [n for _, same in groupby(group[identity].to_pylist()) for n, _ in enumerate(same)]
+        bins, offsets = np.array(best_fit(group["length"].to_pylist(), capacity, copies if copies_apart else None))
+        placed = {"sequence_id": bins * groups + group["pack_group"][0].as_py(), "offset": offsets}
+        return pa.table({serial: group[serial], "pack_group": group["pack_group"], **placed})
+
+    schema = f"{serial} long, pack_group long, sequence_id long, offset long"
+    places = lengths.groupBy("pack_group").applyInArrow(place, schema)
+    # Each place is sorted in just before its piece. A join would exchange the pieces by more than their group.
+    together = Window.partitionBy("pack_group").orderBy(serial, F.desc("offset"))
+    has_place = F.lag(serial).over(together) == F.col(serial)
+    taken = {name: F.when(has_place, F.lag(name).over(together)) for name in ("sequence_id", "offset")}
+    is_piece = unused_name("is_piece", pieces)
+    met = dealt.unionByName(places, allowMissingColumns=True).withColumns({is_piece: F.isnull("offset"), **taken})
+    return met.where(is_piece).select(*(f"`{name}`" for name in pieces.columns), *taken, "pack_group")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``, with its ``ids`` and the ``lengths`` of its pieces in order."""
-    grouped = packed.groupBy("sequence_id").agg(
+    placed = packed.where("sequence_id IS NOT NULL")
+    grouped = placed.groupBy("pack_group", "sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     return grouped.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
-def best_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Put each length in turn into the open bin that it fills best, or else a new one. Returns bins and offsets."""
-    open_bins, opened = OpenBins(capacity), 0
+def best_fit(lengths: Sequence[int], capacity: int, layers: Sequence[int] | None = None) -> tuple[list[int], list[int]]:
+    """Put each length in turn into the open bin that it fills best, or else a new one. Returns bins and offsets.
+
+    Lengths of different ``layers`` never share a bin.
+    """
+    open_bins, opened = defaultdict(lambda: OpenBins(capacity)), 0
     bins, offsets = [], []
-    for length in lengths:
-        chosen, room = open_bins.take_tightest(length) or (opened, capacity)
+    for length, layer in zip(lengths, layers or repeat(0), strict=False):
+        chosen, room = open_bins[layer].take_tightest(length) or (opened, capacity)
         opened = max(opened, chosen + 1)
         bins.append(chosen)
         offsets.append(capacity - room)
         if room > length:
-            open_bins.add(chosen, room - length)
+            open_bins[layer].add(chosen, room - length)
     return bins, offsets
 
 
+def _with_groups(pieces: DataFrame, identity: str, serial: str, groups: int) -> DataFrame:
+    """Add ``pack_group``. Copies of a piece share one, unless they are so many that they must be dealt out in lots."""
+
+    def dealt(rows: DataFrame, lot: Column) -> DataFrame:
+        return rows.withColumn("pack_group", F.pmod(F.xxhash64(identity, lot.cast("long")), F.lit(groups)))
+
+    floods = pieces.groupBy(identity).count().where(F.col("count") > LOT_COPIES).select(identity)
+    if (floods := materialize(floods, "floods")).isEmpty():
+        return dealt(pieces, F.lit(0))
+    floods = broadcast_if_small(floods)
+    copies = project(pieces.join(floods, identity, "left_semi"), identity, serial, piece=F.struct("*"))
+    numbered = with_row_numbers(copies, [identity], serial)
+    lot = unused_name("lot", pieces)
+    in_lots = project(numbered, "piece.*", **{lot: f"(position - 1) div {LOT_COPIES}"})
+    return dealt(pieces.join(floods, identity, "left_anti"), F.lit(0)).unionByName(dealt(in_lots, F.col(lot)).drop(lot))
+
+
 class OpenBins:
     """A segment tree over remaining capacities. Each node holds the largest one in its range that some bin has."""
 
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()
-        self._largest = [0] * (2 * self._leaves)
-        self._bins: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self._largest: dict[int, int] = defaultdict(int)
+        self._bins: dict[int, list[int]] = defaultdict(list)
 
     def add(self, number: int, room: int) -> None:
         self._bins[room].append(number)

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from spinbook.llm.packing import ID_TYPE, WordEncoder, assemble_sequences, best_fit, cut_pieces, pack_pieces
 from spinbook.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, bag, documents, frame, prose, with_clashing
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, bag, documents, frame, plan_of, prose, with_clashing
 
 PIECES = "doc_id long, piece int, length long"
 
@@ -45,6 +45,7 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, name, by_word
     packed = pack_pieces(pieces, capacity=64, group_pieces=400)
     sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}
     assert max(map(len, sequences.values())) == 64
+    assert plan_of(assemble_sequences(packed)).count("Exchange") == plan_of(packed).count("Exchange") == 2
 
     read_back = defaultdict(list)
     for row in packed.orderBy("doc_id", "piece").collect():
@@ -61,6 +62,27 @@ def test_packing_in_groups_needs_hardly_more_sequences_than_the_tokens_fill(spar
     assert packed.select("sequence_id").distinct().count() <= sum(lengths) / 2048 + 8
 
 
+def test_groups_equal_plain_best_fit_decreasing_under_any_partitioning_and_keep_copies_apart(spark):
+    rng = random.Random(4)
+    rows = [(n, 0, rng.randint(1, 60)) for n in range(500)]
+    pieces = frame(spark, rows + rows[:200] + [(None, 0, 9)] * 700, PIECES)
+    layouts = (pieces, pieces.repartition(7))
+    packed, moved = (bag(pack_pieces(layout, 100, group_pieces=200, copies_apart=True)) for layout in layouts)
+    assert packed == moved and packed.total() == len({(doc_id, number) for doc_id, _, _, number, *_ in packed}) == 1400
+
+    for group in range(7):
+        own = sorted((row for row in packed if row[-1] == group), key=lambda row: (-row[2], row[0] is None, row))
+        copies, rooms_by_copy, expected = Counter(), defaultdict(list), Counter()
+        for doc_id, _, length, *_ in own:
+            copies[doc_id] += 1
+            rooms = rooms_by_copy[copies[doc_id]]
+            rooms += [100] * (max(rooms, default=0) < length)
+            tightest = min(room for room in rooms if room >= length)
+            rooms[rooms.index(tightest)] -= length
+            expected[doc_id, 100 - tightest] += 1
+        assert Counter((row[0], row[4]) for row in own) == expected and 0 < len(own) < 500
+
+
 def test_repeated_rows_null_ids_unfit_pieces_clashing_columns_and_an_empty_table(spark):
     path = tokenizer_file(PACKING_TOKENIZER)
     docs = with_clashing(frame(spark, [(1, "a b"), (1, "a b"), (None, None)], DOCUMENTS), "ids", "id", "length")
