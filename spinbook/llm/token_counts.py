@@ -3,12 +3,16 @@
 The distinct pre-tokens of a batch of texts lie end to end in one array of symbols. In each step, every pre-token
 applies its own lowest-ranked pair at all of that pair's places. A pre-token without a known pair leaves the array,
 and the symbols that survive in it are its tokens. No token sequence is ever built for a whole text.
+
+A step passes over the whole array, and a long unbroken run of letters takes thousands of steps. Long pre-tokens
+therefore keep links between neighbours and their places by rank, so that a step touches only what it merges.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +24,9 @@ from tokenizers import Tokenizer
 from spinbook.llm.batches import MEGABYTE, from_bytes, map_texts, offsets_of, segment_sums, slices, to_bytes
 from spinbook.llm.columns import with_fields
 
+LONG_SYMBOLS = 256
+
+_NO_PLACE = -1
 _NO_MERGE = np.iinfo(np.int32).max
 # The UTF-8 lead bytes of all white space outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -32,7 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     these equal when no begin or end tokens are added. A special string within a text counts as one token. Only the
     submitting process reads the file.
 
-    Null and empty texts count 0. Repeated rows are each counted. Memory grows with the longest single text.
+    Null and empty texts count 0. Repeated rows are each counted, and an empty table stays empty. Time and memory grow
+    about in proportion to the longest single text, even if that is one unbroken word.
     """
     counter = TokenCounter(Path(tokenizer_file).read_text(encoding="utf-8"))
     return with_fields(docs, map_texts(text_column, counter.count, "n_bytes long, n_tokens long", 20 * MEGABYTE))
@@ -48,9 +56,15 @@ class MergeTable:
 
     def surviving_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many symbols are left of each of the non-empty sequences that lie end to end in ``symbols``."""
+        counts, is_long = np.zeros(len(lengths), np.int64), lengths > LONG_SYMBOLS
+        for chosen, merge in ((~is_long, self._merge_packed), (is_long, self._merge_linked)):
+            if chosen.any():
+                counts[chosen] = merge(symbols[np.repeat(chosen, lengths)], lengths[chosen])
+        return counts
+
+    def _merge_packed(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         counts = np.zeros(len(lengths), np.int64)
         sequences = np.arange(len(lengths))
-        symbols = symbols.copy()
         ranks = np.empty(len(symbols), np.int32)
         changed = np.ones(len(symbols), bool)
         while len(sequences):
@@ -64,7 +78,8 @@ class MergeTable:
             counts[sequences] = lengths
 
             kept = np.repeat(merging, lengths)
-            places = _without_overlaps(np.flatnonzero(kept & (ranks == np.repeat(lowest, lengths))))
+            places = np.flatnonzero(kept & (ranks == np.repeat(lowest, lengths)))
+            places = _without_overlaps(places, places + 1)
             symbols[places] = self._merged[ranks[places]]
             kept[places + 1] = False
             changed = np.zeros(len(symbols), bool)
@@ -74,15 +89,52 @@ class MergeTable:
             symbols, ranks, changed = symbols[kept], ranks[kept], changed[kept]
         return counts
 
+    def _merge_linked(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each step applies the lowest rank of all, which is the lowest of every sequence that has it."""
+        offsets = offsets_of(lengths)
+        following, previous = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols))
+        following[offsets[1:] - 1] = previous[offsets[:-1]] = _NO_PLACE
+        ranks, alive = np.full(len(symbols), _NO_MERGE), np.ones(len(symbols), bool)
+        places_by_rank, due = {}, []
+
+        def rank_pairs_at(places: np.ndarray) -> None:
+            places = places[(places != _NO_PLACE) & (following[places] != _NO_PLACE)]
+            ranks[places] = found = self._ranks(symbols[places], symbols[following[places]])
+            for place, rank in zip(places.tolist(), found.tolist(), strict=True):
+                if rank in places_by_rank:
+                    places_by_rank[rank].append(place)
+                elif rank != _NO_MERGE:
+                    places_by_rank[rank] = [place]
+                    heappush(due, rank)
+
+        rank_pairs_at(np.arange(len(symbols)))
+        while due:
+            rank = heappop(due)
+            places = np.array(sorted(set(places_by_rank.pop(rank))))
+            if not len(places := places[ranks[places] == rank]):
+                continue
+            places = _without_overlaps(places, following[places])
+            absorbed = following[places]
+            symbols[places], alive[absorbed] = self._merged[rank], False
+            ranks[places] = ranks[absorbed] = _NO_MERGE
+            following[places] = following[absorbed]
+            previous[following[places]] = places
+            rank_pairs_at(np.concatenate([previous[places], places]))
+        return segment_sums(alive, offsets)
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left.astype(np.int64) * self._stride + right)
         return np.where(ranks < 0, _NO_MERGE, ranks)
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of neighbouring places, such as those of the pair (a, a) in "aaaa", the first, third and so on."""
-    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, places))
-    return places[(places - run_starts) % 2 == 0]
+def _without_overlaps(places: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """Of pairs that begin where the one before has its second symbol, as in "aaaa", the first, third and so on."""
+    overlaps = places[1:] == seconds[:-1]
+    if not overlaps.any():
+        return places
+    numbers = np.arange(len(places))
+    run_starts = np.maximum.accumulate(np.where(np.r_[False, overlaps], 0, numbers))
+    return places[(numbers - run_starts) % 2 == 0]
 
 
 class TokenCounter:

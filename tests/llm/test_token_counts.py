@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +36,17 @@ def test_counts_equal_the_library_on_random_scraps(name):
     assert counter.count(pa.array(texts))[1].tolist() == library_counts(name, texts)
 
 
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
+def test_long_unbroken_runs_equal_the_library_and_look_up_few_pairs(name, monkeypatch):
+    rng, ranks, looked_up = random.Random(3), MergeTable._ranks, []
+    alphabets = {string.ascii_lowercase: 60_000, "ab": 999, "aaaan": 3000, "=-": 2000, "漢字かなé": 700, "s": 257}
+    texts = ["".join(rng.choices(letters, k=length)) + " and the rest" for letters, length in alphabets.items()]
+    counter = TokenCounter(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    monkeypatch.setattr(MergeTable, "_ranks", lambda *pairs: looked_up.append(len(pairs[1])) or ranks(*pairs))
+    sizes, counts = counter.count(pa.array(texts))
+    assert counts.tolist() == library_counts(name, texts) and sum(looked_up) < 3 * sizes.sum()
+
+
 def test_odd_and_very_long_texts_are_counted_whole_without_a_shuffle(spark):
     rng = random.Random(2)
     texts = [*ODD_TEXTS, prose(rng, 200_000, "de"), prose(rng, 8000).replace(" ", "")]
