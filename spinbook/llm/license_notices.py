@@ -1,17 +1,25 @@
 """The wording by which texts commonly state their license, under SPDX identifiers."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+# A license, a template, and the phrases of the template without which a text does not state that very license.
+Notice = tuple[str, str, *tuple[str, ...]]
+
+_GNU_TERMS = "under the terms of the {name} as published by the Free Software Foundation"
 _GNU_GRANT = (
-    "is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the "
-    "Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    "is free software: you can redistribute it and/or modify it {terms}, either version {version} of the License, or "
+    "(at your option) any later version."
+)
+_GNU_LICENSES = (
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.0", "2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("1.0", "3.0")),
 )
-_GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
-}
 
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -33,20 +41,46 @@ _BSD_THIRD_CLAUSE = (
     "products derived from this software without specific prior written permission."
 )
 
+_SPDX_TAG = "SPDX-License-Identifier:"
+
+
+def _word_for_word(spdx: str, *texts: str) -> list[Notice]:
+    return [(spdx, text, text) for text in dict.fromkeys(texts)]
+
+
+def _gnu_notices() -> Iterator[Notice]:
+    for family, name, versions in _GNU_LICENSES:
+        terms = _GNU_TERMS.format(name=name)
+        for full_version in versions:
+            spdx = f"{family}-{full_version}"
+            for version in dict.fromkeys([full_version.removesuffix(".0"), full_version]):
+                short = (f"{name}, version {version}", f"{name} v{version}", f"version {version} of the {name}")
+                yield from _word_for_word(spdx, *short)
+                yield spdx, _GNU_GRANT.format(terms=terms, version=version), name, f"either version {version}"
+                yield spdx, f"{terms}, version {version}", name, f"Foundation, version {version}"
+
+
+def _creative_commons_notices() -> Iterator[Notice]:
+    for code, terms in _CREATIVE_COMMONS_TERMS.items():
+        for version in _CREATIVE_COMMONS_VERSIONS:
+            name = f"Creative Commons {terms} {version}"
+            older_name = name.replace("NoDerivatives", "NoDerivs")
+            yield from _word_for_word(f"CC-{code}-{version}", f"CC {code} {version}", name, older_name)
+
+
 _WORDINGS = (
     ("Apache-2.0", "Apache License, Version 2.0"),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
+        "Apache License, Version 2.0",
     ),
     ("BSD-2-Clause", _BSD_TWO_CLAUSES),
-    ("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}"),
+    ("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse or promote"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS_TERMS),
-    *((f"CC-{code}-4.0", f"Creative Commons {terms} 4.0") for code, terms in _CREATIVE_COMMONS_TERMS.items()),
-    *((spdx, f"{name}, version {version}") for spdx, (name, version) in _GNU_LICENSES.items()),
-    *((spdx, _GNU_GRANT.format(name=name, version=version)) for spdx, (name, version) in _GNU_LICENSES.items()),
+    *_creative_commons_notices(),
+    *_gnu_notices(),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -60,12 +94,12 @@ _WORDINGS = (
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
         "the Software",
     ),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 NOTICES = (
     *_WORDINGS,
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_WORDINGS)),
+    *dict.fromkeys(notice for spdx, *_ in _WORDINGS for notice in _word_for_word(spdx, f"{_SPDX_TAG} {spdx}")),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -1,9 +1,10 @@
 """Finding license notices in texts: MinHash bands over overlapping windows, then exact shingle containment.
 
 A notice is *present* where a stretch of text, at most a quarter longer than its template, contains the required share
-of the template's shingles. Each template is indexed for one window width, so large that some half-overlapping window
-covers any such stretch. That bounds the Jaccard similarity of the window and the template from below, and the number
-of bands follows from this bound and the allowed chance of a miss.
+of the template's shingles, and among them all that tell its license and version from others. Each template is indexed
+for one window width, so large that some half-overlapping window covers any such stretch. That bounds the Jaccard
+similarity of the window and the template from below, and the number of bands follows from this bound and the allowed
+chance of a miss.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,15 @@ from pyspark.sql import functions as F
 
 from spinbook.llm.batches import MEGABYTE, from_bytes, map_texts, offsets_of, to_bytes
 from spinbook.llm.columns import with_fields
-from spinbook.llm.license_notices import NOTICES
+from spinbook.llm.license_notices import NOTICES, Notice
 from spinbook.llm.shingles import shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 3
 STRETCH = 1.25
 BAND_ROWS = 2
 
-_WORD = re.compile("[0-9A-Za-z]+")
+_WORD = re.compile(r"(?:[0-9A-Za-z]++|(?<=[0-9])\.(?=[0-9]))++")
+_IS_DIGIT = np.isin(np.arange(256), list(string.digits.encode()))
 _FOLDED = np.array(
     [ord(chr(byte).lower()) if chr(byte) in string.ascii_letters + string.digits else 0x20 for byte in range(256)],
     np.uint8,
@@ -38,20 +41,22 @@ _FOLDED = np.array(
 
 def scan_licenses(
     docs: DataFrame,
-    notices: Sequence[tuple[str, str]] = NOTICES,
+    notices: Sequence[Notice] = NOTICES,
     containment: float = 0.8,
-    miss_chance: float = 1e-4,
+    miss_chance: float = 1e-8,
     text_column: str = "text",
 ) -> DataFrame:
     """Add the ``matches`` in every whole text and their sorted, distinct ``licenses``, without a shuffle.
 
-    ``notices`` pairs license names with templates of three words or more. Words are runs of ASCII letters and digits
-    in any case, so line breaks, punctuation and comment marks do not matter. A match has its ``license``, the share
+    A notice is a license's name, a template of three words or more, and any phrases of that template which must be
+    there word for word. Words are runs of ASCII letters and digits in any case, and a number such as 2.1 is one word.
+    So line breaks, punctuation and comment marks do not matter. A match has its ``license``, the share
     of the template's shingles found (``containment``), and its ``start`` and ``end`` as character offsets. A present
     notice fails to be retrieved with a probability of at most ``miss_chance``; a reported one is always present.
 
     Of matches that overlap, the one with the most shingles found less shingles missing stays, and on a tie the earlier
-    template. Null and empty texts have empty lists. Repeated rows are each scanned.
+    template. Null and empty texts have empty lists. Repeated rows are each scanned, and an empty table stays empty. A
+    very long text is scanned whole in one task, whose memory grows in proportion to it.
     """
     scanner = LicenseScanner(notices, containment, miss_chance)
     schema = "matches array<struct<license: string, containment: double, start: long, end: long>>"
@@ -71,6 +76,7 @@ class Template:
     shingles: np.ndarray
     required: int
     stretch: int
+    mandatory: frozenset[int]
 
     @property
     def window(self) -> int:
@@ -94,7 +100,7 @@ class Template:
                 if not inside[shingles[first]]:
                     del inside[shingles[first]]
                 first += 1
-            if len(inside) >= self.required:
+            if len(inside) >= self.required and self.mandatory <= inside.keys():
                 yield len(inside), places[first], places[last]
 
 
@@ -122,17 +128,22 @@ class BandIndex:
 
 
 class LicenseScanner:
-    def __init__(self, notices: Sequence[tuple[str, str]], containment: float, miss_chance: float):
+    def __init__(self, notices: Sequence[Notice], containment: float, miss_chance: float):
         if not notices or not 0 < containment <= 1 or not 0 < miss_chance < 1:
             raise ValueError("Notices are needed, with a containment in (0, 1] and a chance of a miss in (0, 1)")
         self.templates = []
-        for (name, text), words in zip(notices, _words(pa.array([text for _, text in notices])), strict=True):
+        for name, text, *phrases in notices:
+            words, *telling = _words(pa.array([text, *phrases]))
             if len(words) < SHINGLE_WORDS:
                 raise ValueError(f"The notice {text!r} has fewer than {SHINGLE_WORDS} words")
             in_order = shingle_hashes(words, SHINGLE_WORDS)
             distinct = np.unique(in_order)
             required = math.ceil(round(containment * len(distinct), 9))
-            self.templates.append(Template(len(self.templates), name, distinct, required, int(STRETCH * len(in_order))))
+            mandatory = frozenset(one for phrase in telling for one in shingle_hashes(phrase, SHINGLE_WORDS).tolist())
+            if not mandatory <= set(distinct.tolist()):
+                raise ValueError(f"Each of {phrases} must be at least {SHINGLE_WORDS} words of {text!r}")
+            stretch = int(STRETCH * len(in_order))
+            self.templates.append(Template(len(self.templates), name, distinct, required, stretch, mandatory))
         self._known = np.unique(np.concatenate([template.shingles for template in self.templates]))
         self._indexes = [
             BandIndex([template for template in self.templates if template.window == width], miss_chance)
@@ -143,8 +154,9 @@ class LicenseScanner:
         """The matches of each text, in the order in which they stand."""
         results = []
         for row, words in enumerate(_words(texts)):
-            found = set(self.verified(shingle_hashes(words, SHINGLE_WORDS)))
-            results.append(_matches(found, texts[row].as_py()) if found else [])
+            shingles = shingle_hashes(words, SHINGLE_WORDS)
+            found = set(self.verified(shingles))
+            results.append(_matches(found, shingles, texts[row].as_py()) if found else [])
         return results
 
     def verified(self, shingles: np.ndarray) -> Iterator[tuple[Template, int, int, int]]:
@@ -165,16 +177,21 @@ class LicenseScanner:
                         yield template, count, start + first, start + last
 
 
-def _matches(found: set[tuple[Template, int, int, int]], text: str) -> list[dict]:
-    def preference(match: tuple[Template, int, int, int]) -> tuple:
-        template, count, first, last = match
-        return len(template.shingles) - 2 * count, template.number, last - first, first
+def _matches(found: set[tuple[Template, int, int, int]], shingles: np.ndarray, text: str) -> list[dict]:
+    def ranked(template: Template, count: int, first: int, last: int) -> tuple:
+        return len(template.shingles) - 2 * count, template.number, last - first, first, last, count, template
 
     spans = [word.span() for word in _WORD.finditer(text)]
     claimed = np.zeros(len(spans), bool)
-    matches = []
-    for template, count, first, last in sorted(found, key=preference):
-        if not claimed[first : last + 1].any():
+    matches, queue = [], sorted(ranked(*match) for match in found)
+    while queue:
+        *_, first, last, count, template = heappop(queue)
+        if len(taken := np.flatnonzero(claimed[first : last + 1])):
+            # The notice before may have borrowed this one's first words, and what is left can still be enough.
+            free = first + int(taken[-1]) + 1
+            for count, start, end in template.stretches_in(shingles[free : last + 1]):
+                heappush(queue, ranked(template, count, free + start, free + end))
+        else:
             claimed[first : last + 1] = True
             start, end = spans[first][0], spans[last + SHINGLE_WORDS - 1][1]
             share = count / len(template.shingles)
@@ -184,7 +201,10 @@ def _matches(found: set[tuple[Template, int, int, int]], text: str) -> list[dict
 
 def _words(texts: pa.StringArray) -> list[np.ndarray]:
     data, offsets = to_bytes(texts)
-    return word_hashes(from_bytes(_FOLDED[data], offsets))
+    folded, points = _FOLDED[data], np.flatnonzero(data[1:-1] == ord(".")) + 1
+    points = points[_IS_DIGIT[data[points - 1]] & _IS_DIGIT[data[points + 1]]]
+    folded[points[~np.isin(points, offsets) & ~np.isin(points + 1, offsets)]] = ord(".")
+    return word_hashes(from_bytes(folded, offsets))
 
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:

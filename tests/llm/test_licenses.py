@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -19,22 +21,25 @@ def test_the_bands_are_the_fewest_that_keep_the_chance_of_a_miss(similarity):
 def test_retrieval_finds_what_checking_every_template_everywhere_finds():
     rng = np.random.default_rng(0)
     scanner = LicenseScanner(NOTICES, 0.8, 1e-4)
-    for planted in scanner.templates * 4:
+    for planted in scanner.templates:
         fewest = rng.permutation(planted.shingles)[: planted.required - rng.integers(2)]
         shingles = rng.integers(0, 2**64, 700, np.uint64)
         shingles[rng.integers(500) + rng.permutation(planted.stretch)[: len(fewest)]] = fewest
         present = set()
         for template in scanner.templates:
             hits = np.isin(shingles, template.shingles)
-            if np.convolve(hits, np.ones(template.stretch)).max() >= template.required:
-                present.add(template)
+            if hits.sum() >= template.required:
+                telling = np.isin(shingles, np.array(list(template.mandatory), np.uint64))
+                found, told = (np.convolve(marks, np.ones(template.stretch)) for marks in (hits, telling))
+                if ((found >= template.required) & (told == len(template.mandatory))).any():
+                    present.add(template)
         assert {template for template, *_ in scanner.verified(shingles)} == present
 
 
 def test_every_notice_is_found_as_itself_at_its_place(spark):
     rng = random.Random(1)
     before = [prose(rng, rng.randint(0, 300), "de") + "\n" for _ in NOTICES]
-    notices = [text.upper().replace(", ", ",\n * ") for _, text in NOTICES]
+    notices = [text.upper().replace(", ", ",\n * ") for _, text, *_ in NOTICES]
     texts = [f"{head}{notice}\n{prose(rng, 50)}" for head, notice in zip(before, notices, strict=True)]
     scanned = scan_licenses(documents(spark, texts))
     assert "Exchange" not in plan_of(scanned)
@@ -46,7 +51,7 @@ def test_every_notice_is_found_as_itself_at_its_place(spark):
 
 def test_edited_scattered_repeated_and_distant_notices(spark):
     rng = random.Random(2)
-    permission = next(text for name, text in NOTICES if text.startswith("Permission is"))
+    permission = next(text for _, text, *_ in NOTICES if text.startswith("Permission is"))
     cases = {
         permission.replace("any person", "anyone"): ["MIT"],
         permission.replace(", ", f" {prose(rng, 40)} "): [],
@@ -65,6 +70,65 @@ def test_edited_scattered_repeated_and_distant_notices(spark):
     assert 0.8 <= rows[0].matches[0].containment < 1
 
 
+def test_a_notice_is_reported_only_under_its_own_name_and_version(spark):
+    grant = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+        "Public License as published by the Free Software Foundation; {}"
+    )
+    or_later = "either version {}, or (at your option) any later version."
+    apache = next(text for _, text, *_ in NOTICES if text.startswith("Licensed under the Apache"))
+    cases = {
+        "GNU Affero General Public License, version 1": ["AGPL-1.0"],
+        "GNU Lesser General Public License, version 2": ["LGPL-2.0"],
+        "GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "GNU General Public License, version 2.5": [],
+        grant.format("", or_later.format(1)): ["GPL-1.0"],
+        grant.format("", or_later.format(7)): [],
+        grant.format("Affero ", or_later.format("2 of the License")): [],
+        grant.format("Library ", or_later.format("2 of the License")): ["LGPL-2.0"],
+        grant.format("", "version 2 of the License."): ["GPL-2.0"],
+        grant.format("", "version 3."): ["GPL-3.0"],
+        "CC BY-NC 3.0": ["CC-BY-NC-3.0"],
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": ["CC-BY-SA-3.0"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 9.0": [],
+        apache.replace("2.0", "1.1"): [],
+    }
+    scanned = scan_licenses(documents(spark, cases))
+    assert {row.text: row.licenses for row in scanned.collect()} == cases
+
+
+def test_the_scan_equals_trying_every_template_at_every_place(spark):
+    def shingles_of(text: str) -> list[tuple]:
+        words = re.findall(r"(?:[0-9]\.(?=[0-9])|[0-9a-z])+", text.lower())
+        return list(zip(words, words[1:], words[2:]))
+
+    templates = [(name, shingles_of(text), set().union(*map(shingles_of, told))) for name, text, *told in NOTICES]
+
+    def plain_licenses(text: str) -> list[str]:
+        shingles, found, kept = shingles_of(text), [], {}
+        for number, (name, own, mandatory) in enumerate(templates):
+            distinct, enough = set(own), math.ceil(len(set(own)) * 4 / 5)
+            places = [place for place, shingle in enumerate(shingles) if shingle in distinct]
+            for first, last in ((a, b) for n, a in enumerate(places) for b in places[n + enough - 1 :]):
+                inside = distinct.intersection(shingles[first : last + 1])
+                if last - first < int(1.25 * len(own)) and len(inside) >= enough and mandatory <= inside:
+                    found.append((len(distinct) - 2 * len(inside), number, last - first, first, last, name))
+        for *_, first, last, name in sorted(found):
+            if all(last < start or end < first for start, end in kept):
+                kept[first, last] = name
+        return [kept[span] for span in sorted(kept)]
+
+    def edited(text: str) -> str:
+        return " ".join(rng.choices([word, "", f"{word} 3", "Lesser"], [40, 1, 1, 1])[0] for word in text.split())
+
+    rng, wordings = random.Random(5), [text for _, text, *_ in NOTICES]
+    chosen = (rng.choices(wordings, list(map(len, wordings)), k=2) for _ in range(150))
+    texts = [f"{prose(rng, n)} {edited(a)} {prose(rng, n % 3)} {edited(b)}" for n, (a, b) in enumerate(chosen)]
+    rows = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[match.license for match in row.matches] for row in rows] == list(map(plain_licenses, texts))
+    assert 100 < sum(len(row.matches) for row in rows) < 290
+
+
 def test_tied_templates_repeated_rows_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing(frame(spark, [(None, "free for all")] * 2, DOCUMENTS), "matches", "licenses")
     scanned = scan_licenses(docs, [("first", "Free for all"), ("second", "free for all!")])
