@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spinbook.llm.batches import MEGABYTE, map_texts, slices
 from spinbook.llm.columns import with_fields
 from spinbook.llm.sampling import balanced_sample
+from spinbook.sources import files
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -68,6 +69,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a language and a text with a letter. Ids only serve to draw the sample.
 
+    A repeated row counts each time in the document frequencies, and once in the sample.
+
     Without such rows the model knows no language, and calls every text undetermined.
     """
     columns = {"id": id_column, "text": text_column, "language": language_column}
@@ -98,7 +101,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     """Add ``lang_pred``, the likeliest language of every whole text, and its probability ``score``. No shuffle.
 
     A text that is null or has no letter is "und" with a score of 0. A tie goes to the language that sorts first.
-    Repeated rows get equal results.
+    Repeated rows get equal results, and an empty table stays empty. A very long text is read whole in one task, whose
+    memory grows in proportion to it.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     columns = np.full(FEATURES, -1, np.int32)
@@ -118,6 +122,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     return with_fields(docs, map_texts(text_column, predict, "lang_pred string, score double", _SLICE_BYTES))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new JSON file, for use on a corpus that has no labels."""
+    files.write_json(spark, path, {name: np.asarray(value).tolist() for name, value in vars(model).items()})
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    if (saved := files.read_json(spark, path)) is None:
+        raise FileNotFoundError(path)
+    arrays = {"idf": np.float32, "active": np.int32, "weights": np.float32}
+    typed = {name: np.array(saved[name], kind) for name, kind in arrays.items()}
+    return LanguageModel(tuple(saved["languages"]), temperature=saved["temperature"], **typed)
+
+
 def follow_the_leader(examples: Sequence[Example], classes: int, training: Training) -> np.ndarray:
     """Weights by feature and class, from FTRL-Proximal over examples of features, their values and a class."""
     seen = np.zeros(FEATURES, bool)

@@ -31,7 +31,10 @@ _DRAWS = 1 << 52
 
 
 def with_size_and_quality(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add a ``size`` in words and, as a simple ``quality``, the share of characters that are letters or spaces."""
+    """Add a ``size`` in words and, as a simple ``quality``, the share of characters that are letters or spaces.
+
+    Null and empty texts have the size 0. A very long text is measured whole, with memory in proportion to it.
+    """
     text = text_or_empty(text_column)
     others = F.length(F.regexp_replace(text, r"[\p{L}\s]+", ""))
     quality = 1 - others / F.greatest(F.length(text), F.lit(1))

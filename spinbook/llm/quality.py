@@ -79,7 +79,8 @@ def judge_quality(
     - ``base_failed``: it has fewer than ``min_words``, or over ``max_repeat_percent`` of them repeat.
     - ``kept``: it has not failed and scores at least ``min_score``.
 
-    A null or empty text has zeros throughout and fails. Repeated rows are each judged alike.
+    A null or empty text has zeros throughout and fails. Repeated rows are each judged alike, and an empty table stays
+    empty. A very long text is judged whole in one task, whose memory grows in proportion to it.
     """
     text = text_or_empty(text_column)
 

@@ -38,5 +38,6 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_di
         if record["input"] != source:
             raise ValueError(f"{record_file} was made from {record['input']}, not from {source}")
         source = record["output"]
-        log.info("Stage %s left %d rows in %s", name, record["rows"], source)
+        level = logging.INFO if record["rows"] else logging.WARNING
+        log.log(level, "Stage %s left %d rows in %s", name, record["rows"], source)
     return spark.read.parquet(source)

@@ -41,6 +41,7 @@ def judge_urls(
 
     A URL that is null or lacks "://" has an empty host and path, and fits no rule. Repeated rows and null ids each
     get their row. Other columns are ignored. A rule without a host or verdict is ignored, and a null path is empty.
+    An empty table of pages gives no rows. A very long URL makes no more expressions than the rules have shapes.
     """
     rules = _normalized(rules)
     labels = F.collect_set(F.size(F.split("host", r"\.")))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -53,6 +54,16 @@ def test_neither_partitioning_nor_the_width_of_bands_changes_the_mix(skewed, mon
     assert bag(mix_sources(skewed, (1,), 0.4, seed=1)) != expected
 
 
+def test_the_selection_equals_sorting_each_source_by_its_keys_and_summing_sizes(skewed):
+    mixed = mix_sources(skewed, (3, 1, 2), 1.5, 2)
+    rows = mixed.selectExpr("*", f"pmod(xxhash64(0, doc_id, size), {2**52}) AS draw").where("size > 0").collect()
+    so_far = Counter()
+    for row in sorted(rows, key=lambda row: -math.log((row.draw + 0.5) / 2**52) / row.quality):
+        epochs, missing = divmod(row.target, row.source_size)
+        assert row.copies == epochs + (so_far[row.source] + row.size / 2 <= missing)
+        so_far[row.source] += row.size
+
+
 def test_chances_of_being_left_out_follow_the_quality_weights(spark):
     docs = frame(spark, [(n, "web", 10, 1.0 + 2 * (n % 2)) for n in range(8000)], SIZED)
     left_out = Counter(row.quality for row in mix_sources(docs, {"web": 1}, 0.5).where("copies = 0").collect())
