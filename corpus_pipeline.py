@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages. This belongs to :mod:`spinbook.llm`.
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of the tables. All but the
-last return the columns that they were given, whatever their names. An empty table stays empty.
+last return the columns that they were given, whatever their names. An empty table stays empty. A very long text is
+judged and packed whole, by one task whose memory grows in proportion to it.
 """
 
 from __future__ import annotations
@@ -18,31 +19,51 @@ from spinbook.llm.stages import run_stages
 from spinbook.session import get_session
 from spinbook.workspace import scratch_path
 
+log = logging.getLogger("spinbook.llm.pipeline")
+
 MIN_LANGUAGE_SCORE = 0.5
+# The session setting that names a file of :func:`spinbook.llm.language.save_language_model`.
+LANGUAGE_MODEL_SETTING = "spark.spinbook.language.model"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one particular language of the corpus's own labels.
+    """Keep the documents that are at least as likely as not in one particular language.
 
-    Texts that are null or have no letter go. A document needs no label to stay, but without any labels all go.
+    The model is the one that the session names, or else is fitted on the corpus's own labels. A document needs no
+    label to stay. If there is no language to learn, a warning says so and every text with a letter stays. Texts that
+    are null, empty or without a letter go. Repeated rows stay or go together.
     """
-    model = language.fit_language_model(docs)
+    saved = spark.conf.get(LANGUAGE_MODEL_SETTING, "")
+    model = language.load_language_model(spark, saved) if saved else language.fit_language_model(docs)
+    if not model.languages:
+        log.warning("No language labels, so no text is judged by its language. Set %s", LANGUAGE_MODEL_SETTING)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return _carrying(docs, lambda rows: language.identify_language(rows, model).where(f"score >= {MIN_LANGUAGE_SCORE}"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and resemble those labelled good. Null and short texts go."""
+    """Keep the documents that pass the base rules and resemble those labelled good, a tie with the limit included.
+
+    Null, empty and short texts go. Repeated rows each count in the corpus's statistics, and stay or go together.
+    """
     ratios = quality.fit_ratios(docs, queries.trusted_ids(spark, sf_dir))
     return _carrying(docs, lambda rows: quality.judge_quality(rows, ratios).where("kept"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep one row: that with the smallest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep one row: that with the smallest id.
+
+    Null and empty texts link to nothing, and stay. A row that repeats in id and text stays once, and different texts
+    under one id tie and are told apart by their hash.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix of sources takes it: never, once or twice. Null is a source too."""
+    """Give each document as often as the mix of sources takes it: never, once or twice. Null is a source too.
+
+    Null and empty texts have no words, and go. Repeated rows tie, and each is taken as often as the others.
+    """
 
     def mix(rows: DataFrame) -> DataFrame:
         return mixing.repeat_copies(mixing.mix_sources(mixing.with_size_and_quality(rows), **queries.MIX))
@@ -51,8 +72,12 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its token ids and its place in a sequence. Each repeat of a row is packed."""
-    return packing.pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+    """Give every piece of every row its token ids and its place in a sequence.
+
+    Each repeat of a row is packed, and each epoch in sequences of its own, so that no sequence holds a piece twice. A
+    null or empty text is one piece with the end token. Pieces of equal length are placed by id.
+    """
+    return packing.pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS, copies_apart=True)
 
 
 STAGES = [
@@ -73,10 +98,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=run.__doc__)
     parser.add_argument("data_dir", help="the folder of the Parquet tables documents and labels")
     parser.add_argument("output", help="where the stages are kept; a second run goes on after the last finished one")
+    parser.add_argument("--language-model", help="a saved language model, for documents without language labels")
     options = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spinbook").setLevel(logging.INFO)
-    run_stages(get_session(), STAGES, options.data_dir, options.output)
+    settings = {LANGUAGE_MODEL_SETTING: options.language_model} if options.language_model else {}
+    run_stages(get_session(settings=settings), STAGES, options.data_dir, options.output)
 
 
 def _carrying(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
