@@ -3,7 +3,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from spinbook.llm.language import fit_language_model, save_language_model
+from spinbook.session import temporary_setting
 from spinbook.workspace import materialize
 from tests.llm.corpus import DOCUMENTS, bag, frame, prose, with_clashing, words_of
 
@@ -39,9 +43,68 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     words = sum(len(words_of(row[1])) * times for row, times in taken.items())
     assert abs(words - 1.5 * sum(len(words_of(row[1])) for row in clean)) <= 1500 + 75 + 75
     assert bag(packed.where("piece = 0").select("doc_id")) == bag(mixed.select("doc_id"))
+    assert max(bag(packed.select("sequence_id", "doc_id", "piece")).values()) == 1
 
 
 def test_an_empty_corpus(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.fixture
+def alone(spark, tmp_path):
+    """Runs one stage on a null, an empty and a very long text, a repeated row, a tie and a null id, among others."""
+    rng = random.Random(2)
+    tied = prose(rng, 60)
+    texts = [(1, None), (2, ""), (3, prose(rng, 60_000)), *[(4, prose(rng, 60))] * 2, (5, tied), (6, tied)]
+    texts += [(None, prose(rng, 60)), *((n, prose(rng, 60)) for n in range(10, 20))]
+    docs = frame(spark, [(*row, "en", "long" if row[0] == 3 else None) for row in texts], DOCUMENTS)
+    docs = with_clashing(docs, "score", "row", "copies", "ids")
+    frame(spark, [(n, 1) for n in (3, 10, 11)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+
+    def run(stage):
+        result = stage(spark, docs, str(tmp_path))
+        assert stage is corpus_pipeline.pack_sequences or result.columns == docs.columns
+        return result.drop("text", "ids").collect()
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_known_languages, [3, 4, 4, 5, 6]),
+        (corpus_pipeline.keep_good_quality, [3, 4, 4, 5, 6]),
+        (corpus_pipeline.keep_one_per_group, [1, 2, 3, 4, 5]),
+    ],
+    ids=["language", "quality", "duplicates"],
+)
+def test_a_filter_alone_on_odd_rows(alone, stage, kept):
+    assert Counter(row.doc_id for row in alone(stage)) == Counter([*kept, None, *range(10, 20)])
+
+
+def test_the_mix_alone_on_odd_rows(alone):
+    taken = Counter(row.doc_id for row in alone(corpus_pipeline.mix_to_targets))
+    assert taken == Counter([3, *[4, 4, 5, 6, None, *range(10, 20)] * 2])
+
+
+def test_packing_alone_on_odd_rows(alone):
+    rows = alone(corpus_pipeline.pack_sequences)
+    assert Counter(row.doc_id for row in rows if not row.piece) == Counter([1, 2, 3, 4, 4, 5, 6, None, *range(10, 20)])
+    assert [row.length for row in rows if row.doc_id in (1, 2)] == [1, 1]
+    assert len({row.sequence_id for row in rows if row.doc_id == 4}) == 2
+    assert sum(row.length for row in rows if row.doc_id == 3) > 60_000
+    assert max(row.offset + row.length for row in rows) == 2048
+
+
+def test_a_corpus_without_labels_is_kept_with_a_warning_or_judged_by_a_saved_model(spark, tmp_path, caplog):
+    rng = random.Random(3)
+    docs = frame(spark, [(1, prose(rng, 50, "de")), (2, "漢字かな"), (3, "123"), (4, None)], DOCUMENTS)
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+    assert "No language labels" in caplog.text
+
+    labelled = [(n, prose(rng, 50, lang), lang) for n, lang in enumerate(["en", "de", "ru"] * 10)]
+    save_language_model(spark, fit_language_model(frame(spark, labelled, DOCUMENTS)), f"{tmp_path}/model.json")
+    with temporary_setting(spark, corpus_pipeline.LANGUAGE_MODEL_SETTING, f"{tmp_path}/model.json"):
+        assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
