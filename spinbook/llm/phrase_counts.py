@@ -1,9 +1,9 @@
 """Exact counts of all frequent phrases of a corpus, by merging counting quotient filters across shards.
 
-Texts are read once, into blocks that each number their own words. A join gives the frequent words corpus-wide ids,
-so no task needs the whole vocabulary. Then, for each length of phrase, every block counts its n-grams into a filter
-per shard (see :mod:`spinbook.llm.quotient_filter`), and the filters of a shard are merged. A phrase is one entry per
-filter however common it is, and the shards are even however skewed the languages are.
+Texts are read once, into blocks that each number their own words, and the frequent words then get corpus-wide ids.
+For each length of phrase, every block counts its n-grams into a filter per shard (see
+:mod:`spinbook.llm.quotient_filter`), and the filters of a shard are merged. A phrase is one entry per filter however
+common it is, and the shards are even however skewed the languages are.
 
 A phrase is no more frequent than its parts. So a length counts only the n-grams whose two shorter parts pass a
 *sieve*: the occupied quotients of the frequent phrases before. It has a bounded size and errs only by letting through.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinbook.frames import derive, project, summarize
-from spinbook.joins import broadcast_if_small
+from spinbook.joins import fits_broadcast
 from spinbook.llm.batches import MEGABYTE, from_bytes, slices, split_words, to_bytes
 from spinbook.llm.quotient_filter import FILTER_SCHEMA, LEAST_HEAD_BITS, Filter, Keys, Tally
 from spinbook.operators.chunked import with_row_numbers
@@ -129,7 +129,11 @@ def _block(texts: pa.StringArray, langs: pa.DictionaryArray) -> pa.RecordBatch:
 
 
 def _with_corpus_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each block as ``ids``, with a single 0 wherever a piece ends or rare words stand."""
+    """Each block as ``ids``, with a single 0 wherever a piece ends or rare words stand.
+
+    A vocabulary that is measured to be small goes to the blocks. A larger one is joined to their distinct words, of
+    which none is hot, since a word stands once in a block.
+    """
 
     def translate(block: pa.Table, known: pa.Table) -> pa.Table:
         places = np.frombuffer(block["places"][0].as_buffer(), _ID_TYPE)
@@ -138,10 +142,20 @@ def _with_corpus_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
         ids = id_at[places]
         return pa.table({"block": block["block"], "ids": [ids[(ids | np.roll(ids, 1)) > 0].tobytes()]})
 
+    def look_up(numbered: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (pa.table(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
+            langs, words, _ = block["words"][0].values.flatten()
+            entries = pa.table({"lang": langs, "word": words, "place": np.arange(len(words))})
+            known = entries.join(numbered, ["lang", "word"], join_type="inner", use_threads=False)
+            yield from translate(block, known).to_batches()
+
+    schema, numbered = "block long, ids binary", vocabulary.drop("count")
+    if fits_broadcast(numbered):
+        return blocks.drop("totals").mapInArrow(partial(look_up, numbered.toArrow()), schema)
     entries = blocks.select("block", F.posexplode("words").alias("place", "entry")).select("block", "place", "entry.*")
-    known = entries.join(broadcast_if_small(vocabulary.drop("count")), ["lang", "word"]).select("block", "place", "id")
+    known = entries.join(numbered, ["lang", "word"]).select("block", "place", "id")
     paired = blocks.select(F.col("block").alias("block"), "places").groupBy("block").cogroup(known.groupBy("block"))
-    return paired.applyInArrow(translate, "block long, ids binary")
+    return paired.applyInArrow(translate, schema)
 
 
 def _count(
