@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinbook.frames import derive, project, summarize
-from spinbook.joins import fits_broadcast, join_lookup, unused_name
+from spinbook.joins import broadcast_if_small, fits_broadcast, join_lookup, unused_name
 from spinbook.llm.batches import MEGABYTE, map_texts
 from spinbook.llm.columns import with_fields
 from spinbook.llm.overlap_search import InvertedIndex
@@ -74,7 +74,8 @@ def jaccard_join(
 
     Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words than the width has them as its
     one shingle. A text that is null or has no words links to nothing. Repeated rows each get a row and link to each
-    other. A null id is reachable but never the smallest, unless there is no other. Other columns are ignored.
+    other. A null id is reachable but never the smallest, unless there is no other. Other columns are ignored, and an
+    empty table gives no rows. A very long text is shingled whole in one task, whose memory grows in proportion to it.
     """
     linked = _link(docs, similarity, (1 + similarity.exact_threshold) / 2, id_column, text_column)
     return linked.select(F.col("row.id").alias(id_column), "n_shingles", F.expr("first.id AS component_id"), "n_links")
@@ -83,12 +84,19 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row of ``docs`` for each component of :func:`jaccard_join`: that with the smallest id, once."""
+    """One row of ``docs`` for each component of :func:`jaccard_join`: that with the smallest id, once.
+
+    The documents stay where they are while the keys of those to drop are measured to be few. Only rows that repeat
+    in both id and text are shuffled, to choose one of each.
+    """
     row = unused_name("row", docs)
     linked = _link(docs, similarity, similarity.exact_threshold, id_column, text_column)
-    firsts = linked.where("row = first").select(F.col("row").alias(row))
-    keyed = docs.withColumn(row, _row_key(id_column, text_column)).dropDuplicates([row])
-    return keyed.join(firsts, row, "left_semi").drop(row)
+    keys = linked.groupBy(F.col("row").alias(row), F.expr("row = first").alias("is_first")).count()
+    exceptions = materialize(keys.where("count > 1 OR NOT is_first"), "exceptions")
+    keyed = docs.withColumn(row, _row_key(id_column, text_column))
+    single = keyed.join(broadcast_if_small(exceptions.select(row)), row, "left_anti")
+    repeated = keyed.join(broadcast_if_small(exceptions.where("is_first").select(row)), row, "left_semi")
+    return single.unionByName(repeated.dropDuplicates([row])).drop(row)
 
 
 def _link(docs: DataFrame, similarity: Similarity, closeness: Fraction, id_column: str, text_column: str) -> DataFrame:
