@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from spinbook.session import temporary_setting
 from spinbook.sources import files
 from spinbook.sources.keyed_table import KeyedTable, Version
-from spinbook.streaming.idle import IdleLog
+from spinbook.streaming.idle import IdleLog, await_log
 from spinbook.workspace import scratch_scope
 
 FLUSH_INTERVAL = 2.0
@@ -77,6 +77,8 @@ def start(
 ) -> StreamingQuery:
     """Hand a batch to ``handle`` every ``flush_interval`` seconds or, with None, work off the backlog and stop.
 
+    An interval that passes without a batch is recorded as idle (see :mod:`spinbook.streaming.idle`).
+
     A source that ``is_paced`` decides for itself when a batch is due, and its backlog is worked off before this
     returns. After a crash Spark offers the unfinished batch again as the same version, so ``handle`` must overwrite
     what it wrote for that. It must read every batch to its end, or the state is not saved. Its scratch data is
@@ -101,10 +103,10 @@ def start(
             settings.enter_context(temporary_setting(spark, key, value))
         query = writer.start(checkpointLocation=checkpoint)
 
-    if flush_interval is not None:
+    if flush_interval:
         commits = f"{checkpoint}/commits"
         spark.streams.addListener(IdleLog(spark, query, output, lambda: files.last_number(spark, commits)))
-    elif is_paced:
+    elif flush_interval is None and is_paced:
         with running(query):
             query.processAllAvailable()
     return query
@@ -127,6 +129,7 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         yield query
     finally:
         query.stop()
+        await_log(query)
 
 
 @contextmanager

@@ -5,10 +5,12 @@ The rules are those of :mod:`spinbook.operators.orders` and :mod:`spinbook.opera
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessorHandle
 
 from spinbook.streaming.pages import SortedPages, page_schema, top_type
@@ -19,17 +21,23 @@ SAVE_EVERY = 16_384
 
 
 class OrderKeeper(Step):
-    """Keeps an entry per order. Orders are dealt out by their whole key, so a busy book is spread over all lanes.
+    """Keeps the orders by book and ``stem``, their id without its last two characters.
+
+    A busy book is thus spread over all lanes. Exchanges mostly count their ids up and trade their newest orders, so
+    a batch finds many of its orders in one entry, which holds the orders of at most 100 decimal ids.
 
     An applied event gives the ``price`` and ``new_qty`` at which it leaves its order, unless that ``is_deleted``. It
     changes the level at that price by ``delta``, and the one at ``old_price`` by ``old_delta``. The order's last
     event of the batch ``is_latest``. A DELETE or TRADE of an unknown order gets a note of the kind ``reject``.
     """
 
-    key = ("book_id", "side", "order_id")
-    _event = {"book_id": "bigint", "side": "string", "order_id": "string", "seq_num": "bigint", "event_time": "string"}
-    takes = _event | {"arrival_no": "bigint", "op": "string", "price": "double", "qty": "bigint"}
-    gives = _event | {
+    key = ("book_id", "stem")
+    _event = {"side": "string", "order_id": "string", "seq_num": "bigint", "event_time": "string"}
+    _content = {"arrival_no": "bigint", "op": "string", "price": "double", "qty": "bigint"}
+    takes = {"book_id": "bigint", "stem": "string", **_event, **_content}
+    gives = {
+        "book_id": "bigint",
+        **_event,
         "old_price": "double",
         "old_delta": "bigint",
         "price": "double",
@@ -39,41 +47,44 @@ class OrderKeeper(Step):
         "is_latest": "boolean",
     }
 
+    def apply(self, stream: DataFrame, lanes: Sequence[int]) -> DataFrame:
+        return super().apply(stream.selectExpr("*", "left(order_id, length(order_id) - 2) AS stem"), lanes)
+
     def init(self, handle: StatefulProcessorHandle) -> None:
-        key = "book_id bigint, side string, order_id string"
-        self._orders = handle.getMapState("orders", key, "price double, qty bigint")
-        self._highest_id = handle.getValueState("highest_id", "length int, order_id string")
+        self._orders = handle.getMapState("orders", "book_id bigint, stem string", "orders string")
 
     def fold(self, rows: Iterator[tuple]) -> Iterator[tuple | dict]:
-        # Exchanges mostly count their ids up, and one above all that the lane has seen need not be looked up.
-        highest = highest_before = tuple(self._highest_id.get() or (-1, ""))
-        for key, events in groupby(rows, itemgetter(0, 1, 2)):
-            rank = (len(key[2]), key[2])
-            order = stored = self._orders.getValue(key) if rank <= highest_before else None
-            highest, applied = max(highest, rank), None
-            for book_id, _, _, seq_num, event_time, arrival_no, op, price, qty in events:
-                if order is None and op in ("DELETE", "TRADE"):
-                    origin = {"book_id": book_id, "seq_num": seq_num, "arrival_no": arrival_no}
-                    yield {"kind": "reject", "reason": "unknown_order", **origin}
-                    continue
-                if applied:
-                    yield *applied, False
-                old_price, old_qty = order or (price, 0)
-                if op == "TRADE":
-                    old_delta, delta, new_qty = 0, -qty, old_qty - qty
-                else:
-                    old_delta, delta, new_qty = (-old_qty, 0, 0) if op == "DELETE" else (-old_qty, qty, qty)
-                order = None if op == "DELETE" else (price, new_qty)
-                applied = (*key, seq_num, event_time, old_price, old_delta, price, delta, new_qty, order is None)
-
-            if applied:
-                yield *applied, True
-            if order and order != stored:
-                self._orders.updateValue(key, order)
-            elif stored and not order:
+        for key, of_stem in groupby(rows, itemgetter(0, 1)):
+            stored = json.loads((self._orders.getValue(key) or ["[]"])[0])
+            orders = {(side, order_id): (price, qty) for side, order_id, price, qty in stored}
+            for _, events in groupby(of_stem, itemgetter(2, 3)):
+                yield from _apply_to_order(orders, events)
+            if orders:
+                self._orders.updateValue(key, (json.dumps([name + order for name, order in orders.items()]),))
+            elif stored:
                 self._orders.removeKey(key)
-        if highest > highest_before:
-            self._highest_id.update(highest)
+
+
+def _apply_to_order(orders: dict[tuple, tuple], events: Iterator[tuple]) -> Iterator[tuple | dict]:
+    applied = None
+    for book_id, _, side, order_id, seq_num, event_time, arrival_no, op, price, qty in events:
+        order = orders.pop((side, order_id), None)
+        if order is None and op in ("DELETE", "TRADE"):
+            yield dict(kind="reject", book_id=book_id, seq_num=seq_num, arrival_no=arrival_no, reason="unknown_order")
+            continue
+        if applied:
+            yield *applied, False
+        old_price, old_qty = order or (price, 0)
+        if op == "TRADE":
+            old_delta, delta, new_qty = 0, -qty, old_qty - qty
+        else:
+            old_delta, delta, new_qty = (-old_qty, 0, 0) if op == "DELETE" else (-old_qty, qty, qty)
+        if op != "DELETE":
+            orders[side, order_id] = (price, new_qty)
+        change = (old_price, old_delta, price, delta, new_qty, op == "DELETE")
+        applied = (book_id, side, order_id, seq_num, event_time, *change)
+    if applied:
+        yield *applied, True
 
 
 class QuoteMaker(Step):

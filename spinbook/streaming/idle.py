@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from collections.abc import Callable
 from datetime import datetime
@@ -15,6 +16,8 @@ from spinbook.sources import files
 
 log = logging.getLogger(__name__)
 
+_finished_by_run: dict[str, threading.Event] = {}
+
 
 class IdleLog(StreamingQueryListener):
     """Listens to one run of a stream, and takes itself off the session when that ends.
@@ -26,6 +29,7 @@ class IdleLog(StreamingQueryListener):
     def __init__(self, spark: SparkSession, query: StreamingQuery, output: str, last_batch: Callable[[], int]) -> None:
         self._spark, self._run, self._output, self._last_batch = spark, str(query.runId), output, last_batch
         self._period: dict | None = None
+        _finished_by_run[self._run] = threading.Event()
 
     def onQueryStarted(self, event) -> None:
         """A run begins without an open period."""
@@ -49,6 +53,7 @@ class IdleLog(StreamingQueryListener):
         if str(event.runId) == self._run:
             self._close(round(1000 * time.time()))
             self._spark.streams.removeListener(self)
+            _finished_by_run.pop(self._run).set()
 
     def _close(self, now: int) -> None:
         if self._period:
@@ -82,5 +87,11 @@ def await_idle(spark: SparkSession, query: StreamingQuery, output: str, after_ba
             return
 
 
+def await_log(query: StreamingQuery, seconds: float = 10) -> None:
+    """Give the log of a stopped stream time to close its last period, as Spark tells its listeners with a delay."""
+    if finished := _finished_by_run.get(str(query.runId)):
+        finished.wait(seconds)
+
+
 def _milliseconds(timestamp: str) -> int:
     return round(1000 * datetime.fromisoformat(timestamp).timestamp())

@@ -15,14 +15,11 @@ from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
-import pandas as pd
 from pyspark.shuffle import ExternalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-from spinbook.frames import derive, project
-
 SORT_MEMORY_MB = 512
 FRAME_ROWS = 10_000
 
@@ -49,12 +46,15 @@ class Step(StatefulProcessor):
         """Pass a stream through this step. ``note`` is empty on the rows that are no notes."""
         place = f"pmod(xxhash64(note, {', '.join(self.key)}), {len(lanes)})"
         typed = {name: F.coalesce(F.col(name).cast(kind), F.lit(_BLANKS[kind])) for name, kind in self.takes.items()}
-        rows = project(stream, note="note" if "note" in stream.columns else "''", **typed)
-        dealt = derive(rows, lane=f"array({', '.join(map(str, lanes))})[{place}]")
+        rows = stream.withColumns(typed).selectExpr("note" if "note" in stream.columns else "'' AS note", *typed)
+        dealt = rows.withColumn("lane", F.expr(f"array({', '.join(map(str, lanes))})[{place}]"))
         schema = ", ".join(map(" ".join, {"note": "string", **self.gives}.items()))
         return dealt.groupBy("lane").transformWithStateInPandas(self, schema, "Update", "None")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues):
+        # At every start, Spark loads each step in a new process just to ask for its state. That need not wait for this.
+        import pandas as pd
+
         names = ["note", *self.takes]
         tuples = (row for frame in rows for row in zip(*(frame[name].tolist() for name in names)))
         for results in batched(self._results(ExternalSorter(SORT_MEMORY_MB).sorted(tuples)), FRAME_ROWS):

@@ -78,7 +78,9 @@ def test_a_long_book_is_spread_over_many_tasks(read, many_partitions):
 
 def test_filtering_converted_lines_does_not_parse_them_again(read, plan_of):
     plan = plan_of(flatten(read("spin_lines"), SPINS).where("error IS NULL AND id > 0"))
-    assert plan.count("from_json(StructField(record") == plan.count("lengthOfJsonArray") == 1
+    for_misfits_only = plan.count("misfit) THEN from_json(StructField(record")
+    assert plan.count("from_json(StructField(record") - for_misfits_only == plan.count("lengthOfJsonArray") == 1
+    assert for_misfits_only == 1
 
 
 def test_a_keep_max_merge_moves_no_stored_row_and_reads_only_the_buckets_of_a_few_keys(spark, tmp_path, plan_of):

@@ -20,7 +20,7 @@ def in_one_task(spark, path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_file_is_read_by_many_tasks_and_gives_the_same_rows(spark, tmp_path, settings, line_end):
     rng = random.Random(0)
-    rows = [(n, rng.choice(LABELS), 0.5 if n == 299 else n) for n in range(300)]
+    rows = [(n, rng.choice(LABELS), 0.5 if n == 599 else n) for n in range(600)]
     rows[150] = (150, "longer than a split\n" * 500, 150)
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as export:
         csv.writer(export, lineterminator=line_end).writerows([("n", "a label\nin two lines", "x"), *rows])

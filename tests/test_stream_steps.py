@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import copy
 import random
+import subprocess
+import sys
 from collections import Counter
 from functools import reduce
 from itertools import batched, groupby
 
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from spinbook.streaming import book_steps, pages, resequencer, state
 from spinbook.streaming.book_steps import OrderKeeper, QuoteMaker
+from spinbook.streaming.landed import LandedSource
 from spinbook.streaming.pages import SortedPages
-from spinbook.streaming.player_steps import join_outlines
+from spinbook.streaming.player_steps import BeforeAndAfter, Outliner, join_outlines
 from spinbook.streaming.resequencer import Resequencer
+from spinbook.streaming.trade_bars import FirstTrades
 
 
 class Memory(dict):
@@ -141,7 +146,8 @@ def quotes_by_replay(events: list[tuple]) -> list[tuple]:
 
 
 def quotes_by_steps(orders: Lane, levels: Lane, events) -> list[tuple]:
-    changes = (dict(zip(OrderKeeper.gives, row)) for row in orders.run(events)[0])
+    applied, _ = orders.run((event[0], event[2][:-2], *event[1:]) for event in events)
+    changes = (dict(zip(OrderKeeper.gives, row)) for row in applied)
     return levels.run(tuple(change[name] for name in QuoteMaker.takes) for change in changes)[0]
 
 
@@ -150,7 +156,7 @@ def test_quotes_equal_a_plain_replay(tiny_pages, batch_size):
     rng = random.Random(batch_size)
     ops = ["ADD", "UPDATE", "DELETE", "DELETE"] * 20 + ["TRADE"]
     events = [
-        (1, rng.choice(["BUY", "SELL"]), str(rng.randrange(40)), n, "t", n, rng.choice(ops), *amounts)
+        (1, rng.choice(["BUY", "SELL"]), str(9 * rng.randrange(40)), n, "t", n, rng.choice(ops), *amounts)
         for n in range(2000)
         for amounts in [(rng.randint(-40, 40) / 4, rng.randrange(4))]
     ]
@@ -192,3 +198,9 @@ def test_a_lane_too_large_for_memory_is_sorted_on_disk_and_keeps_its_notes(monke
     results = pd.concat(Lane(Resequencer()).step.handleInputRows((0,), frames, None))
     assert results[results.note == ""].seq_num.tolist() == list(range(first, first + 1500))
     assert results.note.tolist()[-3:] == ["note 0", "note 1", "note 2"] and any(tmp_path.iterdir())
+
+
+def test_a_worker_without_the_package_can_load_the_steps_and_the_source():
+    steps = [step() for step in (Resequencer, OrderKeeper, QuoteMaker, FirstTrades, Outliner, BeforeAndAfter)]
+    script = "import pickle, sys; sys.modules['spinbook'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps([*steps, LandedSource]), check=True)

@@ -115,6 +115,18 @@ def test_one_file_is_cut_into_batches_that_resume_in_place_under_another_size(sp
     assert_same_rows(quarantined, [(7, "12,cut off", "too_short")])
 
 
+@pytest.fixture
+def stored_state(spark, settings):
+    """Reads a state from a stream's checkpoint. Steps count back from the sink."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+    def read(output: str, step: int, name: str):
+        settings("spark.sql.streaming.stateStore.providerClass", provider)
+        return spark.read.load(f"{output}/checkpoint", "statestore", operatorId=step, stateVarName=name)
+
+    return read
+
+
 def state_traffic(query, metric: str) -> list[list[int]]:
     """What the state store itself has counted, by batch and step."""
     batches = [progress for progress in query.recentProgress if progress.numInputRows]
@@ -131,7 +143,7 @@ def test_a_stalled_book_does_not_make_later_batches_read_or_write_more(spark, tm
         return books.start_orders(LiveFeed.from_parquet(spark, str(inbox), listed, batch_events=640), output, None)
 
     stalled = deliver(range(64, 2624))
-    assert state_traffic(stalled, "GetCount") == [[1, 1]] * 4 and state_traffic(stalled, "PutCount") == [[0, 4]] * 4
+    assert state_traffic(stalled, "GetCount") == [[0, 1]] * 4 and state_traffic(stalled, "PutCount") == [[0, 4]] * 4
     assert max(map(sum, state_traffic(stalled, "TotalBytesRead"))) < 500
     assert_same_rows(books.book_status(spark, output), [(1, 63, 0, 2560, 0, "stalled")])
 
@@ -140,16 +152,18 @@ def test_a_stalled_book_does_not_make_later_batches_read_or_write_more(spark, tm
     assert books.resting_orders(spark, output).count() == 2561
 
 
-def test_a_deepening_book_does_not_make_later_batches_read_more(spark, tmp_path):
+def test_a_deepening_book_does_not_make_later_batches_read_more(spark, tmp_path, stored_state):
     sides = [("BUY", -1), ("SELL", 1)] * 6000
     rows = [feed_row(n, "ADD", str(99_999 - n), side, sign * n, 1) for n, (side, sign) in enumerate(sides)]
     write_table(tmp_path / "inbox" / "feed.parquet", "l3_feed", rows)
     feed = LiveFeed.from_parquet(spark, f"{tmp_path}/inbox", batch_events=3000)
     query = books.start_quotes(feed, f"{tmp_path}/output", None)
 
-    # The levels' top with the best and the worst page of each side; each order and each lane; the book's position.
-    lanes = len(lanes_of(spark, f"{tmp_path}/output"))
-    assert state_traffic(query, "GetCount")[1:] == [[5, 3000 + lanes, 1]] * 3 and lanes > 1
+    # The levels' top with the ways to the best and the worst page of each side, which grow by a page at 64 * 64
+    # levels; the stems of the batch's own orders; and the book's position.
+    assert state_traffic(query, "GetCount")[1:] == [[5, 30, 1], [5, 30, 1], [9, 30, 1]]
+    orders = stored_state(f"{tmp_path}/output", step=1, name="orders")
+    assert orders.select("partition_id").distinct().count() == len(lanes_of(spark, f"{tmp_path}/output")) > 1
     assert_same_rows(read_quote_files(spark, f"{tmp_path}/output/quotes").select(*TOP_OF_BOOK), [(0.0, 1.0, 1, 1)])
 
 
@@ -200,10 +214,7 @@ def test_a_late_install_takes_in_earlier_logins_and_a_resent_login_returns_once(
     assert_same_rows(players.cohort_table(spark, output).read(), [(START.date(), 1, 1, 100, 4, 4.0)])
 
 
-def test_a_late_trade_revises_its_bar_and_repeats_do_not(spark, tmp_path, settings):
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    settings("spark.sql.streaming.stateStore.providerClass", provider)
-
+def test_a_late_trade_revises_its_bar_and_repeats_do_not(spark, tmp_path, stored_state):
     def trade(arrival_no: int, seq_num: int, price: float) -> dict:
         return feed_row(seq_num, "TRADE", "a", "BUY", price, 1, arrival_no=arrival_no)
 
@@ -215,7 +226,7 @@ def test_a_late_trade_revises_its_bar_and_repeats_do_not(spark, tmp_path, settin
     output = run_with_crashes(tmp_path, "l3_feed", deliveries, start)
     bars = with_vwap(trade_bars.bar_table(spark, output).read())
     assert_same_rows(bars, [(1, START + timedelta(hours=1), 2, 2, 12.0, 12.0, 10.0, 10.0, 11.0)])
-    seen = spark.read.load(f"{output}/checkpoint", "statestore", operatorId=1, stateVarName="seen")
+    seen = stored_state(output, step=1, name="seen")
     assert_same_rows(seen.select("user_map_key.*", "user_map_value.*"), [(1, 0, f"{0b1100100:x}")])
 
 
