@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import string
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain, groupby, repeat
 from pathlib import Path
@@ -225,12 +226,38 @@ class WordEncoder(TextEncoder):
             yield ids[ranges(bounds[own], word_lengths[own])]
 
     def _encode_each(self, parts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of ids, and the start and length of each part's in it."""
-        # As a token of its own, the space shows where one part's ids end and the next one's begin.
-        self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
-        lines = (" ".join(some.to_numpy(False)) + " " for some in slices(parts, 4096))
-        encodings = (self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(" "))
-        lengths = np.diff(ends, prepend=-1) - 1
-        return ids, ends - lengths, lengths
+        """An array of ids, and the start and length of each part's in it.
+
+        Words of ASCII letters go straight to the model if they can, as the steps before it cost more than it does.
+        """
+        prepare = self._letter_rule()
+        is_plain = pc.ascii_is_alpha(parts).to_numpy(False) & (prepare is not None)
+        plain = (prepare or pa.array)(parts.filter(is_plain)).dictionary_encode()
+        plain_ids, plain_lengths = _encode_apart(Tokenizer(self._tokenizer.model), plain.dictionary)
+        other_ids, other_lengths = _encode_apart(self._tokenizer, parts.filter(~is_plain))
+
+        places = len(plain_lengths) + np.cumsum(~is_plain) - 1
+        places[is_plain] = plain.indices.to_numpy()
+        lengths = np.concatenate([plain_lengths, other_lengths])
+        return np.concatenate([plain_ids, other_ids]), offsets_of(lengths)[places], lengths[places]
+
+    def _letter_rule(self) -> Callable[[pa.StringArray], pa.StringArray] | None:
+        """What the tokenizer does to a word of ASCII letters, if that is to lower-case it or nothing at all."""
+        tokenizer, letters = self._tokenizer, string.ascii_letters
+        if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+            return None
+        normal = tokenizer.normalizer.normalize_str(letters) if tokenizer.normalizer is not None else letters
+        splitter = tokenizer.pre_tokenizer
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter is not None else [normal]
+        return {(letters.lower(),): pc.ascii_lower, (letters,): pa.array}.get(tuple(pieces))
+
+
+def _encode_apart(tokenizer: Tokenizer, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words end to end, and how many each has."""
+    # As a token of its own, the space shows where one word's ids end and the next one's begin.
+    tokenizer.add_tokens([AddedToken(" ", normalized=False)])
+    lines = (" ".join(some.to_numpy(False)) + " " for some in slices(words, 4096))
+    encodings = (tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+    is_end = ids == tokenizer.token_to_id(" ")
+    return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
