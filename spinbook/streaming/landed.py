@@ -2,7 +2,8 @@
 
 An offset names a file of the folder's manifest (see :mod:`spinbook.sources.manifest`) and a byte or row in it. So a
 batch can be any stretch of a file, each task reads only its own range, and the first batch of a huge file is as
-quick as that of a small one. Files are reached through ``pyarrow.fs``: local, HDFS, S3, GCS or Azure.
+quick as that of a small one. Files are reached through ``pyarrow.fs``: local, HDFS, S3, GCS or Azure. Compressed text
+can only be entered at its start, so one task takes such a file whole, and unpacks it a stretch at a time.
 
 Where the producer keeps no manifest, the stream keeps one in its checkpoint. It then has to list the folder and to
 remember its names, but does so only when it has caught up.
@@ -15,9 +16,11 @@ import math
 import re
 import time
 from abc import abstractmethod
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +40,10 @@ from spinbook.streaming.batches import checkpoint_of
 LINE_SCHEMA = "file string, position bigint, raw_line string"
 TASK_FILES = 64
 
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+# Arrow's codec for each ending of compressed text. It has none for the block formats of Hadoop.
+_CODECS = {".bz2": "bz2", ".deflate": "gzip", ".gz": "gzip", ".lz4": None, ".snappy": None, ".zst": "zstd"}
+# The positions set aside for the lines of a compressed file, whose length is not known until it is read.
+_COMPRESSED_LINES = 1 << 32
 _LOOK_AHEAD_BYTES = 1 << 18
 
 
@@ -49,6 +55,9 @@ class LandedFiles:
     all files. If it ``has_headers``, the first line of each file is left out. To end a batch after exactly
     ``batch_rows`` lines, the planner has to count that batch's line ends. ``batch_bytes`` needs no such look, and is
     the limit for input that comes faster than one process can read.
+
+    No limit cuts a compressed file. It counts with its compressed bytes, and under ``batch_rows`` it ends its batch.
+    The positions of its lines count up by one.
     """
 
     spark: SparkSession
@@ -155,6 +164,10 @@ class LandedReader(DataSourceStreamReader):
     def read_piece(self, piece: Piece) -> Iterator[pa.RecordBatch]:
         """The rows of a range."""
 
+    def is_splittable(self, file: str) -> bool:
+        """Whether a range may begin or end inside the file."""
+        return True
+
     def initialOffset(self) -> dict:
         return Offset()._asdict()
 
@@ -165,7 +178,8 @@ class LandedReader(DataSourceStreamReader):
         while min(rows, file_count, byte_count) > 0 and self._offset.list_no < self._lists:
             file, size, extent, after = self._file_at(self._offset)
             start = self._offset.at
-            end = math.ceil(min(extent, start + byte_count * extent / size)) if extent else 0
+            is_cut = extent and self.is_splittable(file)
+            end = math.ceil(min(extent, start + byte_count * extent / size)) if is_cut else extent
             end, taken = self.cut(file, start, end, rows) if rows < math.inf else (end, 0)
             if end < extent:
                 self._offset = self._offset._replace(at=end)
@@ -179,7 +193,7 @@ class LandedReader(DataSourceStreamReader):
         tasks, room = [[]], self.task_units
         for piece in self._pieces(Offset(**start), Offset(**end)):
             cost = max(piece.end - piece.start, self.task_units / TASK_FILES)
-            if cost > room:
+            if cost > room and tasks[-1]:
                 tasks.append([])
                 room = self.task_units
             tasks[-1].append(piece)
@@ -198,8 +212,9 @@ class LandedReader(DataSourceStreamReader):
         while offset < last:
             file, _, extent, after = self._file_at(offset)
             stop = last.at if after > last else extent
-            for first in range(offset.at, stop, self.task_units):
-                yield Piece(file, first, min(first + self.task_units, stop), offset.before)
+            step = self.task_units if self.is_splittable(file) else max(extent, 1)
+            for first in range(offset.at, stop, step):
+                yield Piece(file, first, min(first + step, stop), offset.before)
             offset = after
 
     def _file_at(self, offset: Offset) -> tuple[str, int, int, Offset]:
@@ -247,12 +262,15 @@ class LineReader(LandedReader):
 
     task_units = 16 << 20
 
+    def is_splittable(self, file: str) -> bool:
+        return self._codec(file) is None
+
     def extent(self, file: str, size: int) -> int:
-        if file.endswith(_COMPRESSED):
-            raise ValueError(f"{file} is compressed, so it cannot be read by ranges")
-        return size
+        return _COMPRESSED_LINES if self._codec(file) and size else size
 
     def cut(self, file: str, start: int, end: int, rows: int) -> tuple[int, int]:
+        if self._codec(file):
+            return end, rows
         taken = 0
         with self.open(file) as source:
             for first in range(start, end, _LOOK_AHEAD_BYTES):
@@ -263,17 +281,38 @@ class LineReader(LandedReader):
         return end, taken
 
     def read_piece(self, piece: Piece) -> Iterator[pa.RecordBatch]:
+        for places, lines in self._unpacked(piece) if self._codec(piece.file) else self._ranged(piece):
+            columns = [pa.repeat(piece.file, len(lines)), piece.before + places, _as_text(lines)]
+            yield pa.record_batch(columns, self.schema)
+
+    def _codec(self, file: str) -> str | None:
+        ending = PurePosixPath(file or self._folder).suffix
+        if ending in _CODECS and not _CODECS[ending]:
+            raise ValueError(f"{file or self._folder} is compressed as {ending}; use gzip, bzip2, deflate or Zstandard")
+        return _CODECS.get(ending)
+
+    def _ranged(self, piece: Piece) -> Iterator[tuple[np.ndarray, pa.Array]]:
         with self.open(piece.file) as source:
             data, starts = self._records(source, piece.start, piece.end)
             if not len(starts):
                 return
             data += b"".join(_rest_of_line(source, piece.end))
         bounds = np.append(starts, len(data))
-        if piece.start + starts[0] == 0 and data.startswith(mark := "\N{BYTE ORDER MARK}".encode()):
-            bounds[0] = len(mark)
+        if piece.start + starts[0] == 0 and data.startswith(BOM_UTF8):
+            bounds[0] = len(BOM_UTF8)
         lines = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-        columns = [pa.repeat(piece.file, len(starts)), piece.before + piece.start + starts, _as_text(lines)]
-        yield pa.record_batch(columns, self.schema)
+        yield piece.start + starts, lines
+
+    def _unpacked(self, piece: Piece) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        done = 0
+        with pa.CompressedInputStream(self.open(piece.file), self._codec(piece.file)) as source:
+            for lines in _whole_lines(source):
+                if not done:
+                    lines[0] = lines[0].removeprefix(BOM_UTF8)
+                skipped, done = int(self.has_headers and not done), done + len(lines)
+                if done > _COMPRESSED_LINES:
+                    raise ValueError(f"{piece.file} has more than {_COMPRESSED_LINES} lines; deliver it in parts")
+                yield np.arange(done - len(lines) + skipped, done), pa.array(lines[skipped:], pa.large_binary())
 
     def _records(self, source: pa.NativeFile, start: int, end: int) -> tuple[bytes, np.ndarray]:
         data, starts = _line_starts(source, start, end)
@@ -328,6 +367,17 @@ def _rest_of_line(source: pa.NativeFile, start: int) -> Iterator[bytes]:
             return
 
 
+def _whole_lines(source: pa.NativeFile) -> Iterator[list[bytes]]:
+    """The lines of a stream with their ends. The last of each stretch waits for the next, which may continue it."""
+    unfinished = b""
+    while data := source.read(max(_LOOK_AHEAD_BYTES, len(unfinished))):
+        *lines, unfinished = (unfinished + data).splitlines(keepends=True)
+        if lines:
+            yield lines
+    if unfinished:
+        yield [unfinished]
+
+
 def _as_text(lines: pa.Array) -> pa.Array:
     try:
         text = lines.cast(pa.string())

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import os
 import random
+import zlib
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -166,12 +170,57 @@ def test_parquet_files_are_cut_by_rows(folder, monkeypatch, limits):
     assert not limits[0] or [len(batch) for batch in found] == [7, 7, 7, 7, 2]
 
 
-def test_compressed_text_another_folder_and_empty_batches_are_refused(spark, folder, tmp_path):
-    (folder / "feed.csv.gz").write_bytes(b"\x1f\x8b")
+@pytest.mark.parametrize("has_headers", [False, True])
+@pytest.mark.parametrize("limits", [(None, None, None), (3, None, None), (None, 2, 1), (5, 1, 23)])
+def test_compressed_files_give_their_lines_in_order_among_plain_ones(folder, monkeypatch, limits, has_headers):
+    monkeypatch.setattr(LineReader, "task_units", 5)
+    monkeypatch.setattr(landed, "_LOOK_AHEAD_BYTES", 2)
+    packers = {
+        "gz": lambda data: gzip.compress(data[:7]) + gzip.compress(data[7:]),
+        "txt": bytes,
+        "bz2": bz2.compress,
+        "deflate": zlib.compress,
+        "zst": lambda data: pa.compress(data, "zstd", asbytes=True),
+    }
+    rng, expected = random.Random(2), []
+    parts = [b"\n", b"\r\n", b"\r", b"a", "雪".encode(), b"a longer stretch", b"\xff"]
+    (folder / "00 without a byte.gz").touch()
+    for n, (length, ending) in enumerate(product([60, 0, 1], packers)):
+        data = b"".join(rng.choices(parts, k=length))
+        (folder / f"{n:02d}.{ending}").write_bytes(packers[ending](b"\xef\xbb\xbf" * (length == 60) + data))
+        expected += [line.decode(errors="replace") for line in data.splitlines()[has_headers:]]
+
+    assert sum(Follower(folder, limits=limits, has_headers=has_headers).batches(), []) == expected
+    positions = sum(Follower(folder, limits=limits, has_headers=has_headers).batches("position"), [])
+    assert positions == sorted(set(positions))
+
+
+def test_a_compressed_file_is_one_task_that_ends_its_batch_and_is_not_read_again_after_a_restart(folder):
+    (folder / "a").write_text("1")
+    (folder / "b.gz").write_bytes(gzip.compress(b"2\n3\n4\n"))
+    (folder / "c").write_text("5\n6\n7")
+    before = Follower(folder, limits=(2, None, None))
+    assert (before.batch(), len(before.tasks)) == (["1", "2", "3", "4"], 2)
+    assert Follower(folder, limits=(2, None, None), resume_at=before.offset).batches() == [["5", "6"], ["7"]]
+
+
+def test_a_large_compressed_file_is_unpacked_in_small_stretches_and_a_cut_off_one_fails(folder):
+    packed = gzip.compress(b"twenty bytes a line\n" * 200_000)
+    (folder / "feed.csv.gz").write_bytes(packed)
+    follower = Follower(folder / "feed.csv.gz")
+    assert (len(follower.batch()), len(follower.tasks)) == (200_000, 1)
+    assert max(map(len, follower.reader.read(follower.tasks[0]))) < 20_000
+    (folder / "feed.csv.gz").write_bytes(packed[: len(packed) // 2])
+    with pytest.raises(OSError, match="Truncated"):
+        Follower(folder / "feed.csv.gz").batch()
+
+
+def test_an_unreadable_codec_another_folder_and_empty_batches_are_refused(spark, folder, tmp_path):
+    (folder / "feed.csv.snappy").write_bytes(b"\x00\x00")
     with pytest.raises(ValueError, match="compressed"):
         Follower(folder).batch()
     with pytest.raises(ValueError, match="at least one"):
         LandedFiles(spark, str(folder), batch_rows=0)
     LandedFiles(spark, str(folder)).stream(f"{tmp_path}/output", None)
     with pytest.raises(ValueError, match="reads"):
-        LandedFiles(spark, f"{folder}/feed.csv.gz").stream(f"{tmp_path}/output", None)
+        LandedFiles(spark, f"{folder}/feed.csv.snappy").stream(f"{tmp_path}/output", None)

@@ -5,6 +5,7 @@ The events and the damaged lines are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import os
 from datetime import timedelta
 from pathlib import Path
@@ -97,6 +98,19 @@ def test_csv_files_are_taken_by_batch_size_and_a_stalled_batch_is_reported(spark
     assert "Batch 1 processed nothing new" in caplog.text
 
 
+def test_compressed_and_plain_files_make_one_feed(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    for name, pack, numbers in [("0.csv.gz", gzip.compress, [1, 3, 2, 5, 6, 8, 7]), ("1.csv", bytes, [4, 9, 11, 10])]:
+        lines = ["a header", *(feed_line(WORKED_FEED[number - 1]) for number in numbers)]
+        (inbox / name).write_bytes(pack("\r\n".join(lines).encode()))
+
+    books.start_quote_files(spark, str(inbox), str(output), 5, None).awaitTermination()
+
+    assert_same_rows(read_quote_files(spark, f"{output}/quotes").select("seq_num", *TOP_OF_BOOK), WORKED_QUOTES)
+    assert_same_rows(read_progress(spark, str(output)).select("batch_id", "arrived"), [(0, 7), (1, 4)])
+
+
 def test_one_file_is_cut_into_batches_that_resume_in_place_under_another_size(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     (inbox / "book_id=7").mkdir(parents=True)
