@@ -174,8 +174,9 @@ def with_next_paid(spins: DataFrame) -> DataFrame:
         spins="span_spins + if(paid_here IS NULL, beyond.spins, 0)",
         total_win="span_win + if(paid_here IS NULL, beyond.win, 0)",
     )
-    winners = spins.where(WINNING_FREE_SPIN).select("id", "event_time", "play_win")
-    return join_spread(winners, spans, ["id", "event_time"], ["play_win"], "left")
+    # Identical spins differ only in where they were read. That is stored, so that a repeated task salts them alike.
+    winners = project(spins.where(WINNING_FREE_SPIN), "id", "event_time", "play_win", split="spark_partition_id()")
+    return join_spread(materialize(winners, "winners"), spans, ["id", "event_time"], ["split"], "left").drop("split")
 
 
 def best_span_to_next_paid(spins: DataFrame) -> DataFrame:

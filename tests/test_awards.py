@@ -6,6 +6,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from spinbook.frames import small_frame
 from spinbook.functions.money import Payout
@@ -98,6 +99,20 @@ def test_line_order_survives_many_files_and_splits(spark, tmp_path, many_partiti
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+def test_a_flood_of_identical_spins_meets_its_next_paid_spin_in_many_tasks(spark, many_partitions, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spins = spark.range(0, 32_001, numPartitions=32).selectExpr(
+        "1L AS id",
+        "TIMESTAMP_NTZ '2024-03-01 12:00:00' + make_interval(0, 0, 0, 0, 0, 0, int(id = 0)) AS event_time",
+        "if(id = 0, 100L, 0L) AS play_bet",
+        "CAST(2 AS DECIMAL(20,5)) AS play_win",
+    )
+    tasks = sessions.with_next_paid(spins).groupBy(F.spark_partition_id(), "spins", "total_win").count().collect()
+    assert {(task.spins, task.total_win) for task in tasks} == {(32_000, 64_000)}
+    assert sum(task["count"] for task in tasks) == 32_000
+    assert max(task["count"] for task in tasks) < 32_000 / 3
+
+
 def test_the_awards_job_replaces_its_output_and_reports_bad_lines(spark, tmp_path):
     source, output, quarantine = (tmp_path / name for name in ("spins.csv", "awards", "quarantine"))
     source.write_text("7,t,0,1\n")
