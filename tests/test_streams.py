@@ -111,6 +111,20 @@ def test_compressed_and_plain_files_make_one_feed(spark, tmp_path):
     assert_same_rows(read_progress(spark, str(output)).select("batch_id", "arrived"), [(0, 7), (1, 4)])
 
 
+def test_each_book_gets_one_ordered_quote_file_a_batch(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    for book_id in range(8):
+        (inbox / f"book_id={book_id}").mkdir(parents=True)
+        (inbox / f"book_id={book_id}" / "feed.csv").write_text("\n".join(["", *map(feed_line, WORKED_FEED[::-1])]))
+
+    books.start_quote_files(spark, str(inbox), str(output), flush_interval=None).awaitTermination()
+
+    for book_id in range(8):
+        (part,) = output.glob(f"quotes/*/book_id={book_id}/*.csv")
+        numbers = [int(line.rpartition(",")[2]) for line in part.read_text().splitlines()[1:]]
+        assert numbers == sorted(quote[0] for quote in WORKED_QUOTES)
+
+
 def test_one_file_is_cut_into_batches_that_resume_in_place_under_another_size(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     (inbox / "book_id=7").mkdir(parents=True)
