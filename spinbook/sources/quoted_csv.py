@@ -1,38 +1,45 @@
 """CSV files whose quoted fields hold line breaks, read by as many tasks as any other text.
 
 Spark gives each such file to one task, since a task that starts in the middle cannot tell whether it is inside
-quotes. But quotes come in pairs, so a line begins inside a field exactly if an odd number of them precede it. Each
-task counts the lines with an odd number in its own split, and a prefix sum over one row per split tells it the rest.
-Lines that are whole records then stay where they are, and only the others are shuffled to be joined.
+quotes. But quotes come in pairs. Call a line *odd* if just one of its two ends lies inside a field; then a line
+begins inside a field exactly if an odd number of odd lines precede it. Each task counts those of its own split, and a
+prefix scan over one row per split tells it the rest. Lines that are whole records then stay where they are, and only
+the others are shuffled to be joined.
+
+The quote in ``5" disk`` is plain text outside a quoted field, so whether a line is odd depends on where it begins.
+A task therefore counts twice, for a split that begins outside a field and inside one, and the scan picks the true one.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinbook.frames import BEFORE, derive, over, project, summarize
+from spinbook.frames import BEFORE, SO_FAR, derive, over, project, summarize
 from spinbook.joins import join_lookup
 from spinbook.sources import files
 from spinbook.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A record as in RFC 4180: a field that holds a quote or a line break is quoted, with its own quotes doubled.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
+# A record as in RFC 4180, except that a field which does not begin with a quote may hold some as plain text.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?![\x00-\x20]*+")[^,\r]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+_OPEN_RECORD = rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z"
 
 
 def read_quoted_csv(spark: SparkSession, path: str, infer_types: bool = False, **options) -> DataFrame:
     """Read CSV files that each begin with the same header, as Spark's reader does with ``multiLine`` and ``options``.
 
-    A stray quote, as in the unquoted field ``5" disk``, makes the count meaningless. Such input is noticed, and left
-    to Spark's reader with a warning.
+    A quoted field with a quote that is not doubled, as in ``"a 5" disk"``, has no certain end. Such input is noticed,
+    and left to Spark's reader with a warning.
     """
     options |= {"escape": '"', "header": True}
     lines = _placed_lines(spark, path)
@@ -49,36 +56,81 @@ def read_quoted_csv(spark: SparkSession, path: str, infer_types: bool = False, *
 
 
 def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines, with the number of ``odd_before`` them in their file, and whether one ``is_header``."""
+    """All lines, with the number of ``odd_before`` them in their file, and whether one ``is_odd`` or ``is_header``."""
+    text = files.number_lines(files.with_file_position(spark.read.text(path, lineSep="\n")))
+    line = F.col("raw_line")
+    lines = project(
+        text,
+        "line_no.*",
+        "raw_line",
+        opens=line.contains('"') & line.rlike(_OPEN_RECORD),
+        closes=line.contains('"') & ~F.concat(F.lit('"'), line).rlike(_OPEN_RECORD),
+    )
+    schema = derive(lines, odd_from_outside="0L", odd_from_inside="0L").schema
+    lines = materialize(lines.mapInArrow(_odd_line_counter(), schema), "csv-lines")
+    placed = join_lookup(lines, materialize(_openings(lines), "csv-splits"), ["file", "split"], ["split"])
+    return derive(
+        derive(placed, odd_before="shift + if(shift % 2 = 1, odd_from_inside, odd_from_outside)"),
+        begins_inside="odd_before % 2 = 1",
+        is_odd=_is_odd("odd_before"),
+        is_header="row <=> header_row",
+    )
 
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = 0
-        for batch in batches:
-            running = np.cumsum(np.r_[so_far, batch["is_odd"].to_numpy(zero_copy_only=False)])
-            so_far = running[-1]
-            yield batch.append_column("odd_before", pa.array(running[:-1]))
 
-    text = files.number_lines(files.with_file_position(spark.read.text(path, lineSep="\n")))
-    quotes = """octet_length(raw_line) - octet_length(replace(raw_line, '"'))"""
-    lines = project(text, "line_no.*", "raw_line", is_odd=f"({quotes}) % 2 = 1")
-    lines = materialize(lines.mapInArrow(count_in_task, derive(lines, odd_before="0L").schema), "csv-lines")
-
-    first_row = r"min(if(trim(' \r' FROM raw_line) != '', row, NULL))"
-    splits = summarize(lines, ["file", "split"], odd="count_if(is_odd)", in_task="min(odd_before)", first_row=first_row)
-    earlier = over(["file"], "split", BEFORE)
-    openings = project(
+def _is_odd(odd_before: str) -> str:
+    return f"if(({odd_before}) % 2 = 1, closes, opens)"
+
+
+def _odd_line_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task runs to count the odd lines before each line of its splits, from outside a field and from inside."""
+
+    def odd_lines(opens: np.ndarray, closes: np.ndarray, begins_inside: int) -> np.ndarray:
+        """A line that would open as well as close swaps sides. One that would do just one ends on a known side."""
+        swaps, settles = np.cumsum(opens & closes), opens != closes
+        sides = (np.r_[begins_inside, (opens + swaps)[settles]][np.cumsum(settles)] + swaps) % 2
+        return np.diff(sides, prepend=begins_inside) != 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, so_far = None, [0, 0]
+        for batch in filter(len, batches):
+            changes = np.diff(batch["file"].dictionary_encode().indices.to_numpy()) | np.diff(batch["split"].to_numpy())
+            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+                part = batch[start:end]
+                if (split := (part["file"][0].as_py(), part["split"][0].as_py())) != current:
+                    current, so_far = split, [0, 0]
+                opens, closes = (part[name].to_numpy(zero_copy_only=False) for name in ("opens", "closes"))
+                for side, name in enumerate(["odd_from_outside", "odd_from_inside"]):
+                    running = np.cumsum(np.r_[so_far[side], odd_lines(opens, closes, (side + so_far[side]) % 2)])
+                    part, so_far[side] = part.append_column(name, pa.array(running[:-1])), int(running[-1])
+                yield part
+
+    return count
+
+
+def _openings(lines: DataFrame) -> DataFrame:
+    """For each split, the number of odd lines before it as ``shift``, and the ``header_row`` if that lies in it.
+
+    Like a line, a split keeps the side on which it begins, swaps it, or ends on the same one either way. So it begins
+    on the side of the last split of that third kind, swapped once for each of the second kind since.
+    """
+    earlier, so_far = over(["file"], "split", BEFORE), over(["file"], "split", SO_FAR)
+    splits = summarize(
+        lines,
+        ["file", "split"],
+        from_outside=f"max(odd_from_outside + int({_is_odd('odd_from_outside')}))",
+        from_inside=f"max(odd_from_inside + int({_is_odd('odd_from_inside + 1')}))",
+        first_row=r"min(if(trim(' \r' FROM raw_line) != '', row, NULL))",
+    )
+    splits = derive(splits, swaps=f"sum(from_outside & from_inside & 1) {so_far}")
+    settled = f"last(if((from_outside + from_inside) % 2 = 1, from_outside + swaps, NULL), true) {earlier}"
+    splits = derive(splits, begins_inside=f"(coalesce({settled}, 0) + coalesce(last(swaps) {earlier}, 0)) % 2 = 1")
+    return project(
         splits,
         "file",
         "split",
-        shift=f"coalesce(sum(odd) {earlier}, 0) - in_task",
+        shift=f"coalesce(sum(if(begins_inside, from_inside, from_outside)) {earlier}, 0)",
         header_row=f"if(count(first_row) {earlier} = 0, first_row, NULL)",
     )
-    return derive(
-        join_lookup(lines, materialize(openings, "csv-splits"), ["file", "split"], ["split"]),
-        odd_before="odd_before + shift",
-        begins_inside="(odd_before + shift) % 2 = 1",
-        is_header="row <=> header_row",
-    )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

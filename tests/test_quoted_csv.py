@@ -46,7 +46,27 @@ def test_only_each_files_first_record_is_its_header(spark, tmp_path):
         read_quoted_csv(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("text", ['k,v\n1,5" disk\n2,plain\n3,8" disk\n4,"a\nb"\n', 'k,v\n1,"cut\noff'])
+@pytest.mark.parametrize(
+    "text", ['k,v\n1,5" disk\n2,plain\n3,8" disk\n4,"a\nb"\n', 'k,v\n1,"cut\noff', 'k,v\n1,"a 5" disk"\n2,"a\nb"\n']
+)
 def test_quotes_out_of_place_lose_no_row(spark, tmp_path, text):
     (tmp_path / "export.csv").write_text(text)
     assert_same_rows(read_quoted_csv(spark, str(tmp_path), infer_types=True), in_one_task(spark, tmp_path))
+
+
+def test_quotes_in_unquoted_fields_do_not_keep_files_from_being_split(spark, tmp_path, settings, caplog):
+    rng = random.Random(1)
+    fields = ['5" disk', '8"', 'a""b', "plain", '"two\nlines"', '"\n"', '",\n,"', '"5"" disk,\n8"""', '"x,""\n"']
+    fields.append('"' + "longer than a split\n" * 12 + '"')
+    for name in "ab":
+        records = [f"{n},{rng.choice(fields)},{rng.choice(fields)}\n" for n in range(60)]
+        (tmp_path / name).write_text("".join(["n,left,right\n", *records]))
+    expected = in_one_task(spark, tmp_path).collect()
+    settings("spark.sql.files.maxPartitionBytes", "200")
+    settings("spark.sql.files.openCostInBytes", "0")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    found = read_quoted_csv(spark, str(tmp_path), infer_types=True).selectExpr("*", "spark_partition_id()").collect()
+    assert len(expected) == 120 and "one task" not in caplog.text
+    assert_same_rows([row[:3] for row in found], expected)
+    assert len({row[3] for row in found}) > 5
