@@ -119,9 +119,9 @@ def _quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch a folder of feed CSV files and append best bids and offers, resuming where the last run stopped."""
     flush_interval, books = None if options.once else options.flush_interval, _books(spark, options)
-    limits = {"batch_files": options.batch_files, "batch_bytes": options.batch_bytes}
+    reading = {"batch_files": options.batch_files, "batch_bytes": options.batch_bytes, "growing": options.growing}
     query = start_quote_files(
-        spark, options.input, options.output, options.batch_size or None, flush_interval, books, **limits
+        spark, options.input, options.output, options.batch_size or None, flush_interval, books, **reading
     )
     with running(query), suppress(KeyboardInterrupt):
         query.awaitTermination()
@@ -182,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--batch-size", type=int, default=BATCH_EVENTS, help="most events in one batch; 0 for any")
     stream.add_argument("--batch-bytes", type=int, help="about the most bytes in one batch (default: any)")
     stream.add_argument("--batch-files", type=int, help="most files in one batch (default: all new ones)")
+    stream.add_argument("--growing", action="store_true", help="follow files that are still being appended to")
     stream.add_argument("--flush-interval", type=float, default=FLUSH_INTERVAL, help="seconds between polls")
     stream.add_argument("--once", action="store_true", help="stop when the files that are there have been handled")
     return parser

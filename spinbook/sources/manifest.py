@@ -1,7 +1,8 @@
 """The manifest of a landing folder: numbered lists of the files that are complete, in the order to read them.
 
 A stream that follows a manifest only asks whether the next list exists. It never lists the folder, remembers no
-file, and takes a backfill whatever its date. A file that is still being written is simply not announced yet.
+file, and takes a backfill whatever its date. A file that is still being written is not announced yet or, if it is
+plain text, a stretch of whole lines at a time.
 """
 
 from __future__ import annotations
@@ -35,6 +36,19 @@ def announce(spark: SparkSession, folder: str, names: Sequence[str] = ()) -> int
     return len(entries)
 
 
+def announce_lines(spark: SparkSession, folder: str, name: str, start: int, end: int) -> None:
+    """Add the bytes from ``start`` to ``end`` of a plain text file that is still being appended to.
+
+    They must be whole lines. The first stretch starts at 0, and each later one where the one before it ended.
+    """
+    root = files.qualified(spark, folder)
+    size = dict(_files_under(spark, root, f"{root}/{name}")).get(name, 0)
+    if not 0 <= start < end <= size:
+        raise ValueError(f"{name} is no file with the bytes from {start} to {end}")
+    files.make_folder(spark, f"{root}/{MANIFEST}")
+    files.append_json(spark, f"{root}/{MANIFEST}", lambda _: [(name, end, start)])
+
+
 def _files_under(spark: SparkSession, root: str, location: str) -> Iterator[tuple[str, int]]:
     file_system, path = files.resolve(spark, location)
     for status in file_system.listStatus(path):

@@ -106,14 +106,16 @@ def start_quote_files(
     books: DataFrame | None = None,
     batch_files: int | None = None,
     batch_bytes: int | None = None,
+    growing: bool = False,
 ) -> StreamingQuery:
     """The live quote job from a feed CSV file, or a folder of them, to CSV files per book.
 
     A batch has at most ``batch_events``, from at most ``batch_files`` and about ``batch_bytes``. Batches follow one
     another at once while there is a backlog, and otherwise the input is polled every ``flush_interval`` seconds.
+    With ``growing``, the files may still be appended to, and each line counts once its line end is written.
     """
     files.require_apart(spark, output, [input_path])
-    feed = LiveFeed.from_csv(spark, input_path, books, batch_events, batch_files, batch_bytes)
+    feed = LiveFeed.from_csv(spark, input_path, books, batch_events, batch_files, batch_bytes, growing)
     return start_quotes(feed, output, flush_interval, per_book=True)
 
 

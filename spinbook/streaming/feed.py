@@ -71,9 +71,11 @@ class LiveFeed:
         batch_events: int | None = None,
         batch_files: int | None = None,
         batch_bytes: int | None = None,
+        growing: bool = False,
     ) -> LiveFeed:
         """Feed files as in :mod:`spinbook.sources.feed_files`. Every line but a header counts as an event."""
-        return cls(LandedFiles(spark, path, None, batch_events, batch_files, batch_bytes, has_headers=True), books)
+        limits = (batch_events, batch_files, batch_bytes)
+        return cls(LandedFiles(spark, path, None, *limits, has_headers=True, growing=growing), books)
 
 
 def book_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -7,11 +7,14 @@ can only be entered at its start, so one task takes such a file whole, and unpac
 
 Where the producer keeps no manifest, the stream keeps one in its checkpoint. It then has to list the folder and to
 remember its names, but does so only when it has caught up.
+
+A text file that is still being appended to has several entries in the manifest, one for each stretch of whole lines.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import math
 import re
 import time
@@ -37,6 +40,8 @@ from spinbook.sources import files
 from spinbook.sources.manifest import HIDDEN, LIST_FILES, MANIFEST
 from spinbook.streaming.batches import checkpoint_of
 
+log = logging.getLogger(__name__)
+
 LINE_SCHEMA = "file string, position bigint, raw_line string"
 TASK_FILES = 64
 
@@ -58,6 +63,10 @@ class LandedFiles:
 
     No limit cuts a compressed file. It counts with its compressed bytes, and under ``batch_rows`` it ends its batch.
     The positions of its lines count up by one.
+
+    In a folder without a manifest, plain text files may be ``growing``. A line then counts once its line end is
+    written, and a file that shrinks stops the stream. Any other file is read once, and a change of its size gives a
+    warning. With a manifest, it is the producer that announces growth.
     """
 
     spark: SparkSession
@@ -67,6 +76,7 @@ class LandedFiles:
     batch_files: int | None = None
     batch_bytes: int | None = None
     has_headers: bool = False
+    growing: bool = False
 
     def __post_init__(self) -> None:
         if any(limit is not None and limit < 1 for limit in (self.batch_rows, self.batch_files, self.batch_bytes)):
@@ -94,6 +104,7 @@ class LandedFiles:
         plan = source | {
             "is_text": self.schema is None,
             "has_headers": self.has_headers,
+            "growing": self.growing,
             "limits": (self.batch_rows, self.batch_files, self.batch_bytes),
             "poll_seconds": flush_interval,
             "resume_at": json.loads(logged.splitlines()[-1]) if logged else {},
@@ -122,6 +133,14 @@ class Offset(NamedTuple):
     before: int = 0
 
 
+class Entry(NamedTuple):
+    """The bytes of a file up to ``size``. An earlier entry covers those before ``first``."""
+
+    file: str
+    size: int
+    first: int = 0
+
+
 class Piece(NamedTuple):
     file: str
     start: int
@@ -144,13 +163,14 @@ class LandedReader(DataSourceStreamReader):
         limits: tuple[int | None, int | None, int | None],
         poll_seconds: float | None,
         resume_at: dict,
+        growing: bool = False,
     ) -> None:
-        self.schema, self.has_headers = schema, has_headers
+        self.schema, self.has_headers, self.growing = schema, has_headers, growing
         self._folder, self._manifest, self._lists_folder = folder, manifest, lists_folder
         self._limits, self._poll_seconds = [limit or math.inf for limit in limits], poll_seconds
         self._offset, self._next_poll = Offset(**resume_at), -math.inf
         self._lists, self._last_read = self._offset.list_no, (-1, [])
-        self._known: set[str] | None = None
+        self._listed_bytes: dict[str, int] | None = None
 
     @abstractmethod
     def extent(self, file: str, size: int) -> int:
@@ -168,6 +188,10 @@ class LandedReader(DataSourceStreamReader):
         """Whether a range may begin or end inside the file."""
         return True
 
+    def grown_to(self, file: str, start: int, size: int) -> int | None:
+        """Where the whole records of a growing file end, at ``start`` or later. None if it is not meant to grow."""
+        return None
+
     def initialOffset(self) -> dict:
         return Offset()._asdict()
 
@@ -176,13 +200,13 @@ class LandedReader(DataSourceStreamReader):
             self._look_for_more()
         rows, file_count, byte_count = self._limits
         while min(rows, file_count, byte_count) > 0 and self._offset.list_no < self._lists:
-            file, size, extent, after = self._file_at(self._offset)
-            start = self._offset.at
+            (file, size, first), extent, after = self._file_at(self._offset)
+            start = first + self._offset.at
             is_cut = extent and self.is_splittable(file)
             end = math.ceil(min(extent, start + byte_count * extent / size)) if is_cut else extent
             end, taken = self.cut(file, start, end, rows) if rows < math.inf else (end, 0)
             if end < extent:
-                self._offset = self._offset._replace(at=end)
+                self._offset = self._offset._replace(at=end - first)
                 break
             rows, file_count, byte_count = rows - taken, file_count - 1, byte_count - (end - start) * size / max(end, 1)
             self._offset = after
@@ -210,33 +234,33 @@ class LandedReader(DataSourceStreamReader):
 
     def _pieces(self, offset: Offset, last: Offset) -> Iterator[Piece]:
         while offset < last:
-            file, _, extent, after = self._file_at(offset)
-            stop = last.at if after > last else extent
+            (file, _, first), extent, after = self._file_at(offset)
+            stop = first + last.at if after > last else extent
             step = self.task_units if self.is_splittable(file) else max(extent, 1)
-            for first in range(offset.at, stop, step):
-                yield Piece(file, first, min(first + step, stop), offset.before)
+            for start in range(first + offset.at, stop, step):
+                yield Piece(file, start, min(start + step, stop), offset.before - first)
             offset = after
 
-    def _file_at(self, offset: Offset) -> tuple[str, int, int, Offset]:
-        """The name, bytes and units of the file at an offset, and the offset that follows the file."""
+    def _file_at(self, offset: Offset) -> tuple[Entry, int, Offset]:
+        """The entry at an offset, the unit of its file at which it ends, and the offset that follows it."""
         entries = self._entries(offset.list_no)
-        file, size = entries[offset.entry]
-        extent = self.extent(file, size)
-        lists_on, entry = divmod(offset.entry + 1, len(entries))
-        return file, size, extent, Offset(offset.list_no + lists_on, entry, 0, offset.before + extent)
+        entry = entries[offset.entry]
+        extent = self.extent(entry.file, entry.size)
+        lists_on, place = divmod(offset.entry + 1, len(entries))
+        return entry, extent, Offset(offset.list_no + lists_on, place, 0, offset.before + extent - entry.first)
 
-    def _entries(self, list_no: int) -> list[list]:
+    def _entries(self, list_no: int) -> list[Entry]:
         if self._last_read[0] != list_no:
             file_system, manifest = _resolve(self._manifest)
             with file_system.open_input_stream(f"{manifest}/{list_no:010d}") as listed:
-                self._last_read = list_no, json.loads(listed.read())
+                self._last_read = list_no, [Entry(*entry) for entry in json.loads(listed.read())]
         return self._last_read[1]
 
     def _look_for_more(self) -> None:
         file_system, manifest = _resolve(self._manifest)
         while file_system.get_file_info(f"{manifest}/{self._lists:010d}").is_file:
             self._lists += 1
-        unlisted = self._unlisted_files() if self._lists_folder else []
+        unlisted = list(self._unlisted()) if self._lists_folder else []
         for first in range(0, len(unlisted), LIST_FILES):
             file_system.create_dir(manifest)
             with file_system.open_output_stream(draft := f"{manifest}/.draft") as listed:
@@ -245,16 +269,31 @@ class LandedReader(DataSourceStreamReader):
             self._lists += 1
         self._next_poll = math.inf if self._poll_seconds is None else time.monotonic() + self._poll_seconds
 
-    def _unlisted_files(self) -> list[tuple[str, int]]:
-        if self._known is None:
-            self._known = {file for list_no in range(self._lists) for file, _ in self._entries(list_no)}
+    def _unlisted(self) -> Iterator[Entry]:
+        """The folder's new files, and the new stretches of its growing ones."""
+        if self._listed_bytes is None:
+            entries = (entry for list_no in range(self._lists) for entry in self._entries(list_no))
+            self._listed_bytes = {entry.file: entry.size for entry in entries}
+        for file, size in self._folder_listing():
+            listed = self._listed_bytes.get(file)
+            if size == listed:
+                continue
+            start = listed or 0
+            end = self.grown_to(file, start, size)
+            if end is None and start:
+                log.warning("%s has changed from %d to %d bytes, which this stream does not follow", file, start, size)
+            elif end is None:
+                yield Entry(file, size)
+            elif end > start:
+                yield Entry(file, end, start)
+            self._listed_bytes[file] = size if end is None else end
+
+    def _folder_listing(self) -> list[tuple[str, int]]:
         file_system, folder = _resolve(self._folder)
         itself = file_system.get_file_info(folder)
         found = [itself] if itself.is_file else file_system.get_file_info(pafs.FileSelector(folder, recursive=True))
         sizes = {info.path[len(folder) + 1 :]: info.size for info in found if info.is_file}
-        new = sorted((file, size) for file, size in sizes.items() if not (file in self._known or HIDDEN.search(file)))
-        self._known.update(file for file, _ in new)
-        return new
+        return sorted((file, size) for file, size in sizes.items() if not HIDDEN.search(file))
 
 
 class LineReader(LandedReader):
@@ -268,6 +307,19 @@ class LineReader(LandedReader):
     def extent(self, file: str, size: int) -> int:
         return _COMPRESSED_LINES if self._codec(file) and size else size
 
+    def grown_to(self, file: str, start: int, size: int) -> int | None:
+        if not self.growing or self._codec(file):
+            return None
+        if size < start:
+            raise ValueError(f"{file or self._folder} has shrunk from {start} to {size} bytes; give it a new name")
+        with self.open(file) as source:
+            for end in range(size, start, -_LOOK_AHEAD_BYTES):
+                first = max(end - _LOOK_AHEAD_BYTES, start)
+                data = source.read_at(end - first, first)
+                if whole := max(data.rfind(b"\n"), data.rfind(b"\r")) + 1:
+                    return first + whole
+        return start
+
     def cut(self, file: str, start: int, end: int, rows: int) -> tuple[int, int]:
         if self._codec(file):
             return end, rows
@@ -315,6 +367,8 @@ class LineReader(LandedReader):
                 yield np.arange(done - len(lines) + skipped, done), pa.array(lines[skipped:], pa.large_binary())
 
     def _records(self, source: pa.NativeFile, start: int, end: int) -> tuple[bytes, np.ndarray]:
+        if source.size() < end:
+            raise OSError(f"A file in {self._folder} has shrunk to {source.size()} bytes, of at least {end} listed")
         data, starts = _line_starts(source, start, end)
         return data, starts[1:] if self.has_headers and start == 0 else starts
 

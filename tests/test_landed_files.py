@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from spinbook.sources.manifest import MANIFEST, announce
+from spinbook.sources.manifest import MANIFEST, announce, announce_lines
 from spinbook.streaming import landed
 from spinbook.streaming.landed import LandedFiles, LineReader, ParquetReader
 
@@ -224,3 +224,72 @@ def test_an_unreadable_codec_another_folder_and_empty_batches_are_refused(spark,
     LandedFiles(spark, str(folder)).stream(f"{tmp_path}/output", None)
     with pytest.raises(ValueError, match="reads"):
         LandedFiles(spark, f"{folder}/feed.csv.snappy").stream(f"{tmp_path}/output", None)
+
+
+def append_to(file: Path, data: bytes) -> None:
+    with file.open("ab") as growing:
+        growing.write(data)
+
+
+@pytest.mark.parametrize("has_headers", [False, True])
+@pytest.mark.parametrize("limits", [(None, None, None), (1, None, None), (None, 2, 1), (5, 1, 23)])
+def test_a_growing_file_gives_each_line_once_and_whole_across_restarts(folder, monkeypatch, limits, has_headers):
+    monkeypatch.setattr(LineReader, "task_units", 5)
+    monkeypatch.setattr(landed, "_LOOK_AHEAD_BYTES", 4)
+    rng, plan = random.Random(3), {"limits": limits, "has_headers": has_headers, "growing": True}
+    text = b"".join(rng.choices([b"\n", b"\r\n", b"\r", b"a", "雪".encode(), b"a longer stretch"], k=150)) + b"\n"
+    unwritten, follower, found = b"\xef\xbb\xbf" + text, Follower(folder, **plan), []
+    while unwritten:
+        step = rng.choice([1, 1, 2, 30])
+        append_to(folder / "feed.csv", unwritten[:step])
+        unwritten = unwritten[step:]
+        found += follower.batch()
+        if rng.random() < 0.2:
+            follower = Follower(folder, resume_at=follower.offset, **plan)
+
+    expected = [line.decode() for line in text.splitlines()[has_headers:]]
+    assert sum(follower.batches(), found) == expected
+    assert sum(Follower(folder, **plan).batches(), []) == expected
+    positions = sum(Follower(folder, **plan).batches("position"), [])
+    assert positions == sorted(set(positions))
+
+
+def test_files_that_grow_side_by_side_keep_the_order_of_arrival(folder):
+    follower = Follower(folder, growing=True)
+    (folder / "c.gz").write_bytes(gzip.compress(b"whole"))
+    append_to(folder / "b", b"b1\nb2 is ha")
+    assert follower.batch() == ["b1", "whole"]
+    assert follower.batches() == []
+    append_to(folder / "a", b"a1\n")
+    append_to(folder / "b", b"lf written\n")
+    assert follower.batch() == ["a1", "b2 is half written"]
+    positions = Follower(folder, growing=True).batch("position")
+    assert len(positions) == 4 and positions == sorted(set(positions))
+
+
+def test_a_producer_can_announce_a_file_a_stretch_at_a_time(spark, folder):
+    (folder / "feed.csv").write_text("header\n1\n2\n3\nhalf a li")
+    announce_lines(spark, str(folder), "feed.csv", 0, 9)
+    follower = Follower(folder, has_headers=True)
+    assert follower.batch() == ["1"]
+    announce_lines(spark, str(folder), "feed.csv", 9, 13)
+    assert follower.batch() == ["2", "3"]
+    with pytest.raises(ValueError, match="from 13 to 99"):
+        announce_lines(spark, str(folder), "feed.csv", 13, 99)
+
+
+def test_a_file_that_changes_unexpectedly_does_not_go_unnoticed(folder, caplog):
+    (folder / "a").write_text("1\n2\n3\n")
+    (folder / "empty at first").touch()
+    follower = Follower(folder)
+    assert follower.batch() == ["1", "2", "3"]
+    append_to(folder / "a", b"4\n")
+    append_to(folder / "empty at first", b"5")
+    assert follower.batches() == [["5"]]
+    assert caplog.text.count("has changed from 6 to 8 bytes") == 1
+
+    (folder / "a").write_text("1\n")
+    with pytest.raises(OSError, match="shrunk"):
+        Follower(folder).batch()
+    with pytest.raises(ValueError, match="shrunk"):
+        Follower(folder, resume_at=follower.offset, growing=True).batch()

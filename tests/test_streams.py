@@ -143,6 +143,20 @@ def test_one_file_is_cut_into_batches_that_resume_in_place_under_another_size(sp
     assert_same_rows(quarantined, [(7, "12,cut off", "too_short")])
 
 
+def test_a_feed_file_is_followed_while_it_is_written_and_across_a_crash(spark, tmp_path):
+    feed, output = tmp_path / "feed.csv", tmp_path / "output"
+    lines = ["a header", *(feed_line(WORKED_FEED[number - 1]) for number in [1, 3, 2, 5, 6, 4, 8, 7, 9, 11, 10]), ""]
+    feed.write_text("\n".join(lines[:6])[:-9])
+    books.start_quote_files(spark, str(feed), str(output), flush_interval=None, growing=True).awaitTermination()
+    forget_last_commit(output)
+    feed.write_text("\n".join(lines))
+    books.start_quote_files(spark, str(feed), str(output), flush_interval=None, growing=True).awaitTermination()
+
+    assert_same_rows(read_quote_files(spark, f"{output}/quotes").select("seq_num", *TOP_OF_BOOK), WORKED_QUOTES)
+    progress = read_progress(spark, str(output)).select("batch_id", "arrived", "bad_lines")
+    assert_same_rows(progress, [(0, 4, 0), (1, 7, 0)])
+
+
 @pytest.fixture
 def stored_state(spark, settings):
     """Reads a state from a stream's checkpoint. Steps count back from the sink."""
