@@ -6,6 +6,7 @@ import json
 import os
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from itertools import count
@@ -108,13 +109,29 @@ def last_number(spark: SparkSession, folder: str) -> int:
     return max((int(name) for name in list_names(spark, folder) if name.isdigit()), default=-1)
 
 
+def last_appended(spark: SparkSession, folder: str) -> int:
+    """The number that :func:`append_json` gave out last, or -1.
+
+    As those numbers have no gaps, it is found by doubling and halving. Only a folder whose oldest files have been
+    cleared away is listed.
+    """
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number:010d}")
+
+    if is_missing(0):
+        return last_number(spark, folder)
+    beyond = next(1 << bits for bits in count() if is_missing(1 << bits))
+    return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing) - 1
+
+
 def append_json(spark: SparkSession, folder: str, following: Callable[[Any], Any]) -> int:
     """Add a file to a folder of numbered JSON files, and return its number. Several writers may do so at once.
 
     ``following`` makes the new value from the last one, or from None. The value is written under the number after
     the one that was read. If another writer has taken that meanwhile, it is made anew from that writer's value.
     """
-    for last in count(last_number(spark, folder)):
+    for last in count(last_appended(spark, folder)):
         value = following(read_json(spark, f"{folder}/{last:010d}"))
         with suppress(FileExistsError):
             write_json(spark, f"{folder}/{last + 1:010d}", value)

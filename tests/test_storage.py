@@ -87,6 +87,18 @@ def test_maxima_are_stored_only_when_they_rise_and_can_be_compacted(spark, tmp_p
         MaximaTable(spark, str(tmp_path), SCHEMA)
 
 
+def test_the_last_of_many_numbered_files_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    (tmp_path / "pruned").mkdir()
+    (tmp_path / "pruned" / f"{41:010d}").write_text("41")
+    assert files.last_appended(spark, f"{tmp_path}/absent") == -1
+    assert files.append_json(spark, f"{tmp_path}/pruned", lambda last: last + 1) == 42
+
+    monkeypatch.setattr(files, "list_names", lambda *_: pytest.fail("The folder was listed"))
+    for number in range(35):
+        (tmp_path / f"{number:010d}").write_text("0")
+        assert files.last_appended(spark, str(tmp_path)) == number
+
+
 def test_a_scope_removes_only_its_own_scratch_data(spark):
     outside = workspace.materialize(spark.range(3), "outside")
     with workspace.scratch_scope(spark):
