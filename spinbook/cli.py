@@ -7,10 +7,12 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from spinbook.config import open_stores
 from spinbook.functions.times import day_keys
@@ -27,6 +29,7 @@ from spinbook.sources.day_table import read_stored
 from spinbook.sources.experiment_csv import read_experiment
 from spinbook.sources.files import replace_output, require_apart
 from spinbook.sources.manifest import announce
+from spinbook.streaming import players
 from spinbook.streaming.batches import FLUSH_INTERVAL, running
 from spinbook.streaming.books import BATCH_EVENTS, start_quote_files
 
@@ -34,6 +37,8 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+_DATASETS = {dataset.name: dataset for dataset in (SPINS, LOGINS)}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
@@ -118,11 +123,37 @@ def _quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch a folder of feed CSV files and append best bids and offers, resuming where the last run stopped."""
-    flush_interval, books = None if options.once else options.flush_interval, _books(spark, options)
+    flush_interval, books = _flush_interval(options), _books(spark, options)
+    reading = {"batch_files": options.batch_files, "batch_bytes": options.batch_bytes, "growing": options.growing}
+    batch_events = options.batch_size or None
+    _await(start_quote_files(spark, options.input, options.output, batch_events, flush_interval, books, **reading))
+
+
+def _stream_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Watch a folder of dated JSON Lines files, store their records and quarantine their bad lines."""
+    require_apart(spark, options.output, [options.input])
+    dataset = replace(_DATASETS[options.table], folder=options.input)
     reading = {"batch_files": options.batch_files, "batch_bytes": options.batch_bytes, "growing": options.growing}
-    query = start_quote_files(
-        spark, options.input, options.output, options.batch_size or None, flush_interval, books, **reading
-    )
+    _await(players.start_ingest(spark, dataset, options.output, flush_interval=_flush_interval(options), **reading))
+
+
+def _stream_awards(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow the spins that stream-ingest stores, and keep every player's free-spin award current."""
+    spins = players.ingested(spark, SPINS, options.input, options.batch_bytes)
+    _await(players.start_awards(spins, options.output, _flush_interval(options)))
+
+
+def _stream_cohorts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow the logins that stream-ingest stores, and keep retention and revenue per install current."""
+    logins = players.ingested(spark, LOGINS, options.input, options.batch_bytes)
+    _await(players.start_cohort_metrics(logins, options.output, _flush_interval(options)))
+
+
+def _flush_interval(options: argparse.Namespace) -> float | None:
+    return None if options.once else options.flush_interval
+
+
+def _await(query: StreamingQuery) -> None:
     with running(query), suppress(KeyboardInterrupt):
         query.awaitTermination()
 
@@ -180,9 +211,17 @@ def _parser() -> argparse.ArgumentParser:
     for command in (batch, stream):
         command.add_argument("--books", help="Parquet table of book_id and start_seq (default: the smallest number)")
     stream.add_argument("--batch-size", type=int, default=BATCH_EVENTS, help="most events in one batch; 0 for any")
-    stream.add_argument("--batch-bytes", type=int, help="about the most bytes in one batch (default: any)")
-    stream.add_argument("--batch-files", type=int, help="most files in one batch (default: all new ones)")
-    stream.add_argument("--growing", action="store_true", help="follow files that are still being appended to")
-    stream.add_argument("--flush-interval", type=float, default=FLUSH_INTERVAL, help="seconds between polls")
-    stream.add_argument("--once", action="store_true", help="stop when the files that are there have been handled")
+
+    ingest = add("stream-ingest", _stream_ingest, "input", "output")
+    ingest.add_argument("--table", choices=_DATASETS, default=SPINS.name, help="what the files hold")
+    for command in (stream, ingest):
+        command.add_argument("--batch-files", type=int, help="most files in one batch (default: all new ones)")
+        command.add_argument("--growing", action="store_true", help="follow files that are still being appended to")
+
+    live_awards = add("stream-awards", _stream_awards, "input", "output")
+    live_cohorts = add("stream-cohorts", _stream_cohorts, "input", "output")
+    for command in (stream, ingest, live_awards, live_cohorts):
+        command.add_argument("--batch-bytes", type=int, help="about the most bytes in one batch (default: any)")
+        command.add_argument("--flush-interval", type=float, default=FLUSH_INTERVAL, help="seconds between polls")
+        command.add_argument("--once", action="store_true", help="stop when the files that are there have been handled")
     return parser

@@ -8,7 +8,7 @@ plain text, a stretch of whole lines at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 from pyspark.sql import SparkSession
@@ -49,6 +49,22 @@ def announce_lines(spark: SparkSession, folder: str, name: str, start: int, end:
     files.append_json(spark, f"{root}/{MANIFEST}", lambda _: [(name, end, start)])
 
 
+def deliver_once(spark: SparkSession, folder: str, name: str, write: Callable[[], object]) -> None:
+    """Have ``write`` fill the subfolder ``name`` and announce that in one list, unless it was the last one announced.
+
+    A folder's only producer can thus repeat its last delivery after a crash. Files that a stream may have read are
+    neither replaced nor announced again.
+    """
+    root = files.qualified(spark, folder)
+    manifest = f"{root}/{MANIFEST}"
+    last = files.read_json(spark, f"{manifest}/{files.last_appended(spark, manifest):010d}")
+    if last and last[0][0].startswith(f"{name}/"):
+        return
+    write()
+    if entries := sorted(_files_under(spark, root, f"{root}/{name}")):
+        files.append_json(spark, manifest, lambda _: entries)
+
+
 def _files_under(spark: SparkSession, root: str, location: str) -> Iterator[tuple[str, int]]:
     file_system, path = files.resolve(spark, location)
     for status in file_system.listStatus(path):

@@ -112,14 +112,16 @@ def start(
     return query
 
 
-def start_upserts(stream: DataFrame, table: KeyedTable, output: str, flush_interval: float | None) -> StreamingQuery:
+def start_upserts(
+    stream: DataFrame, table: KeyedTable, output: str, flush_interval: float | None, is_paced: bool = False
+) -> StreamingQuery:
     """Write each batch of new and changed rows to ``table``."""
 
     def handle(batch: DataFrame, version: Version) -> None:
         with cached(batch) as rows:
             table.upsert(in_few_files(rows, rows.count()), version)
 
-    return start(stream, handle, output, flush_interval)
+    return start(stream, handle, output, flush_interval, is_paced)
 
 
 @contextmanager

@@ -22,7 +22,7 @@ from spinbook.sources.csv_records import parse_feed
 from spinbook.sources.keyed_table import KeyedTable, Version
 from spinbook.sources.tables import SCHEMAS
 from spinbook.streaming import batches
-from spinbook.streaming.landed import LandedFiles
+from spinbook.streaming.landed import LandedFiles, open_source
 from spinbook.streaming.resequencer import Resequencer
 from spinbook.streaming.state import note
 from spinbook.workspace import run_together
@@ -101,8 +101,7 @@ def follow(
     ``transform`` takes the stream of released events, with their notes, and its lanes. The rows of each batch of its
     result go to ``publish``, while the notes update the rejects, the quarantine and the books' positions.
     """
-    is_landed = isinstance(feed.source, LandedFiles)
-    rows = feed.source.stream(output, flush_interval) if is_landed else feed.source
+    rows, is_paced = open_source(feed.source, output, flush_interval)
     spark, is_text = rows.sparkSession, "raw_line" in rows.columns
     lanes, books = batches.lanes_of(spark, output), book_table(spark, output)
 
@@ -128,7 +127,7 @@ def follow(
         _record_progress(spark, output, number, counts, time.monotonic() - started)
 
     released = _release(_parse(rows) if is_text else derive(rows, note="''"), feed.books, lanes)
-    return batches.start(transform(released, lanes), handle, output, flush_interval, is_paced=is_landed)
+    return batches.start(transform(released, lanes), handle, output, flush_interval, is_paced)
 
 
 def rejected_as(reason: str, condition: str) -> str:

@@ -114,6 +114,11 @@ class LandedFiles:
         return reader.load(plan=json.dumps(plan))
 
 
+def open_source(source: DataFrame | LandedFiles, output: str, flush_interval: float | None) -> tuple[DataFrame, bool]:
+    """The rows of landed files or of any other stream, and whether their source paces itself."""
+    return (source.stream(output, flush_interval), True) if isinstance(source, LandedFiles) else (source, False)
+
+
 class LandedSource(DataSource):
     @classmethod
     def name(cls) -> str:

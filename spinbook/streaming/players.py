@@ -2,6 +2,8 @@
 
 Each keeps everything, its checkpoint included, under one ``output`` folder and resumes from there when started
 again. None uses a watermark, since a row counts however late it is.
+
+They can be chained: the award and cohort streams follow what :func:`start_ingest` stores, through :func:`ingested`.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from spinbook.sources import landing
 from spinbook.sources.datasets import Dataset
 from spinbook.sources.json_records import flatten_with_day
 from spinbook.sources.keyed_table import KeyedTable, Version
+from spinbook.sources.manifest import announce, deliver_once
 from spinbook.sources.sifting import sift
 from spinbook.streaming import batches
 from spinbook.streaming.batches import FLUSH_INTERVAL
-from spinbook.streaming.landed import LandedFiles
+from spinbook.streaming.landed import LandedFiles, open_source
 from spinbook.streaming.player_steps import BeforeAndAfter, Outliner
 from spinbook.workspace import materialize, run_together
 
@@ -38,41 +41,59 @@ def start_ingest(
     batch_files: int | None = None,
     flush_interval: float | None = FLUSH_INTERVAL,
     batch_bytes: int | None = None,
+    growing: bool = False,
 ) -> StreamingQuery:
     """Append the records of the dataset's files to ``<output>/table`` as the files land, each exactly once.
 
-    Unlike in the daily load, a bad line goes to ``<output>/quarantine`` without failing its file.
+    Unlike in the daily load, a bad line goes to ``<output>/quarantine`` without failing its file. With ``growing``,
+    the files may still be appended to. Each stored batch is announced in the table's own manifest.
     """
+    table = f"{output}/table"
 
-    def handle(batch: DataFrame, version: Version) -> None:
+    def store(batch: DataFrame, number: int) -> None:
         converted, bad = sift(batch, "datafile_date", "file_name")
         good = converted.select("datafile_date", "processed_time", *dataset.columns)
         run_together(
             spark,
-            lambda: batches.append_batch(good, f"{output}/table", version.number, partitionBy="datafile_date"),
-            lambda: batches.append_batch(bad, f"{output}/quarantine", version.number),
+            lambda: batches.append_batch(good, table, number, partitionBy="datafile_date"),
+            lambda: batches.append_batch(bad, f"{output}/quarantine", number),
         )
 
-    landed = LandedFiles(spark, dataset.folder, batch_files=batch_files, batch_bytes=batch_bytes)
+    def handle(batch: DataFrame, version: Version) -> None:
+        name = batches.batch_folder(table, version.number).removeprefix(f"{table}/")
+        deliver_once(spark, table, name, lambda: store(batch, version.number))
+
+    landed = LandedFiles(spark, dataset.folder, batch_files=batch_files, batch_bytes=batch_bytes, growing=growing)
     lines = project(landed.stream(output, flush_interval), "raw_line", file_name=landing.entry_of("file", dataset))
+    announce(spark, table)
     records = flatten_with_day(lines, dataset).where("datafile_date IS NOT NULL")
     stamped = derive(records, processed_time="localtimestamp()")
     return batches.start(stamped, handle, output, flush_interval, is_paced=True)
 
 
+def ingested(spark: SparkSession, dataset: Dataset, output: str, batch_bytes: int | None = None) -> LandedFiles:
+    """The records that :func:`start_ingest` stores under ``output``, each once, as the source of a further stream."""
+    schema = ", ".join(f"`{field.column}` {field.data_type}" for field in dataset.fields)
+    return LandedFiles(spark, f"{output}/table", schema, batch_bytes=batch_bytes)
+
+
 def award_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "PlayerId bigint, ChipsAwarded decimal(38,5), DollarsAwarded decimal(38,2)"
     return KeyedTable(spark, f"{output}/awards", schema, ["PlayerId"])
 
 
 def start_awards(
-    spins: DataFrame, output: str, flush_interval: float | None = FLUSH_INTERVAL, payout: Payout = STANDARD_PAYOUT
+    source: DataFrame | LandedFiles,
+    output: str,
+    flush_interval: float | None = FLUSH_INTERVAL,
+    payout: Payout = STANDARD_PAYOUT,
 ) -> StreamingQuery:
     """Keep :func:`award_table` at what :func:`spinbook.operators.awards.best_sessions` pays for all spins so far.
 
     A late paid spin can split any old session, so all steps are kept. But a batch reads only the quarter hours that
     it touches, and of the rest of those players' histories an outline per quarter hour.
     """
+    spins, is_paced = open_source(source, output, flush_interval)
     spark = spins.sparkSession
     lanes = batches.lanes_of(spark, output)
     steps = spin_steps(derive(spins, event_time=f"coalesce(event_time, {_EARLIEST})").where("play_bet IS NOT NULL"))
@@ -88,7 +109,8 @@ def start_awards(
     quarter_hours = Outliner().apply(step_outlines, lanes)
     histories = Outliner().apply(project(quarter_hours, "id", "value", block="0", place="block"), lanes)
     best = project(histories, "id", best="array_max(from_json(value, 'array<decimal(32,0)>')) * 0.00001")
-    return batches.start_upserts(awards.pay_in_cents(best, payout), award_table(spark, output), output, flush_interval)
+    paid = awards.pay_in_cents(best, payout)
+    return batches.start_upserts(paid, award_table(spark, output), output, flush_interval, is_paced)
 
 
 def cohort_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -98,13 +120,14 @@ def cohort_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def start_cohort_metrics(
-    logins: DataFrame, output: str, flush_interval: float | None = FLUSH_INTERVAL
+    source: DataFrame | LandedFiles, output: str, flush_interval: float | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Keep :func:`cohort_table` at :func:`spinbook.operators.cohorts.install_weighted_report` of all logins so far.
 
     A batch updates the calendars of the players that it mentions, takes what those players added to their cohorts
     before back out, and puts in what they add now.
     """
+    logins, is_paced = open_source(source, output, flush_interval)
     spark = logins.sparkSession
     report = cohort_table(spark, output)
 
@@ -119,7 +142,7 @@ def start_cohort_metrics(
     changed = cohorts.player_calendar(logins.where("id IS NOT NULL")).where("day IS NOT NULL")
     entries = project(changed, "id", block="0", place="unix_date(day)", value="to_json(struct(*))")
     calendars = BeforeAndAfter().apply(entries, batches.lanes_of(spark, output))
-    return batches.start(calendars, handle, output, flush_interval)
+    return batches.start(calendars, handle, output, flush_interval, is_paced)
 
 
 def _revised_cohorts(report: DataFrame, calendars_before: DataFrame, calendars_after: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from spinbook.operators import market
 from spinbook.operators.sequencing import normalize
 from spinbook.sources.keyed_table import KeyedTable
 from spinbook.streaming import batches
+from spinbook.streaming.landed import LandedFiles, open_source
 from spinbook.streaming.state import Step
 
 BLOCK_BITS = 10
@@ -24,19 +25,20 @@ def bar_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def start_trade_bars(
-    feed: DataFrame, output: str, flush_interval: float | None = batches.FLUSH_INTERVAL
+    source: DataFrame | LandedFiles, output: str, flush_interval: float | None = batches.FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Keep :func:`bar_table` current with the valid trades of a positive quantity that came first under their number.
 
     There is no watermark: a late trade revises its bar however late it is. The bars are a streaming aggregation, so a
     batch reads and writes only those that it revises.
     """
+    feed, is_paced = open_source(source, output, flush_interval)
     spark = feed.sparkSession
     block = f"shiftright(seq_num, {BLOCK_BITS})"
     events = derive(normalize(feed), block=block, qty="if(valid AND op = 'TRADE', qty, 0)")
     trades = FirstTrades().apply(events, batches.lanes_of(spark, output))
     bars = market.trade_bars(derive(trades, event_time="CAST(event_time AS TIMESTAMP_NTZ)"))
-    return batches.start_upserts(bars, bar_table(spark, output), output, flush_interval)
+    return batches.start_upserts(bars, bar_table(spark, output), output, flush_interval, is_paced)
 
 
 class FirstTrades(Step):
