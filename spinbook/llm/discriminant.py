@@ -16,11 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinbook.llm.batches import MEGABYTE, map_texts, split_words, to_bytes
 from spinbook.llm.columns import with_fields
+from spinbook.sources import files
 
 # Characters by their first UTF-8 byte. Those outside ASCII count as small letters, except for the blocks of general
 # punctuation and symbols (E2) and of emoji (F0).
@@ -141,6 +142,25 @@ def score_quality(measured: DataFrame, model: Discriminant, threshold: float = 0
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def save_discriminant(spark: SparkSession, model: Discriminant, path: str) -> None:
+    """Write a model with its Cholesky factors to a new JSON file, for use on a corpus that has no labels."""
+    classes = {
+        label: {name: np.asarray(value).tolist() for name, value in vars(gaussian).items()}
+        for label, gaussian in vars(model).items()
+    }
+    files.write_json(spark, path, {"statistics": STATISTICS, "classes": classes})
+
+
+def load_discriminant(spark: SparkSession, path: str) -> Discriminant:
+    """A saved model, which gives the same scores to the last bit. One fitted on other statistics is refused."""
+    if (saved := files.read_json(spark, path)) is None:
+        raise FileNotFoundError(path)
+    if tuple(saved["statistics"]) != STATISTICS:
+        raise ValueError(f"{path} was fitted on other statistics: {saved['statistics']}")
+    bad, good = (saved["classes"][label] for label in ("bad", "good"))
+    return Discriminant(*(Gaussian(np.array(c["mean"]), np.array(c["whitener"]), c["log_scale"]) for c in (bad, good)))
+
+
 def statistics(texts: pa.StringArray) -> np.ndarray:
     """A row of transformed :data:`STATISTICS` per text."""
     data, offsets = to_bytes(texts)

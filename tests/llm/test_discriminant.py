@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spinbook.llm.discriminant import STATISTICS, fit_discriminant, score_quality, statistics, with_statistics
+from spinbook.llm.discriminant import (
+    STATISTICS,
+    fit_discriminant,
+    load_discriminant,
+    save_discriminant,
+    score_quality,
+    statistics,
+    with_statistics,
+)
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, plan_of, prose, with_clashing, words_of
 
 LABELLED = "doc_id long, text string, quality int"
@@ -84,3 +92,17 @@ def test_without_both_classes_every_text_scores_the_prior(spark):
     of_nothing = fit_discriminant(docs.limit(0))
     assert {(row.score, row.predicted) for row in score_quality(docs, of_nothing, 0.5).collect()} == {(0.5, 1)}
     assert score_quality(with_statistics(frame(spark, [], LABELLED)), of_nothing).collect() == []
+
+
+def test_a_saved_model_gives_an_unlabelled_corpus_the_same_scores(spark, tmp_path):
+    model = fit_discriminant(with_statistics(frame(spark, labelled_rows(4, 80), LABELLED)))
+    save_discriminant(spark, model, f"{tmp_path}/model.json")
+    docs = with_statistics(frame(spark, labelled_rows(5, 20), LABELLED).drop("quality"))
+    loaded = load_discriminant(spark, f"{tmp_path}/model.json")
+    assert score_quality(docs, loaded).collect() == score_quality(docs, model).collect()
+
+    (tmp_path / "other.json").write_text((tmp_path / "model.json").read_text().replace("capitals", "vowels"))
+    with pytest.raises(ValueError, match="other statistics"):
+        load_discriminant(spark, f"{tmp_path}/other.json")
+    with pytest.raises(FileNotFoundError):
+        load_discriminant(spark, f"{tmp_path}/absent.json")
