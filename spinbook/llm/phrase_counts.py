@@ -27,6 +27,7 @@ from spinbook.joins import fits_broadcast
 from spinbook.llm.batches import MEGABYTE, from_bytes, slices, split_words, to_bytes
 from spinbook.llm.quotient_filter import FILTER_SCHEMA, LEAST_HEAD_BITS, Filter, Keys, Tally
 from spinbook.operators.chunked import with_row_numbers
+from spinbook.session import temporary_setting
 from spinbook.workspace import materialize
 
 # The characters that end a piece of text. No phrase reaches across one.
@@ -39,13 +40,19 @@ _ID_TYPE = np.dtype("<u4")
 _BLOCK_SCHEMA = """
     places binary, words array<struct<lang: string, word: string, count: long>>,
     totals array<struct<lang: string, n: long>>"""
+# Parquet buffers at least 100 rows to write and reads thousands at once, but never reads past a row group's end.
+_BLOCK_PER_ROW_GROUP = {
+    "parquet.block.row.count.limit": "1",
+    # The least and greatest value of every row group, here whole blocks, would be held until the file is closed.
+    "parquet.column.statistics.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
 class Sizing:
     """How the work is cut up. No result depends on it.
 
-    A block holds ``block_bytes`` of text, or one longer text. There is a shard for about every ``shard_words``. A
+    A block holds up to ``block_bytes`` of text, or one longer text. There is a shard per ``shard_words`` or so. A
     filter is split at most ``2 ** fan_bits`` ways at a time, so a large corpus is merged in several rounds instead of
     as a vast number of tiny filters. The sieve has at most ``2 ** sieve_bits`` bits.
     """
@@ -69,8 +76,15 @@ class PhraseCounts:
 
 def count_phrases(texts: DataFrame, min_count: int, max_words: int, sizing: Sizing = Sizing()) -> PhraseCounts:
     """The phrases of up to ``max_words`` that occur ``min_count`` times, in rows of non-null ``lang`` and ``text``."""
+    # An Arrow batch ends with the row that passes this limit, which leaves that row room in the same block.
+    batch_bytes = str(math.ceil(0.75 * sizing.block_bytes))
+    with temporary_setting(texts.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", batch_bytes):
+        return _count_in_blocks(texts, min_count, max_words, sizing)
+
+
+def _count_in_blocks(texts: DataFrame, min_count: int, max_words: int, sizing: Sizing) -> PhraseCounts:
     blocks = texts.mapInArrow(partial(_cut_blocks, sizing.block_bytes), _BLOCK_SCHEMA)
-    blocks = materialize(derive(blocks, block="monotonically_increasing_id()"), "word-blocks", "zstd")
+    blocks = _store_blocks(derive(blocks, block="monotonically_increasing_id()"), "word-blocks")
     totals = materialize(summarize(blocks.select(F.inline("totals")), ["lang"], n="sum(n)"), "word-totals")
     counted = summarize(blocks.select(F.inline("words")), ["lang", "word"], count="sum(count)")
     frequent = derive(materialize(counted.where(F.col("count") >= min_count), "words"), entry="struct(word, lang)")
@@ -82,7 +96,7 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int, sizing: Sizi
         raise ValueError("There are too many frequent words for 32-bit ids; raise the least count")
     words = totals.selectExpr("coalesce(sum(n), 0)").first()[0]
     shards = max(words / sizing.shard_words, texts.sparkSession.sparkContext.defaultParallelism)
-    corpus = materialize(_with_corpus_ids(blocks, vocabulary), "word-ids", "zstd")
+    corpus = _store_blocks(_with_corpus_ids(blocks, vocabulary), "word-ids")
 
     levels, sieve = [project(vocabulary, "lang", "word", "count", ids="array(id)")], None
     for length in range(2, max_words + 1):
@@ -94,6 +108,11 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int, sizing: Sizi
     return PhraseCounts(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels), totals)
 
 
+def _store_blocks(blocks: DataFrame, label: str) -> DataFrame:
+    """Store rows of megabytes each so that a task holds one at a time, however many it writes or reads."""
+    return materialize(blocks, label, "zstd", **_BLOCK_PER_ROW_GROUP)
+
+
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
