@@ -29,6 +29,7 @@ from spinbook.operators.chunked import (
     best_segment,
     collapse_runs,
     in_balanced_chunks,
+    in_bounded_tasks,
     outline_segments,
 )
 from spinbook.operators.sessions import STEP_ORDER, WINNING_FREE_SPIN, best_span_to_next_paid, spin_steps
@@ -105,7 +106,7 @@ def pay_in_cents(best: DataFrame, payout: Payout = STANDARD_PAYOUT) -> DataFrame
 
 def rule_disagreements(spins: DataFrame, payout: Payout = STANDARD_PAYOUT) -> DataFrame:
     """The players whose best session depends on the rule, with the chips that hang on the choice."""
-    steps = spin_steps(spins).repartition("id", "chunk")
+    steps = in_bounded_tasks(spin_steps(spins), spins.count(), "id", "chunk")
     per_rule = steps.selectExpr("*", "explode(if(kind IS NULL, array(false), array(false, true))) AS skips_nulls")
     keys = ["id", "skips_nulls"]
     compared = summarize(

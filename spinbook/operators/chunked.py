@@ -7,6 +7,7 @@ chunk meet under the key to pass on what crosses the boundaries. Results never d
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from spinbook.workspace import materialize
 BALANCED_CHUNK_ROWS = 16_384
 # Of the chunk numbers that :func:`in_balanced_chunks` gives out, each task has a range of this width.
 CHUNKS_PER_TASK = 2**33 // BALANCED_CHUNK_ROWS
+# The rows that :func:`in_bounded_tasks` aims to give one task.
+TASK_ROWS = 131_072
 
 _LANE = "if(_first OR _last, NULL, chunk)"
 
@@ -52,6 +55,17 @@ def in_balanced_chunks(rows: DataFrame, *order: str | Column) -> DataFrame:
     return derive(derive(in_order, place="monotonically_increasing_id()"), chunk=f"place div {BALANCED_CHUNK_ROWS}")
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, *chunk_keys: str) -> DataFrame:
+    """Deal whole chunks out to a task for every ``TASK_ROWS`` of about ``row_count`` rows, and at least to each core.
+
+    This is for rows that multiply after the shuffle. Spark sizes tasks by their shuffled bytes, and makes no more of
+    them than the session's shuffle partitions, so a task's sorts and hash tables would grow with the input.
+    """
+    spark = rows.sparkSession
+    at_once = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(math.ceil(row_count / TASK_ROWS), at_once), *chunk_keys)
+
+
 def with_running(
     rows: DataFrame, ordering: Ordering, sums: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None
 ) -> DataFrame:
