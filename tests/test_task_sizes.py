@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 
 from spinbook.operators import awards, chunked
+from spinbook.operators.orders import build_ledger
+from spinbook.operators.quotes import best_quotes
+from spinbook.sources.tables import FEED_COLUMNS
 
 
 def tasks_by(keys: str, rows, capsys) -> set[int]:
@@ -25,3 +28,21 @@ def test_the_award_rules_are_compared_in_a_task_for_every_so_many_spins(spark, m
     compared = awards.rule_disagreements(spins)
     assert tasks_by("id, chunk", compared, capsys) == {11}
     assert sorted(compared.collect()) == expected and len(expected) == 7
+
+
+def test_quotes_are_found_in_a_task_for_every_so_many_released_events(spark, monkeypatch, capsys):
+    adds = {
+        "seq_num": "id div 3",
+        "add_order_id": "id",
+        "add_side": "if(id % 2 = 0, 'BUY', 'SELL')",
+        "add_price": "10 + id % 2",
+        "add_qty": "1",
+        "feed_time": "'2024-03-14 09:30:00.5 UTC'",
+    }
+    columns = [f"CAST({adds.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in FEED_COLUMNS.items()]
+    feed = spark.range(900).selectExpr("id AS arrival_no", "id % 3 AS book_id", *columns)
+    monkeypatch.setattr(chunked, "TASK_ROWS", 100)
+    quotes = best_quotes(build_ledger(feed, spark.range(4).selectExpr("id AS book_id", "0L AS start_seq"), 50))
+    assert tasks_by("book_id, chunk", quotes, capsys) == {9}
+    sizes = sorted((row.book_id, row.seq_num, row.bid_size + row.ask_size) for row in quotes.collect())
+    assert sizes == [(book, number, number + 1) for book in range(3) for number in range(1, 300)]
