@@ -34,7 +34,8 @@ def quote_files(
     for path in (output_path, quarantine):
         files.require_apart(spark, path, [input_path])
     with scratch_scope(spark):
-        read = feed_files.read_records(feed_files.scan_lines(spark.read, input_path))
+        with files.many_small_files(spark):
+            read = feed_files.read_records(feed_files.scan_lines(spark.read, input_path))
         feed = read.records.withColumnRenamed("line_no", "arrival_no")
         books = summarize(feed, ["book_id"], start_seq="min(seq_num)") if books is None else books
         ledger = build_ledger(feed, books).stored()
