@@ -15,12 +15,12 @@ from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
-from pyspark.shuffle import ExternalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-SORT_MEMORY_MB = 512
+from spinbook.streaming.sorting import ExternalSorter
+
 FRAME_ROWS = 10_000
 
 # What the other columns of a note hold. A null would make pandas turn whole numbers into doubles, and lose digits.
@@ -31,7 +31,7 @@ class Step(StatefulProcessor):
     """Turns rows of ``takes`` into rows of ``gives``, which both map column names to types. No value may be null.
 
     Rows of the same ``key`` meet in one lane. The key's columns come first in ``takes``, followed by those that order
-    its rows. A lane's rows are sorted within ``SORT_MEMORY_MB``, and on disk beyond that.
+    its rows. A large lane is sorted on disk (see :mod:`spinbook.streaming.sorting`).
     """
 
     key: Sequence[str]
@@ -57,7 +57,7 @@ class Step(StatefulProcessor):
 
         names = ["note", *self.takes]
         tuples = (row for frame in rows for row in zip(*(frame[name].tolist() for name in names)))
-        for results in batched(self._results(ExternalSorter(SORT_MEMORY_MB).sorted(tuples)), FRAME_ROWS):
+        for results in batched(self._results(ExternalSorter().sorted(tuples)), FRAME_ROWS):
             yield pd.DataFrame(list(results), columns=["note", *self.gives])
 
     def _results(self, in_order: Iterable[tuple]) -> Iterator[tuple]:
