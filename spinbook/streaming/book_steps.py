@@ -13,7 +13,8 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessorHandle
 
-from spinbook.streaming.pages import SortedPages, page_schema, top_type
+from spinbook.streaming.pages import SortedPages, page_schema
+from spinbook.streaming.shelves import SHELF_KEY, SHELF_SCHEMA, Shelves
 from spinbook.streaming.state import Step
 
 # A book saves its levels after this many events, so that even a released backlog keeps few pages in memory.
@@ -101,23 +102,37 @@ class QuoteMaker(Step):
     gives = _event | _top_of_book
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        side, quote = top_type("double"), ", ".join(map(" ".join, self._top_of_book.items()))
-        self._books = handle.getMapState("books", "book_id bigint", f"bids {side}, asks {side}, quote struct<{quote}>")
+        self._books = handle.getMapState("books", SHELF_KEY, SHELF_SCHEMA)
         self._levels = handle.getMapState("levels", "book_id bigint, side string, page bigint", page_schema("double"))
 
     def fold(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        for book_id, all_changes in groupby(rows, itemgetter(0)):
-            bid_top, ask_top, last_quote = self._books.getValue((book_id,)) or (None, None, None)
-            bids = SortedPages(self._levels, (book_id, "BUY"), bid_top)
-            asks = SortedPages(self._levels, (book_id, "SELL"), ask_top)
-            for changes in batched(all_changes, SAVE_EVERY):
-                for _, seq_num, event_time, side, old_price, old_delta, price, delta in changes:
-                    levels, sign = (bids, -1) if side == "BUY" else (asks, 1)
-                    for key, change in ((sign * old_price, old_delta), (sign * price, delta)):
-                        if change and (size := levels.pop(key, default=0) + change):
-                            levels.insert(key, size)
-                    bid, ask = bids.first(), asks.first()
-                    if bid and ask and (quote := (0.0 - bid[0], ask[0], bid[1], ask[1])) != last_quote:
-                        last_quote = quote
-                        yield book_id, seq_num, event_time, *quote
-                self._books.updateValue((book_id,), (bids.save(), asks.save(), last_quote and tuple(last_quote)))
+        with Shelves(self._books) as books:
+            for book_id, changes in groupby(rows, itemgetter(0)):
+                yield from self._quote(books, book_id, changes)
+
+    def _quote(self, books: Shelves, book_id: int, all_changes: Iterator[tuple]) -> Iterator[tuple]:
+        bid_top, ask_top, last_quote = books.get(book_id) or (None, None, None)
+        bids = SortedPages(self._levels, (book_id, "BUY"), bid_top)
+        asks = SortedPages(self._levels, (book_id, "SELL"), ask_top)
+        bid, ask = bids.first(), asks.first()
+        for changes in batched(all_changes, SAVE_EVERY):
+            for _, seq_num, event_time, side, old_price, old_delta, price, delta in changes:
+                if side == "BUY":
+                    bid = _best_after(bids, bid, -old_price, old_delta, -price, delta)
+                else:
+                    ask = _best_after(asks, ask, old_price, old_delta, price, delta)
+                if bid and ask and (quote := [0.0 - bid[0], ask[0], bid[1], ask[1]]) != last_quote:
+                    last_quote = quote
+                    yield book_id, seq_num, event_time, *quote
+            books.put(book_id, (bids.save(), asks.save(), last_quote))
+
+
+def _best_after(
+    levels: SortedPages, best: tuple | None, old_key: float, old_delta: int, key: float, delta: int
+) -> tuple | None:
+    """Change two levels of a side. Its ``best`` is looked up anew only if they do not both lie behind it."""
+    if old_delta:
+        levels.add(old_key, old_delta)
+    if delta:
+        levels.add(key, delta)
+    return best if best and best[0] < old_key and best[0] < key else levels.first()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
 from operator import itemgetter
 
 from pyspark.sql.streaming.stateful_processor import MapState
@@ -19,11 +18,6 @@ def page_schema(key_type: str) -> str:
     return f"keys array<{key_type}>, numbers array<bigint>"
 
 
-def top_type(key_type: str) -> str:
-    """The type of what :meth:`SortedPages.save` returns."""
-    return f"struct<{page_schema(key_type)}, height int, pages_made bigint>"
-
-
 class SortedPages:
     """A map from numbers to whole numbers, of which a batch reads and writes only the pages that it touches.
 
@@ -40,7 +34,7 @@ class SortedPages:
 
     def first(self, low: float = -math.inf) -> tuple[float, int] | None:
         """The entry with the lowest key from ``low`` on."""
-        return next(self._entries(self._top, self._height, low), None)
+        return self._first(self._top, self._height, low)
 
     def pop(self, key: float, default: int) -> int:
         page, place = self._find(key)
@@ -51,6 +45,14 @@ class SortedPages:
         page, place = self._find(key)
         page.insert(place, (key, value))
 
+    def add(self, key: float, change: int) -> None:
+        """Add to a key's number, where a key that is absent and one whose number is 0 are the same."""
+        page, place = self._find(key)
+        if place < len(page) and page[place][0] == key:
+            change += page.pop(place)[1]
+        if change:
+            page.insert(place, (key, change))
+
     def save(self) -> tuple:
         """Write the changed pages, forget all that were read, and return the top for the owner to keep."""
         self._settle(self._top, self._height)
@@ -66,12 +68,14 @@ class SortedPages:
             page = self._read(page[_covering(page, key)][1])
         return page, bisect_left(page, key, key=_key)
 
-    def _entries(self, page: Page, height: int, low: float) -> Iterator[tuple[float, int]]:
+    def _first(self, page: Page, height: int, low: float) -> tuple[float, int] | None:
         if not height:
-            yield from (page[place] for place in range(bisect_left(page, low, key=_key), len(page)))
-            return
-        for _, number in page[_covering(page, low) :]:
-            yield from self._entries(self._read(number), height - 1, low)
+            place = bisect_left(page, low, key=_key)
+            return page[place] if place < len(page) else None
+        for place in range(_covering(page, low), len(page)):
+            if entry := self._first(self._read(page[place][1]), height - 1, low):
+                return entry
+        return None
 
     def _read(self, number: int) -> Page:
         if number not in self._pages:

@@ -9,7 +9,8 @@ from operator import itemgetter
 from pyspark.sql.streaming import StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import MapState
 
-from spinbook.streaming.pages import SortedPages, page_schema, top_type
+from spinbook.streaming.pages import SortedPages, page_schema
+from spinbook.streaming.shelves import SHELF_KEY, SHELF_SCHEMA, Shelves
 from spinbook.streaming.state import Step
 
 RUN_EVENTS = 256
@@ -34,23 +35,23 @@ class Resequencer(Step):
     gives = _arrival | {"released_by": "bigint", "event": "string"}
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        book = ", ".join(f"{name} bigint" for name in (*_COUNTS, "latest_arrival")) + f", early {top_type('bigint')}"
         run = "arrivals array<bigint>, events array<string>"
-        self._books = handle.getMapState("books", "book_id bigint", book)
+        self._books = handle.getMapState("books", SHELF_KEY, SHELF_SCHEMA)
         self._intervals = handle.getMapState("intervals", "book_id bigint, page bigint", page_schema("bigint"))
         self._runs = handle.getMapState("runs", "book_id bigint, first_seq bigint", run)
 
     def fold(self, rows: Iterator[tuple]) -> Iterator[tuple | dict]:
-        for book_id, arrivals in groupby(rows, itemgetter(0)):
-            lowest = next(arrivals)
-            *counts, early = self._books.getValue((book_id,)) or (lowest[3], 0, 0, 0, None, None)
-            book = _Book(book_id, self._runs, SortedPages(self._intervals, (book_id,), early), *counts)
-            before = {"released_before": book.released, "waiting_before": book.waiting}
-            yield from book.receive(chain([lowest], arrivals))
+        with Shelves(self._books) as books:
+            for book_id, arrivals in groupby(rows, itemgetter(0)):
+                lowest = next(arrivals)
+                *counts, early = books.get(book_id) or (lowest[3], 0, 0, 0, None, None)
+                book = _Book(book_id, self._runs, SortedPages(self._intervals, (book_id,), early), *counts)
+                before = {"released_before": book.released, "waiting_before": book.waiting}
+                yield from book.receive(chain([lowest], arrivals))
 
-            after = {name: getattr(book, name) for name in _COUNTS}
-            self._books.updateValue((book_id,), (*after.values(), book.latest_arrival, book.early.save()))
-            yield {"kind": "position", "book_id": book_id, **before, **after}
+                after = {name: getattr(book, name) for name in _COUNTS}
+                books.put(book_id, (*after.values(), book.latest_arrival, book.early.save()))
+                yield {"kind": "position", "book_id": book_id, **before, **after}
 
 
 class _Book:
@@ -70,7 +71,8 @@ class _Book:
         for book_id, seq_num, arrival_no, _, event in arrivals:
             if seq_num == self.next_seq:
                 yield self._release(arrival_no, event)
-                yield from self._release_waiting()
+                if self.waiting:
+                    yield from self._release_waiting()
             elif seq_num < self.next_seq or run and seq_num == run[-1][0] or self._waits(seq_num):
                 self.rejected += 1
                 reason = "before_start" if seq_num < self.start_seq else "repeat"
