@@ -7,6 +7,7 @@ plain text, a stretch of whole lines at a time.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
@@ -66,10 +67,25 @@ def deliver_once(spark: SparkSession, folder: str, name: str, write: Callable[[]
 
 
 def _files_under(spark: SparkSession, root: str, location: str) -> Iterator[tuple[str, int]]:
-    file_system, path = files.resolve(spark, location)
-    for status in file_system.listStatus(path):
-        found = status.getPath().toString()
-        if not found.startswith(f"{root}/"):
-            raise ValueError(f"{found} lies outside the landing folder {root}")
-        if not HIDDEN.search(name := found.removeprefix(f"{root}/")):
-            yield from _files_under(spark, root, found) if status.isDirectory() else [(name, status.getLen())]
+    """A mounted disk is listed directly, which spares about a dozen calls into the JVM for every file."""
+    location, mounted = files.qualified(spark, location).rstrip("/"), files.mounted_path(spark, location)
+
+    def on_disk(folder: str) -> Iterator[tuple[str, bool, int]]:
+        with os.scandir(mounted + folder.removeprefix(location)) as entries:
+            for entry in (entry for entry in entries if not HIDDEN.search(entry.name)):
+                yield f"{folder}/{entry.name}", entry.is_dir(), entry.stat().st_size
+
+    def in_store(folder: str) -> Iterator[tuple[str, bool, int]]:
+        file_system, path = files.resolve(spark, folder)
+        for status in file_system.listStatus(path):
+            yield status.getPath().toString(), status.isDirectory(), status.getLen()
+
+    def walk(folder: str) -> Iterator[tuple[str, int]]:
+        for found, is_folder, size in listing(folder):
+            if not found.startswith(f"{root}/"):
+                raise ValueError(f"{found} lies outside the landing folder {root}")
+            if not HIDDEN.search(name := found.removeprefix(f"{root}/")):
+                yield from walk(found) if is_folder else [(name, size)]
+
+    listing = on_disk if mounted and os.path.isdir(mounted) else in_store
+    return walk(location)
