@@ -14,6 +14,8 @@ from spinbook.streaming.shelves import SHELF_KEY, SHELF_SCHEMA, Shelves
 from spinbook.streaming.state import Step
 
 RUN_EVENTS = 256
+# A book saves its intervals after looking into them this often, so that a feed full of gaps keeps few in memory.
+SAVE_EVERY = 16_384
 
 _COUNTS = ("start_seq", "released", "waiting", "rejected")
 
@@ -60,6 +62,7 @@ class _Book:
     def __init__(self, book_id: int, runs: MapState, early: SortedPages, *counts: int) -> None:
         self.book_id, self.runs, self.early = book_id, runs, early
         self.start_seq, self.released, self.waiting, self.rejected, self.latest_arrival = counts
+        self._lookups = 0
 
     @property
     def next_seq(self) -> int:
@@ -86,7 +89,12 @@ class _Book:
             self._hold(run)
 
     def _waits(self, seq_num: int) -> bool:
-        interval = self.early.first(seq_num) if self.waiting else None
+        if not self.waiting:
+            return False
+        self._lookups += 1
+        if self._lookups % SAVE_EVERY == 0:
+            self.early.save()
+        interval = self.early.first(seq_num)
         return interval is not None and interval[1] <= seq_num
 
     def _hold(self, run: list[tuple[int, int, str]]) -> None:
