@@ -1,4 +1,8 @@
-"""Analyses of orders, trades and quotes. Quotes are in :data:`spinbook.operators.quotes.QUOTE_SCHEMA`."""
+"""Analyses of orders, trades and quotes. Quotes are in :data:`spinbook.operators.quotes.QUOTE_SCHEMA`.
+
+Where an analysis takes a ``row_count``, a rough number of its input rows keeps its tasks from growing with the input
+(see :func:`spinbook.operators.chunked.in_bounded_tasks`). No result depends on it.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,9 @@ from pyspark.sql import functions as F
 
 from spinbook.frames import derive, project, summarize
 from spinbook.functions.times import microseconds_between, start_of_minute
-from spinbook.operators.chunked import Ordering, collapse_runs, with_neighbours, with_running
+from spinbook.operators.chunked import Ordering, collapse_runs, in_bounded_tasks, with_neighbours, with_running
 from spinbook.operators.orders import Ledger
-from spinbook.operators.sequencing import CHUNK_EVENTS, IN_SEQUENCE
+from spinbook.operators.sequencing import CHUNK_EVENTS, CHUNK_KEY, IN_SEQUENCE
 
 MID = "(bid_price + ask_price) / 2"
 
@@ -121,7 +125,7 @@ def quoted_trades(trades: DataFrame, quotes: DataFrame, chunk_events: int = CHUN
     )
 
 
-def crossed_episodes(quotes: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
+def crossed_episodes(quotes: DataFrame, chunk_events: int = CHUNK_EVENTS, row_count: int | None = None) -> DataFrame:
     """Each stretch of consecutive quotes whose bid is at or above the ask, and the time of the quote that ended it.
 
     Seen backwards, an ordinary quote opens a run and the episode that it ended follows.
@@ -148,7 +152,10 @@ def crossed_episodes(quotes: DataFrame, chunk_events: int = CHUNK_EVENTS) -> Dat
         "end_time": "max(end_time)",
     }
     backwards = Ordering(("book_id",), "seq_num DESC")
-    episodes = collapse_runs(parts, backwards, lambda _: "end_time IS NOT NULL", measures, keep="quotes > 0")
+    dealt = in_bounded_tasks(parts, row_count, *CHUNK_KEY)
+    episodes = collapse_runs(
+        dealt, backwards, lambda _: "end_time IS NOT NULL", measures, keep="quotes > 0", row_count=row_count
+    )
     return episodes.select("book_id", *measures)
 
 

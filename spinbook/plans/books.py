@@ -123,7 +123,8 @@ def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crossed_book_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a book's quotes were locked or crossed."""
-    return market.crossed_episodes(best_quotes(_ledger(spark, data_dir)))
+    ledger = _ledger(spark, data_dir)
+    return market.crossed_episodes(best_quotes(ledger), row_count=ledger.frontiers.count_released())
 
 
 def predict_mid_move(spark: SparkSession, data_dir: str) -> DataFrame:
