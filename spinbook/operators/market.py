@@ -23,9 +23,9 @@ TRADE_BAR_SCHEMA = """
     low_price double, close_price double, turnover double, first_seq bigint, last_seq bigint"""
 
 
-def in_sequence_chunks(rows: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
+def in_sequence_chunks(rows: DataFrame, chunk_events: int = CHUNK_EVENTS, row_count: int | None = None) -> DataFrame:
     """Add the ``chunk`` that goes with :data:`IN_SEQUENCE`."""
-    return derive(rows, chunk=f"seq_num div {chunk_events}")
+    return in_bounded_tasks(derive(rows, chunk=f"seq_num div {chunk_events}"), row_count, *CHUNK_KEY)
 
 
 def with_positions(quotes: DataFrame) -> DataFrame:
@@ -98,7 +98,9 @@ def mid_bars(quotes: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
     )
 
 
-def quoted_trades(trades: DataFrame, quotes: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
+def quoted_trades(
+    trades: DataFrame, quotes: DataFrame, chunk_events: int = CHUNK_EVENTS, row_count: int | None = None
+) -> DataFrame:
     """Attach to each trade the last quote of its book with a lower ``seq_num``, however old that is.
 
     Both go into one timeline, on which the latest quote is a running maximum. A trade sorts before the quote that
@@ -109,7 +111,7 @@ def quoted_trades(trades: DataFrame, quotes: DataFrame, chunk_events: int = CHUN
         allowMissingColumns=True,
     )
     ordering = Ordering(("book_id",), "seq_num, quote IS NOT NULL")
-    matched = with_running(in_sequence_chunks(timeline, chunk_events), ordering, maxima={"latest": "quote"})
+    matched = with_running(in_sequence_chunks(timeline, chunk_events, row_count), ordering, maxima={"latest": "quote"})
     return project(
         matched.where("quote IS NULL"),
         "book_id",

@@ -118,7 +118,8 @@ def quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applied trade with the quote that was published before it."""
     ledger = _ledger(spark, data_dir).stored()
-    return market.quoted_trades(ledger.applied.where("op = 'TRADE'"), materialize(best_quotes(ledger), "quotes"))
+    trades, quotes = ledger.applied.where("op = 'TRADE'"), materialize(best_quotes(ledger), "quotes")
+    return market.quoted_trades(trades, quotes, row_count=ledger.frontiers.count_released())
 
 
 def crossed_book_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

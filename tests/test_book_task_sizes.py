@@ -58,3 +58,9 @@ def test_crossed_episodes_are_found_in_bounded_tasks(spark, data_dir, tasks, cap
     planned = shuffles(episodes, capsys)
     assert planned["book_id, chunk"] == planned["book_id, _lane"] == {tasks}
     assert_matches_sql(episodes, books_sql.CROSSED_EPISODES, data_dir)
+
+
+def test_trades_meet_their_quotes_in_bounded_tasks(spark, data_dir, tasks, capsys):
+    trades = books.trades_with_quotes(spark, data_dir)
+    assert shuffles(trades, capsys)["book_id, chunk"] == {tasks}
+    assert_matches_sql(trades, books_sql.TRADES_WITH_QUOTES, data_dir)
