@@ -76,11 +76,12 @@ def day30_revenue(logins: DataFrame, test_from: date) -> DataFrame:
     return project(players, "id", "install_day", "split", "revenue_d7", revenue_d30="label", predicted_d30=predicted)
 
 
-def mid_move(quotes: DataFrame, test_from: datetime) -> DataFrame:
+def mid_move(quotes: DataFrame, test_from: datetime, row_count: int | None = None) -> DataFrame:
     """For each quote, the ``probability`` that the next move of the mid price is upward.
 
     It goes by the balance of the two sizes, the last move and whether the book is crossed. ``moved_up`` is
-    what the next quote did, or null if it left the mid alone or never came.
+    what the next quote did, or null if it left the mid alone or never came. A rough ``row_count`` of the quotes
+    keeps the tasks from growing with them.
     """
 
     def direction(change: str) -> str:
@@ -93,8 +94,9 @@ def mid_move(quotes: DataFrame, test_from: datetime) -> DataFrame:
         "last_move": last_move,
         "crossing_move": f"if(bid_price >= ask_price, {last_move}, 0)",
     }
+    chunked = in_sequence_chunks(quotes, row_count=row_count)
     examples = project(
-        with_neighbours(in_sequence_chunks(quotes), IN_SEQUENCE, {"last_mid": MID}, {"next_mid": MID}),
+        with_neighbours(chunked, IN_SEQUENCE, {"last_mid": MID}, {"next_mid": MID}, row_count),
         "book_id",
         "seq_num",
         split=f"if(event_time < TIMESTAMP_NTZ '{test_from}', 'train', 'test')",

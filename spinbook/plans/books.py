@@ -130,7 +130,8 @@ def crossed_book_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_mid_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every quote, the chance that the mid price moves up next, learnt from the morning of 14 March 2024."""
-    return models.mid_move(best_quotes(_ledger(spark, data_dir)), test_from=datetime(2024, 3, 14, 12))
+    ledger, noon = _ledger(spark, data_dir), datetime(2024, 3, 14, 12)
+    return models.mid_move(best_quotes(ledger), test_from=noon, row_count=ledger.frontiers.count_released())
 
 
 def _feed_and_books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -64,3 +64,12 @@ def test_trades_meet_their_quotes_in_bounded_tasks(spark, data_dir, tasks, capsy
     trades = books.trades_with_quotes(spark, data_dir)
     assert shuffles(trades, capsys)["book_id, chunk"] == {tasks}
     assert_matches_sql(trades, books_sql.TRADES_WITH_QUOTES, data_dir)
+
+
+def test_mid_moves_are_labelled_in_bounded_tasks(spark, data_dir, tasks, monkeypatch, capsys):
+    stored = {}
+    monkeypatch.setattr(models, "materialize", lambda rows, label: materialize(stored.setdefault(label, rows), label))
+    scored = books.predict_mid_move(spark, data_dir).select("book_id", "seq_num")
+    planned = shuffles(stored["quote-examples"], capsys)
+    assert planned["book_id, chunk"] == planned["book_id, _lane"] == {tasks}
+    assert_matches_sql(scored, f"SELECT book_id, seq_num FROM ({books_sql.QUOTES})", data_dir)
