@@ -81,9 +81,10 @@ def lifecycles(ledger: Ledger) -> DataFrame:
     )
 
 
-def mid_bars(quotes: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
+def mid_bars(quotes: DataFrame, chunk_events: int = CHUNK_EVENTS, row_count: int | None = None) -> DataFrame:
     """One-minute bars of the mid price, with the spread weighted by how long each quote stood within its minute."""
-    followed = with_neighbours(in_sequence_chunks(quotes, chunk_events), IN_SEQUENCE, following={"until": "event_time"})
+    chunked = in_sequence_chunks(quotes, chunk_events, row_count)
+    followed = with_neighbours(chunked, IN_SEQUENCE, following={"until": "event_time"}, row_count=row_count)
     in_minutes = derive(followed, mid=MID, bar_start=start_of_minute(F.col("event_time")))
     stood = microseconds_between(F.col("event_time"), F.expr("least(until, bar_start + INTERVAL 1 MINUTE)"))
     return summarize(

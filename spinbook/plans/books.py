@@ -112,7 +112,8 @@ def depth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars of each book's mid price, with the time-weighted spread."""
-    return market.mid_bars(best_quotes(_ledger(spark, data_dir)))
+    ledger = _ledger(spark, data_dir)
+    return market.mid_bars(best_quotes(ledger), row_count=ledger.frontiers.count_released())
 
 
 def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,10 @@ def test_mid_moves_are_labelled_in_bounded_tasks(spark, data_dir, tasks, monkeyp
     planned = shuffles(stored["quote-examples"], capsys)
     assert planned["book_id, chunk"] == planned["book_id, _lane"] == {tasks}
     assert_matches_sql(scored, f"SELECT book_id, seq_num FROM ({books_sql.QUOTES})", data_dir)
+
+
+def test_quotes_are_weighed_for_their_bars_in_bounded_tasks(spark, data_dir, tasks, capsys):
+    bars = books.quote_bars(spark, data_dir)
+    planned = shuffles(bars, capsys)
+    assert planned["book_id, chunk"] == planned["book_id, _lane"] == {tasks}
+    assert_matches_sql(bars, books_sql.QUOTE_BARS, data_dir)
