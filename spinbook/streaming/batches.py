@@ -29,6 +29,8 @@ _STATE_SETTINGS = {
     # This check guards chained steps against rows that a watermark would drop, and no stream here has one.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     "spark.sql.streaming.pollingDelay": "25ms",
+    # A step's input rows are parcels of many events each, so a limit on their number would not bound its memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 # On a local disk, the default way of writing a checkpoint file and its checksum starts several processes.
 _LOCAL_DISK_SETTINGS = {

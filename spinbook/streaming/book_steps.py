@@ -13,6 +13,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessorHandle
 
+from spinbook.streaming.drawers import DRAWER_KEY, DRAWER_SCHEMA, Drawers
 from spinbook.streaming.pages import SortedPages, page_schema
 from spinbook.streaming.shelves import SHELF_KEY, SHELF_SCHEMA, Shelves
 from spinbook.streaming.state import Step
@@ -25,7 +26,8 @@ class OrderKeeper(Step):
     """Keeps the orders by book and ``stem``, their id without its last two characters.
 
     A busy book is thus spread over all lanes. Exchanges mostly count their ids up and trade their newest orders, so
-    a batch finds many of its orders in one entry, which holds the orders of at most 100 decimal ids.
+    a batch finds many of its orders under one stem, which holds the orders of at most 100 decimal ids. Stems share
+    entries of the state store (see :mod:`spinbook.streaming.drawers`).
 
     An applied event gives the ``price`` and ``new_qty`` at which it leaves its order, unless that ``is_deleted``. It
     changes the level at that price by ``delta``, and the one at ``old_price`` by ``old_delta``. The order's last
@@ -33,6 +35,7 @@ class OrderKeeper(Step):
     """
 
     key = ("book_id", "stem")
+    takes_parcels = True
     _event = {"side": "string", "order_id": "string", "seq_num": "bigint", "event_time": "string"}
     _content = {"arrival_no": "bigint", "op": "string", "price": "double", "qty": "bigint"}
     takes = {"book_id": "bigint", "stem": "string", **_event, **_content}
@@ -52,18 +55,18 @@ class OrderKeeper(Step):
         return super().apply(stream.selectExpr("*", "left(order_id, length(order_id) - 2) AS stem"), lanes)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._orders = handle.getMapState("orders", "book_id bigint, stem string", "orders string")
+        self._orders = handle.getMapState("orders", DRAWER_KEY, DRAWER_SCHEMA)
 
     def fold(self, rows: Iterator[tuple]) -> Iterator[tuple | dict]:
-        for key, of_stem in groupby(rows, itemgetter(0, 1)):
-            stored = json.loads((self._orders.getValue(key) or ["[]"])[0])
-            orders = {(side, order_id): (price, qty) for side, order_id, price, qty in stored}
-            for _, events in groupby(of_stem, itemgetter(2, 3)):
-                yield from _apply_to_order(orders, events)
-            if orders:
-                self._orders.updateValue(key, (json.dumps([name + order for name, order in orders.items()]),))
-            elif stored:
-                self._orders.removeKey(key)
+        with Drawers(self._orders) as stems:
+            for key, of_stem in groupby(rows, itemgetter(0, 1)):
+                stored = stems.get(*key)
+                orders = {(side, order_id): (price, qty) for side, order_id, price, qty in json.loads(stored or "[]")}
+                for _, events in groupby(of_stem, itemgetter(2, 3)):
+                    yield from _apply_to_order(orders, events)
+                text = json.dumps([name + order for name, order in orders.items()]) if orders else ""
+                if text != stored:
+                    stems.put(*key, text)
 
 
 def _apply_to_order(orders: dict[tuple, tuple], events: Iterator[tuple]) -> Iterator[tuple | dict]:
@@ -96,6 +99,7 @@ class QuoteMaker(Step):
     """
 
     key = ("book_id",)
+    takes_parcels = True
     _event = {"book_id": "bigint", "seq_num": "bigint", "event_time": "string"}
     _top_of_book = {"bid_price": "double", "ask_price": "double", "bid_size": "bigint", "ask_size": "bigint"}
     takes = _event | {name: OrderKeeper.gives[name] for name in ("side", "old_price", "old_delta", "price", "delta")}

@@ -33,7 +33,11 @@ PROGRESS_SCHEMA = """
     batch_id bigint, arrived bigint, released bigint, rejected bigint, published bigint, bad_lines bigint,
     waiting bigint, stalled_books bigint, duration_ms bigint"""
 
-_EVENT = "to_json(struct(op, order_id, side, price, qty, valid, string(event_time) AS event_time))"
+# Of a valid event's fields only the last can hold a comma. Splitting them is much cheaper than parsing JSON.
+_EVENT = """if(valid, concat_ws(',', op, side, price, qty, event_time, order_id),
+    to_json(struct(op, order_id, side, price, qty, valid, string(event_time) AS event_time)))"""
+_VALID_EVENT = """struct(fields[0] AS op, fields[5] AS order_id, fields[1] AS side, double(fields[2]) AS price,
+    bigint(fields[3]) AS qty, true AS valid, fields[4] AS event_time)"""
 _EVENT_SCHEMA = "op string, order_id string, side string, price double, qty bigint, valid boolean, event_time string"
 _NOTE_SCHEMA = """
     kind string, book_id bigint, arrival_no bigint, seq_num bigint, reason string, start_seq bigint, released bigint,
@@ -143,7 +147,7 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 
 def _release(rows: DataFrame, books: DataFrame | None, lanes: Sequence[int]) -> DataFrame:
-    """The normalized events as their turn comes, with ``event_time`` as text. Their content waits as JSON."""
+    """The normalized events as their turn comes, with ``event_time`` as text. Their content waits as one text."""
     events = normalize(rows, "note")
     if books is None:
         events = derive(events, start_seq="seq_num")
@@ -151,7 +155,10 @@ def _release(rows: DataFrame, books: DataFrame | None, lanes: Sequence[int]) ->
         listed = events.join(books.select("book_id", "start_seq"), "book_id", "left")
         events = derive(listed, note=rejected_as("unlisted_book", "start_seq IS NULL"))
     released = Resequencer().apply(derive(events, event=_EVENT), lanes)
-    return derive(released, event=F.from_json("event", _EVENT_SCHEMA)).select("*", "event.*").drop("event")
+    is_json = F.expr("event = '' OR startswith(event, '{')")
+    content = F.when(is_json, F.from_json("event", _EVENT_SCHEMA)).otherwise(F.expr(_VALID_EVENT))
+    parsed = derive(derive(released, fields="split(event, ',', 6)"), event=content)
+    return parsed.select("*", "event.*").drop("event", "fields")
 
 
 def _counts(results: DataFrame) -> dict:

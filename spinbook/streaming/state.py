@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
+from spinbook.streaming.parcels import Unpacking, in_parcels
 from spinbook.streaming.sorting import ExternalSorter
 
 FRAME_ROWS = 10_000
@@ -31,12 +32,14 @@ class Step(StatefulProcessor):
     """Turns rows of ``takes`` into rows of ``gives``, which both map column names to types. No value may be null.
 
     Rows of the same ``key`` meet in one lane. The key's columns come first in ``takes``, followed by those that order
-    its rows. A large lane is sorted on disk (see :mod:`spinbook.streaming.sorting`).
+    its rows. A large lane is sorted on disk (see :mod:`spinbook.streaming.sorting`). A step that ``takes_parcels``
+    gets many rows faster, at the price of a second Python worker per core (see :mod:`spinbook.streaming.parcels`).
     """
 
     key: Sequence[str]
     takes: dict[str, str]
     gives: dict[str, str]
+    takes_parcels = False
 
     @abstractmethod
     def fold(self, rows: Iterator[tuple]) -> Iterator[tuple | dict]:
@@ -49,7 +52,8 @@ class Step(StatefulProcessor):
         rows = stream.withColumns(typed).selectExpr("note" if "note" in stream.columns else "'' AS note", *typed)
         dealt = rows.withColumn("lane", F.expr(f"array({', '.join(map(str, lanes))})[{place}]"))
         schema = ", ".join(map(" ".join, {"note": "string", **self.gives}.items()))
-        return dealt.groupBy("lane").transformWithStateInPandas(self, schema, "Update", "None")
+        sent, processor = (in_parcels(dealt), Unpacking(self)) if self.takes_parcels else (dealt, self)
+        return sent.groupBy("lane").transformWithStateInPandas(processor, schema, "Update", "None")
 
     def handleInputRows(self, key, rows, timerValues):
         # At every start, Spark loads each step in a new process just to ask for its state. That need not wait for this.
