stream_awards: keep short histories on shared state pages

Symptom: The awards stream spent two thirds of its CPU in Python, far more than joining session outlines needs.
Evidence: Every touched quarter hour and every touched player cost one read and one write of the state store. In a profile these calls took 72% of the steps' time.
Fix: Short blocks now share sorted pages, ordered by time and player; long ones keep an entry of their own. The cohort stream uses the same step, and entries from before the pages are still read.
Effect: at 1 GB of input CPU 1840 -> 1062 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11239 -> 5312 s, shuffle 4.17 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 382 -> 76 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 2265 -> 1061 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 72 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -23,7 +23,8 @@ class SortedPages:
 
     A page holds neighbouring entries or, higher up, the lowest key and the number of each page below it. The ``top``
     page is kept by the map's ``owner`` in its own entry, so a small map costs no further read. The other pages lie in
-    ``state``, under the owner's key followed by their number.
+    ``state``, under the owner's key followed by their number. Other ordered keys and other values do as well, if
+    ``state`` can store them.
     """
 
     def __init__(self, state: MapState, owner: tuple, top: tuple | None = None) -> None:

@@ -15,16 +15,20 @@ from operator import itemgetter
 
 from pyspark.sql.streaming import StatefulProcessorHandle
 
+from spinbook.streaming.histories import PAGE_KEY, PAGE_SCHEMA, Histories
 from spinbook.streaming.state import Step
 
 Outline = list[int | None]
 
 
 class Recall(Step):
-    """Keeps the latest ``value`` at each ``place`` in a ``block`` of a player's history. A block is one entry."""
+    """Keeps the latest ``value`` at each ``place`` in a ``block`` of a player's history.
+
+    Short blocks share entries of the state store (see :mod:`spinbook.streaming.histories`).
+    """
 
     key = ("id", "block")
-    takes = {"id": "bigint", "block": "bigint", "place": "bigint", "value": "string"}
+    takes = {"block": "bigint", "id": "bigint", "place": "bigint", "value": "string"}
 
     @abstractmethod
     def revise(self, before: dict[int, str], after: dict[int, str]) -> Iterator[tuple]:
@@ -32,13 +36,15 @@ class Recall(Step):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._blocks = handle.getMapState("blocks", "id bigint, block bigint", "places_and_values string")
+        self._pages = handle.getMapState("pages", PAGE_KEY, PAGE_SCHEMA)
 
     def fold(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, changes in groupby(rows, itemgetter(0, 1)):
-            before = dict(json.loads((self._blocks.getValue(key) or ["[]"])[0]))
-            after = before | dict(map(itemgetter(2, 3), changes))
-            self._blocks.updateValue(key, (json.dumps(list(after.items())),))
-            yield from ((*key, *row) for row in self.revise(before, after))
+        with Histories(self._pages, self._blocks) as histories:
+            for key, changes in groupby(rows, itemgetter(1, 0)):
+                before = dict(json.loads(histories.get(*key) or "[]"))
+                after = before | dict(map(itemgetter(2, 3), changes))
+                histories.put(*key, json.dumps(list(after.items())))
+                yield from ((*key, *row) for row in self.revise(before, after))
 
 
 class BeforeAndAfter(Recall):

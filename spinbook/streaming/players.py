@@ -90,8 +90,8 @@ def start_awards(
 ) -> StreamingQuery:
     """Keep :func:`award_table` at what :func:`spinbook.operators.awards.best_sessions` pays for all spins so far.
 
-    A late paid spin can split any old session, so all steps are kept. But a batch reads only the quarter hours that
-    it touches, and of the rest of those players' histories an outline per quarter hour.
+    A late paid spin can split any old session, so all steps are kept. But a batch reads only the pages of the quarter
+    hours that it touches, and of the rest of those players' histories an outline per quarter hour.
     """
     spins, is_paced = open_source(source, output, flush_interval)
     spark = spins.sparkSession

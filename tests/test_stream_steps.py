@@ -38,6 +38,9 @@ class Memory(dict):
     def removeKey(self, key):
         del self[key]
 
+    def exists(self):
+        return bool(self)
+
     def get(self):
         return self.getValue(())
 
